@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matledger.operators import constraints, validation
+from matledger.operators import constraints, spellings, validation
 from matledger.operators.facts import stage_facts
 from matledger.operators.log import normalize_log
 from matledger.operators.marts import not_null_tests
@@ -55,3 +55,15 @@ def check_repeated_catalog_names(spark: SparkSession, data_dir: str) -> DataFram
     """The names that a catalog lists twice, and how many surplus rows a load would make of them."""
     tables = open_tables(spark, data_dir)
     return validation.surplus_from_repeated_names(tables["attendance_log"], tables)
+
+
+def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name that blocks a load, the catalog name at most two edits away, if there is one."""
+    tables = open_tables(spark, data_dir)
+    return spellings.suggest_fixes(spellings.misspellings(tables["attendance_log"], tables), tables)
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched names gathered into groups of near spellings that one correction can settle."""
+    tables = open_tables(spark, data_dir)
+    return spellings.variant_groups(spellings.misspellings(tables["attendance_log"], tables))
