@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from matledger.operators.graphs import connected_components
 from matledger.operators.models import class_details
-from matledger.schemas import VISIT, Tables
+from matledger.schemas import ONLINE, VISIT, Tables
 from matledger.session import ship_with_tasks
 from matledger.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-ONLINE = "Online"
 REGULAR_SESSIONS = 3
 SEATS_PER_TILE = 200_000
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matledger.functions.text import whole_phrase_pattern, words
 from matledger.operators.marts import TIMES_PRACTICED, skill_marts
 from matledger.operators.models import all_known_skills, known_skills
 from matledger.operators.ranking import rank_within
@@ -16,8 +17,6 @@ from matledger.operators.reports import VIEW, skill_counts
 from matledger.operators.stacking import stack
 from matledger.schemas import MOVE, POSITION, VISIT, Skill, Tables
 
-_WORD_CHARACTER = r"[\p{L}\p{N}]"
-
 
 def rank_changes(tables: Tables) -> DataFrame:
     """Each skill's share and rank per year, and the places it gained since the year before."""
@@ -160,21 +159,18 @@ def mentions(tables: Tables) -> DataFrame:
     A note can only mention a name if it has the name's first word, so notes meet names in an
     equi-join on that word. Every note also offers the empty word, for names without letters.
     """
-    lowered = F.lower("name")
-    literal = F.regexp_replace(lowered, r"\p{Punct}", r"\\$0")
-    whole = F.format_string(f"(?<!{_WORD_CHARACTER})%s(?!{_WORD_CHARACTER})", literal)
     names = tables[MOVE.catalog].where(F.col("name") != "").select("name").distinct()
     names = names.select(
         F.col("name").alias("move"),
-        lowered.alias("phrase"),
-        F.regexp_extract(lowered, f"{_WORD_CHARACTER}+", 0).alias("word"),
-        whole.alias("pattern"),
+        F.lower("name").alias("phrase"),
+        F.coalesce(F.get(words(F.col("name")), 0), F.lit("")).alias("word"),
+        whole_phrase_pattern(F.lower("name")).alias("pattern"),
     )
-    words = F.array_union(F.split("text", r"[^\p{L}\p{N}]+"), F.lit([""]))
+    offered = F.array_append(words(F.col("notes")), "")
     notes = tables["class_attendance"].where(F.col("notes").isNotNull())
     named = (
-        notes.select(*VISIT, F.lower("notes").alias("text"))
-        .withColumn("word", F.explode(words))
+        notes.withColumn("text", F.lower("notes"))
+        .withColumn("word", F.explode(offered))
         .join(names, "word")
         .where(F.when(F.contains("text", "phrase"), F.regexp_like("text", F.col("pattern"))))
     )

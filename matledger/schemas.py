@@ -62,6 +62,9 @@ BASE_TABLES = (*CATALOGS.values(), *FACTS)
 ATTENDANCE_MART = "class_attendance_metrics"
 MARTS = (ATTENDANCE_MART, POSITION.mart, MOVE.mart)
 
+# The location of classes that are not held at a gym.
+ONLINE = "Online"
+
 
 def skill_named(skill_type: str) -> Skill:
     """Return the kind of skill called ``move`` or ``position``; refuse any other."""

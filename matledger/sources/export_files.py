@@ -3,6 +3,8 @@
 A file's place says what it is, since CSV has no room for that::
 
     <folder>/worksheet-<name>/<sheet id>_<export id>_<export time in microseconds>.csv
+
+Spark does not see files of zero bytes, so an export without text is written as one empty line.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ def unpack_exports(exports: DataFrame, folder: str, worksheet: str = LOG_WORKSHE
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 draft = f"{path}/.{uuid.uuid4().hex}.draft"
                 with file_system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
+                    file.write(content.as_buffer() or b"\n")
                 file_system.move(draft, f"{path}/{name}")
             yield batch.select(["name"])
 

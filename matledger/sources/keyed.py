@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from matledger.sources.warehouse import Draft, Snapshot
 
@@ -37,16 +38,22 @@ class KeyedTable:
             changes = changes.where(F.col("_age") == 1)
         return changes.where(~F.col("_deleted")).drop("_age", "_deleted")
 
+    def create(self, draft: Draft, schema: StructType) -> None:
+        """Add the table without rows, unless it exists."""
+        marks = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
+        draft.create(self.name, StructType([*schema, *marks]))
+
     def upsert(self, draft: Draft, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Insert or replace rows by key, and remove the keys of rows where ``deleted`` holds.
-
-        A key that one version both removes and writes stays.
-        """
-        marks = {
-            "_version": F.lit(draft.version).cast("bigint"),
-            "_deleted": F.lit(False) if deleted is None else deleted,
-        }
-        draft.append(self.name, rows.withColumns(marks))
+        """Insert or replace rows by key, and remove the keys of rows where ``deleted`` holds."""
+        self._write(draft, rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted))
+
+    def exchange(self, draft: Draft, old: DataFrame, new: DataFrame) -> None:
+        """Remove the keys of the ``old`` rows and write the ``new`` rows. A key in both stays."""
+        removed, added = old.withColumn("_deleted", F.lit(True)), new.withColumn("_deleted", F.lit(False))
+        self._write(draft, added.unionByName(removed))
+
+    def _write(self, draft: Draft, changes: DataFrame) -> None:
+        draft.append(self.name, changes.withColumn("_version", F.lit(draft.version).cast("bigint")))
         if len(draft.folders(self.name)) > self.max_writes:
             current = self.read_versioned(draft)
             draft.replace(self.name, current.withColumn("_deleted", F.lit(False)))

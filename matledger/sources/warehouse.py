@@ -31,6 +31,12 @@ logger = logging.getLogger(__name__)
 MANIFESTS = "_manifests"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """One version of a warehouse's tables, with the ``properties`` that jobs noted beside them."""
 
@@ -46,8 +52,7 @@ class Snapshot(Mapping[str, DataFrame]):
         schema, folders = self.schema(table), self.folders(table)
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return empty_table(self.spark, schema)
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
