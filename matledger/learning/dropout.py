@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +26,11 @@ def predict_dropout(attendance: DataFrame, cut_off: date) -> DataFrame:
     Nothing dated from the cut-off on is read. Without any earlier example the answer is one half.
     """
     cut_offs = [cut_off - timedelta(HORIZON_DAYS * n) for n in range(_EARLIER_CUT_OFFS + 1)]
-    examples = materialize(_examples(attendance.where(F.col("date") < cut_off), cut_offs), "dropout")
-    examples = examples.withColumn("features", array_to_vector("features"))
+    history = attendance.where(F.col("date") < cut_off)
+    examples = materialize(_examples(history, cut_offs), "dropout-examples")
     is_current = F.col("cut_off") == cut_off
-    earlier, current = examples.where(~is_current), examples.where(is_current)
-    probability = F.lit(0.5)
-    if not earlier.isEmpty():
-        model = LogisticRegression(family="binomial", regParam=0.001, maxIter=30).fit(earlier)
-        current, probability = model.transform(current), vector_to_array(F.col("probability"))[1]
-    return current.select("sheet_id", "recent_classes", F.round(probability, 8).alias("probability"))
+    probability = F.round(_learn(examples.where(~is_current)), 8).alias("probability")
+    return examples.where(is_current).select("sheet_id", "recent_classes", probability)
 
 
 def with_outcome(predictions: DataFrame, attendance: DataFrame, cut_off: date) -> DataFrame:
@@ -44,6 +40,19 @@ def with_outcome(predictions: DataFrame, attendance: DataFrame, cut_off: date) -
     return predictions.join(stayed.distinct(), "sheet_id", "left").fillna(True, ["dropped_out"])
 
 
+def _learn(examples: DataFrame) -> Column:
+    """The probability of a logistic regression on ``features``, as a plain expression.
+
+    The fitted model itself cannot be sent to tasks by a Spark 4.1 session that has observed metrics.
+    """
+    if examples.isEmpty():
+        return F.lit(0.5)
+    regression = LogisticRegression(family="binomial", regParam=0.001, maxIter=30)
+    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
+    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _examples(history: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
     """One row per cut-off and sheet that was active at it."""
     days_ago = F.date_diff("cut_off", "date")
