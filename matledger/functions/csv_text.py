@@ -29,7 +29,8 @@ def first_csv_record(text: Column) -> Column:
 
 def csv_cells(record: Column) -> Column:
     """The cells of a record in order, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_QUOTED}[^,]*+)"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_QUOTED}[^,]*+)"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(cell: Column) -> Column:

@@ -50,10 +50,18 @@ def utc_label(instant: Column | str) -> Column:
 
 def periods_of(day: Column | str) -> Column:
     """The month, the year and the overall period that a day counts towards, as an array."""
-    labels = {"month": month_label(day), "year": year_label(day), "overall": F.lit("overall")}
+    return _periods(month=month_label(day), year=year_label(day))
+
+
+def periods_of_year(year: Column) -> Column:
+    """The year and the overall period, as an array."""
+    return _periods(year=year.cast("string"))
+
+
+def _periods(**labels: Column) -> Column:
     return F.array(
         *(
             F.struct(F.lit(name).alias("aggregation_category"), label.alias("aggregation_value"))
-            for name, label in labels.items()
+            for name, label in {**labels, "overall": F.lit("overall")}.items()
         )
     )

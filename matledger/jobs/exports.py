@@ -12,13 +12,13 @@ from matledger.operators.stacking import stack
 from matledger.operators.validation import load_faults, passing_rows
 from matledger.operators.worksheets import (
     EXPORT,
+    files_of,
     header_faults,
-    inspect_headers,
     newest_exports,
-    worksheet_records,
+    parse_worksheets,
+    records_of,
 )
 from matledger.schemas import Tables
-from matledger.session import map_concurrently
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Warehouse
 
@@ -33,14 +33,9 @@ class ParsedExports(NamedTuple):
 
 
 def parse_exports(exports: DataFrame, catalogs: Tables) -> ParsedExports:
-    """Parse the files once into scratch tables, and find the faults of their headers and cells."""
-    parts = {
-        "files": inspect_headers(exports).select(*EXPORT, "missing", "repeated"),
-        "records": worksheet_records(exports),
-    }
-    files, records = map_concurrently(
-        exports.sparkSession, lambda name: materialize(parts[name], f"export-{name}"), parts
-    )
+    """Parse the files once into a scratch table, and find the faults of their headers and cells."""
+    parsed = materialize(parse_worksheets(exports), "worksheets")
+    files, records = files_of(parsed), records_of(parsed)
     faults = stack([header_faults(files), load_faults(records, catalogs, unit="export_id")])
     return ParsedExports(files.select(*EXPORT), records, faults)
 

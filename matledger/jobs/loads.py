@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from matledger.operators.facts import (
 )
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
-from matledger.operators.validation import load_faults, passing_rows, with_row_faults
+from matledger.operators.validation import load_faults, passing_rows, refused_rows
 from matledger.schemas import FACTS, SCHEMAS, SKILLS, Tables
 from matledger.session import map_concurrently
 from matledger.sources.scratch import materialize
@@ -34,6 +36,7 @@ logger = logging.getLogger(__name__)
 LOAD_FAULTS = "load_faults"
 ACCEPTED_ROWS = "accepted_rows"
 QUARANTINE = "quarantine"
+LOG_ORDER = ("row_no",)
 
 _SKILL_OF_FACT = {skill.fact: skill for skill in SKILLS}
 
@@ -55,17 +58,16 @@ def refresh_sheets(
         stored = warehouse.snapshot()
     with warehouse.publishing() as draft:
         faults = report_faults(draft, LOAD_FAULTS, load_faults(log, stored))
-        rows = passing_rows(log, faults)
-        sheets = materialize(rows.select("sheet_id").distinct(), "loaded-sheets")
-        replace_sheets(draft, stored, sheets, rows, ["row_no"], load_time)
+        sheets = passing_rows(log.select("sheet_id").distinct(), faults)
+        replace_sheets(draft, stored, sheets, passing_rows(log, faults), LOG_ORDER, load_time)
 
 
 def preview_refresh(log: DataFrame, stored: Tables) -> DataFrame:
     """What :func:`refresh_sheets` would do to each visit of the sheets that it would load."""
-    rows = passing_rows(log, materialize(load_faults(log, stored), "load-faults"))
-    sheets = rows.select("sheet_id").distinct()
+    sheets = passing_rows(log.select("sheet_id").distinct(), load_faults(log, stored))
+    sheets = materialize(sheets, "loaded-sheets")
     old = {table: stored[table].join(sheets, "sheet_id", "semi") for table in FACTS}
-    return compare_facts(_stage(rows, stored, ["row_no"]), old)
+    return compare_facts(_stage(log.join(sheets, "sheet_id", "semi"), stored), old)
 
 
 def replace_sheets(
@@ -81,16 +83,26 @@ def replace_sheets(
     The new rows are written and checked on their own first, since rows stored earlier may dangle.
     New ids follow the greatest one kept, so a repeated load gives the same ids.
     """
-    kept = {table: stored[table].join(sheets, "sheet_id", "anti") for table in FACTS}
-    staged = _stage(rows, stored, row_order)
+    # Both are read by all three facts, so their own joins are done once.
+    inputs = [sheets, normalize_log(rows, stored["class_catalog"], keep=[*row_order, "sheet_id"])]
+    sheets, normalized = map_concurrently(draft.spark, partial(materialize, label="load"), inputs)
+    staged = stage_facts(normalized, stored, keep=row_order)
+
+    def kept(fact: DataFrame) -> DataFrame:
+        return fact.join(sheets, "sheet_id", "anti")
 
     def write_new_rows(table: str) -> None:
-        last_id = kept[table].agg(F.max("id")).first()[0] if table in _SKILL_OF_FACT else None
-        _overwrite_fact(draft, table, staged[table], row_order, load_time, (last_id or 0) + 1)
+        last_id = 0
+        if table in _SKILL_OF_FACT:
+            per_sheet = stored[table].groupBy("sheet_id").agg(F.max("id").alias("id"))
+            last_id = kept(per_sheet).agg(F.max("id")).first()[0] or 0
+        _overwrite_fact(draft, table, staged[table], row_order, load_time, last_id + 1)
 
     map_concurrently(draft.spark, write_new_rows, FACTS)
-    enforce_fact_constraints(ChainMap({table: draft[table] for table in FACTS}, stored))
-    draft.append_all(kept)
+    new = ChainMap({table: draft[table] for table in FACTS}, stored)
+    old = {table: kept(stored[table]) for table in FACTS}
+    last_steps = [partial(enforce_fact_constraints, new), partial(draft.append_all, old)]
+    map_concurrently(draft.spark, operator.call, last_steps)
 
 
 def reload_fact(
@@ -101,16 +113,15 @@ def reload_fact(
         raise ValueError(f"Unknown fact table {table!r}; choose from {', '.join(FACTS)}")
     with warehouse.publishing() as draft:
         faults = report_faults(draft, LOAD_FAULTS, load_faults(log, catalogs))
-        staged = _stage(passing_rows(log, faults), catalogs, ["row_no"])
-        return _overwrite_fact(draft, table, staged[table], ["row_no"], load_time, first_id=1)
+        staged = _stage(passing_rows(log, faults), catalogs)
+        return _overwrite_fact(draft, table, staged[table], LOG_ORDER, load_time, first_id=1)
 
 
 def quarantine_rows(warehouse: Warehouse, log: DataFrame, catalogs: Tables) -> None:
     """Split the log into ``accepted_rows`` and a ``quarantine`` that gives each row's reasons."""
     with warehouse.publishing() as draft:
-        faulty = with_row_faults(log, catalogs).where(F.col("reasons").isNotNull())
-        quarantine = report_faults(draft, QUARANTINE, faulty)
-        draft.replace(ACCEPTED_ROWS, passing_rows(log, quarantine, unit="row_no"))
+        quarantine = report_faults(draft, QUARANTINE, refused_rows(log, catalogs))
+        draft.replace(ACCEPTED_ROWS, log.join(quarantine, "row_no", "anti"))
 
 
 def append_attendance(
@@ -147,9 +158,8 @@ def refresh_summary(log: DataFrame, before: Tables, after: Tables) -> DataFrame:
     ).fillna(0)
 
 
-def _stage(rows: DataFrame, catalogs: Tables, row_order: Sequence[str]) -> Tables:
-    normalized = normalize_log(rows, catalogs["class_catalog"], keep=[*row_order, "sheet_id"])
-    return stage_facts(normalized, catalogs, keep=row_order)
+def _stage(log: DataFrame, catalogs: Tables) -> Tables:
+    return stage_facts(normalize_log(log, catalogs["class_catalog"]), catalogs, keep=LOG_ORDER)
 
 
 def _overwrite_fact(

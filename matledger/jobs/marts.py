@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators import reports
-from matledger.operators.marts import attendance_mart, attendance_mart_changes, build_marts
+from matledger.operators.marts import (
+    attendance_mart_changes,
+    build_marts,
+    class_totals,
+    roll_up_months,
+)
 from matledger.schemas import ATTENDANCE_MART, MARTS, PERIOD, SHEET, Tables
 from matledger.sources.keyed import KeyedTable
-from matledger.sources.warehouse import Snapshot, Warehouse
+from matledger.sources.scratch import materialize
+from matledger.sources.warehouse import Draft, Snapshot, Warehouse
 
 LOAD_TIMES = "load_times"
 RUNNING_MART = KeyedTable("running_attendance_metrics", ("sheet_id", "metric_name", *PERIOD))
@@ -50,25 +56,30 @@ def fold_attendance(
 
     Only the rows that change are written. A ``batch_id`` that was folded before is ignored.
     """
-    batch = {"class_attendance": attendance, "class_catalog": classes}
     with warehouse.publishing() as draft:
-        folded = draft.properties.setdefault(_FOLDED_BATCHES, {})
-        if batch_id in folded:
-            return
-        if RUNNING_MART.name in draft:
-            stored = RUNNING_MART.read(draft, matching=attendance.select("sheet_id").distinct())
-            changes = attendance_mart_changes(stored, batch)
-        else:
-            changes = attendance_mart(batch, SHEET).withColumn("change", F.lit("inserted"))
-        RUNNING_MART.upsert(draft, changes)
-        folded[batch_id] = draft.version
+        folded = draft.properties.setdefault(_FOLDED_BATCHES, [])
+        if batch_id not in folded:
+            add_to_mart(RUNNING_MART, draft, attendance, classes)
+            folded.append(batch_id)
+
+
+def add_to_mart(mart: KeyedTable, draft: Draft, attendance: DataFrame, classes: DataFrame) -> None:
+    """Upsert the rows of an attendance mart that visits not counted before change."""
+    tables = {"class_attendance": attendance, "class_catalog": classes}
+    batch = class_totals(tables, ["sheet_id", "month_index"])
+    if mart.name in draft:
+        batch = materialize(batch, "batch-totals")
+        changes = attendance_mart_changes(mart.read(draft, matching=batch.select(*SHEET)), batch)
+    else:
+        changes = roll_up_months(batch, SHEET).withColumn("change", F.lit("inserted"))
+    mart.upsert(draft, changes)
 
 
 def read_running_mart(stored: Snapshot) -> DataFrame:
     """The running mart, with the ``change`` that the latest batch made to each row."""
-    is_latest = F.col("_version") == max(stored.properties[_FOLDED_BATCHES].values())
-    change = F.when(is_latest, F.col("change")).otherwise("unchanged")
-    return RUNNING_MART.read_versioned(stored).withColumn("change", change).drop("_version")
+    change = F.when(F.col("is_latest"), F.col("change")).otherwise("unchanged")
+    rows = RUNNING_MART.read_flagged(stored, "is_latest")
+    return rows.withColumn("change", change).drop("is_latest")
 
 
 def _of_sheet(rows: DataFrame, sheet_id: int | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matledger.functions.periods import utc_date
 from matledger.operators.log import clean_cells
 from matledger.operators.models import class_details, first_entries
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.operators.validation import cell_faults
 from matledger.schemas import CELLS, MOVE, ONLINE, POSITION, Tables
@@ -87,8 +88,8 @@ def _copied_rows(rows: DataFrame) -> DataFrame:
     noted = rows.where(F.col("notes").isNotNull())
     prints = noted.groupBy(F.xxhash64(*CELLS).alias("fingerprint"), "sheet_id")
     prints = prints.agg(F.count("*").alias("copied_rows"))
-    shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    return prints.join(materialize(shared, "shared-rows"), "fingerprint", "semi")
+    shared = summarize_for_join(prints, ["fingerprint"]).where(F.col("num_rows") > 1)
+    return prints.join(shared, "fingerprint", "semi")
 
 
 def _repeated_slots(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,29 @@
+"""Reducing counts over any amount of data to a matrix of bounded size, to fit a model on."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bounds a pair matrix at 32 MB.
+MAX_VOCABULARY = 2048
+
+
+def commonest(counts: DataFrame, column: str, min_total: int = 1) -> pd.Series:
+    """The summed ``count`` of a column's commonest values, from the commonest down."""
+    totals = counts.groupBy(column).agg(F.sum("count").alias("total"))
+    top = totals.where(F.col("total") >= min_total).orderBy(F.desc("total"), column)
+    return top.limit(MAX_VOCABULARY).toArrow().to_pandas().set_index(column)["total"]
+
+
+def pair_matrix(pairs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
+    """Rows of two values and a count, summed into a matrix over the vocabulary."""
+    totals = pairs.toDF("one", "other", "count").groupBy("one", "other").sum("count")
+    known = vocabulary.tolist()
+    cells = totals.where(F.col("one").isin(known) & F.col("other").isin(known)).toArrow()
+    one, other, total = (column.to_numpy() for column in cells.columns)
+    matrix = np.zeros((len(known), len(known)))
+    matrix[vocabulary.get_indexer(one), vocabulary.get_indexer(other)] = total
+    return matrix

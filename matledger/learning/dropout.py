@@ -43,7 +43,7 @@ def with_outcome(predictions: DataFrame, attendance: DataFrame, cut_off: date) -
 def _learn(examples: DataFrame) -> Column:
     """The probability of a logistic regression on ``features``, as a plain expression.
 
-    The fitted model itself cannot be sent to tasks by a Spark 4.1 session that has observed metrics.
+    A Spark 4.1 session that has observed metrics cannot send the fitted model itself to tasks.
     """
     if examples.isEmpty():
         return F.lit(0.5)

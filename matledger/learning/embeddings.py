@@ -7,71 +7,66 @@ practice sequences, after which the work depends on the catalogs only.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matledger.operators.models import all_known_skills
+from matledger.learning.cooccurrence import commonest, pair_matrix
+from matledger.operators.models import coded_skills, skill_codes
 from matledger.operators.neighbors import nearest_neighbors
 from matledger.schemas import Tables
 from matledger.sources.scratch import materialize
 
-# Every skill gets a vector; this many of the commonest describe it.
-_MAX_CONTEXTS = 1024
-
 
 def embed_skills(tables: Tables, size: int = 16, num_related: int = 5) -> DataFrame:
     """Each practiced skill with its ``vector`` and the ``related`` skills nearest to it."""
-    counts = materialize(_context_counts(tables), "skill-contexts")
-    vectors = materialize(_factor(counts, size), "skill-vectors")
-    dimensions = F.sequence(F.lit(1), F.size("vector")).alias("dimensions")
-    nearest = nearest_neighbors(
-        vectors.select("id", dimensions, F.col("vector").alias("weights")), num_related
-    )
+    counts = _context_counts(coded_skills(tables))
+    named = _project(counts, _context_axes(counts, size), size).join(skill_codes(tables), "code")
+    vectors = materialize(named, "skill-vectors")
+
+    dimensions = F.sequence(F.lit(1), F.lit(size))
+    points = vectors.select("label", dimensions, "vector").toDF("id", "dimensions", "weights")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbor")))["neighbor"]
-    related = nearest.groupBy("id").agg(in_order.alias("related"))
-    label = F.split("id", ":", limit=2)
-    return vectors.join(related, "id", "left").select(
-        label[0].alias("skill_type"),
-        label[1].alias("skill"),
-        "vector",
-        F.coalesce("related", F.array()).alias("related"),
+    nearest = nearest_neighbors(points, num_related).groupBy(F.col("id").alias("label"))
+    return vectors.join(nearest.agg(in_order.alias("related")), "label", "left").select(
+        "skill_type", "skill", "vector", F.coalesce("related", F.array()).alias("related")
     )
 
 
-def _context_counts(tables: Tables) -> DataFrame:
+def _context_counts(practice: DataFrame) -> DataFrame:
     """How often each skill has each other on the same training day or on one next to it."""
-    days = all_known_skills(tables).groupBy("sheet_id", "date")
-    days = days.agg(F.collect_set(F.concat_ws(":", "skill_type", "skill")).alias("skills"))
-    in_order = Window.partitionBy("sheet_id").orderBy("date")
-    adjacent = [F.coalesce(shift("skills").over(in_order), F.array()) for shift in (F.lag, F.lead)]
-    return (
-        days.withColumn("nearby", F.concat("skills", *adjacent))
-        .withColumn("id", F.explode("skills"))
-        .withColumn("context", F.explode("nearby"))
-        .groupBy("id", "context")
-        .count()
+    days = practice.groupBy("sheet_id", "date").agg(F.collect_set("code").alias("codes"))
+    following = F.lead("codes").over(Window.partitionBy("sheet_id").orderBy("date"))
+    forward = materialize(
+        days.withColumn("ahead", F.concat("codes", F.coalesce(following, F.array())))
+        .withColumn("code", F.explode("codes"))
+        .withColumn("context", F.explode("ahead"))
+        .groupBy("code", "context")
+        .count(),
+        "skill-contexts",
     )
+    both_ways = forward.union(forward.select("context", "code", "count"))
+    return both_ways.groupBy("code", "context").agg(F.sum("count").alias("count"))
 
 
-def _factor(counts: DataFrame, size: int) -> DataFrame:
-    totals = counts.groupBy("context").agg(F.sum("count").alias("context_total"))
-    commonest = totals.orderBy(F.desc("context_total"), "context").take(_MAX_CONTEXTS)
-    if len(commonest) < 2:
-        return counts.select("id", F.array_repeat(F.lit(0.0), size).alias("vector"))
+def _context_axes(counts: DataFrame, size: int) -> DataFrame:
+    """The commonest contexts, each with its ``share`` and its part in the leading ``axes``."""
+    totals = commonest(counts, "context")
+    shares = totals.to_numpy() / max(totals.sum(), 1)
+    observed = pair_matrix(counts, totals.index) / totals.to_numpy()[:, None]
+    strengths, directions = np.linalg.eigh(np.log(np.maximum(observed / shares, 1)))
+    leading = directions[:, np.argsort(-np.abs(strengths))[:size]]
+    axes = np.pad(leading, [(0, 0), (0, size - leading.shape[1])])
+    model = pd.DataFrame({"context": totals.index, "share": shares, "axes": axes.tolist()})
+    schema = "context bigint, share double, axes array<double>"
+    return counts.sparkSession.createDataFrame(model, schema)
 
-    observed = F.col("count") / F.sum("count").over(Window.partitionBy("id"))
-    expected = F.col("context_total") / counts.agg(F.sum("count")).scalar()
-    information = F.greatest(F.log(observed / expected), F.lit(0.0))
-    by_context = F.map_from_entries(F.collect_list(F.struct("context", "information")))
-    rows = counts.join(totals, "context").withColumn("information", information)
-    contexts = F.lit([row.context for row in commonest])
-    dense = F.transform(contexts, lambda context: F.zeroifnull(F.col("by_context")[context]))
-    rows = rows.groupBy("id").agg(by_context.alias("by_context"))
-    rows = materialize(rows.select("id", array_to_vector(dense).alias("features")), "information")
 
-    rank = min(size, len(commonest))
-    reduced = PCA(k=rank, inputCol="features", outputCol="vector").fit(rows).transform(rows)
-    padding = F.array_repeat(F.lit(0.0), size - rank)
-    return reduced.select("id", F.concat(vector_to_array(F.col("vector")), padding).alias("vector"))
+def _project(counts: DataFrame, axes: DataFrame, size: int) -> DataFrame:
+    observed = F.col("count") / F.sum("count").over(Window.partitionBy("code"))
+    information = F.log(F.greatest(F.col("observed") / F.col("share"), F.lit(1.0)))
+    vector = F.array(*(F.zeroifnull(F.sum(information * F.col("axes")[n])) for n in range(size)))
+    # One row per context of the bounded vocabulary.
+    weighted = counts.withColumn("observed", observed).join(F.broadcast(axes), "context", "left")
+    return weighted.groupBy("code").agg(vector.alias("vector"))

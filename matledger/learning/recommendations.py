@@ -37,7 +37,8 @@ def recommend_moves(
     num_moves = moves.count()
     modelled = min(num_moves, max_modelled)
     entry = F.struct("number", F.log1p("count").alias("weight"))
-    sheets = counts.join(moves, "move").groupBy("sheet_id").agg(F.collect_list(entry).alias("moves"))
+    entries = F.collect_list(entry).alias("moves")
+    sheets = counts.join(moves, "move").groupBy("sheet_id").agg(entries)
     model = practice.sparkSession.sparkContext.broadcast(_fit(_gram_matrix(sheets, modelled)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.marts import TIMES_PRACTICED
-from matledger.operators.models import known_skills
+from matledger.operators.models import coded_skills
 from matledger.operators.neighbors import nearest_neighbors
 from matledger.operators.skills import type_mix
 from matledger.schemas import MOVE, Tables
@@ -20,7 +20,7 @@ MIN_MOVES = 20
 
 
 def cluster_styles(tables: Tables, num_styles: int = 6, seed: int = 0) -> DataFrame:
-    """Each sheet's k-means ``cluster`` by its shares of move types, and ``distance`` to its mean."""
+    """Each sheet's k-means ``cluster`` by shares of move types, and ``distance`` to its mean."""
     shares = F.sort_array(F.collect_list(F.struct("move_type", "share")))["share"]
     profiles = type_mix(tables).groupBy("sheet_id")
     profiles = profiles.agg(F.sum(TIMES_PRACTICED).alias("num_moves"), shares.alias("shares"))
@@ -44,11 +44,11 @@ def cluster_styles(tables: Tables, num_styles: int = 6, seed: int = 0) -> DataFr
 
 def similar_repertoires(tables: Tables, count: int = 5) -> DataFrame:
     """For each sheet, others whose counts per move name point in nearly the same direction."""
-    counts = known_skills(tables, MOVE).groupBy("sheet_id", F.xxhash64("move").alias("move")).count()
+    counts = coded_skills(tables, [MOVE]).groupBy("sheet_id", "code").count()
     repertoires = counts.groupBy(F.col("sheet_id").alias("id")).agg(
-        F.collect_list(F.struct("move", "count")).alias("moves"), F.sum("count").alias("num_moves")
+        F.collect_list(F.struct("code", "count")).alias("moves"), F.sum("count").alias("num_moves")
     )
     vectors = repertoires.where(F.col("num_moves") >= MIN_MOVES).select(
-        "id", F.col("moves.move").alias("dimensions"), F.col("moves.count").alias("weights")
+        "id", F.col("moves.code").alias("dimensions"), F.col("moves.count").alias("weights")
     )
     return nearest_neighbors(vectors, count).toDF("sheet_id", "neighbor_id", "similarity", "rank")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matledger.functions.text import words
 from matledger.operators.models import known_skills
-from matledger.schemas import MOVE, POSITION, VISIT, Tables
+from matledger.schemas import MOVE, POSITION, VISIT, Skill, Tables
 from matledger.sources.scratch import materialize
 
 # Hashing the terms fixes the model's size, whatever the vocabulary.
@@ -21,29 +21,31 @@ _NUM_FEATURES = 2**15
 def impute_positions(tables: Tables, learn_before: date) -> DataFrame:
     """The main position of each visit from ``learn_before`` on, predicted from its moves."""
     moves = known_skills(tables, MOVE).groupBy(*VISIT).agg(F.collect_set("move").alias("terms"))
-    main = _first_per_visit(known_skills(tables, POSITION), "position")
-    visits = moves.join(main, list(VISIT), "left")
+    visits = moves.join(_first_per_visit(tables, POSITION, "name"), list(VISIT), "left")
     return _classify(visits, F.col("terms"), learn_before, "position")
 
 
 def tag_notes(tables: Tables, learn_before: date) -> DataFrame:
     """The move type of each note from ``learn_before`` on, predicted from its words alone."""
-    types = tables[MOVE.catalog].select(F.col("id").alias("move_id"), "type")
-    main = _first_per_visit(tables[MOVE.fact].join(types, "move_id"), "type")
     notes = tables["class_attendance"].where(F.col("notes") != "").select(*VISIT, "notes")
-    visits = notes.join(main, list(VISIT), "left")
+    visits = notes.join(_first_per_visit(tables, MOVE, "type"), list(VISIT), "left")
     return _classify(visits, words(F.col("notes")), learn_before, "type")
 
 
-def _first_per_visit(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(*VISIT).agg(F.min_by(column, "id").alias("actual"))
+def _first_per_visit(tables: Tables, skill: Skill, column: str) -> DataFrame:
+    """A catalog column of each visit's first known skill, as ``actual``."""
+    catalog = tables[skill.catalog].select("id", column).toDF(skill.id_column, "actual")
+    known = tables[skill.fact].join(catalog, skill.id_column, "semi")
+    firsts = known.groupBy(*VISIT).agg(F.min_by(skill.id_column, "id").alias(skill.id_column))
+    return firsts.join(catalog, skill.id_column)
 
 
 def _classify(visits: DataFrame, terms: Column, learn_before: date, target: str) -> DataFrame:
     visits = materialize(visits.select(*VISIT, terms.alias("terms"), "actual"), "visits")
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_NUM_FEATURES)
     visits, is_earlier = hashing.transform(visits), F.col("date") < learn_before
-    examples, later = visits.where(is_earlier & F.col("actual").isNotNull()), visits.where(~is_earlier)
+    examples = visits.where(is_earlier & F.col("actual").isNotNull())
+    later = visits.where(~is_earlier)
 
     predicted = F.lit(None).cast("string")
     if not examples.isEmpty():

@@ -1,62 +1,73 @@
 """The themes that recur in class notes.
 
-A note strings together short remarks on different things, such as the room, a technique and a
-sore knee. So sentences are clustered rather than whole notes, by the cosine of their TF-IDF
-vectors.
+Notes are strings of very short remarks, on which document-level topic models blur. Here a theme is
+a community of words that share sentences more often than chance would have it, found by greedy
+modularity (Clauset, Newman and Moore, 2004). The number of themes follows from the notes.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matledger.functions.periods import month_label
 from matledger.functions.text import sentences, words
+from matledger.learning.cooccurrence import commonest, pair_matrix
 from matledger.sources.scratch import materialize
 
 TERMS_SHOWN = 6
 
-# Hashing the words fixes the model's size, whatever the vocabulary.
-_NUM_FEATURES = 2**13
+_MIN_USES = 3
+_NEIGHBORING_WORDS = 8
 
 
-def monthly_topics(attendance: DataFrame, num_topics: int = 24, seed: int = 0) -> DataFrame:
-    """Per month and ``topic``: its ``top_terms``, ``num_sentences`` and ``share`` of the month."""
+def monthly_topics(attendance: DataFrame, resolution: float = 2.0) -> DataFrame:
+    """Per month and ``topic``: its ``top_terms``, ``num_words`` and ``share`` of the month's.
+
+    A higher ``resolution`` gives more and narrower topics. Topic 0 has the commonest word.
+    """
     remarks = materialize(_remarks(attendance), "remarks")
-    if remarks.isEmpty():
-        labelled = remarks.withColumn("topic", F.lit(0))
-    else:
-        k_means = KMeans(k=num_topics, seed=seed, maxIter=10, distanceMeasure="cosine")
-        stages = [
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_NUM_FEATURES),
-            IDF(inputCol="counts", outputCol="features"),
-            k_means.setWeightCol("count").setPredictionCol("topic"),
-        ]
-        labelled = Pipeline(stages=stages).fit(remarks).transform(remarks)
-
-    months = labelled.groupBy("month", "topic").agg(F.sum("count").alias("num_sentences"))
-    share = F.col("num_sentences") / F.sum("num_sentences").over(Window.partitionBy("month"))
-    described = months.withColumn("share", share).join(_top_terms(labelled), "topic")
-    return described.select(
-        month_label("month").alias("month"), "topic", "top_terms", "num_sentences", "share"
-    )
+    uses = remarks.select("*", F.posexplode("terms").alias("place", "term"))
+    monthly = materialize(uses.groupBy("month", "term").agg(F.sum("count").alias("count")), "terms")
+    vocabulary = commonest(monthly, "term", _MIN_USES).index
+
+    following = F.explode(F.slice("terms", F.col("place") + 2, _NEIGHBORING_WORDS))
+    together = pair_matrix(uses.select("term", following, "count"), vocabulary)
+    topics = pd.DataFrame({"term": vocabulary, "topic": _communities(together, resolution)})
+    terms = topics.groupby("topic").head(TERMS_SHOWN).groupby("topic")["term"].agg(list)
+    topics["top_terms"] = topics["topic"].map(terms)
+
+    schema = "term string, topic int, top_terms array<string>"
+    # One row per word of the bounded vocabulary.
+    model = F.broadcast(attendance.sparkSession.createDataFrame(topics, schema))
+    months = monthly.join(model, "term").withColumn("month", month_label("month"))
+    counts = months.groupBy("month", "topic", "top_terms").agg(F.sum("count").alias("num_words"))
+    of_month = F.sum("num_words").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("num_words") / of_month)
 
 
 def _remarks(attendance: DataFrame) -> DataFrame:
-    """The telling words of each sentence, with the ``count`` of such sentences in the month."""
+    """The telling words of each distinct sentence, with its ``count`` in the month."""
     split = attendance.select("date", F.explode(sentences(F.col("notes"))).alias("sentence"))
-    worded = split.withColumn("words", words(F.regexp_replace("sentence", r"\p{N}+", " ")))
+    counted = split.groupBy(F.trunc("date", "month").alias("month"), "sentence").count()
+    worded = counted.withColumn("words", words(F.regexp_replace("sentence", r"\p{N}+", " ")))
     telling = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True, locale="en")
-    remarks = telling.transform(worded).groupBy(F.trunc("date", "month").alias("month"), "terms")
-    return remarks.agg(F.count_if(F.size("terms") > 0).alias("count")).where(F.col("count") > 0)
+    return telling.transform(worded).select("month", "terms", "count")
 
 
-def _top_terms(labelled: DataFrame) -> DataFrame:
-    uses = labelled.withColumn("term", F.explode("terms")).groupBy("topic", "term").sum("count")
-    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("sum(count)"), "term"))
-    top = uses.withColumn("place", place).where(F.col("place") <= TERMS_SHOWN)
-    listed = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return top.groupBy("topic").agg(listed.alias("top_terms"))
+def _communities(pairs: np.ndarray, resolution: float) -> np.ndarray:
+    """Keep uniting the two communities whose union gains the most modularity."""
+    links = pairs + pairs.T
+    degrees = links.sum(axis=1)
+    gain = links - resolution * np.outer(degrees, degrees) / max(degrees.sum(), 1)
+    np.fill_diagonal(gain, -np.inf)
+    community = np.arange(len(links))
+    while gain.max(initial=0) > 0:
+        kept, absorbed = sorted(np.unravel_index(gain.argmax(), gain.shape))
+        gain[kept] = gain[:, kept] = gain[kept] + gain[absorbed]
+        gain[absorbed] = gain[:, absorbed] = -np.inf
+        community[community == absorbed] = kept
+    return np.unique(community, return_inverse=True)[1]

@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.stacking import stack
-from matledger.schemas import (
-    BASE_TABLES,
-    FACTS,
-    FOREIGN_KEYS,
-    PRIMARY_KEYS,
-    REQUIRED_COLUMNS,
-    ForeignKey,
-    Tables,
-)
+from matledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SKILLS, VISIT, ForeignKey, Tables
 
 EXAMPLES_SHOWN = 5
 
@@ -38,17 +30,23 @@ def null_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFra
     return stack(map(count, columns)).select("table_name", "column_name", "num_rows", "num_null")
 
 
-def repeated_keys(tables: Tables, names: Iterable[str] = BASE_TABLES) -> DataFrame:
-    """The primary keys that several rows hold, with the ``key`` as JSON."""
+def key_counts(tables: Tables) -> DataFrame:
+    """Per base table: ``num_rows``, distinct ``num_keys``, and the keys that are repeated."""
 
-    def repeats(table: str) -> DataFrame:
-        key = PRIMARY_KEYS[table]
-        counted = tables[table].groupBy(*key).agg(F.count("*").alias("num_rows"))
-        return counted.where(F.col("num_rows") > 1).select(
-            F.lit(table).alias("table_name"), F.to_json(F.struct(*key)).alias("key"), "num_rows"
+    def count(table: str) -> DataFrame:
+        return (
+            tables[table]
+            .groupBy(*PRIMARY_KEYS[table])
+            .count()
+            .agg(
+                F.lit(table).alias("table_name"),
+                F.zeroifnull(F.sum("count")).alias("num_rows"),
+                F.count("*").alias("num_keys"),
+                F.count_if(F.col("count") > 1).alias("num_repeated_keys"),
+            )
         )
 
-    return stack(map(repeats, names))
+    return stack(map(count, PRIMARY_KEYS))
 
 
 def dangling_references(tables: Tables) -> DataFrame:
@@ -74,15 +72,25 @@ def dangling_references(tables: Tables) -> DataFrame:
 
 
 def enforce_fact_constraints(tables: Tables) -> None:
-    """Raise unless the three facts have their required values, unique keys and parents."""
-    required = {table: REQUIRED_COLUMNS[table] for table in FACTS}
-    refuse_violations(
-        {
-            "required value": null_counts(tables, required).where(F.col("num_null") > 0),
-            "primary key": repeated_keys(tables, FACTS),
-            "foreign key": dangling_references(tables),
-        }
-    )
+    """Raise unless the three facts have their required values, unique keys and parents.
+
+    Every load waits for this, so the rules are folded together: that each visit has exactly one
+    attendance row is that table's primary key and both references to it.
+    """
+    rows = [tables[skill.fact].select(*VISIT, F.lit(0).alias("attendances")) for skill in SKILLS]
+    rows.append(tables["class_attendance"].select(*VISIT, F.lit(1).alias("attendances")))
+    visits = stack(rows).groupBy(*VISIT).agg(F.sum("attendances").alias("attendances"))
+    checks = {
+        "visit without its key or one attendance row": visits.where(
+            "attendances != 1 OR sheet_id IS NULL OR date IS NULL"
+        ),
+        "unknown class": _unknown_ids(stack(rows), "class_id", tables["class_catalog"]),
+    }
+    for skill in SKILLS:
+        fact = tables[skill.fact]
+        checks[f"unknown {skill.name}"] = _unknown_ids(fact, skill.id_column, tables[skill.catalog])
+        checks[f"repeated or missing id in {skill.fact}"] = _clashing_ids(fact)
+    refuse_violations(checks)
 
 
 def refuse_violations(checks: Mapping[str, DataFrame]) -> None:
@@ -94,3 +102,18 @@ def refuse_violations(checks: Mapping[str, DataFrame]) -> None:
     examples = messages.orderBy("message").take(EXAMPLES_SHOWN)
     if examples:
         raise ConstraintError("\n".join(example.message for example in examples))
+
+
+def _unknown_ids(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
+    return rows.select(column).distinct().join(catalog.select("id").toDF(column), column, "anti")
+
+
+def _clashing_ids(rows: DataFrame) -> DataFrame:
+    """Ranges of ids with more rows than ids. A bitmap per range is shuffled instead of the rows."""
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("id"))
+    ranges = rows.groupBy(F.bitmap_bucket_number("id").alias("range")).agg(
+        F.min("id").alias("first_id"),
+        F.count("*").alias("num_rows"),
+        F.bitmap_count(bitmap).alias("num_ids"),
+    )
+    return ranges.where("num_rows != num_ids OR first_id IS NULL")

@@ -42,7 +42,8 @@ def superseding_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
     # Spark keeps only each row's newest version before the shuffle too, so no row can be hot.
     age = F.row_number().over(Window.partitionBy("row_no").orderBy(*map(F.desc, VERSION_ORDER)))
     newest = versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-    paired = newest.join(current.select("row_no", F.struct("*").alias("replaced")), "row_no", "left")
+    replaced = current.select("row_no", F.struct("*").alias("replaced"))
+    paired = newest.join(replaced, "row_no", "left")
     replaced_order = F.struct(*(f"replaced.{column}" for column in VERSION_ORDER))
     return paired.where(F.struct(*VERSION_ORDER) > replaced_order)
 

@@ -13,6 +13,7 @@ from matledger.operators.models import class_details, first_entries
 from matledger.operators.ordering import number_rows
 from matledger.operators.stacking import stack
 from matledger.schemas import CELLS, MOVE, POSITION, SKILLS, VISIT, Skill, Tables
+from matledger.sources.scratch import materialize
 
 ROW_COUNTS = {
     "class_attendance": "attendance_rows",
@@ -95,8 +96,11 @@ def compare_facts(new: Tables, old: Tables) -> DataFrame:
         for facts, sign in ((new, 1), (old, -1))
         for skill in SKILLS
     )
+    # Most sheets of a load are new, and their skills have nothing to be compared with.
+    stored_sheets = old["class_attendance"].select("sheet_id").distinct()
     differences = (
-        signed.groupBy(*VISIT, "skill_type", "skill_id")
+        signed.join(materialize(stored_sheets, "stored-sheets"), "sheet_id", "semi")
+        .groupBy(*VISIT, "skill_type", "skill_id")
         .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)
         .groupBy(*VISIT)
@@ -128,32 +132,33 @@ def wide_log(tables: Tables) -> DataFrame:
 
     Only the first id of a name is written, so loading the result gives the same facts again.
     """
-    wide = tables["class_attendance"].join(
-        class_details(tables["class_catalog"]), "class_id", "left"
-    )
-    overflow = F.lit(0)
+    wide = tables["class_attendance"].join(_slot_ids(tables), list(VISIT), "left")
+    wide = wide.join(class_details(tables["class_catalog"]), "class_id", "left")
     for skill in SKILLS:
-        names = first_entries(tables[skill.catalog]).select(
-            F.col("id").alias(skill.id_column), "name"
-        )
-        named = tables[skill.fact].join(names, skill.id_column)
-        count = f"num_{skill.name}s"
-        crowded = named.groupBy(*VISIT).agg(F.count("*").alias(count))
-        wide = wide.join(_fill_slots(named, skill), list(VISIT), "left")
-        wide = wide.join(crowded.where(F.col(count) > skill.num_slots), list(VISIT), "left")
-        overflow += F.coalesce(F.col(count) - skill.num_slots, F.lit(0))
+        for slot in skill.slots:
+            names = tables[skill.catalog].select("id", "name").toDF(f"{slot}_id", slot)
+            wide = wide.join(names, f"{slot}_id", "left")
     return wide.withColumn("date", F.col("date").cast("string")).select(
-        "sheet_id", "class_id", *CELLS, overflow.alias("num_overflow")
+        "sheet_id", "class_id", *CELLS, F.zeroifnull("num_overflow").alias("num_overflow")
     )
 
 
-def _fill_slots(named: DataFrame, skill: Skill) -> DataFrame:
-    # Spark applies the limit on the row number before the shuffle too, so no visit can be hot.
-    slot = F.row_number().over(Window.partitionBy(*VISIT).orderBy("id"))
-    placed = named.withColumn("slot", slot).where(F.col("slot") <= skill.num_slots)
-    return placed.groupBy(*VISIT).agg(
-        *(
-            F.max(F.when(F.col("slot") == number, F.col("name"))).alias(column)
-            for number, column in enumerate(skill.slots, 1)
+def _slot_ids(tables: Tables) -> DataFrame:
+    """Per visit, the skill id for each slot and the number of skills left over."""
+    parts = []
+    for skill in SKILLS:
+        first_ids = first_entries(tables[skill.catalog]).select("id").toDF(skill.id_column)
+        written = tables[skill.fact].join(first_ids, skill.id_column, "semi")
+        # Spark applies the limit on the row number before the shuffle too, so no visit can be hot.
+        number = F.row_number().over(Window.partitionBy(*VISIT).orderBy("id"))
+        placed = written.withColumn("slot", number).where(F.col("slot") <= skill.num_slots)
+        slots = (
+            F.when(F.col("slot") == n, F.col(skill.id_column)).alias(f"{slot}_id")
+            for n, slot in enumerate(skill.slots, 1)
         )
-    )
+        left_over = (F.count("*") - skill.num_slots).alias("num_overflow")
+        parts.append(placed.select(*VISIT, *slots))
+        parts.append(written.groupBy(*VISIT).agg(left_over).where(F.col("num_overflow") > 0))
+    ids = (F.max(f"{slot}_id").alias(f"{slot}_id") for skill in SKILLS for slot in skill.slots)
+    visits = stack(parts, fill_missing=True).groupBy(*VISIT)
+    return visits.agg(*ids, F.sum("num_overflow").alias("num_overflow"))

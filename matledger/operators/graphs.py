@@ -6,7 +6,7 @@ carry on after the loss of an executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.session import ship_with_tasks
 from matledger.sources.scratch import materialize
@@ -24,6 +25,7 @@ EDGES_PER_TASK = 1_000_000
 
 _BATCHES_PER_CONTRACTION = 200
 _STEPS_PER_CHECK = 6
+_MAX_BROADCAST_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -70,32 +72,36 @@ def pagerank(
     # An edge to itself, without a share, carries a node's own state into the next step.
     to_itself = nodes.select("node", F.lit(0).alias("part"), F.col("node").alias("target"))
     flows = materialize(stack([outward, to_itself], fill_missing=True), "flows")
+    step = _pagerank_step(flows, damping)
 
     state = nodes.select("node", "parts", F.lit(1.0).alias("current"), F.lit(1.0).alias("previous"))
     factors = _chebyshev_factors(damping)
     while True:
         for factor in islice(factors, _STEPS_PER_CHECK):
-            state = _pagerank_step(state, flows, damping, factor)
+            state = step(state, factor)
         state = materialize(state, "pagerank")
         residual = F.abs(F.col("score") - F.col("previous"))
         if state.where(residual > tolerance * (1 - damping)).isEmpty():
             return nodes.join(state, "node").select("node", "total_weight", "score")
 
 
-def _pagerank_step(state: DataFrame, flows: DataFrame, damping: float, factor: float) -> DataFrame:
-    copies = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+def _pagerank_step(flows: DataFrame, damping: float) -> Callable[[DataFrame, float], DataFrame]:
+    # Left to itself, Spark would broadcast the changing scores anew in every step.
+    flows = flows.hint("broadcast" if flows.count() <= _MAX_BROADCAST_EDGES else "merge")
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     parts, current, previous = (
         F.max(F.when(F.col("share").isNull(), F.col(name)))
         for name in ("parts", "current", "previous")
     )
     score = F.sum(F.col("current") * F.col("share")) * damping + (1 - damping)
-    arriving = copies.join(flows, ["node", "part"]).groupBy(F.col("target").alias("node"))
-    return arriving.agg(
-        parts.alias("parts"),
-        score.alias("score"),
-        (previous + (score - previous) * factor).alias("current"),
-        current.alias("previous"),
-    )
+    target, change = F.col("target").alias("node"), score - previous
+    carried = [parts.alias("parts"), score.alias("score"), current.alias("previous")]
+
+    def step(state: DataFrame, factor: float) -> DataFrame:
+        arriving = state.withColumn("part", part).join(flows, ["node", "part"]).groupBy(target)
+        return arriving.agg(*carried, (previous + change * factor).alias("current"))
+
+    return step
 
 
 def _chebyshev_factors(radius: float) -> Iterator[float]:
@@ -107,8 +113,7 @@ def _chebyshev_factors(radius: float) -> Iterator[float]:
 
 
 def _smallest_neighbors(links: DataFrame) -> DataFrame:
-    # Stored, because Spark splits a hub's rows in a join only if the other side is a plain table.
-    return materialize(links.groupBy("node").agg(F.min("root").alias("smallest")), "neighbors")
+    return summarize_for_join(links, ["node"], F.min("root").alias("smallest")).drop("num_rows")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def gym_kpis(tables: Tables) -> DataFrame:
 
 def view_totals(tables: Tables, by: list[str]) -> DataFrame:
     """``num_classes`` and ``minutes`` per group and dashboard view."""
-    yearly = class_totals(tables, [*by, "year"]).withColumn(VIEW, F.explode(views_of(F.col("year"))))
+    views = F.explode(views_of(F.col("year")))
+    yearly = class_totals(tables, [*by, "year"]).withColumn(VIEW, views)
     return yearly.groupBy(*by, VIEW).agg(
         F.sum("num_classes").alias("num_classes"), F.zeroifnull(F.sum("minutes")).alias("minutes")
     )

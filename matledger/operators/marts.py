@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matledger.functions.periods import month_index, month_label, month_start
+from matledger.functions.periods import month_index, month_start, periods_of, periods_of_year
 from matledger.operators.constraints import null_counts
 from matledger.operators.models import attendance_model, class_details, skill_model, skill_names
 from matledger.operators.stacking import stack
@@ -49,21 +49,15 @@ def attendance_mart(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
 
 def roll_up_months(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     """The attendance mart from one row of :func:`class_totals` per group and month."""
-    month = month_start(F.col("month_index"))
-    totals = _roll_up(
-        monthly.withColumns({"year": F.year(month), "month": month_label(month)}),
-        by,
-        ["year", "month"],
-        {CLASSES: F.sum("num_classes"), MINUTES: F.sum("minutes"), MONTHS: F.count("*")},
+    periods = periods_of(month_start(F.col("month_index")))
+    totals = _per_period(monthly, by, periods).agg(
+        F.sum("num_classes").alias(CLASSES),
+        F.sum("minutes").alias(MINUTES),
+        F.count("*").alias(MONTHS),
     )
-    return attendance_metric_rows(totals, by)
-
-
-def attendance_metric_rows(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Mart rows from a table with one column per attendance metric."""
     rows = totals.unpivot([*by, *PERIOD], [CLASSES, MINUTES, MONTHS], "metric_name", "metric_value")
-    months_in_a_month = (F.col("metric_name") == MONTHS) & (F.col(PERIOD[0]) == "month")
-    return rows.where(~months_in_a_month).select(*by, *METRIC_COLUMNS)
+    is_month = F.col("aggregation_category") == "month"
+    return rows.where(~is_month | (F.col("metric_name") != MONTHS)).select(*by, *METRIC_COLUMNS)
 
 
 def yearly_skill_counts(tables: Tables, skill: Skill, by: Sequence[str] = ()) -> DataFrame:
@@ -81,9 +75,10 @@ def yearly_skill_counts(tables: Tables, skill: Skill, by: Sequence[str] = ()) ->
 def skill_mart(tables: Tables, skill: Skill, by: Sequence[str] = ()) -> DataFrame:
     """Times each skill name was practiced, by year and overall. Unknown ids share a null name."""
     yearly = yearly_skill_counts(tables, skill, by)
-    totals = _roll_up(yearly, [*by, skill.name], ["year"], {"metric_value": F.sum("count")})
-    named = totals.withColumn("metric_name", F.lit(TIMES_PRACTICED))
-    return named.select(*by, skill.name, *METRIC_COLUMNS)
+    totals = _per_period(yearly, by, periods_of_year(F.col("year")), skill.name).agg(
+        F.lit(TIMES_PRACTICED).alias("metric_name"), F.sum("count").alias("metric_value")
+    )
+    return totals.select(*by, skill.name, *METRIC_COLUMNS)
 
 
 def skill_marts(tables: Tables, by: Sequence[str] = SHEET) -> dict[str, DataFrame]:
@@ -106,11 +101,12 @@ def stack_marts(marts: Tables) -> DataFrame:
 
 def select_metric(mart: DataFrame, metric_name: str, category: str) -> DataFrame:
     """The rows of one metric in one category of periods."""
-    return mart.where((F.col("metric_name") == metric_name) & (F.col(PERIOD[0]) == category))
+    of_metric = mart.where(F.col("metric_name") == metric_name)
+    return of_metric.where(F.col("aggregation_category") == category)
 
 
-def attendance_mart_changes(stored: DataFrame, batch: Tables) -> DataFrame:
-    """The mart rows that new attendance has ``inserted`` or ``updated``.
+def attendance_mart_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The mart rows that a batch of new monthly totals has ``inserted`` or ``updated``.
 
     ``stored`` holds the mart rows of the batch's sheets. Their month rows stand in for the history,
     so a month that the batch continues still counts once.
@@ -126,7 +122,7 @@ def attendance_mart_changes(stored: DataFrame, batch: Tables) -> DataFrame:
         metric(MINUTES).alias("minutes"),
     )
     monthly = (
-        stack([earlier, class_totals(batch, ["sheet_id", "month_index"])])
+        stack([earlier, batch])
         .groupBy("sheet_id", "month_index")
         .agg(F.sum("num_classes").alias("num_classes"), F.sum("minutes").alias("minutes"))
     )
@@ -158,16 +154,11 @@ def not_null_tests(tables: Tables) -> DataFrame:
     )
 
 
-def _roll_up(
-    rows: DataFrame, by: Sequence[str], levels: Sequence[str], measures: dict[str, Column]
-) -> DataFrame:
-    """Aggregate overall and by each of ``levels``, which are label columns from coarse to fine."""
-    sets = [[*by, *levels[:depth]] for depth in range(len(levels) + 1)]
-    category = value = F.lit("overall")
-    for level in levels:
-        is_kept = F.grouping(level) == 0
-        category = F.when(is_kept, level).otherwise(category)
-        value = F.when(is_kept, F.col(level).cast("string")).otherwise(value)
-    columns = dict(zip(PERIOD, (category, value))) | measures
-    totals = rows.groupingSets(sets, *by, *levels)
-    return totals.agg(*(column.alias(name) for name, column in columns.items())).drop(*levels)
+def _per_period(totals: DataFrame, by: Sequence[str], periods: Column, *also: str) -> GroupedData:
+    """Group totals by each of the ``periods`` that they count towards.
+
+    The calendar and the catalog bound a group's totals, so they can be brought together before
+    they multiply. Rankings on top of the mart then need no shuffle of their own.
+    """
+    together = totals.repartition(*by) if by else totals
+    return together.select("*", F.inline(periods)).groupBy(*by, *also, *PERIOD)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matledger.functions.periods import month_label, year_label
 from matledger.operators.stacking import stack
-from matledger.schemas import SKILLS, Skill, Tables
+from matledger.schemas import SKILLS, VISIT, Skill, Tables
 
 
 def class_details(classes: DataFrame) -> DataFrame:
@@ -71,6 +73,32 @@ def all_skills_model(tables: Tables) -> DataFrame:
     )
 
 
-def all_known_skills(tables: Tables) -> DataFrame:
-    """The rows of :func:`all_skills_model` whose id their catalog knows."""
-    return all_skills_model(tables).where(F.col("skill").isNotNull())
+def coded_skills(tables: Tables, skills: Sequence[Skill] = SKILLS) -> DataFrame:
+    """The visit and ``skill_type`` of every known skill row, with a ``code`` for its name.
+
+    Sets and pairs of skills are much cheaper to build from codes than from text.
+    """
+    return stack(
+        tables[skill.fact]
+        .select(*VISIT, F.col(skill.id_column).alias("id"))
+        .join(_coded_catalog(tables, skill), "id")
+        .select(*VISIT, "skill_type", "code")
+        for skill in skills
+    )
+
+
+def skill_codes(tables: Tables, skills: Sequence[Skill] = SKILLS) -> DataFrame:
+    """Each ``code`` with its ``skill_type``, ``skill`` and a ``label`` such as ``move:Armbar``."""
+    return stack(_coded_catalog(tables, skill) for skill in skills).drop("id").distinct()
+
+
+def _coded_catalog(tables: Tables, skill: Skill) -> DataFrame:
+    # A 64-bit hash: even a million names would collide with odds of one in 36 million.
+    label = F.concat(F.lit(f"{skill.name}:"), "name")
+    return tables[skill.catalog].select(
+        "id",
+        F.xxhash64(label).alias("code"),
+        F.lit(skill.name).alias("skill_type"),
+        F.col("name").alias("skill"),
+        label.alias("label"),
+    )

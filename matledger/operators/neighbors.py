@@ -24,7 +24,7 @@ _LEADING_DIMENSIONS = 8
 def nearest_neighbors(
     vectors: DataFrame, count: int, num_orders: int = 6, block_size: int = 512
 ) -> DataFrame:
-    """For each ``id``, ``count`` others as ``neighbor`` with their exact ``similarity`` and ``rank``.
+    """For each ``id``, ``count`` others as ``neighbor``, with exact ``similarity`` and ``rank``.
 
     ``vectors`` has an ``id`` and two arrays of equal length, ``dimensions`` and ``weights``. With
     fewer rows than two blocks hold, the neighbors are the true ones.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matledger.operators.graphs import connected_components
 from matledger.operators.models import class_details
+from matledger.operators.skew import summarize_for_join
 from matledger.schemas import ONLINE, VISIT, Tables
 from matledger.session import ship_with_tasks
 from matledger.sources.scratch import materialize
@@ -80,15 +81,15 @@ def regular_partners(
 def circles(sheets: DataFrame, links: DataFrame) -> DataFrame:
     """Each sheet's circle: all it can reach through ``links``, named by their smallest id."""
     links = materialize(links, "links")
-    components = connected_components(links, "sheet_id", "partner_id").toDF("sheet_id", "circle_id")
+    once = links.where(F.col("sheet_id") > F.col("partner_id"))
+    components = connected_components(once, "sheet_id", "partner_id").toDF("sheet_id", "circle_id")
     degrees = links.groupBy("sheet_id").agg(F.count("*").alias("num_partners"))
-    others = components.groupBy("circle_id").agg(F.count("*").alias("others"))
+    others = summarize_for_join(components, ["circle_id"]).toDF("circle_id", "others")
     return (
         sheets.join(degrees, "sheet_id", "left")
         .join(components, "sheet_id", "left")
         .withColumn("circle_id", F.coalesce("circle_id", "sheet_id"))
-        # Spark splits a giant circle in this join only if the other side is a plain table.
-        .join(materialize(others, "circle-sizes"), "circle_id", "left")
+        .join(others, "circle_id", "left")
         .select(
             "sheet_id",
             "circle_id",
@@ -108,9 +109,9 @@ def _multiply(
     num_blocks = _num_blocks(visits.groupBy(*session).count(), seats_per_tile)
     block = F.pmod(F.xxhash64("sheet_id"), F.lit(num_blocks)).alias("block")
     rosters = visits.groupBy(*session, block).agg(F.sort_array(F.collect_set("sheet_id")))
-    tiles = rosters.toDF(*session, "row", "members").join(
-        rosters.toDF(*session, "column", "roster"), session
-    )
+    # Spark cannot estimate the length of the rosters, so it must not choose to broadcast them.
+    columns = rosters.toDF(*session, "column", "roster").hint("merge")
+    tiles = rosters.toDF(*session, "row", "members").join(columns, session)
     meets_others = (F.col("row") != F.col("column")) | (F.size("roster") > 1)
     tiles = tiles.where(meets_others).withColumn("day", F.unix_date("date")).drop(*session)
 

@@ -117,7 +117,7 @@ def skill_counts(
 
 
 def top_skills(counts: DataFrame, top_n: int = TOP_TEN, inclusive: bool = False) -> DataFrame:
-    """The skills of each chart whose ``rank`` is below ``top_n``: nine of a top ten without ties."""
+    """Each chart's skills with a ``rank`` below ``top_n``: nine of a top ten without ties."""
     return top_ranked(counts, _chart_of(counts), TIMES_PRACTICED, top_n, inclusive)
 
 
@@ -141,7 +141,8 @@ def headlines(counts: DataFrame) -> DataFrame:
     """One row per chart with its winning ``skills`` and the ``headline`` that names them."""
     winners = most_practiced(counts).groupBy(*_chart_of(counts), TIMES_PRACTICED)
     listed = winners.agg(F.sort_array(F.collect_list("skill")).alias("skills"))
-    return listed.withColumn("headline", headline(F.col("skills"), F.col("skill_type"), F.col(VIEW)))
+    sentence = headline(F.col("skills"), F.col("skill_type"), F.col(VIEW))
+    return listed.withColumn("headline", sentence)
 
 
 def load_times(attendance: DataFrame, by: Sequence[str] = ("sheet_id",)) -> DataFrame:

@@ -55,10 +55,13 @@ def audience_overlaps(tables: Tables) -> DataFrame:
     numbered = number_rows(audiences, ["move"], column="number")
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
     later = numbered.where(F.col("number") > 1).withColumn("number", earlier)
-    pairs = numbered.toDF("move_a", "a", "number").join(later.toDF("move_b", "b", "number"), "number")
+    # Spark estimates a table's size from before an explode, and would try to broadcast the pairs.
+    first = numbered.toDF("move_a", "a", "number").hint("shuffle_hash")
+    pairs = later.toDF("move_b", "b", "number").join(first, "number")
     either = _estimate(F.theta_union("a", "b", _THETA_SIZE))
     both = F.least(_estimate(F.theta_intersection("a", "b")), either)
-    return pairs.select("move_a", "move_b", either.alias("approx_either"), both.alias("approx_both"))
+    estimates = [either.alias("approx_either"), both.alias("approx_both")]
+    return pairs.select("move_a", "move_b", *estimates)
 
 
 def training_quantiles(tables: Tables, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

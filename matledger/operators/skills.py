@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matledger.functions.text import whole_phrase_pattern, words
+from matledger.operators.itemsets import frequent_sets
 from matledger.operators.marts import TIMES_PRACTICED, skill_marts
-from matledger.operators.models import all_known_skills, known_skills
+from matledger.operators.models import coded_skills, known_skills, skill_codes
 from matledger.operators.ranking import rank_within
 from matledger.operators.reports import VIEW, skill_counts
 from matledger.operators.stacking import stack
@@ -74,11 +75,16 @@ def due_for_review(tables: Tables, min_days: int = 3, idle_days: int = 90) -> Da
     Skills and attended days go on one timeline per sheet, where a running sum gives the classes
     since each skill's last day without pairing skills with days.
     """
+    # Days are counted as bits, 64 to a row, so that far fewer rows are shuffled.
+    day_bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
     regular = (
-        all_known_skills(tables)
-        .groupBy("sheet_id", "skill_type", "skill")
-        .agg(F.count_distinct("date").alias("days_practiced"), F.max("date").alias("date"))
+        coded_skills(tables)
+        .groupBy("sheet_id", "code", F.shiftright(F.unix_date("date"), 6))
+        .agg(F.bit_or(day_bit).alias("days"), F.max("date").alias("date"))
+        .groupBy("sheet_id", "code")
+        .agg(F.sum(F.bit_count("days")).alias("days_practiced"), F.max("date").alias("date"))
         .where(F.col("days_practiced") >= min_days)
+        .join(skill_codes(tables), "code")
     )
     attended = tables["class_attendance"].groupBy("sheet_id", "date").count()
     was_attended = F.col("count").isNotNull()
@@ -103,11 +109,11 @@ def affinity(tables: Tables) -> DataFrame:
     both margins and the total.
     """
 
-    def names(skill: Skill) -> Column:
-        found = F.collect_set(F.when(F.col("skill_type") == skill.name, F.col("skill")))
-        return F.array_append(found, F.lit(None).cast("string")).alias(skill.name)
+    def codes(skill: Skill) -> Column:
+        found = F.collect_set(F.when(F.col("skill_type") == skill.name, F.col("code")))
+        return F.array_append(found, F.lit(None).cast("bigint")).alias(skill.name)
 
-    visits = all_known_skills(tables).groupBy(*VISIT).agg(names(POSITION), names(MOVE))
+    visits = coded_skills(tables).groupBy(*VISIT).agg(codes(POSITION), codes(MOVE))
     counts = (
         visits.where((F.size("position") > 1) & (F.size("move") > 1))
         .withColumn("position", F.explode("position"))
@@ -118,18 +124,18 @@ def affinity(tables: Tables) -> DataFrame:
     of_position, of_move = Window.partitionBy("position"), Window.partitionBy("move")
     confidence = F.col("num_visits") / F.max("num_visits").over(of_position)
     move_share = F.col("with_move") / F.max("with_move").over(of_position)
-    return (
+    measured = (
         counts.withColumn("with_move", F.max("num_visits").over(of_move))
         .withColumns({"confidence": confidence, "lift": confidence / move_share})
         .drop("with_move")
-        .dropna(subset=["position", "move"])
     )
+    return _decode(measured, skill_codes(tables), "position", "move")
 
 
 def transitions(tables: Tables) -> DataFrame:
     """How often each move of a training day is followed by each move of the sheet's next one."""
-    days = known_skills(tables, MOVE).groupBy("sheet_id", "date")
-    days = days.agg(F.collect_set("move").alias("moves"))
+    days = coded_skills(tables, [MOVE]).groupBy("sheet_id", "date")
+    days = days.agg(F.collect_set("code").alias("moves"))
     following = F.lead("moves").over(Window.partitionBy("sheet_id").orderBy("date"))
     pairs = (
         days.withColumn("next_moves", following)
@@ -144,13 +150,20 @@ def transitions(tables: Tables) -> DataFrame:
         .agg(F.sum("count").alias("num_transitions"), F.count("*").alias("num_sheets"))
     )
     leaving = F.sum("num_transitions").over(Window.partitionBy("from_move"))
-    return counts.withColumn("probability", F.col("num_transitions") / leaving)
+    measured = counts.withColumn("probability", F.col("num_transitions") / leaving)
+    return _decode(measured, skill_codes(tables, [MOVE]), "from_move", "to_move")
 
 
-def skill_baskets(tables: Tables) -> DataFrame:
-    """The distinct ``skills`` of each visit, written ``move:<name>`` and ``position:<name>``."""
-    label = F.concat_ws(":", "skill_type", "skill")
-    return all_known_skills(tables).groupBy(*VISIT).agg(F.collect_set(label).alias("skills"))
+def recurring_sets(tables: Tables, one_in: int) -> DataFrame:
+    """The sets of two or more ``skills`` that at least one in ``one_in`` visits contains."""
+    baskets = coded_skills(tables).groupBy(*VISIT).agg(F.collect_set("code").alias("codes"))
+    members = frequent_sets(baskets, "codes", one_in).withColumn("code", F.explode("items"))
+    return (
+        members.join(skill_codes(tables), "code")
+        .groupBy("items", F.col("num_baskets").alias("num_visits"), "support")
+        .agg(F.sort_array(F.collect_list("label")).alias("skills"))
+        .select("skills", F.size("skills").alias("num_skills"), "num_visits", "support")
+    )
 
 
 def mentions(tables: Tables) -> DataFrame:
@@ -177,3 +190,12 @@ def mentions(tables: Tables) -> DataFrame:
     key = [*VISIT, "move"]
     slots = known_skills(tables, MOVE).select(*key).distinct().withColumn("logged", F.lit(True))
     return named.select(key).join(slots, key, "left").fillna(False, ["logged"])
+
+
+def _decode(rows: DataFrame, codes: DataFrame, *columns: str) -> DataFrame:
+    """Replace the codes in some columns by skill names. Rows with a null code go."""
+    decoded = rows
+    for column in columns:
+        names = codes.select("code", F.col("skill").alias(column))
+        decoded = decoded.withColumnRenamed(column, "code").join(names, "code").drop("code")
+    return decoded.select(rows.columns)

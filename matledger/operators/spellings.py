@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matledger.operators.graphs import connected_components
 from matledger.operators.log import catalog_entries
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.validation import unmatched_cells
 from matledger.schemas import Tables
 from matledger.sources.scratch import materialize
@@ -26,7 +27,9 @@ def misspellings(log: DataFrame, catalogs: Tables) -> DataFrame:
     return materialize(names, "misspellings")
 
 
-def suggest_fixes(names: DataFrame, catalogs: Tables, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def suggest_fixes(
+    names: DataFrame, catalogs: Tables, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Add the nearest catalog name as ``suggestion``, ignoring case and spaces at the ends.
 
     A catalog name is cut into ten segments. Two edits touch at most two of them, so a text that
@@ -38,8 +41,9 @@ def suggest_fixes(names: DataFrame, catalogs: Tables, max_distance: int = MAX_DI
     listed = _masked(catalog_entries(catalogs).select("catalog", "name", text), max_distance, 0)
     listed = listed.toDF("catalog", "suggestion", "listed_text", "signature")
     typed = _masked(names.select("catalog", "name", text), max_distance, max_distance)
+    # Spark estimates a table's size from before an explode, and would try to broadcast a side.
     nearest = (
-        typed.join(listed, ["catalog", "signature"])
+        typed.join(listed.hint("merge"), ["catalog", "signature"])
         .withColumn("distance", F.levenshtein("text", "listed_text", max_distance))
         .where(F.col("distance") >= 0)
         .groupBy("catalog", "name")
@@ -63,20 +67,18 @@ def variant_groups(names: DataFrame) -> DataFrame:
     patterns = materialize(
         nodes.withColumn("place", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("skipped", F.explode(F.lit([0, 1])))
+        .where(place + F.col("skipped") <= length)
         .select("node", pattern.alias("pattern")),
         "wildcard-patterns",
     )
-    shared = patterns.groupBy("pattern").agg(F.min("node").alias("hub"), F.max("node").alias("rim"))
-    hubs = materialize(shared.where(F.col("hub") != F.col("rim")), "pattern-hubs")
-    components = connected_components(patterns.join(hubs, "pattern"), "node", "hub")
+    hubs = summarize_for_join(patterns, ["pattern"], F.min("node").alias("hub"))
+    links = patterns.join(hubs.where(F.col("num_rows") > 1), "pattern")
+    components = connected_components(links, "node", "hub")
 
     members = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = members.groupBy("root").agg(
-        F.min_by("name", F.struct(-F.col("num_cells"), "name")).alias("group_name"),
-        F.count("*").alias("group_size"),
-    )
-    grouped = members.join(materialize(groups, "variant-groups"), "root")
-    return grouped.select(*names.columns, "group_name", "group_size")
+    leader = F.min_by("name", F.struct(-F.col("num_cells"), "name")).alias("group_name")
+    grouped = members.join(summarize_for_join(members, ["root"], leader), "root")
+    return grouped.select(*names.columns, "group_name", F.col("num_rows").alias("group_size"))
 
 
 def _masked(texts: DataFrame, num_masked: int, max_growth: int) -> DataFrame:

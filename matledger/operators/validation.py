@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from matledger.functions.cells import parse_log_date
 from matledger.operators.log import catalog_entries, clean_cells, name_cells, resolve_ids
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.schemas import CATALOGS, VISIT, Tables
+from matledger.sources.scratch import materialize
 
 BAD_DATE = "bad_date"
 REPEATED = "repeated"
@@ -38,10 +40,7 @@ def cell_faults(log: DataFrame, catalogs: Tables, keep: Sequence[str]) -> DataFr
     bad_dates = log.where(parse_log_date(F.col("date")).isNull()).select(
         *keep, F.lit(BAD_DATE).alias("reason"), F.col("date").alias("value")
     )
-    unknown_names = unmatched_cells(log, catalogs, keep).select(
-        *keep, F.concat(F.lit("unknown_"), "catalog").alias("reason"), F.col("name").alias("value")
-    )
-    return stack([bad_dates, unknown_names])
+    return stack([bad_dates, _unknown_names(log, catalogs, keep)])
 
 
 def load_faults(log: DataFrame, catalogs: Tables, unit: str = "sheet_id") -> DataFrame:
@@ -49,59 +48,57 @@ def load_faults(log: DataFrame, catalogs: Tables, unit: str = "sheet_id") -> Dat
 
     One row per unit, ``reason`` and offending ``value``, with its number of ``occurrences``.
     """
-    occurrences = F.count("*").alias("occurrences")
-    cells = cell_faults(log, catalogs, [unit]).groupBy(unit, "reason", "value").agg(occurrences)
-    repeats = (
-        _keyed_rows(log)
-        .groupBy(unit, "date", "class")
-        .agg(occurrences)
-        .where(F.col("occurrences") > 1)
-        .select(
-            unit,
-            F.lit(REPEATED).alias("reason"),
-            F.concat_ws(" ", "date", "class").alias("value"),
-            "occurrences",
-        )
+    is_bad = F.col("day").isNull()
+    visits = (
+        log.withColumn("day", parse_log_date(F.col("date")))
+        .groupBy(unit, "day", F.when(is_bad, F.col("date")).otherwise(F.col("class")).alias("cell"))
+        .agg(F.count("*").alias("occurrences"))
     )
-    return stack([cells, repeats])
+    is_repeated = (F.col("occurrences") > 1) & (F.col("cell") != "")
+    bad_visits = visits.where(is_bad | is_repeated).select(
+        unit,
+        F.when(is_bad, BAD_DATE).otherwise(REPEATED).alias("reason"),
+        F.when(is_bad, F.col("cell")).otherwise(F.concat_ws(" ", "day", "cell")).alias("value"),
+        "occurrences",
+    )
+    names = _unknown_names(log, catalogs, [unit]).groupBy(unit, "reason", "value")
+    return stack([bad_visits, names.agg(F.count("*").alias("occurrences"))])
 
 
 def passing_rows(log: DataFrame, faults: DataFrame, unit: str = "sheet_id") -> DataFrame:
     """The rows of the units that have no entry in ``faults``."""
-    return log.join(faults.select(unit), unit, "anti")
+    return log.join(summarize_for_join(faults, [unit]), unit, "anti")
 
 
-def with_cell_faults(log: DataFrame, catalogs: Tables) -> DataFrame:
-    """Judge each row alone. Adds ``reasons``, which is null for a row without faults."""
-    found = (
-        cell_faults(log, catalogs, ["row_no"])
-        .groupBy("row_no")
-        .agg(F.array_intersect(F.lit(list(CELL_FAULTS)), F.collect_set("reason")).alias("reasons"))
-    )
-    return log.join(found, "row_no", "left")
+def faulty_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
+    """Judge each row alone: the ``row_no`` and ``reasons`` of those with a faulty cell.
 
+    The result is stored. Knowing its size, Spark can join it to the log without shuffling that.
+    """
+    reasons = F.array_intersect(F.lit(list(CELL_FAULTS)), F.collect_set("reason"))
+    found = cell_faults(log, catalogs, ["row_no"]).groupBy("row_no").agg(reasons.alias("reasons"))
+    return materialize(found, "faulty-rows")
 
-def with_row_faults(log: DataFrame, catalogs: Tables) -> DataFrame:
-    """As :func:`with_cell_faults`, and all but the first sound row of a visit are ``repeated``."""
-    judged = with_cell_faults(log, catalogs)
-    # Joining back on the unique row number keeps a class pasted countless times spread out.
-    firsts = (
-        clean_cells(judged.where(F.col("reasons").isNull()))
-        .groupBy("sheet_id", "date", "class")
-        .agg(F.min("row_no").alias("row_no"))
-        .select("row_no", F.lit(True).alias("_first"))
-    )
-    repeated = F.when(F.col("_first").isNull(), F.lit([REPEATED]))
-    marked = judged.join(firsts, "row_no", "left")
-    return marked.withColumn("reasons", F.coalesce("reasons", repeated)).drop("_first")
+
+def refused_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
+    """The raw rows with a faulty cell or after the first sound row of a visit, with ``reasons``."""
+    faulty = faulty_rows(log, catalogs)
+    sound = log.join(faulty, "row_no", "anti").withColumn("day", parse_log_date(F.col("date")))
+    visit = ["sheet_id", "day", "class"]
+    visits = sound.groupBy(visit).agg(F.min("row_no").alias("first"), F.count("*").alias("count"))
+    pasted = materialize(visits.where(F.col("count") > 1), "repeated-visits")
+    repeats = sound.join(pasted, visit).where(F.col("row_no") > F.col("first"))
+    refused = [log.join(faulty, "row_no"), repeats.withColumn("reasons", F.lit([REPEATED]))]
+    return stack(rows.select(*log.columns, "reasons") for rows in refused)
 
 
 def repeated_visits(log: DataFrame, classes: DataFrame) -> DataFrame:
     """The attendance keys that several log rows hold, with those rows' numbers."""
+    keyed_row = F.when(F.col("date").isNotNull(), F.col("row_no"))
     repeats = (
-        _keyed_rows(log)
+        clean_cells(log)
         .groupBy("sheet_id", "date", "class")
-        .agg(F.count("*").alias("num_rows"), F.collect_list("row_no").alias("row_nos"))
+        .agg(F.count("date").alias("num_rows"), F.collect_list(keyed_row).alias("row_nos"))
         .where(F.col("num_rows") > 1)
     )
     return resolve_ids(repeats, classes, "class", "inner").select(
@@ -129,5 +126,7 @@ def surplus_from_repeated_names(log: DataFrame, catalogs: Tables) -> DataFrame:
     return counted.withColumn("surplus_rows", F.col("num_cells") * (F.size("ids") - 1))
 
 
-def _keyed_rows(log: DataFrame) -> DataFrame:
-    return clean_cells(log).where(F.col("date").isNotNull() & F.col("class").isNotNull())
+def _unknown_names(log: DataFrame, catalogs: Tables, keep: Sequence[str]) -> DataFrame:
+    return unmatched_cells(log, catalogs, keep).select(
+        *keep, F.concat(F.lit("unknown_"), "catalog").alias("reason"), F.col("name").alias("value")
+    )

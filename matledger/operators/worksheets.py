@@ -13,6 +13,7 @@ from matledger.functions.csv_text import csv_cells, csv_records, first_csv_recor
 from matledger.operators.ordering import chain_rows
 from matledger.schemas import CELLS
 from matledger.sources.export_files import LOG_WORKSHEET
+from matledger.sources.scratch import materialize
 
 EXPORT = ("export_id", "sheet_id", "exported_at")
 # From the oldest snapshot of a sheet to its newest.
@@ -34,7 +35,7 @@ def with_headers(exports: DataFrame) -> DataFrame:
 
 
 def inspect_headers(exports: DataFrame) -> DataFrame:
-    """Add the ``missing``, ``repeated`` and ``ignored`` headers, and whether they are ``accepted``."""
+    """Add the ``missing``, ``repeated`` and ``ignored`` headers, and if a file is ``accepted``."""
     cleaned, required = F.col("cleaned"), F.lit(list(CELLS))
     seen_before = F.filter(cleaned, lambda name, index: F.array_position(cleaned, name) <= index)
     findings = {
@@ -58,34 +59,42 @@ def header_faults(inspected: DataFrame) -> DataFrame:
     )
 
 
-def worksheet_records(exports: DataFrame, with_header: bool = False) -> DataFrame:
-    """The ten cells of every record of the accepted files, with empty cells as null.
+def parse_worksheets(exports: DataFrame) -> DataFrame:
+    """Every file as rows numbered by ``record_no``, in one pass over its text.
 
-    ``record_no`` counts from 1 in file order. If asked for, the header is record 0, so that a
-    file without records still has a row.
+    Row 0 stands for the file itself and lists its ``missing`` and ``repeated`` headers. If there
+    are none, its records follow in order with their ten cells, empty ones as null.
     """
     places = F.transform(F.lit(list(CELLS)), lambda cell: F.array_position("cleaned", cell) - 1)
-    files = inspect_headers(exports).where("accepted").withColumn("places", places)
-    records = files.select(
-        "export_id",
-        "sheet_id",
-        "places",
-        F.posexplode_outer(csv_records(F.col("content"))).alias("record_no", "record"),
-    )
-    if not with_header:
-        records = records.where(F.col("record_no") > 0)
-    quoted = records.withColumn("cells", csv_cells(F.col("record"))).withColumns(
-        {cell: F.get("cells", F.col("places")[n].cast("int")) for n, cell in enumerate(CELLS)}
+    records = F.when(F.col("accepted"), csv_records(F.col("content"))).otherwise(F.lit([""]))
+    is_record = F.col("record_no") > 0
+    rows = (
+        inspect_headers(exports)
+        .withColumn("places", places.cast("array<int>"))
+        .select("*", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("cells", F.when(is_record, csv_cells(F.col("record"))))
+        .withColumns({cell: F.get("cells", F.col("places")[n]) for n, cell in enumerate(CELLS)})
+        .withColumns({cell: unquote(F.col(cell)) for cell in CELLS})
     )
-    texts = quoted.withColumns({cell: unquote(F.col(cell)) for cell in CELLS})
-    return texts.select(
-        "export_id",
+    return rows.select(
+        *EXPORT,
+        "accepted",
+        *(F.when(~is_record, F.col(name)).alias(name) for name in ("missing", "repeated")),
         F.col("record_no").cast("bigint"),
-        "sheet_id",
         *(blank_to_null(F.col(cell)).alias(cell) for cell in CELLS),
     )
 
 
+def files_of(parsed: DataFrame) -> DataFrame:
+    """The one row per file of :func:`parse_worksheets`."""
+    return parsed.where(F.col("record_no") == 0)
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The records of :func:`parse_worksheets`."""
+    return parsed.where(F.col("record_no") > 0).select("export_id", "record_no", "sheet_id", *CELLS)
+
+
 def newest_exports(exports: DataFrame) -> DataFrame:
     """The latest snapshot of each sheet."""
     age = F.row_number().over(Window.partitionBy("sheet_id").orderBy(*map(F.desc, SNAPSHOT_ORDER)))
@@ -98,9 +107,9 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
     Every record is counted as new under its own file and as old under the next, so one
     aggregation compares all snapshots and no records are joined with each other.
     """
-    files = inspect_headers(exports).where("accepted").select(*EXPORT)
+    records = materialize(parse_worksheets(exports).where("accepted"), "worksheets")
+    files = files_of(records).select(*EXPORT)
     successors = chain_rows(files, "sheet_id", SNAPSHOT_ORDER, "export_id")
-    records = worksheet_records(exports, with_header=True)
     is_record, is_old = F.col("record_no") > 0, F.col("side") == 1
     counts = (
         records.join(successors.select("export_id", "next_export_id"), "export_id")

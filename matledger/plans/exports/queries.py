@@ -18,7 +18,7 @@ from matledger.plans import DEFAULT_LOAD_TIME
 from matledger.schemas import CATALOGS, SKILLS, VISIT
 from matledger.sources.export_files import read_export_files, unpack_exports, write_sheets
 from matledger.sources.scratch import materialize, scratch_folder
-from matledger.sources.tables import open_tables, read_table, scratch_warehouse
+from matledger.sources.tables import open_tables, read_table, scratch_warehouse, spread
 from matledger.sources.warehouse import Warehouse
 
 
@@ -31,7 +31,7 @@ def worksheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = worksheets.header_faults(worksheets.inspect_headers(files))
     with scratch_warehouse(spark, "scan").publishing() as draft:
         report_faults(draft, EXPORT_FAULTS, refused)
-    return worksheets.worksheet_records(files)
+    return worksheets.records_of(worksheets.parse_worksheets(files))
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def rebuild_wide_log(
 
 
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worksheets.log_exports(read_table(spark, data_dir, "sheet_exports"))
+    return worksheets.log_exports(spread(read_table(spark, data_dir, "sheet_exports")))
 
 
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from matledger.functions import cells
 from matledger.jobs import loads
 from matledger.jobs.setup import create_tables
 from matledger.jobs.weekly import run_weekly
-from matledger.operators import facts, log, validation
+from matledger.operators import facts, log
 from matledger.operators.marts import stack_marts
 from matledger.plans import DEFAULT_LOAD_TIME
 from matledger.schemas import CELLS, MOVE, POSITION, Skill, skill_named

@@ -23,4 +23,5 @@ metrics AS (
     WHERE p.catalog <> 'class' GROUP BY ALL
 )
 SELECT * FROM metrics
-WHERE aggregation_category <> 'month' OR metric_name IN ('num_classes_attended', 'num_class_minutes')
+WHERE aggregation_category <> 'month'
+    OR metric_name IN ('num_classes_attended', 'num_class_minutes')

@@ -67,7 +67,7 @@ def approx_similar_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notes_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What athletes write about, and each theme's share of every month's sentences."""
+    """What athletes write about, and each theme's share of every month's words."""
     return monthly_topics(read_table(spark, data_dir, "class_attendance"))
 
 

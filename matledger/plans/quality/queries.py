@@ -30,6 +30,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.repeated_visits(tables["attendance_log"], tables["class_catalog"])
 
 
+def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the primary key of each of the six stored tables is still unique."""
+    return constraints.key_counts(open_tables(spark, data_dir))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes, skills and visits that stored facts refer to but that do not exist."""
     return constraints.dangling_references(open_tables(spark, data_dir))
@@ -58,7 +63,7 @@ def check_repeated_catalog_names(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each name that blocks a load, the catalog name at most two edits away, if there is one."""
+    """For each name that blocks a load, the nearest catalog name within two edits, if any."""
     tables = open_tables(spark, data_dir)
     return spellings.suggest_fixes(spellings.misspellings(tables["attendance_log"], tables), tables)
 

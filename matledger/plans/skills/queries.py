@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matledger.operators import skills
-from matledger.operators.itemsets import frequent_sets
 from matledger.sources.tables import open_tables
 
 
@@ -37,13 +35,7 @@ def move_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """The combinations of skills found in one in ``one_in`` visits, as ready-made lesson plans."""
-    found = frequent_sets(skills.skill_baskets(open_tables(spark, data_dir)), "skills", one_in)
-    return found.select(
-        F.col("items").alias("skills"),
-        F.size("items").alias("num_skills"),
-        F.col("num_baskets").alias("num_visits"),
-        "support",
-    )
+    return skills.recurring_sets(open_tables(spark, data_dir), one_in)
 
 
 def notes_move_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

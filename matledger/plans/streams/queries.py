@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matledger.schemas import MOVE
 from matledger.sources.export_files import stream_export_files, unpack_exports
 from matledger.sources.scratch import scratch_folder
-from matledger.sources.tables import open_tables, scratch_warehouse
+from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 from matledger.sources.warehouse import Snapshot
 from matledger.streaming import edits, ingest, matching, metrics
 from matledger.streaming.arrivals import batch_size, replay_table
@@ -16,8 +16,8 @@ from matledger.streaming.publishing import StreamJob
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance, position and move facts of every log row that is sound by itself."""
-    tables = open_tables(spark, data_dir)
-    job = ingest.log_ingest(replay_table(tables, "attendance_log"), tables)
+    log = replay_table(spark, data_dir, "attendance_log")
+    job = ingest.log_ingest(log, open_tables(spark, data_dir))
     return _run(spark, job)[ingest.LOG_FACTS]
 
 
@@ -31,47 +31,46 @@ def stream_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attendance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's attendance mart, built from arriving log rows with repeats counted once."""
-    tables = open_tables(spark, data_dir)
-    job = metrics.attendance_metrics(replay_table(tables, "attendance_log"), tables["class_catalog"])
-    return metrics.LIVE_MART.read(_run(spark, job))
+    log = replay_table(spark, data_dir, "attendance_log")
+    job = metrics.attendance_metrics(log, read_table(spark, data_dir, "class_catalog"))
+    return metrics.LIVE_MART.read(_run(spark, job)).drop("change")
 
 
 def stream_top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top-ten chart of moves for each month, each year and overall."""
-    tables = open_tables(spark, data_dir)
-    job = metrics.top_moves(replay_table(tables, MOVE.fact), tables[MOVE.catalog])
+    moves = replay_table(spark, data_dir, MOVE.fact)
+    job = metrics.top_moves(moves, read_table(spark, data_dir, MOVE.catalog))
     return _run(spark, job)[metrics.TOP_MOVES]
 
 
 def stream_layoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every absence of more than three weeks, with the day of return if there was one."""
-    job = metrics.layoff_alerts(replay_table(open_tables(spark, data_dir), "class_attendance"))
+    job = metrics.layoff_alerts(replay_table(spark, data_dir, "class_attendance"))
     return metrics.read_layoff_alerts(_run(spark, job))
 
 
 def stream_edited_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's logged classes per month once all inserts, corrections and deletes are in."""
-    tables = open_tables(spark, data_dir)
-    job = edits.monthly_counts(tables["attendance_log"], replay_table(tables, "log_edits"))
+    log = read_table(spark, data_dir, "attendance_log")
+    job = edits.monthly_counts(log, replay_table(spark, data_dir, "log_edits"))
     return edits.MONTHLY_COUNTS.read(_run(spark, job))
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's bursts of edits without a pause above 30 minutes, each worth one reload."""
-    job = edits.sessions(replay_table(open_tables(spark, data_dir), "log_edits"))
+    job = edits.sessions(replay_table(spark, data_dir, "log_edits"))
     return edits.SESSIONS.read(_run(spark, job))
 
 
 def stream_edit_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many edits were made in each sliding day, and how long they took to arrive."""
-    job = edits.lateness(replay_table(open_tables(spark, data_dir), "log_edits"))
+    job = edits.lateness(replay_table(spark, data_dir, "log_edits"))
     return edits.LATENESS.read(_run(spark, job))
 
 
 def stream_match_moves_to_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move with whether its class ever arrived, and every class whose moves never did."""
-    tables = open_tables(spark, data_dir)
-    streams = [replay_table(tables, table) for table in ("class_attendance", MOVE.fact)]
+    streams = [replay_table(spark, data_dir, table) for table in ("class_attendance", MOVE.fact)]
     return matching.MATCHES.read(_run(spark, matching.match_moves(*streams)))
 
 

@@ -13,9 +13,9 @@ from matledger.sources.warehouse import Draft, Snapshot
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored as its changes, in which the newest row of each ``key`` counts.
+    """A table stored as its numbered writes, in which the newest row of each ``key`` counts.
 
-    After ``max_writes`` upserts the changes are folded into one write, which bounds both the
+    After ``max_writes`` upserts the changes are folded into one folder, which bounds both the
     number of folders and the number of stored rows per key.
     """
 
@@ -25,35 +25,43 @@ class KeyedTable:
 
     def read(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a DataFrame of some of the key's columns."""
-        return self.read_versioned(tables, matching).drop("_version")
+        return self._current(tables, matching).drop("_deleted", "_write")
 
-    def read_versioned(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """As :meth:`read`, with the warehouse version that wrote each row as ``_version``."""
-        changes = tables[self.name]
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "semi").select(changes.columns)
-        if len(tables.folders(self.name)) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_deleted")
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where(F.col("_age") == 1)
-        return changes.where(~F.col("_deleted")).drop("_age", "_deleted")
+    def read_flagged(self, tables: Snapshot, flag: str) -> DataFrame:
+        """The current rows, with a ``flag`` on those that the latest upsert wrote."""
+        is_latest = F.col("_write") == tables.properties[self._counter]
+        return self._current(tables).withColumn(flag, is_latest).drop("_deleted", "_write")
 
     def create(self, draft: Draft, schema: StructType) -> None:
         """Add the table without rows, unless it exists."""
-        marks = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
+        marks = [StructField("_deleted", BooleanType()), StructField("_write", LongType())]
         draft.create(self.name, StructType([*schema, *marks]))
 
-    def upsert(self, draft: Draft, rows: DataFrame, deleted: Column | None = None) -> None:
+    def upsert(self, draft: Draft, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Insert or replace rows by key, and remove the keys of rows where ``deleted`` holds."""
-        self._write(draft, rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted))
+        self._write(draft, rows.withColumn("_deleted", F.lit(deleted)))
 
     def exchange(self, draft: Draft, old: DataFrame, new: DataFrame) -> None:
         """Remove the keys of the ``old`` rows and write the ``new`` rows. A key in both stays."""
-        removed, added = old.withColumn("_deleted", F.lit(True)), new.withColumn("_deleted", F.lit(False))
-        self._write(draft, added.unionByName(removed))
+        removed = old.withColumn("_deleted", F.lit(True))
+        self._write(draft, new.withColumn("_deleted", F.lit(False)).unionByName(removed))
+
+    @property
+    def _counter(self) -> str:
+        return f"{self.name}.writes"
+
+    def _current(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
+        changes = tables[self.name]
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "semi").select(changes.columns)
+        if len(tables.folders(self.name)) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"), "_deleted")
+            changes = changes.withColumn("_age", F.row_number().over(newest_first))
+            changes = changes.where(F.col("_age") == 1).drop("_age")
+        return changes.where(~F.col("_deleted"))
 
     def _write(self, draft: Draft, changes: DataFrame) -> None:
-        draft.append(self.name, changes.withColumn("_version", F.lit(draft.version).cast("bigint")))
+        number = draft.properties[self._counter] = draft.properties.get(self._counter, 0) + 1
+        draft.append(self.name, changes.withColumn("_write", F.lit(number).cast("bigint")))
         if len(draft.folders(self.name)) > self.max_writes:
-            current = self.read_versioned(draft)
-            draft.replace(self.name, current.withColumn("_deleted", F.lit(False)))
+            draft.replace(self.name, self._current(draft))

@@ -18,10 +18,14 @@ class TableFolder(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: Folder):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        reader = self._spark.read.schema(SCHEMAS[table])
-        return reader.parquet(f"{self._folder.uri}/{table}.parquet")
+        # Opening a table lists its files, which is worth doing only once.
+        if table not in self._opened:
+            reader = self._spark.read.schema(SCHEMAS[table])
+            self._opened[table] = reader.parquet(f"{self._folder.uri}/{table}.parquet")
+        return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return table in SCHEMAS and self._folder.has(f"{table}.parquet")
@@ -46,6 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return open_tables(spark, data_dir)[table]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan of few files among all cores before costly work on each row.
+
+    A table that already has a partition per core is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def read_catalog(tables: Tables, kind: str) -> DataFrame:
     """The ``class``, ``position`` or ``move`` catalog; any other kind is refused."""
     return tables[catalog_table(kind)]

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matledger.schemas import SCHEMAS, Tables
+from matledger.schemas import SCHEMAS
 from matledger.sources.files import Folder
 from matledger.sources.scratch import scratch_folder
+from matledger.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 
@@ -20,20 +20,25 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay_table(tables: Tables, table: str, num_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, num_batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job with it.
 
-    Rows are dealt to the batches regardless of their time, so most of them arrive late.
+    A table with enough files is read in place. Any other is first copied into smaller files.
     """
-    rows = tables[table]
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'replay')}/{table}"
-    hand = F.pmod(F.xxhash64(*rows.columns), F.lit(num_batches))
-    rows.withColumn("hand", hand).write.partitionBy("hand").parquet(folder)
-    num_files = Folder(spark, folder).count("*/*.parquet")
-    return watch_table(spark, folder, table, batch_size(num_files, num_batches))
-
-
-def batch_size(num_files: int, num_batches: int = REPLAY_BATCHES) -> int:
-    """How many files to take at a time to read them all in ``num_batches`` batches."""
-    return max(math.ceil(num_files / num_batches), 1)
+    folder = f"{data_dir}/{table}.parquet"
+    if _num_files(spark, folder) < num_batches:
+        rows, folder = read_table(spark, data_dir, table), f"{scratch_folder(spark, table)}/files"
+        rows_per_file = batch_size(rows.count(), num_batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return watch_table(spark, folder, table, batch_size(_num_files(spark, folder), num_batches))
+
+
+def batch_size(total: int, num_batches: int = REPLAY_BATCHES) -> int:
+    """How many of ``total`` things to take at a time to get through them in so many batches."""
+    return max(math.ceil(total / num_batches), 1)
+
+
+def _num_files(spark: SparkSession, folder: str) -> int:
+    return Folder(spark, folder).count("*.parquet")

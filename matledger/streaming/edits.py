@@ -13,6 +13,7 @@ from matledger.operators.edits import (
     original_versions,
     superseding_versions,
 )
+from matledger.operators.skew import first_arrivals
 from matledger.operators.stacking import stack
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
@@ -44,8 +45,8 @@ def monthly_counts(log: DataFrame, edits: DataFrame) -> StreamJob:
         current = ROW_MONTHS.read(draft, matching=versions.select("row_no").distinct())
         newer = materialize(superseding_versions(versions, current), "newer-versions")
         added = newer.select("sheet_id", "month", F.lit(1).alias("num_classes"))
-        removed = newer.select("replaced.sheet_id", "replaced.month", F.lit(-1).alias("num_classes"))
-        moved = stack([added, removed])
+        removed = newer.select("replaced.sheet_id", "replaced.month", F.lit(-1))
+        moved = added.union(removed)
         stored = MONTHLY_COUNTS.read(draft, matching=moved.select("sheet_id", "month"))
         counts = _sum_months(stack([stored, moved]))
         MONTHLY_COUNTS.upsert(draft, counts, deleted=F.col("num_classes") == 0)
@@ -79,7 +80,7 @@ def sessions(edits: DataFrame) -> StreamJob:
         earlier = SESSIONS.read(draft, matching=spans.select("sheet_id"))
         SESSIONS.exchange(draft, earlier, _sessions_of(stack([earlier, spans])))
 
-    distinct = edits.select("edit_id", "sheet_id", "op", "edited_at").dropDuplicates(["edit_id"])
+    distinct = first_arrivals(edits.select("edit_id", "sheet_id", "op", "edited_at"), ["edit_id"])
     return StreamJob("edit_sessions", distinct, apply)
 
 
@@ -87,8 +88,7 @@ def lateness(edits: DataFrame) -> StreamJob:
     """Keep the number and delay of edits for 24-hour periods that start every six hours."""
     delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
     periods = (
-        edits.select("edit_id", "edited_at", delay.alias("delay"))
-        .dropDuplicates(["edit_id"])
+        first_arrivals(edits.select("edit_id", "edited_at", delay.alias("delay")), ["edit_id"])
         .groupBy(F.window("edited_at", "24 hours", "6 hours")["start"].alias("period_start"))
         .agg(
             F.count("*").alias("num_edits"),

@@ -10,7 +10,7 @@ from matledger.jobs.loads import QUARANTINE
 from matledger.operators.facts import stage_facts
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
-from matledger.operators.validation import passing_rows, with_cell_faults
+from matledger.operators.validation import faulty_rows
 from matledger.operators.worksheets import SNAPSHOT_ORDER
 from matledger.schemas import FACTS, SKILLS, Tables
 from matledger.sources.keyed import KeyedTable
@@ -26,11 +26,10 @@ def log_ingest(log: DataFrame, catalogs: Tables) -> StreamJob:
     """Append each sound row's facts to ``log_facts``, and each faulty row to the ``quarantine``."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        judged = with_cell_faults(rows, catalogs)
-        is_sound = F.col("reasons").isNull()
-        normalized = normalize_log(judged.where(is_sound), catalogs["class_catalog"])
+        faulty = faulty_rows(rows, catalogs)
+        normalized = normalize_log(rows.join(faulty, "row_no", "anti"), catalogs["class_catalog"])
         facts = _as_one_table(stage_facts(normalized, catalogs, keep=["row_no"]))
-        draft.append_all({LOG_FACTS: facts, QUARANTINE: judged.where(~is_sound)})
+        draft.append_all({LOG_FACTS: facts, QUARANTINE: rows.join(faulty, "row_no")})
 
     return StreamJob("log_ingest", log, apply)
 
@@ -51,7 +50,8 @@ def export_refresh(exports: DataFrame, catalogs: Tables) -> StreamJob:
         shown = records.join(status, "export_id", "semi")
         normalized = normalize_log(shown, catalogs["class_catalog"], keep=[*source, "sheet_id"])
         facts = stage_facts(normalized, catalogs, keep=source)
-        draft.append_all({f"exported_{table}": facts[table] for table in FACTS} | {EXPORT_FAULTS: faults})
+        exported = {f"exported_{table}": rows for table, rows in facts.items()}
+        draft.append_all({**exported, EXPORT_FAULTS: faults})
 
     return StreamJob("export_refresh", exports, apply)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.schemas import VISIT
 from matledger.sources.keyed import KeyedTable
@@ -24,9 +25,11 @@ def match_moves(attendance: DataFrame, moves: DataFrame) -> StreamJob:
 
     def apply(draft: Draft, arrived: DataFrame) -> None:
         MATCHES.create(draft, arrived.schema)
-        known = MATCHES.read(draft, matching=arrived.select(visit).distinct())
+        known = MATCHES.read(draft, matching=summarize_for_join(arrived, VISIT).select(visit))
         rows, status = stack([known, arrived]), F.col("status")
-        visits = rows.groupBy(visit).agg(
+        visits = summarize_for_join(
+            rows,
+            VISIT,
             F.bool_or(status != "no_attendance").alias("is_attended"),
             F.bool_or(status != "no_moves").alias("has_moves"),
         )

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matledger.functions.periods import month_index, periods_of
-from matledger.operators.log import clean_cells
-from matledger.operators.marts import (
-    CLASSES,
-    MINUTES,
-    MONTHS,
-    TIMES_PRACTICED,
-    attendance_metric_rows,
-)
-from matledger.operators.models import class_details, skill_names
+from matledger.functions.periods import periods_of
+from matledger.jobs.marts import add_to_mart
+from matledger.operators.log import normalize_log
+from matledger.operators.marts import TIMES_PRACTICED
+from matledger.operators.models import skill_names
 from matledger.operators.ranking import TOP_TEN, top_ranked
+from matledger.operators.skew import first_arrivals
 from matledger.schemas import MOVE, PERIOD, SHEET, VISIT
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.warehouse import Draft, Snapshot
@@ -29,20 +25,12 @@ LAYOFF_DAYS = 21
 
 def attendance_metrics(log: DataFrame, classes: DataFrame) -> StreamJob:
     """Keep each athlete's attendance mart current. A visit counts once, however often it comes."""
-    visits = clean_cells(log).where(F.col("date").isNotNull()).join(class_details(classes), "class")
-    totals = (
-        visits.select(*VISIT, "class_duration")
-        .dropDuplicates(VISIT)
-        .select("*", F.inline(periods_of("date")))
-        .groupBy("sheet_id", *PERIOD)
-        .agg(
-            F.count("*").alias(CLASSES),
-            F.sum("class_duration").alias(MINUTES),
-            F.size(F.collect_set(month_index("date"))).alias(MONTHS),
-        )
-    )
-    changed = attendance_metric_rows(totals, SHEET)
-    return StreamJob("attendance_metrics", changed, LIVE_MART.upsert, output_mode="update")
+
+    def apply(draft: Draft, new_visits: DataFrame) -> None:
+        add_to_mart(LIVE_MART, draft, new_visits, classes)
+
+    visits = normalize_log(log, classes).select(*VISIT).dropna()
+    return StreamJob("attendance_metrics", first_arrivals(visits, VISIT), apply)
 
 
 def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> StreamJob:

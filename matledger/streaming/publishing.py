@@ -26,10 +26,7 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how to ``apply`` each of its batches to the next version of a warehouse.
-
-    The first start applies a batch without rows, so the job's tables exist before any row arrives.
-    """
+    """A stream, and how to ``apply`` each of its batches to the next version of a warehouse."""
 
     name: str
     stream: DataFrame
@@ -39,39 +36,46 @@ class StreamJob:
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start, or resume, with a batch ``every`` interval or until all waiting input is read."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with warehouse.publishing() as draft:
-            if self.name not in draft.properties:
-                self.apply(draft, empty_table(warehouse.spark, self.stream.schema))
-                draft.properties[self.name] = {"last_batch": -1}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
         writer = writer.foreachBatch(lambda rows, batch: self._publish(warehouse, rows, batch))
-        with _state_defaults(warehouse.spark):
+        with _stream_defaults(warehouse.spark):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Snapshot:
         """Process all waiting input, and return the tables as they then are."""
-        self.start(warehouse).awaitTermination()
+        with _stream_defaults(warehouse.spark):
+            self.start(warehouse).awaitTermination()
+        if self.name not in warehouse.snapshot().properties:
+            # Nothing has arrived yet. A batch without rows at least creates the tables.
+            self._publish(warehouse, empty_table(warehouse.spark, self.stream.schema), batch=-1)
         return warehouse.snapshot()
 
     def _publish(self, warehouse: Warehouse, rows: DataFrame, batch: int) -> None:
-        # The batch number is published with the tables, which tells a replayed batch from a new one.
+        # Publishing the batch number with the tables tells a replayed batch from a new one.
         with warehouse.publishing() as draft:
-            progress = draft.properties[self.name]
-            if batch > progress["last_batch"]:
+            if self.name not in draft.properties or batch > draft.properties[self.name]:
                 self.apply(draft, rows)
-                progress["last_batch"] = batch
+                draft.properties[self.name] = batch
             else:
                 # Spark's own state still has to move past a batch that is replayed.
                 rows.write.format("noop").mode("append").save()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them at its start."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a stream starts or runs."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    sizes = {
+        # Adaptive execution does not size a stream's partitions, and each one has a state store.
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise every file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    wanted = _STATE_SETTINGS | sizes
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

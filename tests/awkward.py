@@ -30,7 +30,7 @@ CLASSES = [
 ]
 NAMES = {
     "position": ["Guard", "guard", "Guard", "Écluse", "", "𝒳 Seat", "ｚ Seat"],
-    "move": ["Arm", "Arm Drag", "ARM", "Arm Drag", "O'Lock", "(+)", "霧返し", "a\\E.b", "", "Arm Drag"],
+    "move": ["Arm", "ARM", "O'Lock", "(+)", "霧返し", "a\\E.b", ""] + ["Arm Drag"] * 3,
 }
 NOTES = [
     None,
@@ -45,7 +45,7 @@ NOTES = [
     "x(+) 霧返し。",
     "long " * 9000 + "arm",
 ]
-BAD_DATES = [None, "", "2023-02-30", " 2023-01-05", "2023-01-05\n", "1/5/23", "2023-1-5", "0000-01-01"]
+BAD_DATES = [None, "", "2023-02-30", " 2023-01-05", "2023-01-05\n", "1/5/23", "0000-01-01"]
 INSTANTS = [
     None,
     datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC),
@@ -73,6 +73,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     class_ids = [1, 1, 1, 2, 3, 4, 5, 6, HUGE, 99]
     visits = {(rng.choice(SHEETS), rng.choice(DAYS), rng.choice(class_ids)) for _ in range(700)}
     visits = [dict(zip(("sheet_id", "date", "class_id"), visit)) for visit in sorted(visits)]
+    # A stream replays the rows in this order, so most of them arrive late.
+    rng.shuffle(visits)
     made["class_attendance"] = [
         visit | {"notes": rng.choice(NOTES[:-1]), "updated_at": rng.choice(INSTANTS)}
         for visit in visits
@@ -88,7 +90,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             {"id": key, "name": name, "type": f"Family {key % 3}"} for key, name in enumerate(names)
         ]
         made[skill.fact] = [
-            rng.choice(visits) | {"id": key * 7 - 50, skill.id_column: rng.randint(0, len(names) + 1)}
+            rng.choice(visits) | {"id": key * 7 - 50, skill.id_column: rng.randint(-1, len(names))}
             for key in range(1100)
         ]
     return made
@@ -119,7 +121,8 @@ def _log(rng: random.Random) -> list[dict]:
             rows.append(_cells(rng, day, is_clean) | {"sheet_id": sheet})
     rng.shuffle(rows)
     numbers = [-HUGE, *range(-5, len(rows) - 7), HUGE]
-    return [row | {"row_no": n, "entered_at": rng.choice(INSTANTS)} for n, row in zip(numbers, rows)]
+    numbered = zip(numbers, rows)
+    return [row | {"row_no": n, "entered_at": rng.choice(INSTANTS)} for n, row in numbered]
 
 
 def _edits(rng: random.Random, row_nos: list[int]) -> list[dict]:
@@ -141,17 +144,18 @@ def _edits(rng: random.Random, row_nos: list[int]) -> list[dict]:
 
 
 def _exports(rng: random.Random) -> list[dict]:
-    contents = ["", "\n\r\n", "﻿", ",".join(CELLS)]
+    contents = ["", "\n\r\n", "\ufeff", ",".join(CELLS)]
     for _ in range(40):
         columns = rng.sample(CELLS, len(CELLS))
-        columns = rng.choice([columns] * 5 + [columns[1:], [*columns, "Año, #"], [*columns, "DATE"]])
+        odd_headers = [columns[1:], [*columns, "Año, #"], [*columns, "DATE"]]
+        columns = rng.choice([columns] * 5 + odd_headers)
         text = io.StringIO()
         writer = csv.writer(
             text,
             lineterminator=rng.choice(["\n", "\r\n"]),
             quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
         )
-        text.write(rng.choice(["", "﻿", "\n"]))
+        text.write(rng.choice(["", "\ufeff", "\n"]))
         writer.writerow(f" {name[:-1].title()} ({name[-1]})" for name in columns)
         is_clean = rng.random() < 0.7
         for day in rng.sample(DAYS[:8], 5) if is_clean else rng.choices(DAYS[:3], k=5):

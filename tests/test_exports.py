@@ -3,7 +3,7 @@ from pathlib import Path
 from matledger.jobs.exports import EXPORT_FAULTS, PUBLISHED_EXPORTS, ingest_exports
 from matledger.jobs.setup import create_tables
 from matledger.operators.log import blank_cells_to_null
-from matledger.operators.worksheets import worksheet_records
+from matledger.operators.worksheets import parse_worksheets, records_of
 from matledger.plans.exports.queries import rebuild_wide_log
 from matledger.schemas import CELLS, FACTS
 from matledger.sources.export_files import read_export_files, unpack_exports
@@ -49,5 +49,5 @@ def test_rebuilt_sheets_survive_csv(spark, awkward_dir, tmp_path):
     sheets = rebuild_wide_log(spark, awkward_dir, str(tmp_path / "csv"))
     texts = [file.read_bytes().decode() for file in Path(tmp_path / "csv").glob("*.csv")]
     files = [export(number, [], header=text) for number, text in enumerate(texts)]
-    records = worksheet_records(frame(spark, "sheet_exports", files))
+    records = records_of(parse_worksheets(frame(spark, "sheet_exports", files)))
     assert rows_of(records, *CELLS) == rows_of(blank_cells_to_null(sheets), *CELLS)

@@ -38,7 +38,7 @@ def test_a_space_is_not_blank(spark):
 
 
 def test_headers_keep_letters_digits_and_underscores(spark):
-    headers = {"Move #1": "move1", "﻿DATE": "date", "Año": "año", "move_1": "move_1", "#": ""}
+    headers = {"Move #1": "move1", "\ufeffDATE": "date", "Año": "año", "move_1": "move_1", "#": ""}
     assert apply(spark, cells.clean_header, headers) == list(headers.values())
 
 
@@ -52,7 +52,7 @@ def test_csv_splitting_agrees_with_the_standard_library(spark):
         writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=quoting)
         for _ in range(rng.randrange(6)):
             width = rng.randrange(4)
-            writer.writerow(["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(width)])
+            writer.writerow("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(width))
         return text.getvalue()
 
     files = [file() for _ in range(300)] + ['5" tall,b\nc,d', '"' + '""x' * 40_000 + '",end']

@@ -50,7 +50,8 @@ def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile):
     assert rows_of(regular_partners(visits, 3, seats_per_tile)) == links
     best = []
     for sheet in sheets:
-        met = [(len(days), max(days), -other) for (one, other), days in shared.items() if one == sheet]
+        own = {other: days for (one, other), days in shared.items() if one == sheet}
+        met = [(len(days), max(days), -other) for other, days in own.items()]
         top = enumerate(sorted(met, reverse=True)[:5], 1)
         best += [(sheet, rank, -other, count, last) for rank, (count, last, other) in top]
     assert rows_of(top_partners(visits, 5, seats_per_tile)) == best

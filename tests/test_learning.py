@@ -35,7 +35,8 @@ def before(tables, table, day):
 def test_dropout_is_ranked_and_calibrated(spark, large_dir):
     result = queries.dropout_prediction(spark, large_dir).toPandas().set_index("sheet_id")
     known = connect(large_dir).sql(
-        """SELECT sheet_id, count(*) FILTER (date < '2024-09-01') AS recent, max(date) < '2024-09-01'
+        """SELECT sheet_id, count(*) FILTER (date < '2024-09-01') AS recent,
+            max(date) < '2024-09-01'
         FROM class_attendance WHERE date BETWEEN '2024-07-07' AND '2024-11-30'
         GROUP BY sheet_id HAVING recent > 0 ORDER BY sheet_id"""
     )
@@ -48,17 +49,20 @@ def test_dropout_is_ranked_and_calibrated(spark, large_dir):
 def test_the_forecast_beats_repeating_the_last_month(spark, large_dir):
     result = queries.attendance_forecast(spark, large_dir).toPandas()
     visits = connect(large_dir).sql(sql_for("attendance_in_views"))
-    counts = Counter(visits.filter("dashboard_view = 'Overall'").select("location, month").fetchall())
-    assert list(result.actual_classes) == [counts[key] for key in zip(result.location, result.month)]
+    months = visits.filter("dashboard_view = 'Overall'").select("location, month")
+    counts = Counter(months.fetchall())
+    assert all(row.actual_classes == counts[row.location, row.month] for row in result.itertuples())
     repeated = [counts[location, "2024-09"] for location in result.location]
-    errors = [abs(result.actual_classes - guess).sum() for guess in (result.forecast_classes, repeated)]
+    guesses = (result.forecast_classes, repeated)
+    errors = [abs(result.actual_classes - guess).sum() for guess in guesses]
     assert errors[0] < 0.9 * errors[1]
 
 
 def test_recommendations_beat_the_most_popular_moves(spark, large_dir):
     result, rows = queries.move_recommendations(spark, large_dir).toPandas(), practice(large_dir)
     is_history = rows.date < "2024-07-01"
-    seen, later = (rows[part].groupby("sheet_id").move.agg(set) for part in (is_history, ~is_history))
+    seen = rows[is_history].groupby("sheet_id").move.agg(set)
+    later = rows[~is_history].groupby("sheet_id").move.agg(set)
     spread = Counter(move for moves in seen for move in moves)
     popular = sorted(spread, key=lambda move: (-spread[move], move))
 
@@ -68,7 +72,8 @@ def test_recommendations_beat_the_most_popular_moves(spark, large_dir):
     assert all(len(offered[sheet] - moves) == 5 for sheet, moves in seen.items())
     judged = seen.index.intersection(later.index)
     hits = sum(len(offered[sheet] & later[sheet]) for sheet in judged)
-    baseline = sum(len(later[s] & set([m for m in popular if m not in seen[s]][:5])) for s in judged)
+    unseen = {sheet: [move for move in popular if move not in seen[sheet]] for sheet in judged}
+    baseline = sum(len(set(unseen[sheet][:5]) & later[sheet]) for sheet in judged)
     assert hits > 1.1 * baseline
 
 
@@ -122,13 +127,15 @@ def test_styles_are_tight_and_their_distances_exact(spark, large_dir):
 
 
 def test_similar_repertoires_are_nearly_the_most_similar(spark, large_dir):
-    result, rows = queries.approx_similar_repertoires(spark, large_dir).toPandas(), practice(large_dir)
+    result = queries.approx_similar_repertoires(spark, large_dir).toPandas()
+    rows = practice(large_dir)
     counts = rows.groupby(["sheet_id", "move"]).size().unstack(fill_value=0)
     counts = counts[counts.sum(axis=1) >= 20]
     unit = counts.to_numpy() / np.linalg.norm(counts, axis=1, keepdims=True)
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
 
-    assert result.groupby("sheet_id").neighbor_id.nunique().to_dict() == dict.fromkeys(counts.index, 5)
+    found = result.groupby("sheet_id").neighbor_id.nunique()
+    assert found.to_dict() == dict.fromkeys(counts.index, 5)
     one, other = (counts.index.get_indexer(result[side]) for side in ("sheet_id", "neighbor_id"))
     np.testing.assert_allclose(result.similarity, cosines[one, other])
     assert result.similarity.sum() >= 0.98 * np.sort(cosines)[:, -5:].sum()
@@ -150,7 +157,7 @@ def test_topics_separate_planted_themes_and_follow_their_months(spark):
         for month, theme in themes.items()
         for _ in range(300)
     ]
-    topics = monthly_topics(frame(spark, "class_attendance", notes), num_topics=2).toPandas()
+    topics = monthly_topics(frame(spark, "class_attendance", notes)).toPandas()
     assert list(topics.groupby("month").share.sum()) == pytest.approx([1, 1])
     main = topics[topics.share > 0.9].sort_values("month")
     assert list(map(set, main.top_terms)) == [set(theme.split()) for theme in themes.values()]
@@ -159,7 +166,8 @@ def test_topics_separate_planted_themes_and_follow_their_months(spark):
 def test_skills_practiced_together_are_related(spark, catalogs):
     moves = [{"id": n, "name": f"{'ab'[n % 2]}{n}", "type": "Any"} for n in range(12)]
     rng = np.random.default_rng(0)
-    visits = [(sheet, date(2023, 1, 1) + timedelta(day)) for sheet in range(20) for day in range(15)]
+    days = [date(2023, 1, 1) + timedelta(day) for day in range(15)]
+    visits = [(sheet, day) for sheet in range(20) for day in days]
     rows = [
         {"sheet_id": sheet, "date": day, "move_id": int(2 * move + sheet % 2)}
         for sheet, day in visits
@@ -182,13 +190,14 @@ def test_planted_oddities_score_highest(spark, catalogs):
         days = [f"2023-01-{day:02d}" for day in range(10, 30)]
         visits = [(day, name) for day in days for name in names]
         return [
-            small.log_row(sheet_id * 100 + n, *visit, f"note by {author}", sheet_id=sheet_id) | cells
+            small.log_row(sheet_id * 100 + n, *visit, f"by {author}", sheet_id=sheet_id) | cells
             for n, visit in enumerate(visits)
         ]
 
     rows = [row for number in range(40) for row in sheet(number, number)]
     rows += sheet(50, author=0) + sheet(51, 51, names=("Morning", "Evening", "Weekend"))
-    rows += sheet(52, 52, move1="Sweep") + sheet(53, 53, entered_at=datetime(2022, 1, 1, tzinfo=UTC))
+    rows += sheet(52, 52, move1="Sweep")
+    rows += sheet(53, 53, entered_at=datetime(2022, 1, 1, tzinfo=UTC))
     scores = score_sheets(small.log(spark, rows), catalogs)
     assert rows_of(scores.where("score > 1"), "sheet_id", "main_signal") == [
         (0, "copied_rows"),

@@ -81,14 +81,19 @@ def test_a_stopped_load_leaves_the_previous_one(spark, loaded, monkeypatch):
 def test_each_kind_of_broken_constraint_is_refused(loaded):
     tables = dict(loaded.snapshot())
     attendance, moves = tables["class_attendance"], tables["moves_practiced"]
-    no_move = F.lit(None).cast("bigint")
+
+    def without(column, rows):
+        return rows.withColumn(column, F.when(F.col("date") > date(2022, 12, 1), F.col(column)))
+
     damages = [
-        ("primary key", {"class_attendance": attendance.union(attendance)}),
-        ("primary key", {"moves_practiced": moves.withColumn("id", F.lit(1))}),
-        ("foreign key.*class_attendance", {"class_attendance": attendance.where("class_id = 1")}),
-        ("foreign key.*class_catalog", {"class_catalog": tables["class_catalog"].where("id > 1")}),
-        ("foreign key.*move_catalog", {"moves_practiced": moves.withColumn("move_id", F.lit(9))}),
-        ("required value", {"moves_practiced": moves.withColumn("move_id", no_move)}),
+        ('"attendances":2', {"class_attendance": attendance.union(attendance)}),
+        ('"attendances":0', {"class_attendance": attendance.where("class_id = 1")}),
+        ("without its key", {table: without("date", tables[table]) for table in FACTS}),
+        ("unknown class", {"class_catalog": tables["class_catalog"].where("id > 1")}),
+        ("unknown move", {"moves_practiced": moves.withColumn("move_id", F.lit(9))}),
+        ("unknown move", {"moves_practiced": without("move_id", moves)}),
+        ("repeated or missing id", {"moves_practiced": moves.withColumn("id", F.lit(1))}),
+        ("repeated or missing id", {"moves_practiced": without("id", moves)}),
     ]
     for message, damage in damages:
         with pytest.raises(ConstraintError, match=message):

@@ -103,5 +103,6 @@ def test_frequent_names(spark, data_dir):
 def test_frequent_names_among_more_spellings_than_are_tracked(spark):
     name = F.when(F.col("id") % 100 == 0, "common").when(F.col("id") % 200 == 1, "rare")
     cells = dict.fromkeys(CELLS, F.lit("")) | {"class": name.otherwise(F.col("id").cast("string"))}
-    ((_, found, _, count),) = rows_of(sketches.frequent_names(spark.range(400_000).withColumns(cells)))
+    log = spark.range(400_000).withColumns(cells)
+    ((_, found, _, count),) = rows_of(sketches.frequent_names(log))
     assert found == "common" and abs(count - 4000) <= 800

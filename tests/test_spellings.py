@@ -66,7 +66,8 @@ def test_groups_equal_following_every_link(names_and_catalogs):
     while left:
         group = [left.pop()]
         for kind, name, _ in group:
-            near = {o for o in left if o[0] == kind and edit_distance(name.lower(), o[1].lower()) < 2}
+            others = (other for other in left if other[0] == kind)
+            near = {other for other in others if edit_distance(name.lower(), other[1].lower()) < 2}
             left -= near
             group.extend(near)
         _, leader, _ = min(group, key=lambda member: (-member[2], member[1]))

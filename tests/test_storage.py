@@ -72,6 +72,14 @@ def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, warehouse)
         assert len(stored.folders("t")) <= 2
 
 
+def test_upserts_within_one_version_apply_in_order(spark, warehouse):
+    table = KeyedTable("t", ("id",))
+    with warehouse.publishing() as draft:
+        table.upsert(draft, spark.range(3))
+        table.upsert(draft, spark.range(2), deleted=True)
+    assert rows_of(table.read(warehouse.snapshot())) == [(2,)]
+
+
 def test_seeding_numbers_in_list_order_and_only_once(spark, warehouse, catalogs):
     listed = [{"id": 90, "name": "b"}, {"id": -4, "name": "z"}, {"id": 17, "name": "b"}]
     seeds = catalogs | {"position_catalog": frame(spark, "position_catalog", listed)}

@@ -22,8 +22,8 @@ STREAMS = [name for name, query in all_queries().items() if query.__module__ ==
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, awkward_dir, monkeypatch, name):
     publish, catch_up = Folder.publish_text, StreamJob.catch_up
-    # The tables are created, a batch goes through, and the next is stopped in both ways.
-    stops = [None, None, "before", "after"]
+    # One batch goes through, and the next is stopped in both ways.
+    stops = [None, "before", "after"]
 
     def publish_or_stop(folder, file, text):
         stop = stops.pop(0) if stops else None
@@ -60,7 +60,7 @@ def test_a_running_stream_quarantines_faulty_rows(spark, warehouse, catalogs, tm
     assert rows_of(stored[ingest.QUARANTINE], "date", "reasons") == [("someday", ["bad_date"])]
 
 
-def test_a_newer_file_switches_all_three_facts_and_others_none(spark, warehouse, catalogs, tmp_path):
+def test_only_a_newer_sound_file_switches_the_facts(spark, warehouse, catalogs, tmp_path):
     inbox = str(tmp_path / "inbox")
 
     def arrive(*exports):
