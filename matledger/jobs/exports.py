@@ -19,6 +19,8 @@ from matledger.operators.worksheets import (
     records_of,
 )
 from matledger.schemas import Tables
+from matledger.session import session_defaults
+from matledger.sources.export_files import SMALL_FILE_SETTINGS
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Warehouse
 
@@ -32,9 +34,15 @@ class ParsedExports(NamedTuple):
     faults: DataFrame
 
 
+def scan_worksheets(exports: DataFrame) -> DataFrame:
+    """Open and parse each file once, into a scratch table that all later steps read."""
+    with session_defaults(exports.sparkSession, SMALL_FILE_SETTINGS):
+        return materialize(parse_worksheets(exports), "worksheets")
+
+
 def parse_exports(exports: DataFrame, catalogs: Tables) -> ParsedExports:
-    """Parse the files once into a scratch table, and find the faults of their headers and cells."""
-    parsed = materialize(parse_worksheets(exports), "worksheets")
+    """The files, their records, and the faults of their headers and cells."""
+    parsed = scan_worksheets(exports)
     files, records = files_of(parsed), records_of(parsed)
     faults = stack([header_faults(files), load_faults(records, catalogs, unit="export_id")])
     return ParsedExports(files.select(*EXPORT), records, faults)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.functions.text import words
-from matledger.operators.models import known_skills
+from matledger.operators.models import coded_skills
 from matledger.schemas import MOVE, POSITION, VISIT, Skill, Tables
 from matledger.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ _NUM_FEATURES = 2**15
 
 def impute_positions(tables: Tables, learn_before: date) -> DataFrame:
     """The main position of each visit from ``learn_before`` on, predicted from its moves."""
-    moves = known_skills(tables, MOVE).groupBy(*VISIT).agg(F.collect_set("move").alias("terms"))
+    moves = coded_skills(tables, [MOVE]).groupBy(*VISIT).agg(F.collect_set("code").alias("terms"))
     visits = moves.join(_first_per_visit(tables, POSITION, "name"), list(VISIT), "left")
     return _classify(visits, F.col("terms"), learn_before, "position")
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matledger.operators.log import filled_slots, normalize_log, resolve_ids
+from matledger.operators.log import catalog_entries, filled_slots, normalize_log, resolve_ids
 from matledger.operators.models import class_details, first_entries
 from matledger.operators.ordering import number_rows
 from matledger.operators.stacking import stack
-from matledger.schemas import CELLS, MOVE, POSITION, SKILLS, VISIT, Skill, Tables
+from matledger.schemas import CELLS, MOVE, POSITION, SKILL_TYPES, SKILLS, VISIT, Skill, Tables
 from matledger.sources.scratch import materialize
 
 ROW_COUNTS = {
@@ -52,6 +52,22 @@ def stage_facts(
     return staged
 
 
+def facts_in_one_table(normalized: DataFrame, catalogs: Tables) -> DataFrame:
+    """The rows of all three facts in one pass, told apart by ``kind``. Attendance has slot 0."""
+
+    def entry(kind: str, slot: int, name: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(slot).alias("slot"), name.alias("name"))
+
+    entries = [entry("attendance", 0, F.col("class"))]
+    for skill in SKILLS:
+        entries += [entry(skill.name, n, F.col(slot)) for n, slot in enumerate(skill.slots, 1)]
+    filled = normalized.select("*", F.inline(F.array(*entries))).where(F.col("name").isNotNull())
+    skill_ids = catalog_entries(catalogs, SKILL_TYPES).toDF("kind", "name", "skill_id")
+    return filled.join(skill_ids, ["kind", "name"], "left").select(
+        "row_no", "class_id", "kind", "slot", "skill_id", "sheet_id", "date"
+    )
+
+
 def number_skill_rows(
     rows: DataFrame, skill: Skill, row_order: Sequence[str] = ("row_no",), start: int = 1
 ) -> DataFrame:

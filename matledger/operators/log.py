@@ -7,7 +7,7 @@ enough, and otherwise shuffles and splits the hot names.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,9 +84,9 @@ def name_cells(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return needed.withColumn("name", blank_to_null(F.col("name")))
 
 
-def catalog_entries(catalogs: Tables) -> DataFrame:
-    """The three catalogs in one table of ``catalog``, ``name`` and ``id``."""
+def catalog_entries(catalogs: Tables, kinds: Iterable[str] = CATALOGS) -> DataFrame:
+    """Some kinds of catalog, by default all, in one table of ``catalog``, ``name`` and ``id``."""
     return stack(
-        catalogs[table].select(F.lit(kind).alias("catalog"), "name", "id")
-        for kind, table in CATALOGS.items()
+        catalogs[CATALOGS[kind]].select(F.lit(kind).alias("catalog"), "name", "id")
+        for kind in kinds
     )

@@ -6,7 +6,9 @@ athlete. Every mart scans its fact once and rolls the finest period up into the
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -146,7 +148,12 @@ def not_null_tests(tables: Tables) -> DataFrame:
     tested = {name: model.columns for name, model in models.items()}
     tested[ATTENDANCE_MART] = ["aggregation_category"]
     tested |= {skill.mart: [skill.name, "aggregation_category"] for skill in SKILLS}
-    return null_counts(models | build_marts(tables), tested).select(
+    # Asking for the offending rows lets Spark leave the others out of the marts' roll-ups.
+    offending = {
+        name: model.where(reduce(operator.or_, map(F.isnull, tested[name])))
+        for name, model in (models | build_marts(tables)).items()
+    }
+    return null_counts(offending, tested).select(
         F.col("table_name").alias("model"),
         "column_name",
         "num_null",

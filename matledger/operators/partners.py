@@ -4,7 +4,12 @@ The counts are the product of the sheet-by-session matrix with its transpose. Sh
 into blocks, each session becomes one short roster per block, and a task multiplies one *tile*: one
 block against another. Two sheets always meet in the same tile, so a tile's counts are final and it
 returns only each sheet's best partners, or the pairs above a threshold. The number of blocks grows
-with the data to keep tiles small, which also splits a hot class, session or sheet.
+with the data to keep tiles small, which also splits a hot class or sheet.
+
+One huge session would still cost the square of its size. So a sheet's fullest crowded session is
+its *home*, and sheets are never paired in a session that is home to both. If they meet anywhere
+else, the tile adds the home that they share. If they do not, they have that one session in common,
+which makes them neither regular partners nor better ones than the session's first few sheets.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 from matledger.operators.graphs import connected_components
 from matledger.operators.models import class_details
 from matledger.operators.skew import summarize_for_join
+from matledger.operators.stacking import stack
 from matledger.schemas import ONLINE, VISIT, Tables
 from matledger.session import ship_with_tasks
 from matledger.sources.scratch import materialize
@@ -31,8 +37,13 @@ ship_with_tasks(__name__)
 
 REGULAR_SESSIONS = 3
 SEATS_PER_TILE = 200_000
+CROWD = 2_000
 
+_SESSION = ["class_id", "day"]
 _MEETINGS_PER_STEP = 2_000_000
+# Earlier than any real day.
+_NO_DAY = -(2**31)
+_NO_HOME = {"home_class": 0, "home_day": _NO_DAY}
 _PAIRS = "sheet_id bigint, partner_id bigint, shared_sessions bigint, last_day int"
 
 
@@ -43,15 +54,11 @@ def in_person_visits(tables: Tables) -> DataFrame:
 
 
 def top_partners(
-    visits: DataFrame, count: int = 5, seats_per_tile: int = SEATS_PER_TILE
+    visits: DataFrame, count: int = 5, seats_per_tile: int = SEATS_PER_TILE, crowd: int = CROWD
 ) -> DataFrame:
-    """Each sheet's partners with the most shared sessions; ties go to the latest, then the id.
-
-    Partners met only in a sheet's fullest session tie with each other, so of that roster only the
-    first few ids can win.
-    """
-    pairs = partial(_count_pairs, looked_up=1, lead=count + 1)
-    best = _multiply(visits, pairs, partial(_best_per_sheet, count=count), seats_per_tile)
+    """Each sheet's partners with the most shared sessions; ties go to the latest, then the id."""
+    best_of_tile = partial(_best_per_sheet, count=count)
+    best = _multiply(visits, best_of_tile, seats_per_tile, crowd, always_paired=count)
     order = [F.desc("shared_sessions"), F.desc("last_day"), "partner_id"]
     return best.select(
         "sheet_id",
@@ -63,19 +70,19 @@ def top_partners(
 
 
 def regular_partners(
-    visits: DataFrame, min_sessions: int = REGULAR_SESSIONS, seats_per_tile: int = SEATS_PER_TILE
+    visits: DataFrame,
+    min_sessions: int = REGULAR_SESSIONS,
+    seats_per_tile: int = SEATS_PER_TILE,
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """The sheets that share at least ``min_sessions`` sessions, in both directions.
-
-    Such a pair must also meet outside a sheet's ``min_sessions - 1`` fullest sessions, so those
-    rosters are never gone through.
-    """
+    """The sheets that share at least ``min_sessions`` sessions, in both directions."""
+    if min_sessions < 2:
+        raise ValueError("Regular partners share at least two sessions")
 
     def often_enough(pairs: pd.DataFrame) -> pd.DataFrame:
         return pairs[pairs["shared_sessions"] >= min_sessions]
 
-    pairs = partial(_count_pairs, looked_up=min_sessions - 1, lead=0)
-    return _multiply(visits, pairs, often_enough, seats_per_tile).drop("last_day")
+    return _multiply(visits, often_enough, seats_per_tile, crowd, always_paired=0).drop("last_day")
 
 
 def circles(sheets: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,83 +108,104 @@ def circles(sheets: DataFrame, links: DataFrame) -> DataFrame:
 
 def _multiply(
     visits: DataFrame,
-    count_pairs: Callable[[pa.Table], Iterator[pd.DataFrame]],
     keep: Callable[[pd.DataFrame], pd.DataFrame],
     seats_per_tile: int,
+    crowd: int,
+    always_paired: int,
 ) -> DataFrame:
-    session = ["class_id", "date"]
-    num_blocks = _num_blocks(visits.groupBy(*session).count(), seats_per_tile)
-    block = F.pmod(F.xxhash64("sheet_id"), F.lit(num_blocks)).alias("block")
-    rosters = visits.groupBy(*session, block).agg(F.sort_array(F.collect_set("sheet_id")))
-    # Spark cannot estimate the length of the rosters, so it must not choose to broadcast them.
-    columns = rosters.toDF(*session, "column", "roster").hint("merge")
-    tiles = rosters.toDF(*session, "row", "members").join(columns, session)
-    meets_others = (F.col("row") != F.col("column")) | (F.size("roster") > 1)
-    tiles = tiles.where(meets_others).withColumn("day", F.unix_date("date")).drop(*session)
+    """The pairs of sheets that each tile chooses to ``keep``, with their exact counts."""
+    seats = visits.select("sheet_id", "class_id", F.unix_date("date").alias("day"))
+    sessions, size = seats.groupBy(*_SESSION).count(), F.col("count").cast("double")
+    totals = sessions.agg(F.sum(size), F.sum(size * size), F.max(size)).first()
+    num_seats, num_meetings, fullest = (total or 1 for total in totals)
+    # Of b blocks, a session of n sheets puts about min(n / b, n * n / b / b) of them in a tile.
+    num_blocks = math.ceil(min(num_seats / seats_per_tile, (num_meetings / seats_per_tile) ** 0.5))
+
+    if fullest > crowd:
+        homes = _homes(seats, materialize(sessions.where(size > crowd), "crowds"), always_paired)
+        seats = seats.join(homes, "sheet_id", "left").fillna(_NO_HOME)
+        rosters = materialize(_rosters(seats, num_blocks), "rosters")
+        at_home, guests = rosters.where("at_home"), rosters.where("NOT at_home")
+        tiles = stack([_tiles(guests, rosters), _tiles(at_home, guests)])
+    else:
+        seats = seats.withColumns({name: F.lit(value) for name, value in _NO_HOME.items()})
+        rosters = _rosters(seats, num_blocks)
+        tiles = _tiles(rosters, rosters)
 
     def multiply_tile(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pandas(pd.concat(map(keep, count_pairs(tile))), preserve_index=False)
+        return pa.Table.from_pandas(pd.concat(map(keep, _count_pairs(tile))), preserve_index=False)
 
     return tiles.groupBy("row", "column").applyInArrow(multiply_tile, _PAIRS)
 
 
-def _num_blocks(sessions: DataFrame, seats_per_tile: int) -> int:
-    """Enough blocks to keep a tile near the given size.
+def _homes(seats: DataFrame, crowded: DataFrame, always_paired: int) -> DataFrame:
+    """Each sheet's fullest crowded session, except for the first few sheets of each such home."""
+    fullest = F.max(F.struct("count", *_SESSION)).alias("home")
+    homes = materialize(seats.join(crowded, _SESSION).groupBy("sheet_id").agg(fullest), "homes")
+    # Spark applies the limit on the row number before the shuffle too, so no home can be hot.
+    place = F.row_number().over(Window.partitionBy("home").orderBy("sheet_id"))
+    firsts = homes.withColumn("place", place).where(F.col("place") <= always_paired)
+    others = homes.join(firsts, "sheet_id", "anti").select("sheet_id", "home.class_id", "home.day")
+    return others.toDF("sheet_id", "home_class", "home_day")
+
+
+def _rosters(seats: DataFrame, num_blocks: int) -> DataFrame:
+    """The ``sheets`` of each session and block, those ``at_home`` apart from the others."""
+    block = F.pmod(F.xxhash64("sheet_id"), F.lit(num_blocks)).alias("block")
+    is_home = (F.col("home_class") == F.col("class_id")) & (F.col("home_day") == F.col("day"))
+    at_home = ((F.col("home_day") != _NO_DAY) & is_home).alias("at_home")
+    sheets = F.collect_list(F.struct("sheet_id", *_NO_HOME)).alias("sheets")
+    return seats.groupBy(*_SESSION, block, at_home).agg(sheets)
 
-    Of b blocks, a session of n sheets puts about min(n / b, n * n / b / b) of them in a tile.
-    """
-    size = F.col("count").cast("double")
-    seats, meetings = sessions.agg(F.sum(size), F.sum(size * size)).first()
-    if not seats:
-        return 1
-    return math.ceil(min(seats / seats_per_tile, math.sqrt(meetings / seats_per_tile)))
 
+def _tiles(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per tile and session, the ``members`` from the tile's row and the ``roster`` they meet."""
+    members = rows.drop("at_home").toDF(*_SESSION, "row", "members")
+    # Spark cannot estimate the length of the rosters, so it must not choose to broadcast them.
+    rosters = columns.drop("at_home").toDF(*_SESSION, "column", "roster").hint("merge")
+    meets_others = (F.size("roster") > 1) | (F.col("members") != F.col("roster"))
+    return members.join(rosters, _SESSION).where(meets_others).drop("class_id")
 
-def _count_pairs(tile: pa.Table, looked_up: int, lead: int) -> Iterator[pd.DataFrame]:
-    """Count the tile's shared sessions, for a few sheets at a time.
 
-    A sheet's ``looked_up`` fullest sessions propose only the ``lead`` first ids of their rosters.
-    Whether the other candidates were there too is found by binary search.
-    """
+def _count_pairs(tile: pa.Table) -> Iterator[pd.DataFrame]:
+    """Count the tile's shared sessions, for a few sheets at a time."""
     members, rosters = (tile[name].combine_chunks() for name in ("members", "roster"))
     days = tile["day"].to_numpy()
-    sheet_ids, sheet = np.unique(members.flatten().to_numpy(), return_inverse=True)
-    partner_ids, seated = np.unique(rosters.flatten().to_numpy(), return_inverse=True)
-    seats = rosters.value_parent_indices().to_numpy() * len(partner_ids) + seated
+    (sheets, sheet), (partners, seated) = _number_sheets(members), _number_sheets(rosters)
     sizes = rosters.value_lengths().to_numpy().astype(np.int64)
     roster_start = np.cumsum(sizes) - sizes
 
-    # One entry per visit, by sheet and from its fullest session down.
-    session = members.value_parent_indices().to_numpy()
-    order = np.lexsort((-sizes[session], sheet))
-    sheet, session = sheet[order], session[order]
-    sheet_start = np.searchsorted(sheet, np.arange(len(sheet_ids) + 1))
-    is_walked = np.arange(len(sheet)) - sheet_start[sheet] >= looked_up
-    width = np.where(is_walked, sizes[session], np.minimum(sizes[session], lead))
+    # One entry per visit, sheet by sheet, with the number of meetings that come before it.
+    order = np.argsort(sheet)
+    sheet, session = sheet[order], members.value_parent_indices().to_numpy()[order]
+    width = sizes[session]
     work_before = np.cumsum(width) - width
+    sheet_start = np.searchsorted(sheet, np.arange(len(sheets)))
 
-    _, first_sheets = np.unique(work_before[sheet_start[:-1]] // _MEETINGS_PER_STEP, True)
+    _, first_sheets = np.unique(work_before[sheet_start] // _MEETINGS_PER_STEP, return_index=True)
     for low, high in pairwise([*sheet_start[first_sheets], len(sheet)]):
         visit = np.repeat(np.arange(low, high), width[low:high])
         place = np.arange(len(visit)) + work_before[low] - work_before[visit]
         met = seated[roster_start[session[visit]] + place]
-        pair_of_meeting, pairs = pd.factorize(sheet[visit] * len(partner_ids) + met)
-        shared = np.bincount(pair_of_meeting[is_walked[visit]], minlength=len(pairs))
-        last_day = np.full(len(pairs), days.min())
-        np.maximum.at(last_day, pair_of_meeting, days[session[visit]])
+        pair_of_meeting, pairs = pd.factorize(sheet[visit] * len(partners) + met)
 
-        one, other = np.divmod(pairs, len(partner_ids))
-        for nth in range(looked_up):
-            crowded = session.take(sheet_start[one] + nth, mode="clip")
-            seat = crowded * len(partner_ids) + other
-            both_there = seats.take(np.searchsorted(seats, seat), mode="clip") == seat
-            both_there &= sheet_start[one] + nth < sheet_start[one + 1]
-            shared += both_there
-            np.maximum(last_day, days[crowded], out=last_day, where=both_there)
+        one, other = sheets[pairs // len(partners)], partners[pairs % len(partners)]
+        same_home = (one.home_class == other.home_class) & (one.home_day == other.home_day)
+        last_day = np.where(same_home, one.home_day, _NO_DAY)
+        shared = np.bincount(pair_of_meeting) + (last_day != _NO_DAY)
+        np.maximum.at(last_day, pair_of_meeting, days[session[visit]])
 
-        counted = pd.DataFrame({"sheet_id": sheet_ids[one], "partner_id": partner_ids[other]})
+        counted = pd.DataFrame({"sheet_id": one.sheet_id, "partner_id": other.sheet_id})
         counted = counted.assign(shared_sessions=shared, last_day=last_day)
-        yield counted[counted["sheet_id"] != counted["partner_id"]]
+        yield counted[one.sheet_id != other.sheet_id]
+
+
+def _number_sheets(rosters: pa.ListArray) -> tuple[np.recarray, np.ndarray]:
+    """The distinct sheets of some rosters, and for each seat the number of its sheet."""
+    columns = [column.to_numpy() for column in rosters.flatten().flatten()]
+    _, first_seat, numbers = np.unique(columns[0], return_index=True, return_inverse=True)
+    distinct = [column[first_seat] for column in columns]
+    return np.rec.fromarrays(distinct, names=rosters.type.value_type.names), numbers
 
 
 def _best_per_sheet(pairs: pd.DataFrame, count: int) -> pd.DataFrame:

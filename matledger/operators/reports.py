@@ -129,7 +129,9 @@ def sorted_skills(counts: DataFrame) -> DataFrame:
 
 def full_charts(counts: DataFrame) -> DataFrame:
     """Every bar that a chart has room for, with its ``rank`` and ``sort_order``."""
-    return sorted_skills(top_skills(counts, FULL_CHART))
+    # The order of the bars is also an order by count, so one sort serves both.
+    bars = top_ranked(sorted_skills(counts), _chart_of(counts), TIMES_PRACTICED, FULL_CHART)
+    return bars.select(*counts.columns, "rank", "sort_order")
 
 
 def most_practiced(counts: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # A theta sketch keeps the 2 ** 13 smallest hashes: a standard error of 1.1%, and a result that
 # depends only on the set of values, not on their order or repeats.
 _THETA_SIZE = 13
+# Two megabytes of full sketches.
+_SKETCHES_PER_BLOCK = 32
 # 2 ** 14 HyperLogLog registers: a standard error of 0.8%.
 _HLL_SIZE = 14
 # Counts of frequent items are off by less than 3.5 / 10,000 of the total.
@@ -49,19 +51,29 @@ def audience_overlaps(tables: Tables) -> DataFrame:
     """For every two moves, estimates of the athletes who practiced either and both.
 
     The facts shrink to one sketch per move first, so the work on pairs depends on the catalog only.
+    Sketches travel in blocks of fixed size, once per other block rather than once per other move.
     """
+    sketch = F.theta_sketch_agg("sheet_id", _THETA_SIZE)
     audiences = known_skills(tables, MOVE).groupBy("move")
-    audiences = audiences.agg(F.theta_sketch_agg("sheet_id", _THETA_SIZE).alias("audience"))
-    numbered = number_rows(audiences, ["move"], column="number")
-    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    later = numbered.where(F.col("number") > 1).withColumn("number", earlier)
-    # Spark estimates a table's size from before an explode, and would try to broadcast the pairs.
-    first = numbered.toDF("move_a", "a", "number").hint("shuffle_hash")
-    pairs = later.toDF("move_b", "b", "number").join(first, "number")
-    either = _estimate(F.theta_union("a", "b", _THETA_SIZE))
-    both = F.least(_estimate(F.theta_intersection("a", "b")), either)
-    estimates = [either.alias("approx_either"), both.alias("approx_both")]
-    return pairs.select("move_a", "move_b", *estimates)
+    audiences = audiences.agg(sketch.alias("sketch"), _estimate(sketch).alias("size"))
+    numbered = number_rows(audiences, ["move"], column="number", start=0)
+    block = F.floor(F.col("number") / _SKETCHES_PER_BLOCK)
+    last_block = F.lit((numbered.count() - 1) // _SKETCHES_PER_BLOCK)
+    audience = F.struct("move", "sketch", "size")
+    firsts = numbered.select(block, F.explode(F.sequence(block, last_block)), audience)
+    seconds = numbered.select(F.explode(F.sequence(F.lit(0), block)), block, audience)
+    tile = ["block_a", "block_b"]
+    # Spark estimates a table's size from before an explode, and would try to broadcast a side.
+    pairs = firsts.toDF(*tile, "a").join(seconds.toDF(*tile, "b").hint("merge"), tile)
+
+    both = F.least(_estimate(F.theta_intersection("a.sketch", "b.sketch")), "a.size", "b.size")
+    either = F.col("a.size") + F.col("b.size") - F.col("both")
+    return (
+        pairs.where(F.col("a.move") < F.col("b.move"))
+        .withColumn("both", both)
+        .select("a.move", "b.move", either, "both")
+        .toDF("move_a", "move_b", "approx_either", "approx_both")
+    )
 
 
 def training_quantiles(tables: Tables, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -11,7 +11,7 @@ from matledger.functions.cells import parse_log_date
 from matledger.operators.log import catalog_entries, clean_cells, name_cells, resolve_ids
 from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
-from matledger.schemas import CATALOGS, VISIT, Tables
+from matledger.schemas import CATALOGS, SKILL_TYPES, VISIT, Tables
 from matledger.sources.scratch import materialize
 
 BAD_DATE = "bad_date"
@@ -21,8 +21,15 @@ CELL_FAULTS = (BAD_DATE, *(f"unknown_{kind}" for kind in CATALOGS))
 
 
 def unmatched_cells(log: DataFrame, catalogs: Tables, keep: Sequence[str] = ()) -> DataFrame:
-    """The class cells and filled slots that equal no name in their catalog."""
-    return name_cells(log, keep).join(catalog_entries(catalogs), ["catalog", "name"], "anti")
+    """The class cells and filled slots that equal no name in their catalog.
+
+    The class catalog grows with the gyms and may need a shuffle. The slots are settled against
+    their own, small catalogs first, so that they stay out of it.
+    """
+    cells = name_cells(log, keep)
+    for kinds in (SKILL_TYPES, ["class"]):
+        cells = cells.join(catalog_entries(catalogs, kinds), ["catalog", "name"], "anti")
+    return cells
 
 
 def unmatched_names(log: DataFrame, catalogs: Tables) -> DataFrame:

@@ -5,6 +5,8 @@ An *export* is a row with ``export_id``, ``sheet_id``, ``exported_at`` and the C
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ EXPORT = ("export_id", "sheet_id", "exported_at")
 # From the oldest snapshot of a sheet to its newest.
 SNAPSHOT_ORDER = ("exported_at", "export_id")
 
+_RECORDS_PER_RUN = 2_000
+
 
 def log_exports(exports: DataFrame, worksheet: str = LOG_WORKSHEET) -> DataFrame:
     """The archived exports of the worksheet that holds the log."""
@@ -59,11 +63,14 @@ def header_faults(inspected: DataFrame) -> DataFrame:
     )
 
 
-def parse_worksheets(exports: DataFrame) -> DataFrame:
+def parse_worksheets(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every file as rows numbered by ``record_no``, in one pass over its text.
 
     Row 0 stands for the file itself and lists its ``missing`` and ``repeated`` headers. If there
     are none, its records follow in order with their ten cells, empty ones as null.
+
+    Only finding where records end needs a file in one piece. They are then shared out in runs, so
+    that one huge file holds up neither the work on cells nor any later step.
     """
     places = F.transform(F.lit(list(CELLS)), lambda cell: F.array_position("cleaned", cell) - 1)
     records = F.when(F.col("accepted"), csv_records(F.col("content"))).otherwise(F.lit([""]))
@@ -72,13 +79,14 @@ def parse_worksheets(exports: DataFrame) -> DataFrame:
         inspect_headers(exports)
         .withColumn("places", places.cast("array<int>"))
         .select("*", F.posexplode(records).alias("record_no", "record"))
+        .repartition("export_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
         .withColumn("cells", F.when(is_record, csv_cells(F.col("record"))))
         .withColumns({cell: F.get("cells", F.col("places")[n]) for n, cell in enumerate(CELLS)})
         .withColumns({cell: unquote(F.col(cell)) for cell in CELLS})
     )
     return rows.select(
         *EXPORT,
-        "accepted",
+        *keep,
         *(F.when(~is_record, F.col(name)).alias(name) for name in ("missing", "repeated")),
         F.col("record_no").cast("bigint"),
         *(blank_to_null(F.col(cell)).alias(cell) for cell in CELLS),
@@ -107,12 +115,12 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
     Every record is counted as new under its own file and as old under the next, so one
     aggregation compares all snapshots and no records are joined with each other.
     """
-    records = materialize(parse_worksheets(exports).where("accepted"), "worksheets")
-    files = files_of(records).select(*EXPORT)
-    successors = chain_rows(files, "sheet_id", SNAPSHOT_ORDER, "export_id")
+    files = inspect_headers(exports).where("accepted").select(*EXPORT)
+    chained = chain_rows(materialize(files, "files"), "sheet_id", SNAPSHOT_ORDER, "export_id")
+    successors = materialize(chained.select("export_id", "next_export_id"), "successors")
     is_record, is_old = F.col("record_no") > 0, F.col("side") == 1
     counts = (
-        records.join(successors.select("export_id", "next_export_id"), "export_id")
+        parse_worksheets(exports.join(successors, "export_id"), keep=["next_export_id"])
         .select("*", F.posexplode(F.array("export_id", "next_export_id")).alias("side", "compared"))
         .where(F.col("compared").isNotNull())
         .groupBy("compared", "sheet_id", *CELLS)

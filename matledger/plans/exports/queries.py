@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matledger.jobs.exports import EXPORT_FAULTS, PUBLISHED_EXPORTS, ingest_exports, parse_exports
+from matledger.jobs.exports import (
+    EXPORT_FAULTS,
+    PUBLISHED_EXPORTS,
+    ingest_exports,
+    parse_exports,
+    scan_worksheets,
+)
 from matledger.jobs.loads import report_faults
 from matledger.jobs.marts import rebuild_marts
 from matledger.jobs.setup import create_tables
@@ -27,11 +33,10 @@ def worksheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files whose headers are missing or collide give no rows and are reported by column.
     """
-    files = _export_files(spark, data_dir)
-    refused = worksheets.header_faults(worksheets.inspect_headers(files))
+    parsed = scan_worksheets(_export_files(spark, data_dir))
     with scratch_warehouse(spark, "scan").publishing() as draft:
-        report_faults(draft, EXPORT_FAULTS, refused)
-    return worksheets.records_of(worksheets.parse_worksheets(files))
+        report_faults(draft, EXPORT_FAULTS, worksheets.header_faults(worksheets.files_of(parsed)))
+    return worksheets.records_of(parsed)
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ class Skill:
 POSITION = Skill("position", num_slots=3)
 MOVE = Skill("move", num_slots=4)
 SKILLS = (POSITION, MOVE)
+SKILL_TYPES = tuple(skill.name for skill in SKILLS)
 
 CELLS = ("date", "class", "notes", *POSITION.slots, *MOVE.slots)
 SHEET = ("sheet_id",)

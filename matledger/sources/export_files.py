@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from matledger.sources.files import Folder
 
 LOG_WORKSHEET = "Attendance"
+# Spark's own estimate of 4 MB for opening a file would give a task only a few dozen sheets.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
 
 _FILE_NAME = r"/(-?\d+)_(-?\d+)_(-?\d+)\.csv\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

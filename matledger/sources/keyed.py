@@ -51,14 +51,25 @@ class KeyedTable:
         return f"{self.name}.writes"
 
     def _current(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        changes = tables[self.name]
+        sizes = tables.folder_sizes(self.name)
+        if matching is None and len(sizes) > 1 and sizes[0] > sum(sizes[1:]):
+            return self._patched(tables).where(~F.col("_deleted"))
+        rows = tables[self.name]
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "semi").select(changes.columns)
-        if len(tables.folders(self.name)) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"), "_deleted")
-            changes = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = changes.where(F.col("_age") == 1).drop("_age")
-        return changes.where(~F.col("_deleted"))
+            rows = rows.join(matching, matching.columns, "semi").select(rows.columns)
+        return (self._newest(rows) if len(sizes) > 1 else rows).where(~F.col("_deleted"))
+
+    def _patched(self, tables: Snapshot) -> DataFrame:
+        """The oldest folder with later changes laid over it. Small changes spare it a shuffle."""
+        oldest, *later = tables.folders(self.name)
+        bulk, changes = tables.read(self.name, [oldest]), tables.read(self.name, later)
+        same_key = [bulk[column].eqNullSafe(changes[column]) for column in self.key]
+        return bulk.join(changes, same_key, "anti").unionByName(self._newest(changes))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"), "_deleted")
+        aged = rows.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") == 1).drop("_age")
 
     def _write(self, draft: Draft, changes: DataFrame) -> None:
         number = draft.properties[self._counter] = draft.properties.get(self._counter, 0) + 1

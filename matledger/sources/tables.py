@@ -53,10 +53,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores before costly work on each row.
 
-    A table that already has a partition per core is not shuffled.
+    A table that has a file per core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
 def read_catalog(tables: Tables, kind: str) -> DataFrame:

@@ -14,7 +14,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -49,10 +49,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables: dict[str, dict[str, Any]] = manifest["tables"]
 
     def __getitem__(self, table: str) -> DataFrame:
-        schema, folders = self.schema(table), self.folders(table)
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        return empty_table(self.spark, schema)
+        return self.read(table, self.folders(table))
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
@@ -67,11 +64,21 @@ class Snapshot(Mapping[str, DataFrame]):
         return StructType.fromJson(self._tables[table]["schema"])
 
     def folders(self, table: str) -> list[str]:
+        """One folder for each write that the table consists of, oldest first."""
         return [f"{self.root}/{table}/{write}" for write in self._tables[table]["writes"]]
 
+    def folder_sizes(self, table: str) -> list[int]:
+        """The number of rows in each folder, as counted while it was written."""
+        return list(self._tables[table]["writes"].values())
+
+    def read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        if folders:
+            return self.spark.read.schema(self.schema(table)).parquet(*folders)
+        return empty_table(self.spark, self.schema(table))
+
     def num_rows(self, table: str) -> int:
-        """The size of a table, as counted while it was written."""
-        return sum(self._tables[table]["writes"].values())
+        return sum(self.folder_sizes(table))
 
 
 class Draft(Snapshot):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from matledger.jobs.exports import EXPORT_FAULTS, parse_exports
 from matledger.jobs.loads import QUARANTINE
-from matledger.operators.facts import stage_facts
+from matledger.operators.facts import facts_in_one_table, stage_facts
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
 from matledger.operators.validation import faulty_rows
 from matledger.operators.worksheets import SNAPSHOT_ORDER
-from matledger.schemas import FACTS, SKILLS, Tables
+from matledger.schemas import FACTS, Tables
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Snapshot
@@ -28,7 +28,7 @@ def log_ingest(log: DataFrame, catalogs: Tables) -> StreamJob:
     def apply(draft: Draft, rows: DataFrame) -> None:
         faulty = faulty_rows(rows, catalogs)
         normalized = normalize_log(rows.join(faulty, "row_no", "anti"), catalogs["class_catalog"])
-        facts = _as_one_table(stage_facts(normalized, catalogs, keep=["row_no"]))
+        facts = facts_in_one_table(normalized, catalogs)
         draft.append_all({LOG_FACTS: facts, QUARANTINE: rows.join(faulty, "row_no")})
 
     return StreamJob("log_ingest", log, apply)
@@ -89,13 +89,3 @@ def _advance_status(draft: Draft, files: DataFrame, faults: DataFrame) -> DataFr
         F.zeroifnull(F.sum("num_failed")).alias("num_failed"),
         F.max(F.struct(*SNAPSHOT_ORDER)).alias("newest"),
     ).select("sheet_id", "num_files", "num_failed", "newest.*")
-
-
-def _as_one_table(facts: Tables) -> DataFrame:
-    parts = [facts["class_attendance"].withColumns({"kind": F.lit("attendance"), "slot": F.lit(0)})]
-    for skill in SKILLS:
-        rows = facts[skill.fact].withColumnRenamed(skill.id_column, "skill_id")
-        parts.append(rows.withColumn("kind", F.lit(skill.name)))
-    return stack(parts, fill_missing=True).select(
-        "row_no", "class_id", "kind", "slot", "skill_id", "sheet_id", "date"
-    )

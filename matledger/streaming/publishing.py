@@ -6,13 +6,13 @@ therefore never expires, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matledger.session import session_defaults
 from matledger.sources.warehouse import Draft, Snapshot, Warehouse, empty_table
 
 _STATE_SETTINGS = {
@@ -39,12 +39,12 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
         writer = writer.foreachBatch(lambda rows, batch: self._publish(warehouse, rows, batch))
-        with _stream_defaults(warehouse.spark):
+        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark)):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Snapshot:
         """Process all waiting input, and return the tables as they then are."""
-        with _stream_defaults(warehouse.spark):
+        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark)):
             self.start(warehouse).awaitTermination()
         if self.name not in warehouse.snapshot().properties:
             # Nothing has arrived yet. A batch without rows at least creates the tables.
@@ -62,22 +62,11 @@ class StreamJob:
                 rows.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a stream starts or runs."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
-    sizes = {
+    return _STATE_SETTINGS | {
         # Adaptive execution does not size a stream's partitions, and each one has a state store.
         "spark.sql.shuffle.partitions": cores,
         # Otherwise every file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    wanted = _STATE_SETTINGS | sizes
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -28,8 +28,9 @@ def exact_pagerank(edges):
     return totals, scores
 
 
+@pytest.mark.parametrize("crowd", [3, 50, 10**6])
 @pytest.mark.parametrize("seats_per_tile", [25, 10**6])
-def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile):
+def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile, crowd):
     rng = random.Random(2)
     sheets = [-(2**62), *range(70), 2**62 + 1]
     sizes = [72, 60, 45] + [rng.randint(1, 6) for _ in range(60)]
@@ -47,14 +48,14 @@ def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile):
     )
 
     links = sorted((*pair, len(days)) for pair, days in shared.items() if len(days) >= 3)
-    assert rows_of(regular_partners(visits, 3, seats_per_tile)) == links
+    assert rows_of(regular_partners(visits, 3, seats_per_tile, crowd)) == links
     best = []
     for sheet in sheets:
         own = {other: days for (one, other), days in shared.items() if one == sheet}
         met = [(len(days), max(days), -other) for other, days in own.items()]
         top = enumerate(sorted(met, reverse=True)[:5], 1)
         best += [(sheet, rank, -other, count, last) for rank, (count, last, other) in top]
-    assert rows_of(top_partners(visits, 5, seats_per_tile)) == best
+    assert rows_of(top_partners(visits, 5, seats_per_tile, crowd)) == best
 
 
 def test_one_huge_session_is_not_gone_through_pair_by_pair(spark):
