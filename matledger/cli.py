@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
-
-from matledger.jobs.exports import ingest_exports
-from matledger.jobs.marts import read_dashboard, rebuild_marts
-from matledger.jobs.setup import tear_down
-from matledger.jobs.weekly import OPERATIONS, TIERS, run_weekly, tier_warehouse
+from matledger import commands
+from matledger.jobs.marts import DASHBOARD_TABLES
+from matledger.jobs.weekly import OPERATIONS, TIERS
 from matledger.plans.index import all_queries
-from matledger.session import build_session
-from matledger.sources.export_files import LOG_WORKSHEET, read_export_files
-from matledger.sources.namespace import register_tables
-from matledger.sources.tables import open_tables
-from matledger.sources.warehouse import Warehouse
+from matledger.schemas import SKILL_TYPES
+from matledger.sources.database import Database
+from matledger.sources.export_files import LOG_WORKSHEET
+from matledger.streaming.index import STREAM_JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,92 +25,87 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _weekly(options: argparse.Namespace) -> None:
-    spark = _session()
-    source = open_tables(spark, options.data)
-    run_weekly(spark, source, options.warehouse, options.operation, options.tier, options.load_time)
+def _parser() -> ArgumentParser:
+    data = _shared("--data", required=True, help="folder of <table>.parquet, or a tier's folder")
+    root = _shared("--warehouse", required=True, help="folder that holds the tiers")
+    tier = _shared("--tier", choices=TIERS, default="dev")
+    stamp = _shared("--load-time", type=_instant, default=datetime.now(UTC), help="default: now")
+    query_name = _shared("name", choices=sorted(all_queries()), metavar="name")
 
+    parser = ArgumentParser(prog="matledger")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log row counts and timings")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
 
-def _ingest(options: argparse.Namespace) -> None:
-    warehouse = _warehouse(options)
-    exports = read_export_files(warehouse.spark, options.exports, options.worksheet)
-    ingest_exports(warehouse, exports, options.load_time)
-    rebuild_marts(warehouse)
+    def add(name: str, command: Callable[[Namespace], None], *shared: ArgumentParser):
+        text = inspect.getdoc(command)
+        summary = text.splitlines()[0]
+        added = subcommands.add_parser(name, parents=shared, help=summary, description=text)
+        added.set_defaults(command=command)
+        return added
+
+    seed = add("seed", commands.seed, data, root, tier, stamp)
+    seed.add_argument("--unique-names", action="store_true", help="refuse a name listed twice")
+
+    weekly = add("weekly", commands.weekly, data, root, tier, stamp)
+    weekly.add_argument("--operation", choices=OPERATIONS, default="all")
 
+    ingest = add("ingest", commands.ingest, root, tier, stamp)
+    ingest.add_argument("--exports", required=True, help="folder of exported worksheets")
+    ingest.add_argument("--worksheet", default=LOG_WORKSHEET)
 
-def _dashboard(options: argparse.Namespace) -> None:
-    pages = read_dashboard(_warehouse(options).snapshot(), options.sheet, options.view)
-    pages.show(truncate=False, vertical=True)
+    add("append", commands.append, data, root, tier, stamp)
+    add("quarantine", commands.quarantine, data, root, tier)
 
+    merge = add("merge", commands.merge, data, root, tier)
+    merge.add_argument("--output", help="new folder for a copy of the edited log")
 
-def _register(options: argparse.Namespace) -> None:
-    register_tables(_warehouse(options).snapshot(), _namespace(options))
+    stream = add("stream", commands.stream, data)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder for each table")
+    stream.add_argument("--output", required=True, help="a warehouse folder for this job alone")
+    stream.add_argument("--every", help='keep running, with a batch every "1 minute", say')
+    stream.add_argument("--files-per-batch", type=int, default=1000)
 
+    add("check", commands.check, root, tier)
 
-def _teardown(options: argparse.Namespace) -> None:
-    tear_down(_warehouse(options), _namespace(options))
+    repair = add("repair", commands.repair, root, tier)
+    repair.add_argument("--skill-type", choices=SKILL_TYPES, default="move")
 
+    sample = add("sample", commands.sample, root)
+    sample.add_argument("--one-in", type=int, default=10)
+    sample.add_argument("--seed", type=int, default=0)
 
-def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](_session(), options.data)
-    if options.output is None:
-        result.show()
-    else:
-        result.write.parquet(options.output)
+    dashboard = add("dashboard", commands.dashboard, root, tier)
+    dashboard.add_argument("--sheet", type=int, required=True)
+    dashboard.add_argument("--view", default="Overall", help="Overall or a year")
 
+    publish = add("publish", commands.publish, root, tier)
+    publish.add_argument("--url", required=True, help="JDBC URL of the database")
+    publish.add_argument("--tables", nargs="+", default=DASHBOARD_TABLES, help="default: the marts")
+    publish.add_argument("--connections", type=int, default=Database.max_connections)
 
-def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(all_queries().items()):
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    add("register", commands.register, root, tier)
 
+    superseded = add("superseded", commands.superseded, root, tier)
+    superseded.add_argument("--keep", type=int, default=10, help="versions to keep readable")
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    add("teardown", commands.teardown, root, tier)
 
+    query = add("query", commands.query, query_name, data)
+    query.add_argument("--output", help="new folder for the result; default: show the first rows")
 
-def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return tier_warehouse(_session(), options.warehouse, options.tier)
+    add("list", commands.list_queries)
+    add("describe", commands.describe, query_name)
+    return parser
 
 
-def _namespace(options: argparse.Namespace) -> str:
-    return f"matledger_{options.tier}"
+def _shared(name: str, **details) -> ArgumentParser:
+    """An argument that several subcommands take."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **details)
+    return holder
 
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
-
-
-def _parser() -> argparse.ArgumentParser:
-    data, stored, stamped = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    data.add_argument("--data", required=True, help="folder of <table>.parquet, or a tier's folder")
-    stored.add_argument("--warehouse", required=True, help="folder that holds the tiers")
-    stored.add_argument("--tier", choices=TIERS, default="dev")
-    stamped.add_argument(
-        "--load-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now"
-    )
-
-    parser = argparse.ArgumentParser(prog="matledger")
-    parser.add_argument("-v", "--verbose", action="store_true", help="log row counts and timings")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name, command, parents, summary) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
-        added.set_defaults(command=command)
-        return added
-
-    weekly = add("weekly", _weekly, [data, stored, stamped], "set up, load the log, rebuild marts")
-    weekly.add_argument("--operation", choices=OPERATIONS, default="all")
-    ingest = add("ingest", _ingest, [stored, stamped], "load CSV exports and rebuild the marts")
-    ingest.add_argument("--exports", required=True, help="folder of exported worksheets")
-    ingest.add_argument("--worksheet", default=LOG_WORKSHEET)
-    dashboard = add("dashboard", _dashboard, [stored], "show one athlete's page")
-    dashboard.add_argument("--sheet", type=int, required=True)
-    dashboard.add_argument("--view", default="Overall", help="Overall or a year")
-    add("register", _register, [stored], "show the tables in the SQL namespace matledger_<tier>")
-    add("teardown", _teardown, [stored], "drop the tables and the namespace; files stay")
-    query = add("query", _query, [data], "run a ready-made query")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
-    query.add_argument("--output", help="new folder for the result; default: show the first rows")
-    add("list", _list, [], "list the ready-made queries")
-    return parser

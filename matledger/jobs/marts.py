@@ -18,6 +18,7 @@ from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Snapshot, Warehouse
 
 LOAD_TIMES = "load_times"
+DASHBOARD_TABLES = (*MARTS, LOAD_TIMES)
 RUNNING_MART = KeyedTable("running_attendance_metrics", ("sheet_id", "metric_name", *PERIOD))
 
 _FOLDED_BATCHES = "folded_attendance_batches"
@@ -40,7 +41,7 @@ def read_dashboard(
     stored: Tables, sheet_id: int | None = None, view: str | None = None
 ) -> DataFrame:
     """The dashboard's pages from the stored marts, for one sheet and view or for all."""
-    tables = {name: _of_sheet(stored[name], sheet_id) for name in (*MARTS, LOAD_TIMES)}
+    tables = {name: _of_sheet(stored[name], sheet_id) for name in DASHBOARD_TABLES}
     return reports.dashboard_pages(tables, tables[LOAD_TIMES], view)
 
 

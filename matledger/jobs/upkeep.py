@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from matledger.operators.models import first_entries
 from matledger.operators.repairs import without_double_counts
 from matledger.operators.sampling import sample_sheets
@@ -22,10 +24,17 @@ def repair_double_counts(warehouse: Warehouse, tables: Tables, skill: Skill) ->
         )
 
 
-def copy_sample(warehouse: Warehouse, facts: Tables, one_in: int = 10, seed: int = 0) -> None:
-    """Publish all facts of a random share of the sheets, and the list of those sheets."""
+def copy_sample(
+    warehouse: Warehouse, tables: Tables, one_in: int = 10, seed: int = 0, whole: Iterable[str] = ()
+) -> None:
+    """Publish all facts of a random share of the sheets, and the list of those sheets.
+
+    The tables named in ``whole``, such as the catalogs, are copied along in full.
+    """
     with warehouse.publishing() as draft:
-        draft.replace(SAMPLED_SHEETS, sample_sheets(facts["class_attendance"], one_in, seed))
-        chosen = draft[SAMPLED_SHEETS]
-        copies = {table: facts[table].join(chosen, "sheet_id", "semi") for table in FACTS}
-        draft.replace_all({table: copies[table].select(SCHEMAS[table].names) for table in FACTS})
+        draft.replace(SAMPLED_SHEETS, sample_sheets(tables["class_attendance"], one_in, seed))
+        copies = {table: tables[table] for table in whole}
+        for table in FACTS:
+            chosen = tables[table].join(draft[SAMPLED_SHEETS], "sheet_id", "semi")
+            copies[table] = chosen.select(SCHEMAS[table].names)
+        draft.replace_all(copies)

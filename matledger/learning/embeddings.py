@@ -8,7 +8,7 @@ practice sequences, after which the work depends on the catalogs only.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +58,7 @@ def _context_axes(counts: DataFrame, size: int) -> DataFrame:
     strengths, directions = np.linalg.eigh(np.log(np.maximum(observed / shares, 1)))
     leading = directions[:, np.argsort(-np.abs(strengths))[:size]]
     axes = np.pad(leading, [(0, 0), (0, size - leading.shape[1])])
-    model = pd.DataFrame({"context": totals.index, "share": shares, "axes": axes.tolist()})
+    model = pa.table({"context": totals.index, "share": shares, "axes": axes.tolist()})
     schema = "context bigint, share double, axes array<double>"
     return counts.sparkSession.createDataFrame(model, schema)
 

@@ -3,12 +3,16 @@
 Notes are strings of very short remarks, on which document-level topic models blur. Here a theme is
 a community of words that share sentences more often than chance would have it, found by greedy
 modularity (Clauset, Newman and Moore, 2004). The number of themes follows from the notes.
+
+The communities are formed among the commonest words, whose number is bounded. Every rarer word then
+joins the community that it stands next to most often, so no word is left out of the shares.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,26 +31,49 @@ _NEIGHBORING_WORDS = 8
 def monthly_topics(attendance: DataFrame, resolution: float = 2.0) -> DataFrame:
     """Per month and ``topic``: its ``top_terms``, ``num_words`` and ``share`` of the month's.
 
-    A higher ``resolution`` gives more and narrower topics. Topic 0 has the commonest word.
+    A higher ``resolution`` gives more and narrower topics. Topic 0 has the commonest word, and the
+    null topic has the rare words that never stand near a common one.
     """
     remarks = materialize(_remarks(attendance), "remarks")
     uses = remarks.select("*", F.posexplode("terms").alias("place", "term"))
-    monthly = materialize(uses.groupBy("month", "term").agg(F.sum("count").alias("count")), "terms")
-    vocabulary = commonest(monthly, "term", _MIN_USES).index
-
     following = F.explode(F.slice("terms", F.col("place") + 2, _NEIGHBORING_WORDS))
-    together = pair_matrix(uses.select("term", following, "count"), vocabulary)
-    topics = pd.DataFrame({"term": vocabulary, "topic": _communities(together, resolution)})
+    total = F.sum("count").alias("count")
+    monthly = materialize(uses.groupBy("month", "term").agg(total), "terms")
+    pairs = uses.withColumn("neighbor", following).groupBy("term", "neighbor").agg(total)
+    pairs = materialize(pairs, "term-pairs")
+
+    # One row per word of the bounded vocabulary.
+    common = F.broadcast(_topics_of_common_words(monthly, pairs, resolution))
+    topics = common.select("term", "topic").union(_topics_of_rare_words(pairs, common))
+    counts = (
+        monthly.join(topics, "term", "left")
+        .groupBy(month_label("month").alias("month"), "topic")
+        .agg(F.sum("count").alias("num_words"))
+        .join(common.select("topic", "top_terms").distinct(), "topic", "left")
+    )
+    share = F.col("num_words") / F.sum("num_words").over(Window.partitionBy("month"))
+    return counts.select("month", "topic", "top_terms", "num_words", share.alias("share"))
+
+
+def _topics_of_common_words(uses: DataFrame, pairs: DataFrame, resolution: float) -> DataFrame:
+    vocabulary = commonest(uses, "term", _MIN_USES).index
+    communities = _communities(pair_matrix(pairs, vocabulary), resolution)
+    topics = pd.DataFrame({"term": vocabulary, "topic": communities})
     terms = topics.groupby("topic").head(TERMS_SHOWN).groupby("topic")["term"].agg(list)
     topics["top_terms"] = topics["topic"].map(terms)
-
     schema = "term string, topic int, top_terms array<string>"
-    # One row per word of the bounded vocabulary.
-    model = F.broadcast(attendance.sparkSession.createDataFrame(topics, schema))
-    months = monthly.join(model, "term").withColumn("month", month_label("month"))
-    counts = months.groupBy("month", "topic", "top_terms").agg(F.sum("count").alias("num_words"))
-    of_month = F.sum("num_words").over(Window.partitionBy("month"))
-    return counts.withColumn("share", F.col("num_words") / of_month)
+    return uses.sparkSession.createDataFrame(pa.table(topics.to_dict("list")), schema)
+
+
+def _topics_of_rare_words(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    votes = (
+        pairs.union(pairs.select("neighbor", "term", "count"))
+        .join(common, "term", "anti")
+        .join(common.withColumnRenamed("term", "neighbor"), "neighbor")
+        .groupBy("term", "topic")
+        .agg(F.sum("count").alias("votes"))
+    )
+    return votes.groupBy("term").agg(F.max_by("topic", F.struct("votes", -F.col("topic"))))
 
 
 def _remarks(attendance: DataFrame) -> DataFrame:

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.stacking import stack
-from matledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SKILLS, VISIT, ForeignKey, Tables
+from matledger.schemas import (
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    REQUIRED_COLUMNS,
+    SKILLS,
+    VISIT,
+    ForeignKey,
+    Tables,
+)
 
 EXAMPLES_SHOWN = 5
 
@@ -71,6 +79,32 @@ def dangling_references(tables: Tables) -> DataFrame:
     )
 
 
+def audit(tables: Tables) -> DataFrame:
+    """One row per key, reference and required column of the base tables, and if it ``passed``.
+
+    ``num_violations`` counts the rows at fault; of rows that share a key, all but one.
+    """
+    keys = key_counts(tables).select(
+        "table_name", F.lit("primary key"), F.col("num_rows") - F.col("num_keys")
+    )
+    required = null_counts(tables, REQUIRED_COLUMNS).select(
+        "table_name", F.concat(F.lit("requires "), "column_name"), "num_null"
+    )
+
+    def reference(child: str, parent: str) -> Column:
+        is_own = (F.col("child_table") == child) & (F.col("parent_table") == parent)
+        return F.struct(
+            F.lit(child).alias("table_name"),
+            F.lit(f"refers to {parent}").alias("rule"),
+            F.zeroifnull(F.sum(F.when(is_own, F.col("num_rows")))).alias("num_violations"),
+        )
+
+    declared = [reference(child, key.parent) for key in FOREIGN_KEYS for child in key.children]
+    references = dangling_references(tables).agg(F.array(*declared).alias("references"))
+    rules = references.select(F.inline("references")).union(keys).union(required)
+    return rules.withColumn("passed", F.col("num_violations") == 0)
+
+
 def enforce_fact_constraints(tables: Tables) -> None:
     """Raise unless the three facts have their required values, unique keys and parents.
 

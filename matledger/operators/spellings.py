@@ -12,7 +12,7 @@ from matledger.operators.graphs import connected_components
 from matledger.operators.log import catalog_entries
 from matledger.operators.skew import summarize_for_join
 from matledger.operators.validation import unmatched_cells
-from matledger.schemas import Tables
+from matledger.schemas import SKILLS, Tables
 from matledger.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -53,6 +53,26 @@ def suggest_fixes(
     return suggested.select(*names.columns, "best.suggestion", "best.distance")
 
 
+def correct_names(log: DataFrame, catalogs: Tables, fixes: DataFrame) -> DataFrame:
+    """The log with unmatched names replaced by their ``suggestion``, and each row's ``num_fixes``.
+
+    The fixes meet only the unmatched cells, so the log itself is joined once, by row number.
+    """
+    suggested = fixes.where(F.col("suggestion").isNotNull())
+    cells = unmatched_cells(log, catalogs, ["row_no"]).join(suggested, ["catalog", "name"])
+    fix = F.struct(F.concat_ws(":", "catalog", "name"), "suggestion")
+    per_row = cells.groupBy("row_no").agg(
+        F.map_from_entries(F.collect_set(fix)).alias("fixes"), F.count("*").alias("num_fixes")
+    )
+    kinds = {"class": "class"} | {slot: skill.name for skill in SKILLS for slot in skill.slots}
+    corrected = {
+        cell: F.coalesce(F.col("fixes")[F.concat(F.lit(f"{kind}:"), cell)], cell)
+        for cell, kind in kinds.items()
+    }
+    rows = log.join(materialize(per_row, "row-fixes"), "row_no", "left").withColumns(corrected)
+    return rows.select(*log.columns, F.zeroifnull("num_fixes").alias("num_fixes"))
+
+
 def variant_groups(names: DataFrame) -> DataFrame:
     """Add each name's group: the texts it reaches by single edits, ignoring case.
 

@@ -16,13 +16,23 @@ from matledger.sources.tables import open_tables, scratch_warehouse
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stored classes a load of the log would add, remove or change."""
+    """Which stored classes a load of the log would add, remove or change.
+
+    A dry run to look at before a reload. One row per old or new visit of the sheets that would
+    load. For a visit on both sides, three flags say whether its notes, positions or moves differ;
+    the order of slots does not matter, but repeats do.
+    """
     tables = open_tables(spark, data_dir)
     return preview_refresh(tables["attendance_log"], tables)
 
 
 def merge_log_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log after its edits, where each row's latest edit decides whenever it arrived."""
+    """The log after its edits, where each row's latest edit decides whenever it arrived.
+
+    Edits are ordered by the device's time and then by id. A delete removes the row, and any other
+    edit sets all of it, even if it did not exist. Cells are not checked. ``last_edit_id`` is null
+    for a row that nobody edited.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "merge")
     edits.store_log(warehouse, tables["attendance_log"])
     edits.merge_edits(warehouse, tables["log_edits"])
@@ -30,7 +40,12 @@ def merge_log_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each edited row and when it was valid, to explain past reports."""
+    """Every version of each edited row and when it was valid, to explain past reports.
+
+    The row as it was handed in is version 1, without ``edit_id`` or ``valid_from``. Each edit ends
+    the version before it, and each but a delete starts a new one. An edit delivered twice counts
+    once.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "history")
     edits.rebuild_history(warehouse, tables["attendance_log"], tables["log_edits"])
     return warehouse.snapshot()[edits.LOG_HISTORY]
@@ -39,7 +54,11 @@ def log_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_update(
     spark: SparkSession, data_dir: str, batch_from: date = date(2024, 10, 16)
 ) -> DataFrame:
-    """Store the attendance mart as it was before a day, and fold all later classes into it."""
+    """Store the attendance mart as it was before a day, and fold all later classes into it.
+
+    The update reads only the new classes and the stored mart, yet equals a rebuild. ``change`` says
+    whether it ``inserted``, ``updated`` or left ``unchanged`` each row.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "running-mart")
     attendance, classes = tables["class_attendance"], tables["class_catalog"]
     is_new = F.col("date") >= batch_from
@@ -49,7 +68,11 @@ def incremental_mart_update(
 
 
 def repair_double_counted_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each mention of a twice-listed move once, and show the yearly counts on both sides."""
+    """Store each mention of a twice-listed move once, and show the yearly counts on both sides.
+
+    Within a visit, the id of a name with the most rows tells how often the move was really entered.
+    One row per move name and year; a move entered in two slots still counts twice.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "repair")
     repair_double_counts(warehouse, tables, MOVE)
     return repair_effect(tables, warehouse.snapshot(), MOVE)

@@ -22,7 +22,12 @@ EXAMPLE_VIEWS = ("Overall", "OVERALL", "2023", "2022", "1999", "2023-01")
 def dashboard_report(
     spark: SparkSession, data_dir: str, sheet_id: int | None = None, view: str | None = None
 ) -> DataFrame:
-    """Store the marts, and answer from them all that each athlete's page shows in each view."""
+    """Store the marts, and answer from them all that each athlete's page shows in each view.
+
+    One row per sheet and view with attendance: the three tiles, the most practiced positions and
+    moves with all ties, the moves of the top-ten chart, the monthly series as ``2023-01=4``, and
+    when the sheet was last loaded. Give ``sheet_id`` and ``view`` for a single page.
+    """
     warehouse = scratch_warehouse(spark, "dashboard")
     rebuild_marts(warehouse, open_tables(spark, data_dir))
     return read_dashboard(warehouse.snapshot(), sheet_id, view)
@@ -31,7 +36,11 @@ def dashboard_report(
 def metric_lookup(
     spark: SparkSession, data_dir: str, requested: Sequence[str] = EXAMPLE_VIEWS
 ) -> DataFrame:
-    """Each athlete's attendance metrics for the requested views. A view without data has no row."""
+    """Each athlete's attendance metrics for the requested views. A view without data has no row.
+
+    A whole number asks for that year and ``Overall``, in any case, for all time; anything else
+    matches nothing. One row per sheet, request and metric.
+    """
     return reports.look_up_views(_attendance_mart(spark, data_dir), requested)
 
 
@@ -59,7 +68,11 @@ def class_hours(spark: SparkSession, data_dir: str, view: str | None = None) ->
 
 
 def classes_per_month(spark: SparkSession, data_dir: str, view: str | None = None) -> DataFrame:
-    """Each athlete's line chart: classes per active month, with one series per year."""
+    """Each athlete's line chart: classes per active month, with one series per year.
+
+    Each active month appears under ``Overall`` and under its own year. Idle months have no row, and
+    ``year`` and the two-digit ``month`` are text.
+    """
     return reports.classes_per_month(_attendance_mart(spark, data_dir), view)
 
 
@@ -87,7 +100,11 @@ def skills_sorted(
 def skill_rank(
     spark: SparkSession, data_dir: str, skill_type: str | None = None, view: str | None = None
 ) -> DataFrame:
-    """Each athlete's full bar charts: skills counted, ranked with ties, and put in order."""
+    """Each athlete's full bar charts: skills counted, ranked with ties, and put in order.
+
+    One row per sheet, skill type, view and known skill. Ties share a ``rank`` and leave a gap after
+    it, while ``sort_order`` breaks them by name. A chart ends before rank 999.
+    """
     return reports.full_charts(skill_counts(spark, data_dir, skill_type, view))
 
 
@@ -101,20 +118,32 @@ def most_practiced(
 def most_practiced_headline(
     spark: SparkSession, data_dir: str, skill_type: str | None = None, view: str | None = None
 ) -> DataFrame:
-    """The sentence above each athlete's charts that names their most practiced skills."""
+    """The sentence above each athlete's charts that names their most practiced skills.
+
+    One row per sheet, skill type and view, with all ``skills`` that tie for the highest count, as
+    in ``['Guard', 'Mount'] were the most practiced positions in 2023``.
+    """
     return reports.headlines(skill_counts(spark, data_dir, skill_type, view))
 
 
 def top_skills(
     spark: SparkSession, data_dir: str, top_n: int = TOP_TEN, view: str | None = None
 ) -> DataFrame:
-    """Each gym's chart of the moves and positions ranked below ``top_n``, ties included."""
+    """Each gym's chart of the moves and positions ranked below ``top_n``, ties included.
+
+    All athletes of a gym are pooled, and rows with an unknown class or skill are left out. The cut
+    is strict, so a top ten has nine rows unless skills tie.
+    """
     by_gym = marts.skill_marts(open_tables(spark, data_dir), by=["location"])
     return reports.top_skills(reports.skill_counts(by_gym, view=view), top_n)
 
 
 def last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each athlete's sheet was last loaded, and how far it has fallen behind."""
+    """When each athlete's sheet was last loaded, and how far it has fallen behind.
+
+    One row per sheet. ``last_updated`` is the time of a load, in UTC, and ``days_behind`` counts
+    back from the newest load of any sheet. Both are null for a sheet that was never stamped.
+    """
     return reports.freshness(read_table(spark, data_dir, "class_attendance"))
 
 

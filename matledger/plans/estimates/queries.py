@@ -9,7 +9,11 @@ from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 
 
 def approx_move_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per move and month, and estimate from those the athletes of any period."""
+    """Store a sketch per move and month, and estimate from those the athletes of any period.
+
+    Distinct athletes do not add up over months, but sketches do, so years need no second look at
+    the facts. ``approx_sheets`` is typically within 1%; ``num_times_practiced`` is exact.
+    """
     warehouse = scratch_warehouse(spark, "audiences")
     with warehouse.publishing() as draft:
         draft.replace("move_audiences", sketches.monthly_audiences(open_tables(spark, data_dir)))
@@ -17,20 +21,35 @@ def approx_move_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_move_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many athletes have practiced either and both of every two moves."""
+    """About how many athletes have practiced either and both of every two moves.
+
+    One row per pair of practiced moves, in name order, even if nobody does both. Errors are
+    typically about 1% of the athletes who practice either.
+    """
     return sketches.audience_overlaps(open_tables(spark, data_dir))
 
 
 def approx_training_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of time in class, per year and overall, for athletes to compare with."""
+    """Percentiles of time in class, per year and overall, for athletes to compare with.
+
+    One row per view and percentile from 10 to 99. ``minutes`` is some athlete's actual total, and
+    ``num_sheets`` is exact.
+    """
     return sketches.training_quantiles(open_tables(spark, data_dir))
 
 
 def approx_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick look at the raw log before a load: emptiness, length and variety per column."""
+    """A quick look at the raw log before a load: emptiness, length and variety per column.
+
+    One row for each of the ten cells, from a single scan. Only ``approx_distinct`` is an estimate.
+    """
     return sketches.profile_cells(read_table(spark, data_dir, "attendance_log"))
 
 
 def approx_frequent_log_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class, position and move names that fill one percent of their cells or more."""
+    """The class, position and move names that fill one percent of their cells or more.
+
+    Shows the dominant names without a count for every typo. Names slightly below the cut may appear
+    too. ``total_cells`` is exact.
+    """
     return sketches.frequent_names(read_table(spark, data_dir, "attendance_log"))

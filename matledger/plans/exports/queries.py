@@ -40,7 +40,11 @@ def worksheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export's cleaned headers, and those that are missing, repeated or would be ignored."""
+    """Each export's cleaned headers, and those that are missing, repeated or would be ignored.
+
+    Tells a sender what to rename before a load is tried. Cleaning turns ``Move #1`` into ``move1``.
+    A file is ``accepted`` if it has all ten columns and no two headers clean alike.
+    """
     return worksheets.inspect_headers(_archived(spark, data_dir)).select(
         "export_id", "sheet_id", "cleaned", "missing", "repeated", "ignored", "accepted"
     )
@@ -61,7 +65,12 @@ def check_export_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sheet_exports(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Publish each sheet's newest faultless file, and return its attendance with skill counts."""
+    """Publish each sheet's newest faultless file, and return its attendance with skill counts.
+
+    Each file is read by its own header and judged like a sheet of the log. A faulty file is
+    reported and an older sound one takes its place; a sound file without rows empties its sheet.
+    One row per published visit, with the ``export_id`` that it came from.
+    """
     stored = _ingested(spark, data_dir, load_time).snapshot()
     visits = stored["class_attendance"].join(stored[PUBLISHED_EXPORTS], "sheet_id")
     visits = visits.select(*VISIT, "export_id", "notes")
@@ -81,14 +90,23 @@ def exports_to_marts(
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each snapshot of a sheet kept, added and removed since the one before."""
+    """How many records each snapshot of a sheet kept, added and removed since the one before.
+
+    A sudden mass removal often means a damaged sheet. One row per file with usable headers, ordered
+    within its sheet by export time. Records match on the text of their ten cells, wherever they
+    stand, and repeats are matched one for one.
+    """
     return worksheets.snapshot_changes(_archived(spark, data_dir))
 
 
 def rebuild_wide_log(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
-    """Turn the stored facts back into sheets, and write them as CSV files to a new folder."""
+    """Turn the stored facts back into sheets, and write them as CSV files to a new folder.
+
+    Lets athletes take their data with them in a form that loads again. One row per visit, with
+    slots filled from the left. ``num_overflow`` counts the skills that found no slot.
+    """
     sheets = materialize(wide_log(open_tables(spark, data_dir)), "wide-log")
     write_sheets(sheets, csv_folder or f"{scratch_folder(spark, 'sheets')}/csv")
     return sheets

@@ -9,20 +9,36 @@ from matledger.sources.tables import open_tables
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active months, classes, hours and athletes of each gym, per year and overall."""
+    """Active months, classes, hours and athletes of each gym, per year and overall.
+
+    The dashboard's tiles, seen from a gym. Classes that the catalog lacks belong to no gym.
+    ``num_sheets`` counts different athletes, so its years do not add up to the overall figure.
+    """
     return gyms.gym_kpis(open_tables(spark, data_dir))
 
 
 def location_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The athletes with the most minutes at each gym, per year and overall, ties included."""
+    """The athletes with the most minutes at each gym, per year and overall, ties included.
+
+    Ranks below 10 are kept, as in the dashboard's charts. ``num_sheets`` is the size of the whole
+    field that they were ranked in.
+    """
     return gyms.leaderboard(open_tables(spark, data_dir))
 
 
 def class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes, minutes and athletes by gym, class type and year, with every subtotal."""
+    """Classes, minutes and athletes by gym, class type and year, with every subtotal.
+
+    ``grouped_by`` lists the columns that a row is broken down by, and is empty for the grand total.
+    It tells a subtotal from a class that the catalog lacks, since both have nulls.
+    """
     return gyms.class_mix(open_tables(spark, data_dir))
 
 
 def class_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the greatest turnout of every class on the timetable, empty ones too."""
+    """The usual and the greatest turnout of every class on the timetable, empty ones too.
+
+    Helps to plan the timetable. A session is one class on one day with anyone present. One row per
+    class id; ``peak_date`` is the first day with the greatest turnout.
+    """
     return gyms.headcounts(open_tables(spark, data_dir))

@@ -9,35 +9,63 @@ from matledger.sources.tables import open_tables, read_table
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's classes in every month, idle ones too, with running and moving figures."""
+    """Each athlete's classes in every month, idle ones too, with running and moving figures.
+
+    One row per month from a sheet's first class to its last. The average covers up to three months,
+    and ``change_from_last_year`` is null during the first twelve.
+    """
     return habits.monthly_trend(read_table(spark, data_dir, "class_attendance"))
 
 
 def attendance_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend line through each athlete's monthly classes, to tell who ramps up and who fades."""
+    """A trend line through each athlete's monthly classes, to tell who ramps up and who fades.
+
+    A least-squares fit in which idle months count as zero, for sheets that span at least three
+    months. ``slope`` is in classes per month, and ``r_squared`` is null for a flat series.
+    """
     return habits.trend_lines(read_table(spark, data_dir, "class_attendance"))
 
 
 def training_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's runs of consecutive training weeks, and the breaks between them."""
+    """Each athlete's runs of consecutive training weeks, and the breaks between them.
+
+    Weeks start on Monday, and one class makes a week count. One row per run, even of a single week.
+    ``is_longest`` marks every run that ties for the sheet's record.
+    """
     return habits.streaks(read_table(spark, data_dir, "class_attendance"))
 
 
 def hour_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which each athlete passed 10, 50, 100, 250, 500 and 1000 hours in class."""
+    """The days on which each athlete passed 10, 50, 100, 250, 500 and 1000 hours in class.
+
+    One row per milestone reached, with the classes attended by the end of that day and the days
+    since the first class. A class that the catalog lacks adds no time.
+    """
     return habits.milestones(habits.daily_totals(open_tables(spark, data_dir)))
 
 
 def rolling_training_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training day's last week against its last four, to spot a sudden rise in load."""
+    """Each training day's last week against its last four, to spot a sudden rise in load.
+
+    One row per sheet and day with a class. ``load_ratio`` is 1 for a steady load and 4 when all of
+    it fell in the last week; it is null when no minutes are known.
+    """
     return habits.rolling_load(habits.daily_totals(open_tables(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of those who began in a month still train in each month after it."""
+    """How many of those who began in a month still train in each month after it.
+
+    A cohort is the month of a first class. One row per cohort and ``months_since``, through the
+    newest month on record, also where nobody came. Someone back from a break counts again.
+    """
     return habits.cohort_retention(read_table(spark, data_dir, "class_attendance"))
 
 
 def late_entry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many classes of each month were typed in too late for that week's load."""
+    """How many classes of each month were typed in too late for that week's load.
+
+    A class is due for the load at noon, New York time, on the Sunday after it. Rows without a real
+    date or an entry time are left out. ``max_delay_days`` is the month's longest wait.
+    """
     return habits.late_entries(read_table(spark, data_dir, "attendance_log"))

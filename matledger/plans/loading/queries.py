@@ -21,7 +21,12 @@ from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 def weekly_refresh(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Do the whole weekly run (setup, load, marts) and return every athlete's stored marts."""
+    """Do the whole weekly run (setup, load, marts) and return every athlete's stored marts.
+
+    This is what a scheduler starts so that the dashboard follows the sheets. The stored tables fill
+    a new warehouse, each faultless sheet of the log replaces its facts, and the marts are rebuilt.
+    Rows are as in ``materialize_marts``. A second run leaves them the same.
+    """
     root = scratch_warehouse(spark, "weekly").root
     warehouse = run_weekly(spark, open_tables(spark, data_dir), root, load_time=load_time)
     return stack_marts(warehouse.snapshot())
@@ -30,7 +35,12 @@ def weekly_refresh(
 def full_refresh(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Replace the facts of each faultless sheet in the log, and say what became of every sheet."""
+    """Replace the facts of each faultless sheet in the log, and say what became of every sheet.
+
+    One row per sheet that is stored or handed in. Its ``status`` is ``loaded``, ``failed`` (a bad
+    date, an unknown name or a class logged twice) or ``kept`` (not handed in), and only a loaded
+    sheet has ``deleted_rows``. The other counts come from the published facts.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "refresh")
     loads.refresh_sheets(warehouse, tables["attendance_log"], load_time, stored=tables)
     return loads.refresh_summary(tables["attendance_log"], tables, warehouse.snapshot())
@@ -39,26 +49,42 @@ def full_refresh(
 def load_class_attendance(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Fill the attendance fact afresh from the sheets that have no fault."""
+    """Fill the attendance fact afresh from the sheets that have no fault.
+
+    One row per visit, stamped with the time of the load. A class name with two ids gives two
+    visits, and empty notes become null.
+    """
     return _reloaded(spark, data_dir, "class_attendance", load_time)
 
 
 def load_moves_practiced(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Fill the moves fact afresh from the sheets that have no fault, numbered from 1."""
+    """Fill the moves fact afresh from the sheets that have no fault, numbered from 1.
+
+    One row per filled slot and id of its name, so a move entered twice counts twice. Ids have no
+    gaps: all first slots come in log order, then all second slots, and so on.
+    """
     return _reloaded(spark, data_dir, MOVE.fact, load_time)
 
 
 def load_positions_practiced(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Fill the positions fact afresh from the sheets that have no fault, numbered from 1."""
+    """Fill the positions fact afresh from the sheets that have no fault, numbered from 1.
+
+    Rows and ids follow the same rules as in ``load_moves_practiced``.
+    """
     return _reloaded(spark, data_dir, POSITION.fact, load_time)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept every sound row, and return the others with the reasons their owners must fix."""
+    """Accept every sound row, and return the others with the reasons their owners must fix.
+
+    This is the lenient way to load, in which one typo does not hold back a whole sheet. The reasons
+    are ``bad_date``, ``unknown_class``, ``unknown_position`` and ``unknown_move``. Of several
+    otherwise sound rows for one visit, all but the first are ``repeated``.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "quarantine")
     loads.quarantine_rows(warehouse, tables["attendance_log"], tables)
     quarantine = warehouse.snapshot()[loads.QUARANTINE]
@@ -68,7 +94,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_attendance(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Add the logged visits that attendance lacks, change no stored row, and return the table."""
+    """Add the logged visits that attendance lacks, change no stored row, and return the table.
+
+    A cheap top-up between full loads. A row needs a real date and a known class, whatever its slots
+    hold. The first row of a visit wins, and a second run adds nothing.
+    """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "append")
     create_tables(warehouse, tables, ["class_attendance"])
     loads.append_attendance(warehouse, tables["attendance_log"], tables["class_catalog"], load_time)
@@ -76,7 +106,11 @@ def append_new_attendance(
 
 
 def normalize_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log with blank cells as null, dates parsed and class ids looked up. All rows stay."""
+    """The log with blank cells as null, dates parsed and class ids looked up. All rows stay.
+
+    This is the first step of every load. Text is never trimmed or case-folded. A date that is no
+    real day and a class that has no id become null, and a name with two ids gives two rows.
+    """
     tables = open_tables(spark, data_dir)
     return log.normalize_log(tables["attendance_log"], tables["class_catalog"])
 

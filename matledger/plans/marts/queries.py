@@ -13,7 +13,11 @@ from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 
 
 def attendance_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every class attended, with its name, type, duration, year and month."""
+    """Every class attended, with its name, type, duration, year and month.
+
+    The table for analysts to start from. One row per visit; where the catalog lacks the class, the
+    row stays and the class's columns are null.
+    """
     return models.attendance_model(open_tables(spark, data_dir))
 
 
@@ -28,7 +32,11 @@ def positions_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skills_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every move and position practiced in one table, with its name and year."""
+    """Every move and position practiced in one table, with its name and year.
+
+    One row per stored skill row, told apart by ``skill_type`` and ``id``. Repeats stay, and
+    ``skill`` is null where the catalog lacks the id.
+    """
     return models.all_skills_model(open_tables(spark, data_dir))
 
 
@@ -45,24 +53,41 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store every athlete's three marts, and return them as stored."""
+    """Rebuild and store every athlete's three marts, and return them as stored.
+
+    The dashboard reads these instead of the facts. One row per ``mart``, sheet, ``skill``, metric
+    and period. Attendance has classes and minutes by month, year and overall, and active months by
+    year and overall. Skills have times practiced by year and overall, with unknown ids under a null
+    name. Idle periods have no row.
+    """
     warehouse = scratch_warehouse(spark, "marts")
     rebuild_marts(warehouse, open_tables(spark, data_dir))
     return marts.stack_marts(warehouse.snapshot())
 
 
 def class_attendance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes, minutes and active months of all athletes together, by month, year and overall."""
+    """Classes, minutes and active months of all athletes together, by month, year and overall.
+
+    One row per metric and period with attendance. Active months exist by year and overall only. A
+    class that the catalog lacks counts as attended but adds no minutes.
+    """
     return marts.attendance_mart(open_tables(spark, data_dir))
 
 
 def move_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often all athletes together practiced each move, by year and overall."""
+    """How often all athletes together practiced each move, by year and overall.
+
+    One row per move name and period. Every stored row counts, ids with one name add up, and unknown
+    ids share a null ``move``.
+    """
     return marts.skill_mart(open_tables(spark, data_dir), MOVE)
 
 
 def position_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often all athletes together practiced each position, by year and overall."""
+    """How often all athletes together practiced each position, by year and overall.
+
+    One row per position name and period, by the same rules as ``move_metrics``.
+    """
     return marts.skill_mart(open_tables(spark, data_dir), POSITION)
 
 

@@ -13,18 +13,30 @@ from matledger.sources.tables import open_tables
 
 
 def training_partners(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The people with whom each athlete has shared the most sessions."""
+    """The people with whom each athlete has shared the most sessions.
+
+    Up to ``count`` rows per athlete. Ties go to the partner met most recently, then to the smaller
+    id. The counts are exact.
+    """
     return partners.top_partners(partners.in_person_visits(open_tables(spark, data_dir)), count)
 
 
 def training_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles that chains of regular partners form, within gyms and across them."""
+    """The circles that chains of regular partners form, within gyms and across them.
+
+    One row per athlete. A circle is named by its smallest sheet id, and someone without regular
+    partners is a circle of one.
+    """
     tables = open_tables(spark, data_dir)
     sheets = tables["class_attendance"].select("sheet_id").distinct()
     return partners.circles(sheets, partners.regular_partners(partners.in_person_visits(tables)))
 
 
 def partner_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's PageRank among regular partners, to find who holds a gym together."""
+    """Each athlete's PageRank among regular partners, to find who holds a gym together.
+
+    Links weigh as much as their shared sessions, and the damping is 0.85. ``influence`` averages 1
+    in each circle and is within 0.1% of the exact value. Athletes without links have no row.
+    """
     links = partners.regular_partners(partners.in_person_visits(open_tables(spark, data_dir)))
     return pagerank(links).toDF("sheet_id", "total_weight", "influence")

@@ -21,7 +21,11 @@ from matledger.sources.tables import open_tables, read_table
 def dropout_prediction(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 9, 1)
 ) -> DataFrame:
-    """Each active athlete's risk of staying away for three months, beside whether they did."""
+    """Each active athlete's risk of staying away for three months, beside whether they did.
+
+    Tells a gym whom to reach out to. Active means a class in the eight weeks before the cut-off.
+    The ``probability`` comes from a logistic regression on how recently and often they came.
+    """
     attendance = read_table(spark, data_dir, "class_attendance")
     judged = dropout.with_outcome(dropout.predict_dropout(attendance, cut_off), attendance, cut_off)
     return judged.select("sheet_id", "recent_classes", "dropped_out", "probability")
@@ -30,14 +34,22 @@ def dropout_prediction(
 def attendance_forecast(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """Each gym's expected classes in the next three months, beside the actual ones."""
+    """Each gym's expected classes in the next three months, beside the actual ones.
+
+    The season is learned from all gyms together, and each gym gets its recent share of the total.
+    Three rows for every gym with a class before the cut-off.
+    """
     return forecast_attendance(open_tables(spark, data_dir), cut_off)
 
 
 def move_recommendations(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Five moves for each athlete to try, from what athletes with similar practice do."""
+    """Five moves for each athlete to try, from what athletes with similar practice do.
+
+    Only moves that are new to the athlete and known to someone else are offered. ``rank`` 1 has the
+    highest ``score``.
+    """
     practice = known_skills(open_tables(spark, data_dir), MOVE)
     return recommend_moves(practice.where(F.col("date") < cut_off))
 
@@ -45,38 +57,66 @@ def move_recommendations(
 def impute_positions(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """The likely main position of each class given its moves, to fill empty position slots."""
+    """The likely main position of each class given its moves, to fill empty position slots.
+
+    One row per visit with a known move from the cut-off on. ``actual_position`` is the first one
+    that was entered, if any, and ``predicted_position`` comes from naive Bayes.
+    """
     return tagging.impute_positions(open_tables(spark, data_dir), cut_off)
 
 
 def notes_move_type_tagging(
     spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """The type of move that each note is likely about, also for classes without filled slots."""
+    """The type of move that each note is likely about, also for classes without filled slots.
+
+    One row per note from the cut-off on. ``actual_type`` is that of the visit's first known move,
+    if any. ``predicted_type`` depends on the note's words alone.
+    """
     return tagging.tag_notes(open_tables(spark, data_dir), cut_off)
 
 
 def training_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Athletes sorted into six styles by how their practice divides among the move types."""
+    """Athletes sorted into six styles by how their practice divides among the move types.
+
+    k-means on the shares of the types, for sheets with at least 20 moves. A small ``distance`` to
+    the cluster's mean marks an athlete as typical of the style.
+    """
     return styles.cluster_styles(open_tables(spark, data_dir))
 
 
 def approx_similar_repertoires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each athlete, five others at any gym who practice nearly the same mix of moves."""
+    """For each athlete, five others at any gym who practice nearly the same mix of moves.
+
+    Only sheets with at least 20 moves take part. ``similarity`` is the exact cosine of the counts
+    per move, but a still closer athlete may be missed.
+    """
     return styles.similar_repertoires(open_tables(spark, data_dir))
 
 
 def notes_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What athletes write about, and each theme's share of every month's words."""
+    """What athletes write about, and each theme's share of every month's words.
+
+    Themes are groups of words that keep sharing sentences, and ``top_terms`` names each. One row
+    per month and ``topic``; words that fit none fall under a null one.
+    """
     return monthly_topics(read_table(spark, data_dir, "class_attendance"))
 
 
 def skill_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each move and position, and the five skills most related to it."""
+    """A vector for each move and position, and the five skills most related to it.
+
+    Skills are near each other when they are practiced among the same other skills, on the same or
+    on neighboring training days. One row per practiced skill.
+    """
     return embed_skills(open_tables(spark, data_dir))
 
 
 def unusual_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sheet's logging departs from the usual, and in which way most."""
+    """How far each sheet's logging departs from the usual, and in which way most.
+
+    A high ``score`` sends a sheet for review as possibly shared, copied or made up. One row per
+    sheet, with the share of its rows that show each signal, such as several gyms on one day.
+    """
     tables = open_tables(spark, data_dir)
     return score_sheets(tables["attendance_log"], tables)

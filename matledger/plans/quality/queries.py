@@ -19,13 +19,21 @@ def check_sheet_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class, position and move names in the log that no catalog has an id for."""
+    """The class, position and move names in the log that no catalog has an id for.
+
+    Any one of them fails its sheet, so this is the to-do list for whoever keeps the catalogs. One
+    row per ``catalog`` and exact spelling; an empty class has a null ``name``.
+    """
     tables = open_tables(spark, data_dir)
     return validation.unmatched_names(tables["attendance_log"], tables)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that a sheet logs more than once, however their date is written."""
+    """The visits that a sheet logs more than once, however their date is written.
+
+    Usually a row was pasted again. One row per such visit, with the ``row_nos`` to look at. Rows
+    without a real date or a known class belong to no visit and are left out.
+    """
     tables = open_tables(spark, data_dir)
     return validation.repeated_visits(tables["attendance_log"], tables["class_catalog"])
 
@@ -36,12 +44,30 @@ def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classes, skills and visits that stored facts refer to but that do not exist."""
+    """The classes, skills and visits that stored facts refer to but that do not exist.
+
+    Parquet enforces no references, and tables copied at different times can disagree. One row per
+    child table, parent table and missing value, with the ``num_rows`` that hold it. ``sheet_id``
+    and ``date`` are filled only where a visit is missing.
+    """
     return constraints.dangling_references(open_tables(spark, data_dir))
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every key, reference and required column of the six stored tables.
+
+    Meant as a gate after a copy or a repair. One row per table and ``rule``, also when it
+    ``passed``; ``check_foreign_keys`` names the values behind a broken reference.
+    """
+    return constraints.audit(open_tables(spark, data_dir))
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many nulls an unchecked load would put in each required column that comes from a cell."""
+    """How many nulls an unchecked load would put in each required column that comes from a cell.
+
+    Sizes the damage in a log before anything is refused. One row for the date and the class id of
+    each fact and one for each skill id, with the number of rows that the fact would get.
+    """
     tables = open_tables(spark, data_dir)
     staged = stage_facts(normalize_log(tables["attendance_log"], tables["class_catalog"]), tables)
     from_cells = {
@@ -52,23 +78,50 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_model_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the 22 not-null tests on the three models and the three marts."""
+    """The outcome of the 22 not-null tests on the three models and the three marts.
+
+    An id that its catalog lacks shows up here as a null name, and would be a nameless bar in a
+    chart. One row per model and column, with its ``num_null`` and whether it ``passed``.
+    """
     return not_null_tests(open_tables(spark, data_dir))
 
 
 def check_repeated_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that a catalog lists twice, and how many surplus rows a load would make of them."""
+    """The names that a catalog lists twice, and how many surplus rows a load would make of them.
+
+    A load writes a row for every id of a name, so such names count double. One row per name with
+    its ``ids`` and its use in the log, which may be none.
+    """
     tables = open_tables(spark, data_dir)
     return validation.surplus_from_repeated_names(tables["attendance_log"], tables)
 
 
 def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each name that blocks a load, the nearest catalog name within two edits, if any."""
+    """For each name that blocks a load, the nearest catalog name within two edits, if any.
+
+    Case and spaces at the ends are ignored, so a ``distance`` may be 0. Of equally near names the
+    first in code point order is suggested. One row per catalog and spelling.
+    """
     tables = open_tables(spark, data_dir)
     return spellings.suggest_fixes(spellings.misspellings(tables["attendance_log"], tables), tables)
 
 
+def apply_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with every suggested spelling put in, so that typos no longer fail their sheets.
+
+    Every row stays, and cells without a suggestion stay as typed. ``num_fixes`` counts a row's
+    corrected cells, for review before the result is loaded in place of the log.
+    """
+    tables, fixes = open_tables(spark, data_dir), suggest_name_fixes(spark, data_dir)
+    return spellings.correct_names(tables["attendance_log"], tables, fixes)
+
+
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched names gathered into groups of near spellings that one correction can settle."""
+    """Unmatched names gathered into groups of near spellings that one correction can settle.
+
+    A large group hints at a skill that the catalog should have. Spellings are linked when at most
+    one edit separates them, case aside, and links chain. One row per spelling; ``group_name`` is
+    the group's most used one.
+    """
     tables = open_tables(spark, data_dir)
     return spellings.variant_groups(spellings.misspellings(tables["attendance_log"], tables))

@@ -9,35 +9,63 @@ from matledger.sources.tables import open_tables
 
 
 def skill_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which moves and positions climbed or fell in the ranking from one year to the next."""
+    """Which moves and positions climbed or fell in the ranking from one year to the next.
+
+    All athletes are pooled. One row per skill and year in which it was practiced. ``previous_rank``
+    and ``places_gained`` are null unless it was practiced in the year just before.
+    """
     return skills.rank_changes(open_tables(spark, data_dir))
 
 
 def move_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each athlete's practice divides among the move types, and how much of each it covers."""
+    """How each athlete's practice divides among the move types, and how much of each it covers.
+
+    One row per athlete and type, untouched types too. ``share`` is the type's part of the athlete's
+    practice, and ``coverage`` the part of its listed moves that they have tried.
+    """
     return skills.type_mix(open_tables(spark, data_dir))
 
 
 def skills_due_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that an athlete used to practice but has left alone for more than 90 days."""
+    """The skills that an athlete used to practice but has left alone for more than 90 days.
+
+    A skill qualifies after three days of practice. Time is counted up to the athlete's own last
+    class, so stopping altogether makes nothing overdue.
+    """
     return skills.due_for_review(open_tables(spark, data_dir))
 
 
 def position_move_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often than by chance each move shares a class with each position."""
+    """How much more often than by chance each move shares a class with each position.
+
+    Only visits with both a position and a move count, and each name once per visit. ``confidence``
+    is the chance of the move given the position; a ``lift`` above 1 means they go together.
+    """
     return skills.affinity(open_tables(spark, data_dir))
 
 
 def move_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Given a move on one training day, how likely each move is on the next."""
+    """Given a move on one training day, how likely each move is on the next.
+
+    A training day is any day with a known move, however long before the next. One row per pair of
+    moves that occurs; the probabilities from one move add up to 1.
+    """
     return skills.transitions(open_tables(spark, data_dir))
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
-    """The combinations of skills found in one in ``one_in`` visits, as ready-made lesson plans."""
+    """The combinations of skills found in one in ``one_in`` visits, as ready-made lesson plans.
+
+    One row per set of two or more skills, written like ``move:Armbar``, that at least two visits
+    contain. ``support`` is its share of the visits with any known skill.
+    """
     return skills.recurring_sets(open_tables(spark, data_dir), one_in)
 
 
 def notes_move_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves that athletes write about in their notes, and whether they also logged them."""
+    """The moves that athletes write about in their notes, and whether they also logged them.
+
+    Finds practice that the slots miss. A name must stand as whole words, in any case. One row per
+    visit and move named.
+    """
     return skills.mentions(open_tables(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matledger.jobs import setup, upkeep
 from matledger.operators.facts import rows_per_sheet
+from matledger.operators.log import catalog_entries
 from matledger.operators.stacking import stack
 from matledger.plans import DEFAULT_LOAD_TIME
 from matledger.schemas import BASE_TABLES, CATALOGS, FACTS, VISIT, Tables
@@ -22,17 +23,25 @@ from matledger.sources.warehouse import Warehouse
 def migrate_and_seed(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Start from nothing: create a namespace with six tables, and seed its three catalogs."""
-    warehouse = scratch_warehouse(spark, "seeded")
-    setup.create_tables(warehouse)
-    setup.seed_catalogs(warehouse, open_tables(spark, data_dir), load_time)
-    tables = _in_new_namespace(warehouse)
+    """Start from nothing: create a namespace with six tables, and seed its three catalogs.
+
+    The given catalogs are the seed lists, in the order of their ids. Each is numbered anew from 1
+    and stamped with the load time; the facts stay empty. One row per ``catalog`` and new ``id``.
+    """
+    tables = _in_new_namespace(_seeded(spark, data_dir, load_time))
     seeded = [read_catalog(tables, kind).withColumn("catalog", F.lit(kind)) for kind in CATALOGS]
     return stack(seeded, fill_missing=True).select(
         "catalog", "id", "name", "type", "duration", "location", "created_at", "updated_at"
     )
 
 
+def seed_dimensions(
+    spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Seed the three catalogs, and list the id that each name was given."""
+    return catalog_entries(_seeded(spark, data_dir, load_time).snapshot())
+
+
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the six base tables in a namespace, and list their columns and sizes."""
     warehouse = scratch_warehouse(spark, "created")
@@ -74,7 +83,11 @@ def dimension_id_scan(spark: SparkSession, data_dir: str, kind: str = "class") -
 def database_round_trip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Publish attendance to a database, by default an embedded one, and select it back."""
+    """Publish attendance to a database, by default an embedded one, and select it back.
+
+    Shows that a relational store can serve the dashboard without changing any id, date or note. The
+    table's earlier rows are replaced. On a cluster, pass a ``database`` that executors reach.
+    """
     return _with_attendance(spark, data_dir, database).read("class_attendance", split_by="date")
 
 
@@ -87,13 +100,25 @@ def jdbc_query(spark: SparkSession, data_dir: str, database: Database | None = N
 
 
 def sample_sheets_for_dev(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Copy all facts of a tenth of each year's beginners, and list the chosen sheets."""
+    """Copy all facts of a tenth of each year's beginners, and list the chosen sheets.
+
+    Whole athletes are drawn, so the copy's tables still agree with each other. ``weight`` is how
+    many sheets a chosen one stands for, and the counts are its rows in the copy. The same ``seed``
+    draws the same sheets.
+    """
     warehouse = scratch_warehouse(spark, "sample")
     upkeep.copy_sample(warehouse, open_tables(spark, data_dir), one_in=10, seed=seed)
     copy = warehouse.snapshot()
     return copy[upkeep.SAMPLED_SHEETS].join(rows_per_sheet(copy), "sheet_id")
 
 
+def _seeded(spark: SparkSession, data_dir: str, load_time: datetime) -> Warehouse:
+    warehouse = scratch_warehouse(spark, "seeded")
+    setup.create_tables(warehouse)
+    setup.seed_catalogs(warehouse, open_tables(spark, data_dir), load_time)
+    return warehouse
+
+
 def _with_attendance(spark: SparkSession, data_dir: str, database: Database | None) -> Database:
     database = database or Database.embedded(spark)
     attendance = read_table(spark, data_dir, "class_attendance")

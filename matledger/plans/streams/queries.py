@@ -8,71 +8,99 @@ from matledger.schemas import MOVE
 from matledger.sources.export_files import stream_export_files, unpack_exports
 from matledger.sources.scratch import scratch_folder
 from matledger.sources.tables import open_tables, read_table, scratch_warehouse
-from matledger.sources.warehouse import Snapshot
 from matledger.streaming import edits, ingest, matching, metrics
 from matledger.streaming.arrivals import batch_size, replay_table
 from matledger.streaming.publishing import StreamJob
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attendance, position and move facts of every log row that is sound by itself."""
+    """The attendance, position and move facts of every log row that is sound by itself.
+
+    Rows are judged alone as they arrive, so a pasted repeat passes, and faulty rows go to a
+    quarantine. ``kind`` says which fact a row is for; attendance has slot 0.
+    """
     log = replay_table(spark, data_dir, "attendance_log")
-    job = ingest.log_ingest(log, open_tables(spark, data_dir))
-    return _run(spark, job)[ingest.LOG_FACTS]
+    return _result(ingest.log_ingest(log, open_tables(spark, data_dir)))
 
 
 def stream_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After watching a folder of CSV exports: the file that each sheet shows, and its failures."""
+    """After watching a folder of CSV exports: the file that each sheet shows, and its failures.
+
+    A sheet shows its newest faultless file, in whatever order files arrive. One row per sheet;
+    ``export_id`` is null while none of its files has passed.
+    """
     tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "exports")
     num_files = unpack_exports(tables["sheet_exports"], folder)
-    job = ingest.export_refresh(stream_export_files(spark, folder, batch_size(num_files)), tables)
-    return ingest.export_summary(_run(spark, job))
+    exports = stream_export_files(spark, folder, batch_size(num_files))
+    return _result(ingest.export_refresh(exports, tables))
 
 
 def stream_attendance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each athlete's attendance mart, built from arriving log rows with repeats counted once."""
+    """Each athlete's attendance mart, built from arriving log rows with repeats counted once.
+
+    A row counts if it has a real date and a known class, however late it comes. The metrics and
+    periods are those of the stored attendance mart.
+    """
     log = replay_table(spark, data_dir, "attendance_log")
-    job = metrics.attendance_metrics(log, read_table(spark, data_dir, "class_catalog"))
-    return metrics.LIVE_MART.read(_run(spark, job)).drop("change")
+    return _result(metrics.attendance_metrics(log, read_table(spark, data_dir, "class_catalog")))
 
 
 def stream_top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live top-ten chart of moves for each month, each year and overall."""
+    """The live top-ten chart of moves for each month, each year and overall.
+
+    All athletes are pooled, and late rows count in full. Ranks below 10 are kept with their ties,
+    and a move that falls out of a chart loses its row.
+    """
     moves = replay_table(spark, data_dir, MOVE.fact)
-    job = metrics.top_moves(moves, read_table(spark, data_dir, MOVE.catalog))
-    return _run(spark, job)[metrics.TOP_MOVES]
+    return _result(metrics.top_moves(moves, read_table(spark, data_dir, MOVE.catalog)))
 
 
 def stream_layoff_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every absence of more than three weeks, with the day of return if there was one."""
-    job = metrics.layoff_alerts(replay_table(spark, data_dir, "class_attendance"))
-    return metrics.read_layoff_alerts(_run(spark, job))
+    """Every absence of more than three weeks, with the day of return if there was one.
+
+    An alert is open while ``returned_on`` is null, and is then measured up to the newest day seen.
+    A late row inside an absence shortens, splits or withdraws it.
+    """
+    return _result(metrics.layoff_alerts(replay_table(spark, data_dir, "class_attendance")))
 
 
 def stream_edited_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet's logged classes per month once all inserts, corrections and deletes are in."""
+    """Each sheet's logged classes per month once all inserts, corrections and deletes are in.
+
+    Counting starts from the stored log, and a row's latest edit decides. A corrected date moves its
+    class to another month, and a month left with none loses its row.
+    """
     log = read_table(spark, data_dir, "attendance_log")
-    job = edits.monthly_counts(log, replay_table(spark, data_dir, "log_edits"))
-    return edits.MONTHLY_COUNTS.read(_run(spark, job))
+    return _result(edits.monthly_counts(log, replay_table(spark, data_dir, "log_edits")))
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet's bursts of edits without a pause above 30 minutes, each worth one reload."""
-    job = edits.sessions(replay_table(spark, data_dir, "log_edits"))
-    return edits.SESSIONS.read(_run(spark, job))
+    """Each sheet's bursts of edits without a pause above 30 minutes, each worth one reload.
+
+    Sessions follow the device's time, so a late edit can extend one or unite two. An edit delivered
+    twice counts once. One row per session, the open ones too.
+    """
+    return _result(edits.sessions(replay_table(spark, data_dir, "log_edits")))
 
 
 def stream_edit_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many edits were made in each sliding day, and how long they took to arrive."""
-    job = edits.lateness(replay_table(spark, data_dir, "log_edits"))
-    return edits.LATENESS.read(_run(spark, job))
+    """How many edits were made in each sliding day, and how long they took to arrive.
+
+    A period of 24 hours starts every six hours, UTC, so each edit falls into four. It is late if it
+    took more than an hour. An edit delivered twice counts once.
+    """
+    return _result(edits.lateness(replay_table(spark, data_dir, "log_edits")))
 
 
 def stream_match_moves_to_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every move with whether its class ever arrived, and every class whose moves never did."""
+    """Every move with whether its class ever arrived, and every class whose moves never did.
+
+    Either side may come first, by any margin. A move is ``matched`` or has ``no_attendance``; a
+    visit without moves has one row of its own, as ``no_moves``.
+    """
     streams = [replay_table(spark, data_dir, table) for table in ("class_attendance", MOVE.fact)]
-    return matching.MATCHES.read(_run(spark, matching.match_moves(*streams)))
+    return _result(matching.match_moves(*streams))
 
 
-def _run(spark: SparkSession, job: StreamJob) -> Snapshot:
-    return job.catch_up(scratch_warehouse(spark, job.name))
+def _result(job: StreamJob) -> DataFrame:
+    return job.read(job.catch_up(scratch_warehouse(job.stream.sparkSession, job.name)))

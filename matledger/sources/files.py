@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new, uniquely named folder in this one that is removed when Spark exits."""
+    def create_temporary(self, label: str, lifetime: ExitStack | None = None) -> str:
+        """Make a new, uniquely named folder in this one.
+
+        It is removed when its ``lifetime`` closes, or without one when Spark exits.
+        """
         made = self._child(f"{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
+        if lifetime is None:
+            self._fs.deleteOnExit(made)
+        else:
+            lifetime.callback(self._fs.delete, made, True)
         return made.toString()
 
     def read_text(self, name: str) -> str:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from matledger.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -26,9 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that none pile up."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_SCOPE.reset, _SCOPE.set(lifetime))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(label)
+    """Make a new folder in the shared one. It lasts as long as its scope, or the application."""
+    return Folder(spark, shared_folder(spark)).create_temporary(label, _SCOPE.get())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -14,6 +14,7 @@ import copy
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 from matledger.schemas import Tables
 from matledger.session import map_concurrently
 from matledger.sources.files import Folder
+from matledger.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -138,18 +140,49 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest published version, or an earlier one. Version 0 has no tables."""
         if version is None:
-            version = self._manifests.count("[0-9]*.json")
+            version = self._newest_version()
         manifest = {"tables": {}, "properties": {}}
         if version:
-            manifest = json.loads(self._manifests.read_text(f"{version:08d}.json"))
+            manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
         return Snapshot(self.spark, self.root, version, manifest)
 
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
-        """Yield the next version, and publish it if the block changes it and raises nothing."""
+        """Yield the next version, and publish it if the block changes it and raises nothing.
+
+        Scratch tables made within the block end with it.
+        """
         current = self.snapshot()
         draft = Draft(self.spark, self.root, current.version + 1, copy.deepcopy(current.manifest))
-        yield draft
+        with scratch_scope():
+            yield draft
         if draft.manifest != current.manifest:
-            self._manifests.publish_text(f"{draft.version:08d}.json", json.dumps(draft.manifest))
+            self._manifests.publish_text(_manifest_name(draft.version), json.dumps(draft.manifest))
             logger.info("Published version %d of %s", draft.version, self.root)
+
+    def superseded_folders(self, versions_kept: int) -> list[str]:
+        """The folders that only versions before the last ``versions_kept`` consist of."""
+        if versions_kept < 1:
+            raise ValueError("The newest version must be kept")
+
+        def folders_of(versions: range) -> set[str]:
+            snapshots = map(self.snapshot, versions)
+            return {folder for s in snapshots for table in s for folder in s.folders(table)}
+
+        versions = range(1, self._newest_version() + 1)
+        return sorted(folders_of(versions[:-versions_kept]) - folders_of(versions[-versions_kept:]))
+
+    def _newest_version(self) -> int:
+        """Found by bisection, since a stream leaves too many versions to list in every batch."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"

@@ -1,12 +1,14 @@
-"""Tables as streams of the Parquet files that arrive in a folder."""
+"""Tables as streams of the files that arrive in a folder."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matledger.schemas import SCHEMAS
+from matledger.sources.export_files import stream_export_files
 from matledger.sources.files import Folder
 from matledger.sources.scratch import scratch_folder
 from matledger.sources.tables import read_table
@@ -14,6 +16,21 @@ from matledger.sources.tables import read_table
 REPLAY_BATCHES = 3
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder that receives Parquet files in ``<table>/`` and CSV exports by worksheet."""
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int
+
+    def table(self, table: str) -> DataFrame:
+        return watch_table(self.spark, f"{self.folder}/{table}", table, self.files_per_batch)
+
+    def exports(self) -> DataFrame:
+        return stream_export_files(self.spark, self.folder, self.files_per_batch)
+
+
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of the files in or below ``folder``, now and later, with the table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)

@@ -52,7 +52,8 @@ def monthly_counts(log: DataFrame, edits: DataFrame) -> StreamJob:
         MONTHLY_COUNTS.upsert(draft, counts, deleted=F.col("num_classes") == 0)
         ROW_MONTHS.upsert(draft, newer.drop("replaced"))
 
-    return StreamJob("monthly_counts", _row_months(edited_versions(edits)), apply)
+    arriving = _row_months(edited_versions(edits))
+    return StreamJob("monthly_counts", arriving, apply, MONTHLY_COUNTS.read)
 
 
 def sessions(edits: DataFrame) -> StreamJob:
@@ -81,7 +82,7 @@ def sessions(edits: DataFrame) -> StreamJob:
         SESSIONS.exchange(draft, earlier, _sessions_of(stack([earlier, spans])))
 
     distinct = first_arrivals(edits.select("edit_id", "sheet_id", "op", "edited_at"), ["edit_id"])
-    return StreamJob("edit_sessions", distinct, apply)
+    return StreamJob("edit_sessions", distinct, apply, SESSIONS.read)
 
 
 def lateness(edits: DataFrame) -> StreamJob:
@@ -96,7 +97,7 @@ def lateness(edits: DataFrame) -> StreamJob:
             F.max("delay").alias("max_delay_micros"),
         )
     )
-    return StreamJob("edit_lateness", periods, LATENESS.upsert, output_mode="update")
+    return StreamJob("edit_lateness", periods, LATENESS.upsert, LATENESS.read, output_mode="update")
 
 
 def _row_months(versions: DataFrame) -> DataFrame:

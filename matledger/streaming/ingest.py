@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def log_ingest(log: DataFrame, catalogs: Tables) -> StreamJob:
         facts = facts_in_one_table(normalized, catalogs)
         draft.append_all({LOG_FACTS: facts, QUARANTINE: rows.join(faulty, "row_no")})
 
-    return StreamJob("log_ingest", log, apply)
+    return StreamJob("log_ingest", log, apply, itemgetter(LOG_FACTS))
 
 
 def export_refresh(exports: DataFrame, catalogs: Tables) -> StreamJob:
@@ -53,7 +55,7 @@ def export_refresh(exports: DataFrame, catalogs: Tables) -> StreamJob:
         exported = {f"exported_{table}": rows for table, rows in facts.items()}
         draft.append_all({**exported, EXPORT_FAULTS: faults})
 
-    return StreamJob("export_refresh", exports, apply)
+    return StreamJob("export_refresh", exports, apply, export_summary)
 
 
 def exported_facts(stored: Snapshot) -> Tables:

@@ -45,4 +45,4 @@ def match_moves(attendance: DataFrame, moves: DataFrame) -> StreamJob:
         move_rows.withColumn("status", F.lit("no_attendance")),
         attendance.select(*VISIT, F.lit("no_moves").alias("status")),
     ]
-    return StreamJob("move_matches", stack(unmatched, fill_missing=True), apply)
+    return StreamJob("move_matches", stack(unmatched, fill_missing=True), apply, MATCHES.read)

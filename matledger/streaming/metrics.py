@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,11 @@ def attendance_metrics(log: DataFrame, classes: DataFrame) -> StreamJob:
     def apply(draft: Draft, new_visits: DataFrame) -> None:
         add_to_mart(LIVE_MART, draft, new_visits, classes)
 
+    def read(stored: Snapshot) -> DataFrame:
+        return LIVE_MART.read(stored).drop("change")
+
     visits = normalize_log(log, classes).select(*VISIT).dropna()
-    return StreamJob("attendance_metrics", first_arrivals(visits, VISIT), apply)
+    return StreamJob("attendance_metrics", first_arrivals(visits, VISIT), apply, read)
 
 
 def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> StreamJob:
@@ -43,7 +48,7 @@ def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> Str
 
     named = moves.join(skill_names(catalog, MOVE), MOVE.id_column)
     monthly = named.groupBy("move", F.trunc("date", "month").alias("month")).count()
-    return StreamJob("top_moves", monthly, apply, output_mode="complete")
+    return StreamJob("top_moves", monthly, apply, itemgetter(TOP_MOVES), output_mode="complete")
 
 
 def layoff_alerts(attendance: DataFrame) -> StreamJob:
@@ -66,10 +71,10 @@ def layoff_alerts(attendance: DataFrame) -> StreamJob:
         F.array_max("days").alias("last_day"),
         F.filter(F.transform("days", gap), is_long_or_open).alias("gaps"),
     )
-    return StreamJob("layoff_alerts", changed, LAYOFFS.upsert, output_mode="update")
+    return StreamJob("layoff_alerts", changed, LAYOFFS.upsert, _read_alerts, output_mode="update")
 
 
-def read_layoff_alerts(stored: Snapshot) -> DataFrame:
+def _read_alerts(stored: Snapshot) -> DataFrame:
     """The alerts as of the newest day seen.
 
     Open alerts are measured here rather than when they are stored. Otherwise each new day would

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matledger.session import session_defaults
+from matledger.sources.export_files import SMALL_FILE_SETTINGS
 from matledger.sources.warehouse import Draft, Snapshot, Warehouse, empty_table
 
 _STATE_SETTINGS = {
@@ -26,11 +27,12 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how to ``apply`` each of its batches to the next version of a warehouse."""
+    """A stream, how to ``apply`` each batch to a warehouse, and how to ``read`` the result."""
 
     name: str
     stream: DataFrame
     apply: Callable[[Draft, DataFrame], None]
+    read: Callable[[Snapshot], DataFrame]
     output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -64,7 +66,9 @@ class StreamJob:
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
-    return _STATE_SETTINGS | {
+    return {
+        **_STATE_SETTINGS,
+        **SMALL_FILE_SETTINGS,
         # Adaptive execution does not size a stream's partitions, and each one has a state store.
         "spark.sql.shuffle.partitions": cores,
         # Otherwise every file of a batch is looked up by a task of its own.

@@ -16,7 +16,8 @@ from tests.building import write_tables
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task is tried again, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",

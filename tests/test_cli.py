@@ -1,9 +1,27 @@
 import pytest
 
 from matledger.cli import main
+from matledger.schemas import MARTS
+from matledger.sources.database import Database
 from matledger.sources.export_files import unpack_exports
+from matledger.sources.tables import open_tables
+from matledger.streaming.arrivals import Inbox
+from matledger.streaming.index import STREAM_JOBS
 from tests import small
 from tests.building import frame, write_tables
+from tests.comparing import rows_of
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command on a prod tier, with the given rows as its data."""
+
+    def run_command(*command, **tables):
+        data = ["--data", write_tables(tmp_path / command[0], tables)] if tables else []
+        main([*command, *data, "--warehouse", str(tmp_path), "--tier", "prod"])
+        return open_tables(spark, str(tmp_path / "prod"))
+
+    return run_command
 
 
 def test_a_week_at_the_command_line(spark, tmp_path, capsys):
@@ -27,7 +45,64 @@ def test_a_week_at_the_command_line(spark, tmp_path, capsys):
     assert not spark.catalog.databaseExists("matledger_prod")
 
 
+def test_a_seeded_warehouse_is_loaded_repaired_sampled_and_published(spark, run, tmp_path, capsys):
+    moves = [*small.CATALOGS["move_catalog"], {"id": 9, "name": "Sweep", "type": "Any"}]
+    run("seed", **small.CATALOGS | {"move_catalog": moves})
+    doubled = run("weekly", attendance_log=small.LOG)
+    assert doubled.num_rows("moves_practiced") == 14
+    stored = run("repair")
+    assert stored.num_rows("moves_practiced") == 10
+    run("check")
+    run("superseded", "--keep", "1")
+    assert doubled.folders("moves_practiced")[0] in capsys.readouterr().out
+
+    main(["sample", "--warehouse", str(tmp_path)])
+    database, dev = Database.embedded(spark), open_tables(spark, str(tmp_path / "dev"))
+    run("publish", "--url", database.url)
+    for mart in MARTS:
+        assert rows_of(database.read(mart)) == rows_of(dev[mart]) == rows_of(stored[mart])
+
+
+def test_a_broken_reference_fails_the_check(run):
+    orphan = {"sheet_id": 1, "date": small.LOAD_TIME.date(), "class_id": 99}
+    run("weekly", "--operation", "setup", **small.CATALOGS, class_attendance=[orphan])
+    with pytest.raises(SystemExit, match="^class_attendance refers to class_catalog: 1 rows fail$"):
+        run("check")
+
+
+def test_rows_are_appended_quarantined_and_edited(spark, run, tmp_path):
+    log = [*small.LOG, small.log_row(6, "someday", "Morning")]
+    run("seed", **small.CATALOGS)
+    assert run("append", attendance_log=log).num_rows("class_attendance") == 5
+    assert rows_of(run("quarantine", attendance_log=log)["quarantine"], "row_no") == [(6,)]
+
+    delete = {"edit_id": 1, "row_no": 6, "op": "delete", "edited_at": small.LOAD_TIME}
+    run("merge", "--output", str(tmp_path / "edited"), attendance_log=log, log_edits=[delete])
+    assert spark.read.parquet(str(tmp_path / "edited")).count() == 5
+
+
+def test_a_stream_picks_up_where_the_last_call_ended(spark, tmp_path, capsys):
+    inbox, data = tmp_path / "inbox", write_tables(tmp_path / "data", small.CATALOGS)
+    places = ["--inbox", str(inbox), "--data", data, "--output", str(tmp_path / "live")]
+    for rows in (small.LOG[:2], small.LOG[2:]):
+        small.log(spark, rows).write.mode("append").parquet(str(inbox / "attendance_log"))
+        main(["stream", "log_ingest", *places])
+    assert "attendance" in capsys.readouterr().out
+    assert open_tables(spark, str(tmp_path / "live"))["log_facts"].count() == 5 + 7 + 10
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_every_stream_can_be_built_from_an_inbox(spark, empty_dir, tmp_path, name):
+    tables = open_tables(spark, empty_dir)
+    for folder in (*tables, "worksheet-Attendance"):
+        (tmp_path / folder).mkdir()
+    job = STREAM_JOBS[name](Inbox(spark, str(tmp_path), files_per_batch=1), tables)
+    assert job.name == name and job.stream.isStreaming
+
+
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
+    main(["describe", "top_skills"])
+    assert "ties" in capsys.readouterr().out
     main(["list"])
     assert "weekly_refresh: Do the whole weekly run" in capsys.readouterr().out
     with pytest.raises(SystemExit):

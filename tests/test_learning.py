@@ -163,6 +163,15 @@ def test_topics_separate_planted_themes_and_follow_their_months(spark):
     assert list(map(set, main.top_terms)) == [set(theme.split()) for theme in themes.values()]
 
 
+def test_rare_words_count_towards_the_topic_around_them(spark):
+    # Made-up notes; "meniscus" and "hello" are each used once.
+    texts = ["knee sore ice"] * 9 + ["tired sleep coffee"] * 9 + ["meniscus knee", "hello"]
+    notes = [{"date": date(2023, 1, 1), "notes": text} for text in texts]
+    topics = monthly_topics(frame(spark, "class_attendance", notes), resolution=1)
+    sizes = rows_of(topics.select(F.get("top_terms", 0), "num_words"))
+    assert sizes == [(None, 1), ("coffee", 27), ("knee", 29)]
+
+
 def test_skills_practiced_together_are_related(spark, catalogs):
     moves = [{"id": n, "name": f"{'ab'[n % 2]}{n}", "type": "Any"} for n in range(12)]
     rng = np.random.default_rng(0)

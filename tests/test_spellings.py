@@ -6,8 +6,9 @@ import pytest
 
 from matledger.operators import spellings
 from matledger.operators.log import catalog_entries
-from matledger.schemas import CATALOGS
-from matledger.sources.tables import open_tables
+from matledger.plans.quality.queries import apply_name_fixes, suggest_name_fixes
+from matledger.schemas import CATALOGS, CELLS
+from matledger.sources.tables import open_tables, read_table
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -73,3 +74,15 @@ def test_groups_equal_following_every_link(names_and_catalogs):
         _, leader, _ = min(group, key=lambda member: (-member[2], member[1]))
         expected += [(*member, leader, len(group)) for member in group]
     assert rows_of(spellings.variant_groups(names)) == sorted(expected)
+
+
+def test_applying_fixes_changes_exactly_the_cells_with_a_suggestion(spark, usual_dir):
+    suggested = rows_of(suggest_name_fixes(spark, usual_dir), "catalog", "name", "suggestion")
+    fixes = {(kind, name): suggestion for kind, name, suggestion in suggested if suggestion}
+    expected = []
+    for row_no, *cells in rows_of(read_table(spark, usual_dir, "attendance_log"), "row_no", *CELLS):
+        typed = [(column.rstrip("1234"), cell) for column, cell in zip(CELLS, cells)]
+        corrected = [fixes.get(cell, cell[1]) for cell in typed]
+        expected.append((row_no, *corrected, sum(cell in fixes for cell in typed)))
+    assert fixes
+    assert rows_of(apply_name_fixes(spark, usual_dir), "row_no", *CELLS, "num_fixes") == expected

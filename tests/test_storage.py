@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from matledger.jobs.setup import create_tables, seed_catalogs, tear_down
 from matledger.operators.constraints import ConstraintError
 from matledger.schemas import BASE_TABLES, SCHEMAS
+from matledger.session import map_concurrently
 from matledger.sources.database import Database
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.namespace import register_tables
-from matledger.sources.scratch import shared_folder
+from matledger.sources.scratch import materialize, shared_folder
 from matledger.sources.tables import open_tables, read_catalog
 from tests.building import frame
 from tests.comparing import rows_of
@@ -40,6 +42,29 @@ def test_earlier_versions_stay_readable(spark, warehouse):
     assert open_tables(spark, warehouse.root)["a"].count() == 2
 
 
+def test_the_newest_version_is_found_and_unused_folders_are_listed(spark, warehouse):
+    for version in range(1, 10):
+        with warehouse.publishing() as draft:
+            draft.properties["version"] = version
+            if version in (1, 2, 8):
+                draft.replace("kept" if version == 1 else "replaced", spark.range(1))
+        assert warehouse.snapshot().version == version
+    assert warehouse.superseded_folders(2) == warehouse.snapshot(2).folders("replaced")
+    assert warehouse.superseded_folders(3) == warehouse.superseded_folders(99) == []
+
+
+def test_scratch_tables_end_with_their_job_even_if_it_fails(spark, warehouse):
+    def scratch_table(size: int) -> Path:
+        return Path(urlparse(materialize(spark.range(size), "test").inputFiles()[0]).path)
+
+    outside = scratch_table(1)
+    with pytest.raises(OSError, match="stopped"), warehouse.publishing():
+        inside = [scratch_table(1), *map_concurrently(spark, scratch_table, [2, 3])]
+        assert all(path.exists() for path in inside)
+        raise OSError("stopped")
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_the_second_of_two_writers_is_refused(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.publishing() as slow:
         slow.replace("a", spark.range(1))
@@ -72,6 +97,17 @@ def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, warehouse)
         assert len(stored.folders("t")) <= 2
 
 
+def test_a_few_changes_are_laid_over_a_large_keyed_table(spark, warehouse):
+    table, schema = KeyedTable("t", ("key",)), "key int, value int"
+    writes = [dict.fromkeys([None, *range(20)], 1), {None: 2, 3: 0, 4: 2}, {4: 3, 20: 3}]
+    with warehouse.publishing() as draft:
+        for changes in writes:
+            rows = spark.createDataFrame(list(changes.items()), schema)
+            table.upsert(draft, rows, deleted=F.col("value") == 0)
+    expected = [item for item in (writes[0] | writes[1] | writes[2]).items() if item[1]]
+    assert rows_of(table.read(warehouse.snapshot())) == expected
+
+
 def test_upserts_within_one_version_apply_in_order(spark, warehouse):
     table = KeyedTable("t", ("id",))
     with warehouse.publishing() as draft:
@@ -153,3 +189,16 @@ def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     database = Database.embedded(spark)
     assert database.replace("numbers", spark.range(3)) == 3
     assert rows_of(database.read("numbers")) == [(0,), (1,), (2,)]
+
+
+def test_database_tables_are_replaced_together_or_not_at_all(spark):
+    database = Database.embedded(spark)
+    for size in (4, 2):
+        sizes = database.replace_together({"a": spark.range(size), "b": spark.range(3)})
+    assert sizes == {"a": 2, "b": 3}
+
+    # The last statement of the transaction fails, because its value does not fit the column.
+    database.replace("c", spark.sql("SELECT 1 AS id"))
+    with pytest.raises(Exception, match="outside the range"):
+        database.replace_together({"a": spark.range(9), "c": spark.range(2**40, 2**40 + 2)})
+    assert [database.num_rows(table) for table in "abc"] == [2, 3, 1]
