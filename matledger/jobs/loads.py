@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matledger.operators.constraints import enforce_fact_constraints
+from matledger.operators.constraints import EXAMPLES_SHOWN, enforce_fact_constraints
 from matledger.operators.facts import (
     ROW_COUNTS,
     compare_facts,
@@ -26,7 +26,7 @@ from matledger.operators.facts import (
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
 from matledger.operators.validation import load_faults, passing_rows, refused_rows
-from matledger.schemas import FACTS, SCHEMAS, SKILLS, Tables
+from matledger.schemas import CELLS, FACTS, SCHEMAS, SKILLS, Tables
 from matledger.session import map_concurrently
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Warehouse
@@ -134,9 +134,11 @@ def append_attendance(
 
 
 def report_faults(draft: Draft, table: str, faults: DataFrame) -> DataFrame:
-    """Store a report of faults for the sheets' owners, and return it as stored."""
+    """Store a report of faults for the sheets' owners, log a few, and return it as stored."""
     if count := draft.replace(table, faults):
-        logger.warning("Found %d faults; see the table %s in %s", count, table, draft.root)
+        described = draft[table].drop(*CELLS).select(F.to_json(F.struct("*")))
+        examples = " ".join(row[0] for row in described.take(EXAMPLES_SHOWN))
+        logger.warning("%s in %s lists %d faults, such as %s", table, draft.root, count, examples)
     return draft[table]
 
 

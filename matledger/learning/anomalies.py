@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matledger.functions.periods import utc_date
 from matledger.operators.log import clean_cells
-from matledger.operators.models import class_details, first_entries
+from matledger.operators.models import class_details
 from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.operators.validation import cell_faults
@@ -73,8 +73,9 @@ def _signal_counts(log: DataFrame, catalogs: Tables) -> DataFrame:
 
 
 def _daily_signals(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    gyms = class_details(first_entries(classes)).where(F.col("location") != ONLINE)
-    gyms = gyms.select("class", F.xxhash64("location").alias("gym"))
+    location = F.min_by("location", "class_id")
+    gym = F.when(location != ONLINE, F.xxhash64(location)).alias("gym")
+    gyms = summarize_for_join(class_details(classes), ["class"], gym).select("class", "gym")
     days = rows.join(gyms, "class", "left").groupBy("sheet_id", "date")
     return days.agg(
         F.count("*").alias("num_rows"),

@@ -25,12 +25,12 @@ def cluster_styles(tables: Tables, num_styles: int = 6, seed: int = 0) -> DataFr
     profiles = type_mix(tables).groupBy("sheet_id")
     profiles = profiles.agg(F.sum(TIMES_PRACTICED).alias("num_moves"), shares.alias("shares"))
     profiles = materialize(profiles.where(F.col("num_moves") >= MIN_MOVES), "profiles")
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
     if profiles.isEmpty():
-        labelled = profiles.withColumn("cluster", F.lit(0))
-    else:
-        k_means = KMeans(k=num_styles, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
-        labelled = k_means.fit(profiles).transform(profiles)
+        unfitted = {"cluster": F.lit(0), "distance": F.lit(0.0)}
+        return profiles.select("sheet_id", "num_moves").withColumns(unfitted)
+    profiles = profiles.withColumn("features", array_to_vector("shares"))
+    k_means = KMeans(k=num_styles, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
+    labelled = k_means.fit(profiles).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     squares = F.zip_with("shares", "mean", lambda share, center: F.pow(share - center, 2))

@@ -16,6 +16,8 @@ from matledger.sources.scratch import materialize
 
 # Hashing the terms fixes the model's size, whatever the vocabulary.
 _NUM_FEATURES = 2**15
+# Added to every feature, used or not. The usual 1 would outweigh all that a rare class has seen.
+_SMOOTHING = 0.01
 
 
 def impute_positions(tables: Tables, learn_before: date) -> DataFrame:
@@ -50,7 +52,7 @@ def _classify(visits: DataFrame, terms: Column, learn_before: date, target: str)
     predicted = F.lit(None).cast("string")
     if not examples.isEmpty():
         classes = StringIndexer(inputCol="actual", outputCol="label").fit(examples)
-        bayes = NaiveBayes(probabilityCol="", rawPredictionCol="")
+        bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
         later = bayes.fit(classes.transform(examples)).transform(later)
         predicted = F.lit(list(classes.labels))[F.col("prediction").cast("int")]
     return later.select(

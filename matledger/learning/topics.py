@@ -42,8 +42,7 @@ def monthly_topics(attendance: DataFrame, resolution: float = 2.0) -> DataFrame:
     pairs = uses.withColumn("neighbor", following).groupBy("term", "neighbor").agg(total)
     pairs = materialize(pairs, "term-pairs")
 
-    # One row per word of the bounded vocabulary.
-    common = F.broadcast(_topics_of_common_words(monthly, pairs, resolution))
+    common = _topics_of_common_words(monthly, pairs, resolution)
     topics = common.select("term", "topic").union(_topics_of_rare_words(pairs, common))
     counts = (
         monthly.join(topics, "term", "left")
@@ -66,6 +65,8 @@ def _topics_of_common_words(uses: DataFrame, pairs: DataFrame, resolution: float
 
 
 def _topics_of_rare_words(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    # One row per word of the bounded vocabulary.
+    common = F.broadcast(common)
     votes = (
         pairs.union(pairs.select("neighbor", "term", "count"))
         .join(common, "term", "anti")

@@ -86,8 +86,9 @@ def pagerank(
 
 
 def _pagerank_step(flows: DataFrame, damping: float) -> Callable[[DataFrame, float], DataFrame]:
+    num_edges, has_hubs = flows.agg(F.count("*"), F.max("part") > 0).first()
     # Left to itself, Spark would broadcast the changing scores anew in every step.
-    flows = flows.hint("broadcast" if flows.count() <= _MAX_BROADCAST_EDGES else "merge")
+    flows = flows.hint("broadcast" if num_edges <= _MAX_BROADCAST_EDGES else "merge")
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     parts, current, previous = (
         F.max(F.when(F.col("share").isNull(), F.col(name)))
@@ -98,8 +99,12 @@ def _pagerank_step(flows: DataFrame, damping: float) -> Callable[[DataFrame, flo
     carried = [parts.alias("parts"), score.alias("score"), current.alias("previous")]
 
     def step(state: DataFrame, factor: float) -> DataFrame:
-        arriving = state.withColumn("part", part).join(flows, ["node", "part"]).groupBy(target)
-        return arriving.agg(*carried, (previous + change * factor).alias("current"))
+        if has_hubs:
+            sent = state.withColumn("part", part).join(flows, ["node", "part"])
+        else:
+            # The step before left the scores partitioned by node, so this needs no shuffle.
+            sent = state.join(flows, "node")
+        return sent.groupBy(target).agg(*carried, (previous + change * factor).alias("current"))
 
     return step
 

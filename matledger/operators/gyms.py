@@ -12,6 +12,7 @@ from matledger.operators.models import class_details
 from matledger.operators.ranking import TOP_TEN, top_ranked_in_large_groups
 from matledger.operators.reports import VIEW, tiles
 from matledger.schemas import Tables
+from matledger.sources.scratch import materialize
 
 MIX_DIMENSIONS = ("location", "class_type", "year")
 
@@ -43,6 +44,7 @@ def view_totals(tables: Tables, by: list[str]) -> DataFrame:
 def leaderboard(tables: Tables, top_n: int = TOP_TEN) -> DataFrame:
     """The athletes ranked below ``top_n`` by their minutes at each gym in each view."""
     totals = view_totals(tables, ["location", "sheet_id"]).where(F.col("location").isNotNull())
+    totals = materialize(totals, "gym-totals")
     leaders = top_ranked_in_large_groups(totals, ["location", VIEW], "minutes", top_n)
     return leaders.withColumnRenamed("group_size", "num_sheets").select(
         "location", VIEW, "sheet_id", "num_classes", "minutes", "rank", "num_sheets"

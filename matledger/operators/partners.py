@@ -48,9 +48,13 @@ _PAIRS = "sheet_id bigint, partner_id bigint, shared_sessions bigint, last_day i
 
 
 def in_person_visits(tables: Tables) -> DataFrame:
-    """The attendance of known classes that are not held online."""
+    """The attendance of known classes that are not held online.
+
+    It is stored, or Spark would keep a hot class in one task to save the next step a shuffle.
+    """
     on_a_mat = class_details(tables["class_catalog"]).where(F.col("location") != ONLINE)
-    return tables["class_attendance"].join(on_a_mat, "class_id", "semi").select(*VISIT)
+    visits = tables["class_attendance"].join(on_a_mat, "class_id", "semi").select(*VISIT)
+    return materialize(visits, "in-person-visits")
 
 
 def top_partners(

@@ -86,7 +86,7 @@ def classes_per_month(mart: DataFrame, view: str | None = None) -> DataFrame:
     year, month = split_month_label(F.col("aggregation_value"))
     points = select_metric(mart, CLASSES, "month").select(
         *_kept_by(mart),
-        F.explode(views_of(year)).alias(VIEW),
+        F.explode(views_of(year.cast("int"))).alias(VIEW),
         "metric_name",
         "aggregation_category",
         month.alias("month"),

@@ -46,6 +46,7 @@ def practiced_types(tables: Tables) -> DataFrame:
 def type_mix(tables: Tables) -> DataFrame:
     """Each sheet's share and coverage of every move type, practiced or not."""
     sizes = tables[MOVE.catalog].groupBy("type").agg(F.count_distinct("name").alias("listed"))
+    # One entry per type of move, each of which the result repeats for every sheet anyway.
     all_types = sizes.agg(F.collect_list(F.struct("type", "listed"))).scalar()
     entry = F.struct("move_type", F.struct(TIMES_PRACTICED, "num_moves"))
     sheets = (

@@ -38,7 +38,8 @@ def suggest_fixes(
     of signatures does not grow with a text's length.
     """
     text = F.trim(F.lower("name")).alias("text")
-    listed = _masked(catalog_entries(catalogs).select("catalog", "name", text), max_distance, 0)
+    distinct = catalog_entries(catalogs).select("catalog", "name").distinct()
+    listed = _masked(distinct.select("*", text), max_distance, 0)
     listed = listed.toDF("catalog", "suggestion", "listed_text", "signature")
     typed = _masked(names.select("catalog", "name", text), max_distance, max_distance)
     # Spark estimates a table's size from before an explode, and would try to broadcast a side.

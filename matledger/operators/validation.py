@@ -122,7 +122,7 @@ def repeated_catalog_names(catalogs: Tables) -> DataFrame:
 def surplus_from_repeated_names(log: DataFrame, catalogs: Tables) -> DataFrame:
     """For each repeated catalog name, its use in the log and the extra rows a load makes of it."""
     name = ["catalog", "name"]
-    repeated = repeated_catalog_names(catalogs)
+    repeated = materialize(repeated_catalog_names(catalogs), "repeated-names")
     use = (
         name_cells(log, keep=["sheet_id"])
         .join(repeated, name, "semi")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matledger.operators.worksheets import log_exports
 from matledger.schemas import MOVE
-from matledger.sources.export_files import stream_export_files, unpack_exports
-from matledger.sources.scratch import scratch_folder
 from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 from matledger.streaming import edits, ingest, matching, metrics
-from matledger.streaming.arrivals import batch_size, replay_table
+from matledger.streaming.arrivals import replay_table
 from matledger.streaming.publishing import StreamJob
 
 
@@ -24,15 +23,13 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After watching a folder of CSV exports: the file that each sheet shows, and its failures.
+    """Once all CSV exports have arrived: the file that each sheet shows, and its failures.
 
     A sheet shows its newest faultless file, in whatever order files arrive. One row per sheet;
     ``export_id`` is null while none of its files has passed.
     """
-    tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "exports")
-    num_files = unpack_exports(tables["sheet_exports"], folder)
-    exports = stream_export_files(spark, folder, batch_size(num_files))
-    return _result(ingest.export_refresh(exports, tables))
+    exports = log_exports(replay_table(spark, data_dir, "sheet_exports"))
+    return _result(ingest.export_refresh(exports, open_tables(spark, data_dir)))
 
 
 def stream_attendance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Parquet's standard timestamps are faster than Spark's default, and carry statistics.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # No result depends on these; they make runs faster and tidier.
 DEFAULT_SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load or a stream's batch has more generated classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows of ids and counts compress well, so a megabyte of them is already a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

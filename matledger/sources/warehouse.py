@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matledger.schemas import Tables
-from matledger.session import map_concurrently
+from matledger.session import PARQUET_SETTINGS, map_concurrently, session_defaults
 from matledger.sources.files import Folder
 from matledger.sources.scratch import scratch_scope
 
@@ -154,7 +154,7 @@ class Warehouse:
         """
         current = self.snapshot()
         draft = Draft(self.spark, self.root, current.version + 1, copy.deepcopy(current.manifest))
-        with scratch_scope():
+        with scratch_scope(), session_defaults(self.spark, PARQUET_SETTINGS):
             yield draft
         if draft.manifest != current.manifest:
             self._manifests.publish_text(_manifest_name(draft.version), json.dumps(draft.manifest))

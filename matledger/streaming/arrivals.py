@@ -47,12 +47,12 @@ def replay_table(
     folder = f"{data_dir}/{table}.parquet"
     if _num_files(spark, folder) < num_batches:
         rows, folder = read_table(spark, data_dir, table), f"{scratch_folder(spark, table)}/files"
-        rows_per_file = batch_size(rows.count(), num_batches)
+        rows_per_file = _batch_size(rows.count(), num_batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_table(spark, folder, table, batch_size(_num_files(spark, folder), num_batches))
+    return watch_table(spark, folder, table, _batch_size(_num_files(spark, folder), num_batches))
 
 
-def batch_size(total: int, num_batches: int = REPLAY_BATCHES) -> int:
+def _batch_size(total: int, num_batches: int) -> int:
     """How many of ``total`` things to take at a time to get through them in so many batches."""
     return max(math.ceil(total / num_batches), 1)
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from matledger.functions.periods import periods_of
 from matledger.jobs.marts import add_to_mart
-from matledger.operators.log import normalize_log
+from matledger.operators.log import clean_cells, resolve_ids
 from matledger.operators.marts import TIMES_PRACTICED
 from matledger.operators.models import skill_names
 from matledger.operators.ranking import TOP_TEN, top_ranked
 from matledger.operators.skew import first_arrivals
-from matledger.schemas import MOVE, PERIOD, SHEET, VISIT
+from matledger.schemas import MOVE, PERIOD, SHEET
 from matledger.sources.keyed import KeyedTable
+from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Snapshot
 from matledger.streaming.publishing import StreamJob
 
@@ -26,28 +27,34 @@ LAYOFF_DAYS = 21
 
 
 def attendance_metrics(log: DataFrame, classes: DataFrame) -> StreamJob:
-    """Keep each athlete's attendance mart current. A visit counts once, however often it comes."""
+    """Keep each athlete's attendance mart current. A visit counts once, however often it comes.
+
+    Classes are looked up batch by batch, because a join within the stream could not split a hot
+    class. A visit is therefore judged by the catalog as it was when the visit first arrived.
+    """
 
     def apply(draft: Draft, new_visits: DataFrame) -> None:
-        add_to_mart(LIVE_MART, draft, new_visits, classes)
+        # Stored first, so that Spark's state moves on exactly once whatever the joins turn into.
+        visits = materialize(new_visits, "new-visits")
+        add_to_mart(LIVE_MART, draft, resolve_ids(visits, classes, "class", "inner"), classes)
 
     def read(stored: Snapshot) -> DataFrame:
         return LIVE_MART.read(stored).drop("change")
 
-    visits = normalize_log(log, classes).select(*VISIT).dropna()
-    return StreamJob("attendance_metrics", first_arrivals(visits, VISIT), apply, read)
+    logged = clean_cells(log).select("sheet_id", "date", "class").dropna()
+    return StreamJob("attendance_metrics", first_arrivals(logged, logged.columns), apply, read)
 
 
 def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> StreamJob:
     """Keep the chart of each month, each year and all time. State is a count per move and month."""
 
     def apply(draft: Draft, monthly: DataFrame) -> None:
-        periods = monthly.select("*", F.inline(periods_of("month"))).groupBy(*PERIOD, "move")
+        named = materialize(monthly, "move-months").join(skill_names(catalog, MOVE), MOVE.id_column)
+        periods = named.select("*", F.inline(periods_of("month"))).groupBy(*PERIOD, "move")
         counts = periods.agg(F.sum("count").alias(TIMES_PRACTICED))
         draft.replace(TOP_MOVES, top_ranked(counts, PERIOD, TIMES_PRACTICED, top_n))
 
-    named = moves.join(skill_names(catalog, MOVE), MOVE.id_column)
-    monthly = named.groupBy("move", F.trunc("date", "month").alias("month")).count()
+    monthly = moves.groupBy(MOVE.id_column, F.trunc("date", "month").alias("month")).count()
     return StreamJob("top_moves", monthly, apply, itemgetter(TOP_MOVES), output_mode="complete")
 
 

@@ -84,16 +84,18 @@ def test_moves_beyond_the_model_are_still_recommended(spark):
     assert offered == [(1, 1, "d"), (1, 2, "e"), (2, 1, "b"), (2, 2, "c"), (2, 3, "d")]
 
 
-def test_positions_and_note_types_beat_the_commonest_answer(spark, large_dir):
+@pytest.mark.parametrize("data", ["usual_dir", "large_dir"])
+def test_positions_and_note_types_beat_the_commonest_answer(spark, request, data):
     def accuracies(result):
         known = result.toPandas().iloc[:, -2:].dropna()
         actual, predicted = known.iloc[:, 0], known.iloc[:, 1]
         return (actual == predicted).mean(), actual.value_counts(normalize=True).max()
 
-    accuracy, baseline = accuracies(queries.impute_positions(spark, large_dir))
+    data_dir = request.getfixturevalue(data)
+    accuracy, baseline = accuracies(queries.impute_positions(spark, data_dir))
     assert accuracy >= 2 * baseline
-    accuracy, baseline = accuracies(queries.notes_move_type_tagging(spark, large_dir))
-    assert accuracy >= baseline + 0.2
+    accuracy, baseline = accuracies(queries.notes_move_type_tagging(spark, data_dir))
+    assert accuracy >= baseline + 0.3
 
 
 def test_later_rows_change_no_prediction(spark, usual_dir):
