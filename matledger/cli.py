@@ -86,6 +86,9 @@ def _parser() -> ArgumentParser:
 
     add("register", commands.register, root, tier)
 
+    restore = add("restore", commands.restore, root, tier)
+    restore.add_argument("--version", type=int, required=True)
+
     superseded = add("superseded", commands.superseded, root, tier)
     superseded.add_argument("--keep", type=int, default=10, help="versions to keep readable")
 

@@ -146,6 +146,11 @@ def register(options: Namespace) -> None:
     register_tables(_warehouse(options).snapshot(), _namespace(options))
 
 
+def restore(options: Namespace) -> None:
+    """Go back to the tables of an earlier version. Jobs log the versions they publish under -v."""
+    _warehouse(options).restore(options.version)
+
+
 def superseded(options: Namespace) -> None:
     """List the folders that recent versions no longer use, so that they can be expired."""
     for folder in _warehouse(options).superseded_folders(options.keep):

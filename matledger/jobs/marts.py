@@ -60,22 +60,10 @@ def fold_attendance(
     with warehouse.publishing() as draft:
         folded = draft.properties.setdefault(_FOLDED_BATCHES, [])
         if batch_id not in folded:
-            add_to_mart(RUNNING_MART, draft, attendance, classes)
+            _add_to_running_mart(draft, attendance, classes)
             folded.append(batch_id)
 
 
-def add_to_mart(mart: KeyedTable, draft: Draft, attendance: DataFrame, classes: DataFrame) -> None:
-    """Upsert the rows of an attendance mart that visits not counted before change."""
-    tables = {"class_attendance": attendance, "class_catalog": classes}
-    batch = class_totals(tables, ["sheet_id", "month_index"])
-    if mart.name in draft:
-        batch = materialize(batch, "batch-totals")
-        changes = attendance_mart_changes(mart.read(draft, matching=batch.select(*SHEET)), batch)
-    else:
-        changes = roll_up_months(batch, SHEET).withColumn("change", F.lit("inserted"))
-    mart.upsert(draft, changes)
-
-
 def read_running_mart(stored: Snapshot) -> DataFrame:
     """The running mart, with the ``change`` that the latest batch made to each row."""
     change = F.when(F.col("is_latest"), F.col("change")).otherwise("unchanged")
@@ -83,5 +71,17 @@ def read_running_mart(stored: Snapshot) -> DataFrame:
     return rows.withColumn("change", change).drop("is_latest")
 
 
+def _add_to_running_mart(draft: Draft, attendance: DataFrame, classes: DataFrame) -> None:
+    tables = {"class_attendance": attendance, "class_catalog": classes}
+    batch = class_totals(tables, ["sheet_id", "month_index"])
+    if RUNNING_MART.name in draft:
+        batch = materialize(batch, "batch-totals")
+        stored = RUNNING_MART.read(draft, matching=batch.select(*SHEET))
+        changes = attendance_mart_changes(stored, batch)
+    else:
+        changes = roll_up_months(batch, SHEET).withColumn("change", F.lit("inserted"))
+    RUNNING_MART.upsert(draft, changes)
+
+
 def _of_sheet(rows: DataFrame, sheet_id: int | None) -> DataFrame:
     return rows if sheet_id is None else rows.where(F.col("sheet_id") == sheet_id)

@@ -6,10 +6,11 @@ and then ``edit_id``; both are null for the original, which therefore comes firs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.ordering import chain_rows
+from matledger.operators.ranking import first_rows
 from matledger.operators.stacking import stack
 from matledger.schemas import CELLS
 
@@ -39,9 +40,7 @@ def superseding_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
 
     The version that it replaces is added as the struct ``replaced``, null for a new row.
     """
-    # Spark keeps only each row's newest version before the shuffle too, so no row can be hot.
-    age = F.row_number().over(Window.partitionBy("row_no").orderBy(*map(F.desc, VERSION_ORDER)))
-    newest = versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    newest = first_rows(versions, ["row_no"], *map(F.desc, VERSION_ORDER))
     replaced = current.select("row_no", F.struct("*").alias("replaced"))
     paired = newest.join(replaced, "row_no", "left")
     replaced_order = F.struct(*(f"replaced.{column}" for column in VERSION_ORDER))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.log import catalog_entries, filled_slots, normalize_log, resolve_ids
 from matledger.operators.models import class_details, first_entries
 from matledger.operators.ordering import number_rows
+from matledger.operators.ranking import first_rows, leading_rows
 from matledger.operators.stacking import stack
 from matledger.schemas import CELLS, MOVE, POSITION, SKILL_TYPES, SKILLS, VISIT, Skill, Tables
 from matledger.sources.scratch import materialize
@@ -79,9 +80,7 @@ def number_skill_rows(
 def unseen_attendance(log: DataFrame, classes: DataFrame, stored: DataFrame) -> DataFrame:
     """The first log row of each visit that ``stored`` lacks. Rows without a key are skipped."""
     keyed = normalize_log(log, classes).where("date IS NOT NULL AND class_id IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy(*VISIT).orderBy("row_no"))
-    firsts = keyed.withColumn("_place", place).where(F.col("_place") == 1)
-    return attendance_rows(firsts).join(stored, list(VISIT), "anti")
+    return attendance_rows(first_rows(keyed, VISIT, "row_no")).join(stored, list(VISIT), "anti")
 
 
 def rows_per_sheet(facts: Tables) -> DataFrame:
@@ -165,9 +164,7 @@ def _slot_ids(tables: Tables) -> DataFrame:
     for skill in SKILLS:
         first_ids = first_entries(tables[skill.catalog]).select("id").toDF(skill.id_column)
         written = tables[skill.fact].join(first_ids, skill.id_column, "semi")
-        # Spark applies the limit on the row number before the shuffle too, so no visit can be hot.
-        number = F.row_number().over(Window.partitionBy(*VISIT).orderBy("id"))
-        placed = written.withColumn("slot", number).where(F.col("slot") <= skill.num_slots)
+        placed = leading_rows(written, VISIT, ["id"], skill.num_slots, "slot")
         slots = (
             F.when(F.col("slot") == n, F.col(skill.id_column)).alias(f"{slot}_id")
             for n, slot in enumerate(skill.slots, 1)

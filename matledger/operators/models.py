@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.functions.periods import month_label, year_label
+from matledger.operators.ranking import first_rows
 from matledger.operators.stacking import stack
 from matledger.schemas import SKILLS, VISIT, Skill, Tables
 
@@ -30,8 +31,7 @@ def skill_names(catalog: DataFrame, skill: Skill) -> DataFrame:
 
 def first_entries(catalog: DataFrame) -> DataFrame:
     """A catalog with only the smallest id of each name."""
-    entry = F.row_number().over(Window.partitionBy("name").orderBy("id"))
-    return catalog.withColumn("_entry", entry).where(F.col("_entry") == 1).drop("_entry")
+    return first_rows(catalog, ["name"], "id")
 
 
 def attendance_model(tables: Tables) -> DataFrame:

@@ -26,6 +26,7 @@ def number_rows(
 ) -> DataFrame:
     """Add ``column``, which counts up from ``start`` without gaps in the given order."""
     ranges = _sorted_ranges(rows, order)
+    # One number per shuffle partition. As JSON, they reach the plan as a single literal.
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(r, 0) for r in range(max(sizes, default=0))), initial=start)
     first_of_range = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_range")]

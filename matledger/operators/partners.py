@@ -22,11 +22,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.graphs import connected_components
 from matledger.operators.models import class_details
+from matledger.operators.ranking import leading_rows
 from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.schemas import ONLINE, VISIT, Tables
@@ -64,13 +65,9 @@ def top_partners(
     best_of_tile = partial(_best_per_sheet, count=count)
     best = _multiply(visits, best_of_tile, seats_per_tile, crowd, always_paired=count)
     order = [F.desc("shared_sessions"), F.desc("last_day"), "partner_id"]
-    return best.select(
-        "sheet_id",
-        F.row_number().over(Window.partitionBy("sheet_id").orderBy(*order)).alias("rank"),
-        "partner_id",
-        "shared_sessions",
-        F.date_from_unix_date("last_day").alias("last_shared"),
-    ).where(F.col("rank") <= count)
+    last_shared = F.date_from_unix_date("last_day").alias("last_shared")
+    ranked = leading_rows(best, ["sheet_id"], order, count, "rank")
+    return ranked.select("sheet_id", "rank", "partner_id", "shared_sessions", last_shared)
 
 
 def regular_partners(
@@ -146,9 +143,7 @@ def _homes(seats: DataFrame, crowded: DataFrame, always_paired: int) -> DataFram
     """Each sheet's fullest crowded session, except for the first few sheets of each such home."""
     fullest = F.max(F.struct("count", *_SESSION)).alias("home")
     homes = materialize(seats.join(crowded, _SESSION).groupBy("sheet_id").agg(fullest), "homes")
-    # Spark applies the limit on the row number before the shuffle too, so no home can be hot.
-    place = F.row_number().over(Window.partitionBy("home").orderBy("sheet_id"))
-    firsts = homes.withColumn("place", place).where(F.col("place") <= always_paired)
+    firsts = leading_rows(homes, ["home"], ["sheet_id"], always_paired, "place")
     others = homes.join(firsts, "sheet_id", "anti").select("sheet_id", "home.class_id", "home.day")
     return others.toDF("sheet_id", "home_class", "home_day")
 

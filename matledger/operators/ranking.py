@@ -1,16 +1,32 @@
-"""Ranking with ties, as the dashboard's charts do it."""
+"""Picking the leading rows of groups, and ranking with ties as the dashboard's charts do."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_TEN = 10
 FULL_CHART = 999
 
 
+def leading_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, column: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``column``.
+
+    Spark applies such a limit in every task before the shuffle too, so a group may be of any size.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(column, place).where(F.col(column) <= count)
+
+
+def first_rows(rows: DataFrame, by: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each group, however large the group is."""
+    return leading_rows(rows, by, order, 1, "_place").drop("_place")
+
+
 def rank_within(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """Add ``rank``: one more than the number of the group's rows with a higher ``measure``.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.marts import yearly_skill_counts
+from matledger.operators.ranking import first_rows
 from matledger.operators.stacking import stack
 from matledger.schemas import VISIT, Skill, Tables
 
@@ -22,13 +23,8 @@ def without_double_counts(tables: Tables, skill: Skill) -> DataFrame:
     repeated = repeated.select(F.col("id").alias(skill_id), "first_id")
 
     doubled = fact.join(repeated, skill_id)
-    fullest_first = Window.partitionBy(*VISIT, "first_id").orderBy(F.desc("count"), skill_id)
-    fullest = (
-        doubled.groupBy(*VISIT, "first_id", skill_id)
-        .count()
-        .withColumn("place", F.row_number().over(fullest_first))
-        .where(F.col("place") == 1)
-    )
+    counts = doubled.groupBy(*VISIT, "first_id", skill_id).count()
+    fullest = first_rows(counts, [*VISIT, "first_id"], F.desc("count"), skill_id)
     kept = doubled.join(fullest, [*VISIT, skill_id], "semi")
     renamed = kept.withColumn(skill_id, F.col("first_id")).drop("first_id")
     return stack([fact.join(repeated, skill_id, "anti"), renamed]).select(fact.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matledger.functions.text import whole_phrase_pattern, words
 from matledger.operators.itemsets import frequent_sets
 from matledger.operators.marts import TIMES_PRACTICED, skill_marts
-from matledger.operators.models import coded_skills, known_skills, skill_codes
+from matledger.operators.models import coded_skills, skill_codes
 from matledger.operators.ranking import rank_within
 from matledger.operators.reports import VIEW, skill_counts
 from matledger.operators.stacking import stack
@@ -173,12 +173,13 @@ def mentions(tables: Tables) -> DataFrame:
     A note can only mention a name if it has the name's first word, so notes meet names in an
     equi-join on that word. Every note also offers the empty word, for names without letters.
     """
-    names = tables[MOVE.catalog].where(F.col("name") != "").select("name").distinct()
+    names = skill_codes(tables, [MOVE]).where(F.col("skill") != "")
     names = names.select(
-        F.col("name").alias("move"),
-        F.lower("name").alias("phrase"),
-        F.coalesce(F.get(words(F.col("name")), 0), F.lit("")).alias("word"),
-        whole_phrase_pattern(F.lower("name")).alias("pattern"),
+        "code",
+        F.col("skill").alias("move"),
+        F.lower("skill").alias("phrase"),
+        F.coalesce(F.get(words(F.col("skill")), 0), F.lit("")).alias("word"),
+        whole_phrase_pattern(F.lower("skill")).alias("pattern"),
     )
     offered = F.array_append(words(F.col("notes")), "")
     notes = tables["class_attendance"].where(F.col("notes").isNotNull())
@@ -188,9 +189,9 @@ def mentions(tables: Tables) -> DataFrame:
         .join(names, "word")
         .where(F.when(F.contains("text", "phrase"), F.regexp_like("text", F.col("pattern"))))
     )
-    key = [*VISIT, "move"]
-    slots = known_skills(tables, MOVE).select(*key).distinct().withColumn("logged", F.lit(True))
-    return named.select(key).join(slots, key, "left").fillna(False, ["logged"])
+    key = [*VISIT, "code"]
+    slots = coded_skills(tables, [MOVE]).select(key).distinct().withColumn("logged", F.lit(True))
+    return named.join(slots, key, "left").select(*VISIT, "move", "logged").fillna(False, ["logged"])
 
 
 def _decode(rows: DataFrame, codes: DataFrame, *columns: str) -> DataFrame:

@@ -81,10 +81,10 @@ def variant_groups(names: DataFrame) -> DataFrame:
     for none. All texts of a pattern are linked to its smallest, never to each other.
     """
     nodes = names.withColumn("text", F.lower("name"))
-    nodes = nodes.withColumn("node", F.concat_ws(":", "catalog", "text"))
+    nodes = nodes.withColumn("node", _digest("catalog", "text"))
     place, length = F.col("place"), F.length("text")
     rest = F.col("text").substr(place + F.col("skipped") + 1, length)
-    pattern = F.unhex(F.sha2(F.concat_ws(":", "catalog", place, F.left("text", place), rest), 256))
+    pattern = _digest("catalog", place, F.left("text", place), rest)
     patterns = materialize(
         nodes.withColumn("place", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("skipped", F.explode(F.lit([0, 1])))
@@ -102,6 +102,11 @@ def variant_groups(names: DataFrame) -> DataFrame:
     return grouped.select(*names.columns, "group_name", F.col("num_rows").alias("group_size"))
 
 
+def _digest(*parts: Column | str) -> Column:
+    """A stand-in of fixed size, so that a long text is not shuffled once per character."""
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+
+
 def _masked(texts: DataFrame, num_masked: int, max_growth: int) -> DataFrame:
     """Add a ``signature`` for each way to mask segments that have grown or shrunk by edits."""
     changes = range(-max_growth, max_growth + 1)

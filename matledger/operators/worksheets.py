@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.functions.cells import blank_to_null, clean_header
 from matledger.functions.csv_text import csv_cells, csv_records, first_csv_record, unquote
 from matledger.operators.ordering import chain_rows
+from matledger.operators.ranking import first_rows
 from matledger.schemas import CELLS
 from matledger.sources.export_files import LOG_WORKSHEET
 from matledger.sources.scratch import materialize
@@ -105,8 +106,7 @@ def records_of(parsed: DataFrame) -> DataFrame:
 
 def newest_exports(exports: DataFrame) -> DataFrame:
     """The latest snapshot of each sheet."""
-    age = F.row_number().over(Window.partitionBy("sheet_id").orderBy(*map(F.desc, SNAPSHOT_ORDER)))
-    return exports.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    return first_rows(exports, ["sheet_id"], *map(F.desc, SNAPSHOT_ORDER))
 
 
 def snapshot_changes(exports: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "exports")
-    unpack_exports(read_table(spark, data_dir, "sheet_exports"), folder)
+    unpack_exports(_archived(spark, data_dir), folder)
     return read_export_files(spark, folder)
 
 

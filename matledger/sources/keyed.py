@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from matledger.operators.ranking import first_rows
 from matledger.sources.warehouse import Draft, Snapshot
 
 
@@ -67,9 +68,7 @@ class KeyedTable:
         return bulk.join(changes, same_key, "anti").unionByName(self._newest(changes))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"), "_deleted")
-        aged = rows.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where(F.col("_age") == 1).drop("_age")
+        return first_rows(rows, self.key, F.desc("_write"), "_deleted")
 
     def _write(self, draft: Draft, changes: DataFrame) -> None:
         number = draft.properties[self._counter] = draft.properties.get(self._counter, 0) + 1

@@ -63,15 +63,15 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._entry(table)["schema"])
 
     def folders(self, table: str) -> list[str]:
         """One folder for each write that the table consists of, oldest first."""
-        return [f"{self.root}/{table}/{write}" for write in self._tables[table]["writes"]]
+        return [f"{self.root}/{table}/{write}" for write in self._entry(table)["writes"]]
 
     def folder_sizes(self, table: str) -> list[int]:
         """The number of rows in each folder, as counted while it was written."""
-        return list(self._tables[table]["writes"].values())
+        return list(self._entry(table)["writes"].values())
 
     def read(self, table: str, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders."""
@@ -82,6 +82,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def num_rows(self, table: str) -> int:
         return sum(self.folder_sizes(table))
 
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self._tables:
+            raise KeyError(f"Version {self.version} of {self.root} has no table {table}")
+        return self._tables[table]
+
 
 class Draft(Snapshot):
     """The next version while it is being written. Reading it shows the changes made so far."""
@@ -96,7 +101,7 @@ class Draft(Snapshot):
     def truncate(self, table: str) -> int:
         """Empty a table, keeping its schema. Return the number of rows deleted."""
         deleted = self.num_rows(table)
-        self._tables[table]["writes"] = {}
+        self._entry(table)["writes"] = {}
         logger.info("Deleted %d rows from %s", deleted, table)
         return deleted
 
@@ -111,7 +116,7 @@ class Draft(Snapshot):
         counted.write.parquet(f"{self.root}/{table}/{write}")
         inserted = written.get["rows"]
         if inserted:
-            self._tables[table]["writes"][write] = inserted
+            self._entry(table)["writes"][write] = inserted
         logger.info("Inserted %d rows into %s", inserted, table)
         return inserted
 
@@ -157,8 +162,14 @@ class Warehouse:
         with scratch_scope(), session_defaults(self.spark, PARQUET_SETTINGS):
             yield draft
         if draft.manifest != current.manifest:
-            self._manifests.publish_text(_manifest_name(draft.version), json.dumps(draft.manifest))
-            logger.info("Published version %d of %s", draft.version, self.root)
+            self._publish(draft.version, draft.manifest)
+
+    def restore(self, version: int) -> None:
+        """Publish an earlier version's tables again, as a new version. No rows are copied."""
+        newest = self._newest_version()
+        if not 1 <= version <= newest:
+            raise ValueError(f"{self.root} has no version {version}; its newest is {newest}")
+        self._publish(newest + 1, self.snapshot(version).manifest)
 
     def superseded_folders(self, versions_kept: int) -> list[str]:
         """The folders that only versions before the last ``versions_kept`` consist of."""
@@ -172,6 +183,10 @@ class Warehouse:
         versions = range(1, self._newest_version() + 1)
         return sorted(folders_of(versions[:-versions_kept]) - folders_of(versions[-versions_kept:]))
 
+    def _publish(self, version: int, manifest: dict[str, Any]) -> None:
+        self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
+        logger.info("Published version %d of %s", version, self.root)
+
     def _newest_version(self) -> int:
         """Found by bisection, since a stream leaves too many versions to list in every batch."""
 

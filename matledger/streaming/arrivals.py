@@ -47,14 +47,17 @@ def replay_table(
     folder = f"{data_dir}/{table}.parquet"
     if _num_files(spark, folder) < num_batches:
         rows, folder = read_table(spark, data_dir, table), f"{scratch_folder(spark, table)}/files"
-        rows_per_file = _batch_size(rows.count(), num_batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_table(spark, folder, table, _batch_size(_num_files(spark, folder), num_batches))
+        rows_per_file = _share(rows.count(), num_batches)
+        # A batch may be a single file, which needs a row group for each core to share.
+        rows_per_group = _share(rows_per_file, spark.sparkContext.defaultParallelism)
+        writer = rows.write.option("parquet.block.row.count.limit", rows_per_group)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return watch_table(spark, folder, table, _share(_num_files(spark, folder), num_batches))
 
 
-def _batch_size(total: int, num_batches: int) -> int:
-    """How many of ``total`` things to take at a time to get through them in so many batches."""
-    return max(math.ceil(total / num_batches), 1)
+def _share(total: int, num_parts: int) -> int:
+    """How many of ``total`` things go into each of so many parts."""
+    return max(math.ceil(total / num_parts), 1)
 
 
 def _num_files(spark: SparkSession, folder: str) -> int:

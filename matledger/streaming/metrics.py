@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.functions.periods import periods_of
-from matledger.jobs.marts import add_to_mart
-from matledger.operators.log import clean_cells, resolve_ids
-from matledger.operators.marts import TIMES_PRACTICED
-from matledger.operators.models import skill_names
+from matledger.operators.log import clean_cells
+from matledger.operators.marts import TIMES_PRACTICED, roll_up_months
+from matledger.operators.models import class_details, skill_names
 from matledger.operators.ranking import TOP_TEN, top_ranked
-from matledger.operators.skew import first_arrivals
+from matledger.operators.skew import summarize_for_join
 from matledger.schemas import MOVE, PERIOD, SHEET
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Snapshot
 from matledger.streaming.publishing import StreamJob
 
+CLASS_YEARS = KeyedTable("class_years", ("sheet_id", "class", "year"))
 LIVE_MART = KeyedTable("live_attendance_metrics", ("sheet_id", "metric_name", *PERIOD))
 TOP_MOVES = "top_moves"
 LAYOFFS = KeyedTable("layoffs", SHEET)
@@ -29,20 +29,23 @@ LAYOFF_DAYS = 21
 def attendance_metrics(log: DataFrame, classes: DataFrame) -> StreamJob:
     """Keep each athlete's attendance mart current. A visit counts once, however often it comes.
 
-    Classes are looked up batch by batch, because a join within the stream could not split a hot
-    class. A visit is therefore judged by the catalog as it was when the visit first arrived.
+    State is one bit per day for each sheet, class and year, so repeats vanish before the shuffle.
+    Classes are looked up batch by batch, as a join within the stream could not split a hot one.
     """
 
-    def apply(draft: Draft, new_visits: DataFrame) -> None:
-        # Stored first, so that Spark's state moves on exactly once whatever the joins turn into.
-        visits = materialize(new_visits, "new-visits")
-        add_to_mart(LIVE_MART, draft, resolve_ids(visits, classes, "class", "inner"), classes)
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        changed = materialize(changed, "class-years")
+        CLASS_YEARS.upsert(draft, changed)
+        sheets = summarize_for_join(changed, SHEET).select(*SHEET)
+        monthly = _monthly_totals(CLASS_YEARS.read(draft, matching=sheets), classes)
+        LIVE_MART.upsert(draft, roll_up_months(monthly, SHEET))
 
-    def read(stored: Snapshot) -> DataFrame:
-        return LIVE_MART.read(stored).drop("change")
-
-    logged = clean_cells(log).select("sheet_id", "date", "class").dropna()
-    return StreamJob("attendance_metrics", first_arrivals(logged, logged.columns), apply, read)
+    logged = clean_cells(log).dropna(subset=["date", "class"])
+    days = logged.withColumns({"month": F.month("date"), "bit": F.expr("shiftleft(1L, day(date))")})
+    masks = (F.bit_or(F.when(F.col("month") == month, F.col("bit"))) for month in range(1, 13))
+    years = days.groupBy("sheet_id", "class", F.year("date").alias("year"))
+    counted = years.agg(F.array(*map(F.bit_count, masks)).alias("visits_by_month"))
+    return StreamJob("attendance_metrics", counted, apply, LIVE_MART.read, output_mode="update")
 
 
 def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> StreamJob:
@@ -81,6 +84,19 @@ def layoff_alerts(attendance: DataFrame) -> StreamJob:
     return StreamJob("layoff_alerts", changed, LAYOFFS.upsert, _read_alerts, output_mode="update")
 
 
+def _monthly_totals(class_years: DataFrame, classes: DataFrame) -> DataFrame:
+    known = class_years.join(class_details(classes), "class")
+    return (
+        known.select("*", F.posexplode("visits_by_month").alias("month", "visits"))
+        .where(F.col("visits") > 0)
+        .groupBy("sheet_id", (F.col("year") * 12 + F.col("month")).alias("month_index"))
+        .agg(
+            F.sum("visits").alias("num_classes"),
+            F.sum(F.col("class_duration").cast("bigint") * F.col("visits")).alias("minutes"),
+        )
+    )
+
+
 def _read_alerts(stored: Snapshot) -> DataFrame:
     """The alerts as of the newest day seen.
 

@@ -62,6 +62,11 @@ def test_a_seeded_warehouse_is_loaded_repaired_sampled_and_published(spark, run,
     for mart in MARTS:
         assert rows_of(database.read(mart)) == rows_of(dev[mart]) == rows_of(stored[mart])
 
+    restored = run("restore", "--version", str(doubled.version))
+    assert (restored.version, restored["moves_practiced"].count()) == (stored.version + 1, 14)
+    with pytest.raises(ValueError, match="no version 99"):
+        run("restore", "--version", "99")
+
 
 def test_a_broken_reference_fails_the_check(run):
     orphan = {"sheet_id": 1, "date": small.LOAD_TIME.date(), "class_id": 99}
