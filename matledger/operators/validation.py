@@ -95,8 +95,9 @@ def refused_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
     visits = sound.groupBy(visit).agg(F.min("row_no").alias("first"), F.count("*").alias("count"))
     pasted = materialize(visits.where(F.col("count") > 1), "repeated-visits")
     repeats = sound.join(pasted, visit).where(F.col("row_no") > F.col("first"))
-    refused = [log.join(faulty, "row_no"), repeats.withColumn("reasons", F.lit([REPEATED]))]
-    return stack(rows.select(*log.columns, "reasons") for rows in refused)
+    # Rows are judged on few columns, and only this last join carries their notes.
+    verdicts = faulty.union(repeats.select("row_no", F.lit([REPEATED])))
+    return log.join(materialize(verdicts, "refused-rows"), "row_no").select(*log.columns, "reasons")
 
 
 def repeated_visits(log: DataFrame, classes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.schemas import VISIT
 from matledger.sources.keyed import KeyedTable
+from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft
 from matledger.streaming.publishing import StreamJob
 
@@ -26,7 +27,7 @@ def match_moves(attendance: DataFrame, moves: DataFrame) -> StreamJob:
     def apply(draft: Draft, arrived: DataFrame) -> None:
         MATCHES.create(draft, arrived.schema)
         known = MATCHES.read(draft, matching=summarize_for_join(arrived, VISIT).select(visit))
-        rows, status = stack([known, arrived]), F.col("status")
+        rows, status = stack([materialize(known, "known-matches"), arrived]), F.col("status")
         visits = summarize_for_join(
             rows,
             VISIT,

@@ -1,5 +1,8 @@
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from matledger.jobs.exports import EXPORT_FAULTS, PUBLISHED_EXPORTS, ingest_exports
 from matledger.jobs.setup import create_tables
 from matledger.operators.log import blank_cells_to_null
@@ -21,6 +24,15 @@ def test_files_come_back_as_they_were_archived(spark, tmp_path):
     assert rows_of(files) == rows_of(archive.where("export_id = -1"), *files.columns)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_one_long_file_is_shared_among_tasks_and_keeps_its_order(spark):
+    lines = [f'2023-01-01,Morning,"{number}\n"' for number in range(1, 20_001)]
+    records = records_of(parse_worksheets(frame(spark, "sheet_exports", [export(1, lines)])))
+    rows = rows_of(records.select("record_no", "notes", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(number, f"{number}\n") for number in range(1, 20_001)]
+    assert len({task for *_, task in rows}) > 1
+
+
 def test_only_a_newer_faultless_file_replaces_a_sheet(spark, warehouse, catalogs):
     def ingest(*exports):
         ingest_exports(warehouse, frame(spark, "sheet_exports", list(exports)), LOAD_TIME)
