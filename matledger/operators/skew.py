@@ -8,6 +8,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matledger.sources.scratch import materialize
+
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 8 << 20
+
+
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Store the narrow side of a join, and have it broadcast if its rows and bytes prove few.
+
+    A larger one is shuffled like the other side, which lets Spark split that side's hot keys.
+    """
+    stored = materialize(rows, label)
+    n_bytes = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    is_small = n_bytes <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
 
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Each key's ``num_rows`` and measures, to be joined to rows in which a key may be hot.
