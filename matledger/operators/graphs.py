@@ -44,6 +44,20 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         links = _small_star(_large_star(links))
 
 
+def contract_edges(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`connected_components` for the edges of one task: the nodes, and their roots."""
+    ends, ids = pd.factorize(edges.ravel(), sort=True)
+    ends, root = ends.reshape(-1, 2), np.arange(len(ids))
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(root, shortened := root[root]):
+            root = shortened
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    below = root != np.arange(len(ids))
+    return ids[below], ids[root[below]]
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -143,13 +157,5 @@ def _is_settled(links: DataFrame) -> bool:
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a bounded number of edges at a time by stars that connect the same nodes."""
     while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        ends, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(ids))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, shortened := root[root]):
-                root = shortened
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        below = root != np.arange(len(ids))
-        yield pd.DataFrame({"node": ids[below], "root": ids[root[below]]})
+        nodes, roots = contract_edges(pd.concat(chunk).to_numpy())
+        yield pd.DataFrame({"node": nodes, "root": roots})
