@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matledger.llm import language, packing, quality, sentence_pieces
+from matledger.llm.chat_trees import build_chat_trees, read_conversations
+from matledger.llm.embedding_duplicates import embedding_groups
 from matledger.llm.frames import read_corpus
+from matledger.llm.jaccard import near_duplicate_groups
+from matledger.llm.prefix_forest import nearest_neighbors
 from matledger.llm.token_store import write_token_store
 from matledger.llm.tokenizing import tokenizer_file
 from matledger.operators.stacking import stack
-from matledger.sources.scratch import scratch_folder
+from matledger.sources.scratch import materialize, scratch_folder
 from matledger.sources.tables import spread
 
+_CONVERSATIONS_PER_BATCH = 4096
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return near_duplicate_groups(spread(read_corpus(spark, data_dir, "documents")))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95 or more, and whether it is kept."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 of all others with the largest inner product."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbors(embeddings, F.col("vec_id") % 20 == 0, k=20)
+
 
 def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
@@ -40,6 +68,19 @@ def describe_packing(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
+def describe_chat_trees(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Store conversations as prefix trees, read each back, and give digests of what it holds."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    nodes = materialize(build_chat_trees(conversations, vocabulary), "chat-trees")
+    turns = read_conversations(nodes, vocabulary)
+    in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return in_order.mapInArrow(
+        _digest_conversations,
+        "conv_id long, n_turns long, turns_sha256 string,"
+        " loss_chars long, loss_sha256 string, formatted_chars long",
+    )
+
+
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = sentence_pieces.load_piece_model(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
@@ -51,8 +92,8 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every page; a row has a ``doc_id`` or a ``page_id``."""
     documents = read_corpus(spark, data_dir, "documents")
-    pages = read_corpus(spark, data_dir, "pages")
-    evidence = [language.document_evidence(spread(documents)), language.page_evidence(spread(pages))]
+    pages = spread(read_corpus(spark, data_dir, "pages"))
+    evidence = [language.document_evidence(spread(documents)), language.page_evidence(pages)]
     model = language.train_language_model(documents)
     keys = ["doc_id", "page_id"]
     return language.identify_languages(stack(evidence, fill_missing=True), model, keys)
@@ -62,3 +103,29 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether resampling towards good text selects it."""
     documents = spread(read_corpus(spark, data_dir, "documents"))
     return quality.select_by_quality(documents, read_corpus(spark, data_dir, "labels"))
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    turns = chain.from_iterable(batch.to_pylist() for batch in batches)
+    digests = (_digest(*conversation) for conversation in groupby(turns, itemgetter("conv_id")))
+    while rows := list(islice(digests, _CONVERSATIONS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _digest(conv_id: int, turns: Iterator[dict]) -> dict:
+    of_turns, of_loss = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for turn in turns:
+        of_turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        of_loss.update(turn["loss_text"].encode())
+        n_turns += 1
+        loss_chars += len(turn["loss_text"])
+        formatted_chars += turn["formatted_chars"]
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
