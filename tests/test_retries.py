@@ -1,7 +1,5 @@
 """Jobs give the same tables when the first attempt of each task that reads input fails."""
 
-from pyspark import TaskContext
-
 from matledger.jobs import edits
 from matledger.jobs.weekly import run_weekly
 from matledger.operators.marts import stack_marts
@@ -9,15 +7,7 @@ from matledger.plans.index import sql_for
 from matledger.schemas import SKILLS
 from matledger.sources.tables import open_tables
 from tests.comparing import assert_matches_sql
-
-
-def failing_once(rows):
-    def fail_after_all_rows(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("failed for the test")
-
-    return rows.mapInArrow(fail_after_all_rows, rows.schema)
+from tests.faults import failing_once
 
 
 def test_the_weekly_run_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path):
