@@ -67,7 +67,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 def _components(profiles: DataFrame, ratio: Fraction, block_rows: int) -> DataFrame:
     postings = _with_leaders(_postings(profiles, ratio))
-    led = postings.select(F.col("posting").alias("x"), F.col("leader").alias("y"))
+    led = postings.select("posting", "leader").toDF("x", "y").where(F.col("x.id") != F.col("y.id"))
     stars = connected_components(_links(led, profiles, ratio), "low", "high")
 
     placed = _with_components(postings, stars)
@@ -97,12 +97,11 @@ def _postings(profiles: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
-    """The postings that are not their shingle's ``leader``, each beside that leader's posting."""
+    """The postings of the shingles that have several, each beside its shingle's ``leader``."""
     leader = F.max_by("posting", F.struct("centrality", "posting.id")).alias("leader")
     lists = postings.groupBy("key").agg(leader, F.count("*").alias("length"))
     leaders = materialize(lists.where(F.col("length") > 1).drop("length"), "leaders")
-    led = postings.drop("centrality").join(leaders, "key")
-    return materialize(led.where(F.col("posting.id") != F.col("leader.id")), "postings")
+    return materialize(postings.drop("centrality").join(leaders, "key"), "postings")
 
 
 def _with_components(postings: DataFrame, stars: DataFrame) -> DataFrame:
