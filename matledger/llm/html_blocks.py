@@ -16,7 +16,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 _UNSHOWN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # Elements that a new one of the same kind closes.
-_SELF_CLOSING = frozenset("a dd dt li option td th tr".split())
+_SELF_CLOSING = frozenset("a dd dt li option p td th tr".split())
 
 LANDMARKS = frozenset({"in:article", "in:main"})
 FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "menu", "nav")
@@ -148,13 +148,13 @@ class Page:
         # The names of a link or of the whole page say nothing about a block.
         named = attributes and tag not in ("a", "body", "html")
         hints, hidden = _read_attributes(attributes) if named else ([], False)
+        if tag in _SELF_CLOSING and self._open[-1].tag == tag:
+            self._close(tag)
         shown = self._open[-1].shown and not hidden and tag not in _UNSHOWN
         begins_block = shown and tag != "a"
         if begins_block:
             self._end_block()
             self._close("p")
-        if tag in _SELF_CLOSING and self._open[-1].tag == tag:
-            self._close(tag)
         parent = self._open[-1]
         if begins_block:
             context = parent.context.union(hints, [f"in:{tag}"] if tag in _TELLING_TAGS else ())

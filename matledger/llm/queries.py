@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from importlib import resources
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -105,6 +106,11 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select_by_quality(documents, read_corpus(spark, data_dir, "labels"))
 
 
+def sql_for(name: str) -> str:
+    """The DuckDB SQL that states ``text_duplicates`` or ``chat_digests`` by brute force."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     turns = chain.from_iterable(batch.to_pylist() for batch in batches)
     digests = (_digest(*conversation) for conversation in groupby(turns, itemgetter("conv_id")))
