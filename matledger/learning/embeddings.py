@@ -1,35 +1,42 @@
 """A vector for each move and position, from the skills practiced around it.
 
 Factoring the positive pointwise mutual information of skills and their contexts gives what
-skip-gram training would (Levy and Goldberg, 2014). It takes one distributed count over the
-practice sequences, after which the work depends on the catalogs only.
+skip-gram training would (Levy and Goldberg, 2014). The matrix stays a sparse table and is factored
+by subspace iteration: each step is a join, and only the vectors' inner products are collected.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matledger.learning.cooccurrence import commonest, pair_matrix
 from matledger.operators.models import coded_skills, skill_codes
-from matledger.operators.neighbors import nearest_neighbors
+from matledger.operators.ranking import leading_rows
 from matledger.schemas import Tables
 from matledger.sources.scratch import materialize
 
+_STEPS = 5
+
 
 def embed_skills(tables: Tables, size: int = 16, num_related: int = 5) -> DataFrame:
-    """Each practiced skill with its ``vector`` and the ``related`` skills nearest to it."""
-    counts = _context_counts(coded_skills(tables))
-    named = _project(counts, _context_axes(counts, size), size).join(skill_codes(tables), "code")
-    vectors = materialize(named, "skill-vectors")
+    """Each practiced skill with its ``vector`` and its ``related`` skills.
+
+    Those are exactly the nearest by cosine among the skills that were ever practiced around it.
+    """
+    pairs = materialize(_information(_context_counts(coded_skills(tables))), "skill-information")
+    vectors = materialize(_factor(pairs, size).join(skill_codes(tables), "code"), "skill-vectors")
 
-    dimensions = F.sequence(F.lit(1), F.lit(size))
-    points = vectors.select("label", dimensions, "vector").toDF("id", "dimensions", "weights")
+    others = vectors.select("code", "label", "vector").toDF("context", "neighbor", "other")
+    around = pairs.where(F.col("code") != F.col("context")).join(vectors, "code")
+    closeness = F.try_divide(_dot("vector", "other"), F.sqrt(_dot("other", "other")))
+    order = [F.desc(closeness), "neighbor"]
+    nearest = leading_rows(around.join(others, "context"), ["code"], order, num_related, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbor")))["neighbor"]
-    nearest = nearest_neighbors(points, num_related).groupBy(F.col("id").alias("label"))
-    return vectors.join(nearest.agg(in_order.alias("related")), "label", "left").select(
+    related = nearest.groupBy("code").agg(in_order.alias("related"))
+    return vectors.join(related, "code", "left").select(
         "skill_type", "skill", "vector", F.coalesce("related", F.array()).alias("related")
     )
 
@@ -50,23 +57,44 @@ def _context_counts(practice: DataFrame) -> DataFrame:
     return both_ways.groupBy("code", "context").agg(F.sum("count").alias("count"))
 
 
-def _context_axes(counts: DataFrame, size: int) -> DataFrame:
-    """The commonest contexts, each with its ``share`` and its part in the leading ``axes``."""
-    totals = commonest(counts, "context")
-    shares = totals.to_numpy() / max(totals.sum(), 1)
-    observed = pair_matrix(counts, totals.index) / totals.to_numpy()[:, None]
-    strengths, directions = np.linalg.eigh(np.log(np.maximum(observed / shares, 1)))
-    leading = directions[:, np.argsort(-np.abs(strengths))[:size]]
-    axes = np.pad(leading, [(0, 0), (0, size - leading.shape[1])])
-    model = pa.table({"context": totals.index, "share": shares, "axes": axes.tolist()})
-    schema = "context bigint, share double, axes array<double>"
-    return counts.sparkSession.createDataFrame(model, schema)
-
-
-def _project(counts: DataFrame, axes: DataFrame, size: int) -> DataFrame:
-    observed = F.col("count") / F.sum("count").over(Window.partitionBy("code"))
-    information = F.log(F.greatest(F.col("observed") / F.col("share"), F.lit(1.0)))
-    vector = F.array(*(F.zeroifnull(F.sum(information * F.col("axes")[n])) for n in range(size)))
-    # One row per context of the bounded vocabulary.
-    weighted = counts.withColumn("observed", observed).join(F.broadcast(axes), "context", "left")
-    return weighted.groupBy("code").agg(vector.alias("vector"))
+def _information(counts: DataFrame) -> DataFrame:
+    """The positive pointwise mutual ``information`` of each ``code`` and ``context``."""
+    totals = counts.groupBy("code").agg(F.sum("count").cast("double").alias("own"))
+    everything = counts.agg(F.sum("count")).scalar()
+    paired = counts.join(totals, "code").join(totals.toDF("context", "theirs"), "context")
+    lift = F.col("count") / F.col("own") / F.col("theirs") * everything
+    information = F.log(F.greatest(lift, F.lit(1.0)))
+    return paired.select("code", "context", information.alias("information"))
+
+
+def _factor(pairs: DataFrame, size: int) -> DataFrame:
+    """Each row of the matrix as a ``vector`` over its ``size`` leading directions."""
+    noise = F.array(*(F.hash("code", F.lit(axis)) / 2**31 for axis in range(size)))
+    vectors = pairs.select("code").distinct().withColumn("vector", noise)
+    product = F.array(*(F.sum(F.col("information") * F.col("basis")[n]) for n in range(size)))
+    basis = F.col("vector")
+    for step in range(_STEPS):
+        if step:
+            basis = _orthonormal(vectors, size)
+        contexts = vectors.select(F.col("code").alias("context"), basis.alias("basis"))
+        multiplied = pairs.join(contexts, "context").groupBy("code").agg(product.alias("vector"))
+        vectors = materialize(multiplied, "skill-factors")
+    return vectors
+
+
+def _orthonormal(vectors: DataFrame, size: int) -> Column:
+    """The ``vector`` column, turned and scaled so that its dimensions are orthonormal."""
+    rows = vectors.select("vector", F.posexplode("vector").alias("axis", "value")).groupBy("axis")
+    sums = rows.agg(*(F.sum(F.col("value") * F.col("vector")[n]) for n in range(size)))
+    gram = np.zeros((size, size))
+    for axis, *products in sums.collect():
+        gram[axis] = products
+    strengths, directions = np.linalg.eigh(gram)
+    # A matrix of low rank leaves some directions empty.
+    strengths[strengths <= 1e-12 * strengths.max()] = np.inf
+    axes = F.lit(json.dumps((directions / np.sqrt(strengths)).T[::-1].tolist()))
+    return F.transform(F.from_json(axes, "array<array<double>>"), lambda axis: _dot("vector", axis))
+
+
+def _dot(one: Column | str, other: Column | str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

@@ -1,106 +1,69 @@
-"""New moves for each athlete, from a linear model of which moves go with which.
+"""New moves for each athlete, from a random walk over who practices what (Cooper et al., 2014).
 
-The model is Steck's shallow autoencoder (EASE, 2019). It has a closed form in the Gram matrix of
-the athletes' practice, so training is one pass over the data and scoring another.
+The walk goes from one of an athlete's moves to someone else who practices it, and on to one of that
+person's moves. A move scores by how much more often it is reached than its popularity alone would
+have it. The model is a sparse table of the moves that share an athlete, and covers every move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matledger.operators.ordering import number_rows
-from matledger.session import ship_with_tasks
+from matledger.operators.ranking import leading_rows
+from matledger.operators.skew import lookup_table
 from matledger.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-# Bounds the model that every task gets at 32 MB.
-MAX_MODELLED_MOVES = 2048
-
-
-def recommend_moves(
-    practice: DataFrame, count: int = 5, max_modelled: int = MAX_MODELLED_MOVES
-) -> DataFrame:
-    """For each sheet in ``practice``, the best moves that others have practiced and it has not.
-
-    The model covers the ``max_modelled`` most widespread moves. Rarer ones stay candidates, after
-    those and in order of how widespread they are.
-    """
-    counts = materialize(practice.groupBy("sheet_id", "move").count(), "practice")
-    rarity = counts.groupBy("move").agg((-F.count("*")).alias("rarity"))
-    moves = number_rows(rarity, ["rarity", "move"], column="number", start=0)
-    num_moves = moves.count()
-    modelled = min(num_moves, max_modelled)
-    entry = F.struct("number", F.log1p("count").alias("weight"))
-    entries = F.collect_list(entry).alias("moves")
-    sheets = counts.join(moves, "move").groupBy("sheet_id").agg(entries)
-    model = practice.sparkSession.sparkContext.broadcast(_fit(_gram_matrix(sheets, modelled)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_best_unseen(batch, model.value, num_moves, count) for batch in batches)
-
-    best = sheets.mapInArrow(score, "sheet_id bigint, rank int, number bigint, score double")
-    return best.join(moves, "number").select("sheet_id", "rank", "move", "score")
-
-
-def _gram_matrix(sheets: DataFrame, size: int) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            practice = _as_matrix(batch, size)
-            total += practice.T @ practice
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
-
-    parts = sheets.mapInArrow(partial_sums, "cell bigint, value double")
-    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros((size, size))
-    gram.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return gram
-
-
-def _fit(gram: np.ndarray) -> np.ndarray:
-    """Ridge weights that predict each move from all the others."""
-    ridge = np.trace(gram) / max(len(gram), 1)
-    # Not linalg.inv: OpenBLAS's LU can deadlock in a process that has forked, as Spark's has.
-    values, vectors = np.linalg.eigh(gram)
-    precision = (vectors / (values + ridge)) @ vectors.T
-    return np.eye(len(gram)) - precision / np.diag(precision)
-
-
-def _as_matrix(sheets: pa.RecordBatch, width: int) -> np.ndarray:
-    entries = sheets["moves"].flatten()
-    row, column = sheets["moves"].value_parent_indices().to_numpy(), entries.field(0).to_numpy()
-    fits = column < width
-    matrix = np.zeros((len(sheets), width))
-    matrix[row[fits], column[fits]] = entries.field(1).to_numpy()[fits]
-    return matrix
-
-
-def _best_unseen(
-    sheets: pa.RecordBatch, model: np.ndarray, num_moves: int, count: int
-) -> pa.RecordBatch:
-    modelled = len(model)
-    most_seen = int(sheets["moves"].value_lengths().to_numpy().max(initial=0))
-    # Wide enough that every sheet has ``count`` unseen moves in it, if it has that many at all.
-    width = min(num_moves, max(modelled, most_seen + count))
-    practice = _as_matrix(sheets, width)
-    scores = np.round(practice[:, :modelled] @ model, 8)
-    rare = scores.min(axis=1, keepdims=True) - 1 - np.arange(width - modelled)
-    scores = np.where(practice > 0, -np.inf, np.hstack([scores, rare]))
-
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    return pa.record_batch(
-        {
-            "sheet_id": sheets["sheet_id"].take(row),
-            "rank": (place + 1).astype(np.int32),
-            "number": best[row, place],
-            "score": scores[row, best[row, place]],
-        }
-    )
+# The part of a move's popularity that is taken off its score, and the part that it keeps at least.
+_DISCOUNT, _FLOOR = 0.9, 0.01
+
+
+def recommend_moves(practice: DataFrame, count: int = 5) -> DataFrame:
+    """For each sheet in ``practice``, the best moves that others have practiced and it has not."""
+    counts = practice.groupBy("sheet_id", "move").agg(F.log1p(F.count("*")).alias("weight"))
+    own = Window.partitionBy("sheet_id")
+    totals = {"total": F.sum("weight").over(own), "num_moves": F.count("*").over(own)}
+    counts = materialize(counts.withColumns(totals), "practice")
+    moves = lookup_table(_by_popularity(counts), "moves")
+    known = materialize(counts.join(moves, "move").drop("move", "popularity"), "known-moves")
+
+    # Each sheet's rows multiply below, and are summed up again within their own task.
+    by_sheet = known.repartition(_partitions(known), "sheet_id")
+    walks = by_sheet.join(lookup_table(_transitions(by_sheet), "move-transitions"), "number")
+    reached = walks.select("sheet_id", "target", F.col("weight") / F.col("total") * F.col("chance"))
+    # Of the moves that no walk reaches, only the most popular ones can be among the best.
+    most_popular = F.explode(F.sequence(F.lit(0), F.col("num_moves") + count - 1))
+    sheets = by_sheet.select("sheet_id", "num_moves").distinct()
+    offers = reached.union(sheets.select("sheet_id", most_popular, F.lit(0.0)))
+    chances = offers.toDF("sheet_id", "number", "chance").groupBy("sheet_id", "number")
+    chances = chances.agg(F.sum("chance").alias("chance"))
+    unseen = chances.join(known, ["sheet_id", "number"], "anti")
+
+    popularity = F.col("popularity")
+    score = F.greatest(F.col("chance") - _DISCOUNT * popularity, _FLOOR * popularity)
+    scored = unseen.join(moves, "number").withColumn("score", score)
+    best = leading_rows(scored, ["sheet_id"], [F.desc("score"), "number"], count, "rank")
+    return best.select("sheet_id", "rank", "move", "score")
+
+
+def _by_popularity(counts: DataFrame) -> DataFrame:
+    """Each move's ``popularity``, the share of all walks that end on it, and its ``number``."""
+    walks = F.sum(F.col("weight") * F.col("total"))
+    moves = counts.groupBy("move").agg((-walks / counts.agg(walks).first()[0]).alias("rarity"))
+    numbered = number_rows(moves, ["rarity", "move"], column="number", start=0)
+    return numbered.select("move", "number", (-F.col("rarity")).alias("popularity"))
+
+
+def _transitions(known: DataFrame) -> DataFrame:
+    """The ``chance`` that a walk from the move ``number`` ends on the move ``target``."""
+    ends = known.select("sheet_id", "number", "weight").toDF("sheet_id", "target", "target_weight")
+    pairs = known.join(ends.hint("merge"), "sheet_id").groupBy("number", "target")
+    walks = pairs.agg(F.sum(F.col("weight") * F.col("target_weight")).alias("walks"))
+    chance = F.col("walks") / F.sum("walks").over(Window.partitionBy("number"))
+    return walks.select("number", "target", chance.alias("chance"))
+
+
+def _partitions(rows: DataFrame) -> int:
+    """The session's number, which Spark would otherwise lower because the rows look few."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

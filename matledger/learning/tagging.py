@@ -14,10 +14,10 @@ from matledger.operators.models import coded_skills
 from matledger.schemas import MOVE, POSITION, VISIT, Skill, Tables
 from matledger.sources.scratch import materialize
 
-# Hashing the terms fixes the model's size, whatever the vocabulary.
-_NUM_FEATURES = 2**15
-# Added to every feature, used or not. The usual 1 would outweigh all that a rare class has seen.
-_SMOOTHING = 0.01
+# Terms are hashed into enough buckets for few of them to share one.
+_MIN_BUCKETS, _BUCKETS_PER_TERM = 2**15, 8
+# Spread over all buckets, used or not. One each would outweigh all that a rare class has seen.
+_PRIOR_TERMS = 330
 
 
 def impute_positions(tables: Tables, learn_before: date) -> DataFrame:
@@ -44,15 +44,18 @@ def _first_per_visit(tables: Tables, skill: Skill, column: str) -> DataFrame:
 
 def _classify(visits: DataFrame, terms: Column, learn_before: date, target: str) -> DataFrame:
     visits = materialize(visits.select(*VISIT, terms.alias("terms"), "actual"), "visits")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_NUM_FEATURES)
-    visits, is_earlier = hashing.transform(visits), F.col("date") < learn_before
+    is_earlier = F.col("date") < learn_before
+    vocabulary = visits.where(is_earlier).select(F.explode("terms")).distinct()
+    buckets = max(_MIN_BUCKETS, _BUCKETS_PER_TERM * vocabulary.count())
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets)
+    visits = hashing.transform(visits)
     examples = visits.where(is_earlier & F.col("actual").isNotNull())
     later = visits.where(~is_earlier)
 
     predicted = F.lit(None).cast("string")
     if not examples.isEmpty():
         classes = StringIndexer(inputCol="actual", outputCol="label").fit(examples)
-        bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+        bayes = NaiveBayes(smoothing=_PRIOR_TERMS / buckets, probabilityCol="", rawPredictionCol="")
         later = bayes.fit(classes.transform(examples)).transform(later)
         predicted = F.lit(list(classes.labels))[F.col("prediction").cast("int")]
     return later.select(

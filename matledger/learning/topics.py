@@ -1,80 +1,53 @@
 """The themes that recur in class notes.
 
 Notes are strings of very short remarks, on which document-level topic models blur. Here a theme is
-a community of words that share sentences more often than chance would have it, found by greedy
-modularity (Clauset, Newman and Moore, 2004). The number of themes follows from the notes.
+a community of words that share sentences more often than chance would have it. All words take part,
+and the number of themes follows from the notes.
 
-The communities are formed among the commonest words, whose number is bounded. Every rarer word then
-joins the community that it stands next to most often, so no word is left out of the shares.
+A word's *loyalty* is the share of its company that comes from its own theme. Fillers, in whatever
+language, keep company with everything, so they neither name a theme nor make one by themselves.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.functions.periods import month_label
 from matledger.functions.text import sentences, words
-from matledger.learning.cooccurrence import commonest, pair_matrix
+from matledger.operators.communities import find_communities
+from matledger.operators.ordering import number_rows
+from matledger.operators.ranking import leading_rows
+from matledger.operators.skew import summarize_for_join
 from matledger.sources.scratch import materialize
 
 TERMS_SHOWN = 6
 
-_MIN_USES = 3
-_NEIGHBORING_WORDS = 8
-
 
 def monthly_topics(attendance: DataFrame, resolution: float = 2.0) -> DataFrame:
     """Per month and ``topic``: its ``top_terms``, ``num_words`` and ``share`` of the month's.
 
-    A higher ``resolution`` gives more and narrower topics. Topic 0 has the commonest word, and the
-    null topic has the rare words that never stand near a common one.
+    A higher ``resolution`` gives more and narrower topics. Topic 0 is the largest, and the null
+    topic has the words that join no other.
     """
     remarks = materialize(_remarks(attendance), "remarks")
-    uses = remarks.select("*", F.posexplode("terms").alias("place", "term"))
-    following = F.explode(F.slice("terms", F.col("place") + 2, _NEIGHBORING_WORDS))
-    total = F.sum("count").alias("count")
-    monthly = materialize(uses.groupBy("month", "term").agg(total), "terms")
-    pairs = uses.withColumn("neighbor", following).groupBy("term", "neighbor").agg(total)
-    pairs = materialize(pairs, "term-pairs")
-
-    common = _topics_of_common_words(monthly, pairs, resolution)
-    topics = common.select("term", "topic").union(_topics_of_rare_words(pairs, common))
-    counts = (
-        monthly.join(topics, "term", "left")
-        .groupBy(month_label("month").alias("month"), "topic")
-        .agg(F.sum("count").alias("num_words"))
-        .join(common.select("topic", "top_terms").distinct(), "topic", "left")
-    )
-    share = F.col("num_words") / F.sum("num_words").over(Window.partitionBy("month"))
-    return counts.select("month", "topic", "top_terms", "num_words", share.alias("share"))
-
-
-def _topics_of_common_words(uses: DataFrame, pairs: DataFrame, resolution: float) -> DataFrame:
-    vocabulary = commonest(uses, "term", _MIN_USES).index
-    communities = _communities(pair_matrix(pairs, vocabulary), resolution)
-    topics = pd.DataFrame({"term": vocabulary, "topic": communities})
-    terms = topics.groupby("topic").head(TERMS_SHOWN).groupby("topic")["term"].agg(list)
-    topics["top_terms"] = topics["topic"].map(terms)
-    schema = "term string, topic int, top_terms array<string>"
-    return uses.sparkSession.createDataFrame(pa.table(topics.to_dict("list")), schema)
-
-
-def _topics_of_rare_words(pairs: DataFrame, common: DataFrame) -> DataFrame:
-    # One row per word of the bounded vocabulary.
-    common = F.broadcast(common)
-    votes = (
-        pairs.union(pairs.select("neighbor", "term", "count"))
-        .join(common, "term", "anti")
-        .join(common.withColumnRenamed("term", "neighbor"), "neighbor")
-        .groupBy("term", "topic")
-        .agg(F.sum("count").alias("votes"))
+    pairs = materialize(_word_pairs(remarks), "word-pairs")
+    members = find_communities(pairs, resolution).toDF("term", "community")
+    topics = _describe(pairs, members)
+
+    uses = remarks.select("month", "count", F.explode("terms").alias("term"))
+    counts = materialize(
+        summarize_for_join(uses, ["month", "term"], F.sum("count").alias("count"))
+        .join(members, "term", "left")
+        .join(topics, "community", "left")
+        .groupBy(month_label("month").alias("month"), "topic", "top_terms")
+        .agg(F.sum("count").alias("num_words")),
+        "topic-months",
     )
-    return votes.groupBy("term").agg(F.max_by("topic", F.struct("votes", -F.col("topic"))))
+    months = summarize_for_join(counts, ["month"], F.sum("num_words").alias("all_words"))
+    share = (F.col("num_words") / F.col("all_words")).alias("share")
+    return counts.join(months, "month").select(*counts.columns, share)
 
 
 def _remarks(attendance: DataFrame) -> DataFrame:
@@ -86,16 +59,30 @@ def _remarks(attendance: DataFrame) -> DataFrame:
     return telling.transform(worded).select("month", "terms", "count")
 
 
-def _communities(pairs: np.ndarray, resolution: float) -> np.ndarray:
-    """Keep uniting the two communities whose union gains the most modularity."""
-    links = pairs + pairs.T
-    degrees = links.sum(axis=1)
-    gain = links - resolution * np.outer(degrees, degrees) / max(degrees.sum(), 1)
-    np.fill_diagonal(gain, -np.inf)
-    community = np.arange(len(links))
-    while gain.max(initial=0) > 0:
-        kept, absorbed = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        gain[kept] = gain[:, kept] = gain[kept] + gain[absorbed]
-        gain[absorbed] = gain[:, absorbed] = -np.inf
-        community[community == absorbed] = kept
-    return np.unique(community, return_inverse=True)[1]
+def _word_pairs(remarks: DataFrame) -> DataFrame:
+    """Each use of a word shares a ``weight`` of 1 among the other words of its sentence."""
+    with_company = remarks.where(F.size("terms") > 1)
+    distinct = with_company.groupBy("terms").agg(F.sum("count").alias("count"))
+    return (
+        distinct.withColumn("weight", F.col("count") / (F.size("terms") - 1))
+        .withColumn("term", F.explode("terms"))
+        .withColumn("neighbor", F.explode("terms"))
+        .where(F.col("term") != F.col("neighbor"))
+        .groupBy("term", "neighbor")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _describe(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``community`` of several words, with its ``topic`` number and ``top_terms``."""
+    placed = pairs.join(members, "term").join(members.toDF("neighbor", "theirs"), "neighbor")
+    inside = F.sum(F.when(F.col("community") == F.col("theirs"), F.col("weight")))
+    loyalty = inside / F.sum("weight")
+    terms = placed.groupBy("community", "term").agg(F.round(inside * loyalty, 6).alias("telling"))
+    terms = materialize(terms.dropna(), "topic-terms")
+    leading = leading_rows(terms, ["community"], [F.desc("telling"), "term"], TERMS_SHOWN, "place")
+    top_terms = F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms")
+    sizes = terms.groupBy("community").agg(F.round(-F.sum("telling"), 3).alias("smallness"))
+    numbered = number_rows(sizes, ["smallness", "community"], "topic", start=0)
+    named = numbered.join(leading.groupBy("community").agg(top_terms), "community")
+    return named.select("community", F.col("topic").cast("int"), "top_terms")

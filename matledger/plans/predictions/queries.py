@@ -107,7 +107,8 @@ def skill_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each move and position, and the five skills most related to it.
 
     Skills are near each other when they are practiced among the same other skills, on the same or
-    on neighboring training days. One row per practiced skill.
+    on neighboring training days. One row per practiced skill; ``related`` lists exactly the nearest
+    of those that were ever practiced around it.
     """
     return embed_skills(open_tables(spark, data_dir))
 
