@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,30 @@ _STEPS_PER_CHECK = 6
 _MAX_BROADCAST_EDGES = 250_000
 
 
+class Groups(NamedTuple):
+    """Edges between all members of two groups, or of one, that are not written out pair by pair.
+
+    ``members`` has ``node`` and ``group``. ``edges`` has ``group``, ``target`` and ``weight``, in
+    both directions and from every group to itself.
+    """
+
+    members: DataFrame
+    edges: DataFrame
+
+    def weighted_sums(self, values: DataFrame) -> DataFrame:
+        """Given a value per node, the ``sum`` over each ``node``'s edges, its loop included."""
+        per_group = values.toDF("node", "value").join(self.members, "node").groupBy("group")
+        sent = per_group.agg(F.sum("value").alias("value")).join(self.edges, "group")
+        total = F.sum(F.col("value") * F.col("weight")).alias("sum")
+        arriving = summarize_for_join(sent, ["target"], total).withColumnRenamed("target", "group")
+        return self.members.join(arriving, "group").select("node", "sum")
+
+    def without_loops(self) -> DataFrame:
+        """Edges of negative weight that cancel each member's edge to itself."""
+        loops = self.members.join(self.edges.where(F.col("group") == F.col("target")), "group")
+        return loops.select("node", "node", -F.col("weight"))
+
+
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` with the ``root`` of its component, the smallest node. Roots have no row.
 
@@ -63,20 +88,26 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-3,
     edges_per_task: int = EDGES_PER_TASK,
+    groups: Groups | None = None,
 ) -> DataFrame:
     """Each ``node`` with its ``total_weight`` and a ``score`` that averages 1 per component.
 
-    ``edges`` holds source, target and a positive weight, with every edge in both directions. That
-    symmetry makes the spectrum real, so Chebyshev acceleration applies and takes about a third of
-    the plain iteration's steps. The loop ends when no residual exceeds ``tolerance`` times
-    ``1 - damping``, which proves every score to be within ``tolerance`` of the exact one.
+    ``edges`` holds source, target and a positive weight, with every edge in both directions, and
+    ``groups`` may add more. That symmetry makes the spectrum real, so Chebyshev acceleration
+    applies and takes about a third of the plain iteration's steps. The loop ends when no residual
+    exceeds ``tolerance`` times ``1 - damping``, which proves every score to be within
+    ``tolerance`` of the exact one.
     """
-    edges = materialize(edges.toDF("node", "target", "weight"), "edges")
+    edges = edges.toDF("node", "target", "weight")
+    edges = materialize(edges.union(groups.without_loops()) if groups else edges, "edges")
+    weights = edges.select("node", "weight")
+    if groups:
+        weights = weights.union(groups.weighted_sums(groups.members.select("node", F.lit(1))))
     # A node with very many edges is salted: its score is copied, and each copy feeds a part.
-    nodes = edges.groupBy("node").agg(
+    nodes = weights.groupBy("node").agg(
         F.sum("weight").alias("total_weight"), F.ceil(F.count("*") / edges_per_task).alias("parts")
     )
-    nodes = materialize(nodes, "nodes")
+    nodes = materialize(nodes.where(F.col("total_weight") > 0), "nodes")
     outward = edges.join(nodes, "node").select(
         "node",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
@@ -86,12 +117,13 @@ def pagerank(
     # An edge to itself, without a share, carries a node's own state into the next step.
     to_itself = nodes.select("node", F.lit(0).alias("part"), F.col("node").alias("target"))
     flows = materialize(stack([outward, to_itself], fill_missing=True), "flows")
-    step = _pagerank_step(flows, damping)
+    step = _pagerank_step(flows, nodes, groups, damping)
 
     state = nodes.select("node", "parts", F.lit(1.0).alias("current"), F.lit(1.0).alias("previous"))
     factors = _chebyshev_factors(damping)
     while True:
-        for factor in islice(factors, _STEPS_PER_CHECK):
+        # Groups read the state a second time, so their steps cannot be chained in one plan.
+        for factor in islice(factors, 1 if groups else _STEPS_PER_CHECK):
             state = step(state, factor)
         state = materialize(state, "pagerank")
         residual = F.abs(F.col("score") - F.col("previous"))
@@ -99,7 +131,9 @@ def pagerank(
             return nodes.join(state, "node").select("node", "total_weight", "score")
 
 
-def _pagerank_step(flows: DataFrame, damping: float) -> Callable[[DataFrame, float], DataFrame]:
+def _pagerank_step(
+    flows: DataFrame, nodes: DataFrame, groups: Groups | None, damping: float
+) -> Callable[[DataFrame, float], DataFrame]:
     num_edges, has_hubs = flows.agg(F.count("*"), F.max("part") > 0).first()
     # Left to itself, Spark would broadcast the changing scores anew in every step.
     flows = flows.hint("broadcast" if num_edges <= _MAX_BROADCAST_EDGES else "merge")
@@ -118,6 +152,11 @@ def _pagerank_step(flows: DataFrame, damping: float) -> Callable[[DataFrame, flo
         else:
             # The step before left the scores partitioned by node, so this needs no shuffle.
             sent = state.join(flows, "node")
+        if groups:
+            per_weight = F.col("current") / F.col("total_weight")
+            pooled = groups.weighted_sums(state.join(nodes, "node").select("node", per_weight))
+            pooled = pooled.toDF("target", "current").withColumn("share", F.lit(1.0))
+            sent = stack([sent, pooled], fill_missing=True)
         return sent.groupBy(target).agg(*carried, (previous + change * factor).alias("current"))
 
     return step

@@ -1,31 +1,22 @@
-"""Who trains with whom: exact counts of shared sessions without a row for every pair.
-
-The counts are the product of the sheet-by-session matrix with its transpose. Sheets are hashed
-into blocks, each session becomes one short roster per block, and a task multiplies one *tile*: one
-block against another. Two sheets always meet in the same tile, so a tile's counts are final and it
-returns only each sheet's best partners, or the pairs above a threshold. The number of blocks grows
-with the data to keep tiles small, which also splits a hot class or sheet.
-
-One huge session would still cost the square of its size. So a sheet's fullest crowded session is
-its *home*, and sheets are never paired in a session that is home to both. If they meet anywhere
-else, the tile adds the home that they share. If they do not, they have that one session in common,
-which makes them neither regular partners nor better ones than the session's first few sheets.
+"""Who trains with whom: best partners, circles of regular ones, and influence within those.
+
+A huge session would cost the square of its size. So sheets that attended the same *crowded*
+sessions form a *cohort*, which stands in for all of them there. What two sheets share is then what
+their cohorts share, plus the small sessions in which they met themselves.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matledger.operators.graphs import connected_components
+from matledger.operators.graphs import Groups, connected_components, pagerank
+from matledger.operators.meetings import SESSION, count_meetings
 from matledger.operators.models import class_details
 from matledger.operators.ranking import leading_rows
 from matledger.operators.skew import summarize_for_join
@@ -38,14 +29,31 @@ ship_with_tasks(__name__)
 
 REGULAR_SESSIONS = 3
 SEATS_PER_TILE = 200_000
-CROWD = 2_000
+CROWD = 500
+
+_PAIR = ["sheet_id", "partner_id"]
+
 
-_SESSION = ["class_id", "day"]
-_MEETINGS_PER_STEP = 2_000_000
-# Earlier than any real day.
-_NO_DAY = -(2**31)
-_NO_HOME = {"home_class": 0, "home_day": _NO_DAY}
-_PAIRS = "sheet_id bigint, partner_id bigint, shared_sessions bigint, last_day int"
+class Partnerships(NamedTuple):
+    """Regular partners, without a row for each pair that crowded sessions alone make regular.
+
+    ``cohorts`` links those pairs, and is None if no session is crowded. ``pairs`` has ``sheet_id``,
+    ``partner_id`` and ``weight`` in both directions; where a pair is ``in_cohorts`` too, its weight
+    counts only the small sessions.
+    """
+
+    pairs: DataFrame
+    cohorts: Groups | None
+
+    def links(self) -> DataFrame:
+        """Every pair written out, with its ``shared_sessions``. A cohort gives its size squared."""
+        parts = [self.pairs.select(*_PAIR, "weight")]
+        if self.cohorts:
+            members, edges = self.cohorts
+            linked = edges.join(members.toDF("sheet_id", "group"), "group")
+            linked = linked.join(members.toDF("partner_id", "target"), "target")
+            parts.append(linked.where("sheet_id != partner_id").select(*_PAIR, "weight"))
+        return stack(parts).groupBy(*_PAIR).agg(F.sum("weight").alias("shared_sessions"))
 
 
 def in_person_visits(tables: Tables) -> DataFrame:
@@ -62,11 +70,22 @@ def top_partners(
     visits: DataFrame, count: int = 5, seats_per_tile: int = SEATS_PER_TILE, crowd: int = CROWD
 ) -> DataFrame:
     """Each sheet's partners with the most shared sessions; ties go to the latest, then the id."""
-    best_of_tile = partial(_best_per_sheet, count=count)
-    best = _multiply(visits, best_of_tile, seats_per_tile, crowd, always_paired=count)
     order = [F.desc("shared_sessions"), F.desc("last_day"), "partner_id"]
+    seats, members = _split_by_crowding(visits, crowd)
+    pairs = count_meetings(seats, partial(_best_per_sheet, count=count), seats_per_tile)
+    if members is not None:
+        # A partner who was met in crowds only is one of the first sheets of the closest cohorts.
+        closest = _cohort_pairs(members, partial(_best_per_sheet, count=count), seats_per_tile)
+        firsts = leading_rows(members, ["cohort"], ["sheet_id"], count + 1, "place")
+        firsts = firsts.select("cohort", "sheet_id").toDF("other", "partner_id")
+        offers = closest.join(firsts, "other")
+        offers = materialize(leading_rows(offers, ["cohort"], order, count + 1, "place"), "offers")
+        in_crowds = members.join(offers, "cohort").where(F.col("sheet_id") != F.col("partner_id"))
+        met = stack([_with_crowded_sessions(pairs, members), in_crowds], fill_missing=True)
+        fullest = (F.max(name).alias(name) for name in ("shared_sessions", "last_day"))
+        pairs = met.groupBy(*_PAIR).agg(*fullest)
     last_shared = F.date_from_unix_date("last_day").alias("last_shared")
-    ranked = leading_rows(best, ["sheet_id"], order, count, "rank")
+    ranked = leading_rows(pairs, ["sheet_id"], order, count, "rank")
     return ranked.select("sheet_id", "rank", "partner_id", "shared_sessions", last_shared)
 
 
@@ -75,23 +94,44 @@ def regular_partners(
     min_sessions: int = REGULAR_SESSIONS,
     seats_per_tile: int = SEATS_PER_TILE,
     crowd: int = CROWD,
-) -> DataFrame:
-    """The sheets that share at least ``min_sessions`` sessions, in both directions."""
-    if min_sessions < 2:
-        raise ValueError("Regular partners share at least two sessions")
+) -> Partnerships:
+    """The sheets that share at least ``min_sessions`` sessions."""
 
     def often_enough(pairs: pd.DataFrame) -> pd.DataFrame:
         return pairs[pairs["shared_sessions"] >= min_sessions]
 
-    return _multiply(visits, often_enough, seats_per_tile, crowd, always_paired=0).drop("last_day")
-
-
-def circles(sheets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each sheet's circle: all it can reach through ``links``, named by their smallest id."""
-    links = materialize(links, "links")
+    shared = F.col("shared_sessions")
+    seats, members = _split_by_crowding(visits, crowd)
+    pairs, in_crowds, cohorts = count_meetings(seats, often_enough, seats_per_tile), F.lit(0), None
+    if members is not None:
+        pairs, in_crowds = _with_crowded_sessions(pairs, members), F.col("in_crowds")
+        regulars = members.where(F.size("sessions") >= min_sessions)
+        edges = _cohort_pairs(regulars, often_enough, seats_per_tile).drop("last_day")
+        cohorts = Groups(
+            regulars.select("sheet_id", "cohort").toDF("node", "group"),
+            materialize(edges.toDF("group", "target", "weight"), "cohort-links"),
+        )
+    in_cohorts = in_crowds >= min_sessions
+    weight = F.when(in_cohorts, shared - in_crowds).otherwise(shared).alias("weight")
+    regular = pairs.where(shared >= min_sessions)
+    pairs = regular.select(*_PAIR, weight, in_cohorts.alias("in_cohorts"))
+    return Partnerships(materialize(pairs, "links"), cohorts)
+
+
+def circles(sheets: DataFrame, partnerships: Partnerships) -> DataFrame:
+    """Each sheet's circle: all it can reach through regular partners, named by the smallest id."""
+    links = partnerships.pairs.where(~F.col("in_cohorts")).select(*_PAIR)
+    partners = links.select("sheet_id", F.lit(1).alias("count"))
+    if partnerships.cohorts:
+        members, edges = partnerships.cohorts
+        # A cohort is named after one of its sheets, and is linked to itself.
+        links = links.union(members).union(edges.select("group", "target"))
+        ones = members.select("node", F.lit(1))
+        reached = Groups(members, edges.withColumn("weight", F.lit(1))).weighted_sums(ones)
+        partners = partners.union(reached.select("node", F.col("sum") - 1))
     once = links.where(F.col("sheet_id") > F.col("partner_id"))
-    components = connected_components(once, "sheet_id", "partner_id").toDF("sheet_id", "circle_id")
-    degrees = links.groupBy("sheet_id").agg(F.count("*").alias("num_partners"))
+    components = connected_components(once, *_PAIR).toDF("sheet_id", "circle_id")
+    degrees = partners.groupBy("sheet_id").agg(F.sum("count").alias("num_partners"))
     others = summarize_for_join(components, ["circle_id"]).toDF("circle_id", "others")
     return (
         sheets.join(degrees, "sheet_id", "left")
@@ -107,104 +147,52 @@ def circles(sheets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _multiply(
-    visits: DataFrame,
-    keep: Callable[[pd.DataFrame], pd.DataFrame],
-    seats_per_tile: int,
-    crowd: int,
-    always_paired: int,
-) -> DataFrame:
-    """The pairs of sheets that each tile chooses to ``keep``, with their exact counts."""
+def influence(partnerships: Partnerships) -> DataFrame:
+    """Each linked sheet's ``total_weight`` and its ``influence``, a PageRank that averages 1."""
+    ranked = pagerank(partnerships.pairs.drop("in_cohorts"), groups=partnerships.cohorts)
+    return ranked.toDF("sheet_id", "total_weight", "influence")
+
+
+def _split_by_crowding(visits: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """The seats of small sessions, and each sheet's crowded ``sessions`` and ``cohort``, if any."""
     seats = visits.select("sheet_id", "class_id", F.unix_date("date").alias("day"))
-    sessions, size = seats.groupBy(*_SESSION).count(), F.col("count").cast("double")
-    totals = sessions.agg(F.sum(size), F.sum(size * size), F.max(size)).first()
-    num_seats, num_meetings, fullest = (total or 1 for total in totals)
-    # Of b blocks, a session of n sheets puts about min(n / b, n * n / b / b) of them in a tile.
-    num_blocks = math.ceil(min(num_seats / seats_per_tile, (num_meetings / seats_per_tile) ** 0.5))
-
-    if fullest > crowd:
-        homes = _homes(seats, materialize(sessions.where(size > crowd), "crowds"), always_paired)
-        seats = seats.join(homes, "sheet_id", "left").fillna(_NO_HOME)
-        rosters = materialize(_rosters(seats, num_blocks), "rosters")
-        at_home, guests = rosters.where("at_home"), rosters.where("NOT at_home")
-        tiles = stack([_tiles(guests, rosters), _tiles(at_home, guests)])
-    else:
-        seats = seats.withColumns({name: F.lit(value) for name, value in _NO_HOME.items()})
-        rosters = _rosters(seats, num_blocks)
-        tiles = _tiles(rosters, rosters)
-
-    def multiply_tile(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pandas(pd.concat(map(keep, _count_pairs(tile))), preserve_index=False)
-
-    return tiles.groupBy("row", "column").applyInArrow(multiply_tile, _PAIRS)
-
-
-def _homes(seats: DataFrame, crowded: DataFrame, always_paired: int) -> DataFrame:
-    """Each sheet's fullest crowded session, except for the first few sheets of each such home."""
-    fullest = F.max(F.struct("count", *_SESSION)).alias("home")
-    homes = materialize(seats.join(crowded, _SESSION).groupBy("sheet_id").agg(fullest), "homes")
-    firsts = leading_rows(homes, ["home"], ["sheet_id"], always_paired, "place")
-    others = homes.join(firsts, "sheet_id", "anti").select("sheet_id", "home.class_id", "home.day")
-    return others.toDF("sheet_id", "home_class", "home_day")
-
-
-def _rosters(seats: DataFrame, num_blocks: int) -> DataFrame:
-    """The ``sheets`` of each session and block, those ``at_home`` apart from the others."""
-    block = F.pmod(F.xxhash64("sheet_id"), F.lit(num_blocks)).alias("block")
-    is_home = (F.col("home_class") == F.col("class_id")) & (F.col("home_day") == F.col("day"))
-    at_home = ((F.col("home_day") != _NO_DAY) & is_home).alias("at_home")
-    sheets = F.collect_list(F.struct("sheet_id", *_NO_HOME)).alias("sheets")
-    return seats.groupBy(*_SESSION, block, at_home).agg(sheets)
-
-
-def _tiles(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per tile and session, the ``members`` from the tile's row and the ``roster`` they meet."""
-    members = rows.drop("at_home").toDF(*_SESSION, "row", "members")
-    # Spark cannot estimate the length of the rosters, so it must not choose to broadcast them.
-    rosters = columns.drop("at_home").toDF(*_SESSION, "column", "roster").hint("merge")
-    meets_others = (F.size("roster") > 1) | (F.col("members") != F.col("roster"))
-    return members.join(rosters, _SESSION).where(meets_others).drop("class_id")
-
-
-def _count_pairs(tile: pa.Table) -> Iterator[pd.DataFrame]:
-    """Count the tile's shared sessions, for a few sheets at a time."""
-    members, rosters = (tile[name].combine_chunks() for name in ("members", "roster"))
-    days = tile["day"].to_numpy()
-    (sheets, sheet), (partners, seated) = _number_sheets(members), _number_sheets(rosters)
-    sizes = rosters.value_lengths().to_numpy().astype(np.int64)
-    roster_start = np.cumsum(sizes) - sizes
-
-    # One entry per visit, sheet by sheet, with the number of meetings that come before it.
-    order = np.argsort(sheet)
-    sheet, session = sheet[order], members.value_parent_indices().to_numpy()[order]
-    width = sizes[session]
-    work_before = np.cumsum(width) - width
-    sheet_start = np.searchsorted(sheet, np.arange(len(sheets)))
-
-    _, first_sheets = np.unique(work_before[sheet_start] // _MEETINGS_PER_STEP, return_index=True)
-    for low, high in pairwise([*sheet_start[first_sheets], len(sheet)]):
-        visit = np.repeat(np.arange(low, high), width[low:high])
-        place = np.arange(len(visit)) + work_before[low] - work_before[visit]
-        met = seated[roster_start[session[visit]] + place]
-        pair_of_meeting, pairs = pd.factorize(sheet[visit] * len(partners) + met)
-
-        one, other = sheets[pairs // len(partners)], partners[pairs % len(partners)]
-        same_home = (one.home_class == other.home_class) & (one.home_day == other.home_day)
-        last_day = np.where(same_home, one.home_day, _NO_DAY)
-        shared = np.bincount(pair_of_meeting) + (last_day != _NO_DAY)
-        np.maximum.at(last_day, pair_of_meeting, days[session[visit]])
-
-        counted = pd.DataFrame({"sheet_id": one.sheet_id, "partner_id": other.sheet_id})
-        counted = counted.assign(shared_sessions=shared, last_day=last_day)
-        yield counted[one.sheet_id != other.sheet_id]
-
-
-def _number_sheets(rosters: pa.ListArray) -> tuple[np.recarray, np.ndarray]:
-    """The distinct sheets of some rosters, and for each seat the number of its sheet."""
-    columns = [column.to_numpy() for column in rosters.flatten().flatten()]
-    _, first_seat, numbers = np.unique(columns[0], return_index=True, return_inverse=True)
-    distinct = [column[first_seat] for column in columns]
-    return np.rec.fromarrays(distinct, names=rosters.type.value_type.names), numbers
+    crowded = seats.groupBy(*SESSION).count().where(F.col("count") > crowd)
+    if crowded.isEmpty():
+        return seats.withColumn("marked", F.lit(False)), None
+    crowded = materialize(crowded, "crowds")
+    in_crowds = seats.join(crowded, SESSION, "semi").groupBy("sheet_id")
+    sessions = F.sort_array(F.collect_list(F.struct("day", "class_id"))).alias("sessions")
+    sheets = materialize(in_crowds.agg(sessions), "crowded-sessions")
+    cohorts = summarize_for_join(sheets, ["sessions"], F.min("sheet_id").alias("cohort"))
+    members = materialize(sheets.join(cohorts.drop("num_rows"), "sessions"), "cohorts")
+    small = seats.join(crowded, SESSION, "anti").join(members, "sheet_id", "left")
+    return small.select(*seats.columns, F.col("cohort").isNotNull().alias("marked")), members
+
+
+def _cohort_pairs(
+    members: DataFrame, keep: Callable[[pd.DataFrame], pd.DataFrame], seats_per_tile: int
+) -> DataFrame:
+    """What each ``cohort`` shares with itself, and with the ``other`` cohorts that it keeps."""
+    cohorts = members.where(F.col("sheet_id") == F.col("cohort"))
+    seats = cohorts.select("sheet_id", F.inline("sessions"), F.lit(False).alias("marked"))
+    own = cohorts.select("sheet_id", "cohort", F.size("sessions"), F.array_max("sessions.day"))
+    pairs = count_meetings(seats, keep, seats_per_tile).drop("marked").union(own)
+    return pairs.toDF("cohort", "other", "shared_sessions", "last_day")
+
+
+def _with_crowded_sessions(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to pairs that met in small sessions those that they shared ``in_crowds``."""
+    for side in _PAIR:
+        sessions = members.select("sheet_id", "sessions").toDF(side, f"of_{side}")
+        pairs = pairs.join(sessions, side, "left")
+    both = F.array_intersect("of_sheet_id", "of_partner_id")
+    in_crowds = F.zeroifnull(F.array_size(both))
+    return pairs.select(
+        *_PAIR,
+        (F.col("shared_sessions") + in_crowds).alias("shared_sessions"),
+        F.greatest("last_day", F.array_max(both["day"])).alias("last_day"),
+        in_crowds.alias("in_crowds"),
+    )
 
 
 def _best_per_sheet(pairs: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matledger.operators import partners
-from matledger.operators.graphs import pagerank
 from matledger.sources.tables import open_tables
 
 
@@ -38,5 +37,5 @@ def partner_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     Links weigh as much as their shared sessions, and the damping is 0.85. ``influence`` averages 1
     in each circle and is within 0.1% of the exact value. Athletes without links have no row.
     """
-    links = partners.regular_partners(partners.in_person_visits(open_tables(spark, data_dir)))
-    return pagerank(links).toDF("sheet_id", "total_weight", "influence")
+    visits = partners.in_person_visits(open_tables(spark, data_dir))
+    return partners.influence(partners.regular_partners(visits))

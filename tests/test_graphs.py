@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise, permutations
 
@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matledger.operators.graphs import connected_components, pagerank
-from matledger.operators.partners import regular_partners, top_partners
+from matledger.operators.meetings import count_meetings
+from matledger.operators.partners import circles, influence, regular_partners, top_partners
 from matledger.plans.index import sql_for
 from matledger.plans.partners.queries import partner_influence
 from tests.comparing import connect, rows_of
@@ -28,6 +29,15 @@ def exact_pagerank(edges):
     return totals, scores
 
 
+def exact_circles(sheets, links):
+    circle = {sheet: sheet for sheet in sheets}
+    for _ in sheets:
+        for one, other, _ in links:
+            circle[one] = min(circle[one], circle[other])
+    sizes, degrees = Counter(circle.values()), Counter(link[0] for link in links)
+    return [(sheet, circle[sheet], sizes[circle[sheet]], degrees[sheet]) for sheet in sheets]
+
+
 @pytest.mark.parametrize("crowd", [3, 50, 10**6])
 @pytest.mark.parametrize("seats_per_tile", [25, 10**6])
 def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile, crowd):
@@ -48,7 +58,10 @@ def test_tiled_counts_equal_counting_every_pair(spark, seats_per_tile, crowd):
     )
 
     links = sorted((*pair, len(days)) for pair, days in shared.items() if len(days) >= 3)
-    assert rows_of(regular_partners(visits, 3, seats_per_tile, crowd)) == links
+    partnerships = regular_partners(visits, 3, seats_per_tile, crowd)
+    assert rows_of(partnerships.links()) == links
+    found = circles(visits.select("sheet_id").distinct(), partnerships)
+    assert rows_of(found) == exact_circles(sheets, links)
     best = []
     for sheet in sheets:
         own = {other: days for (one, other), days in shared.items() if one == sheet}
@@ -63,7 +76,45 @@ def test_one_huge_session_is_not_gone_through_pair_by_pair(spark):
     visits = everyone.withColumns({"date": F.lit(date(2023, 1, 1)), "class_id": F.lit(1)})
     found = top_partners(visits, seats_per_tile=50_000).agg(F.count("*"), F.max("partner_id"))
     assert tuple(found.first()) == (500_000, 5)
-    assert regular_partners(visits).isEmpty()
+    assert regular_partners(visits).links().isEmpty()
+
+
+@pytest.mark.parametrize("days", [2, 3])
+def test_many_sheets_in_the_same_sessions_are_one_cohort(spark, days):
+    everyone = spark.range(20_000).toDF("sheet_id")
+    sessions = F.explode(F.lit([date(2023, 1, day + 1) for day in range(days)]))
+    visits = everyone.withColumns({"date": sessions, "class_id": F.lit(1)})
+    best = top_partners(visits).groupBy("shared_sessions").agg(F.count("*"), F.max("partner_id"))
+    assert rows_of(best) == [(days, 100_000, 5)]
+
+    partnerships = regular_partners(visits)
+    assert partnerships.pairs.isEmpty() and partnerships.cohorts.edges.count() == days - 2
+    sizes = circles(everyone, partnerships).groupBy("circle_size", "num_partners").count()
+    assert rows_of(sizes) == [(20_000, 19_999, 20_000) if days == 3 else (1, 0, 20_000)]
+    scores = influence(partnerships).groupBy("total_weight", F.round("influence", 6)).count()
+    assert rows_of(scores) == [(3 * 19_999, 1.0, 20_000)] * (days - 2)
+
+
+def test_few_seats_with_many_meetings_are_shared_among_tasks(spark):
+    session = {"class_id": F.lit(1), "day": F.lit(0), "marked": F.lit(False)}
+    seats = spark.range(1500).toDF("sheet_id").withColumns(session)
+    pairs = count_meetings(seats, lambda pairs: pairs, seats_per_tile=10_000)
+    work = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(work) == 1500 * 1499 and max(work) < sum(work) / 3
+
+
+def test_influence_flows_through_cohorts_as_through_their_pairs(spark):
+    rng = random.Random(5)
+    rosters = [rng.sample(range(30), size) for size in [25] * 5 + [5] * 20]
+    visits = spark.createDataFrame(
+        [(sheet, date(2023, 1, 1), n) for n, roster in enumerate(rosters) for sheet in roster],
+        "sheet_id bigint, date date, class_id bigint",
+    )
+    shared = Counter(pair for roster in rosters for pair in permutations(roster, 2))
+    totals, scores = exact_pagerank([(*pair, n) for pair, n in shared.items() if n >= 3])
+    result = influence(regular_partners(visits, crowd=10))
+    assert dict(rows_of(result, "sheet_id", "total_weight")) == totals
+    assert dict(rows_of(result, "sheet_id", "influence")) == pytest.approx(scores, 1e-3)
 
 
 @pytest.mark.parametrize("name", [int, str])
