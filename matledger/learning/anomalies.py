@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def _daily_signals(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _copied_rows(rows: DataFrame) -> DataFrame:
     noted = rows.where(F.col("notes").isNotNull())
-    prints = noted.groupBy(F.xxhash64(*CELLS).alias("fingerprint"), "sheet_id")
+    prints = noted.groupBy(_fingerprint(CELLS).alias("fingerprint"), "sheet_id")
     prints = prints.agg(F.count("*").alias("copied_rows"))
     shared = summarize_for_join(prints, ["fingerprint"]).where(F.col("num_rows") > 1)
     return prints.join(shared, "fingerprint", "semi")
@@ -96,4 +98,10 @@ def _copied_rows(rows: DataFrame) -> DataFrame:
 def _repeated_slots(rows: DataFrame) -> DataFrame:
     slots = (*POSITION.slots, *MOVE.slots)
     filled = rows.dropna("all", subset=slots).groupBy("sheet_id")
-    return filled.agg((F.count("*") - F.count_distinct(F.xxhash64(*slots))).alias("repeated_slots"))
+    repeats = F.count("*") - F.count_distinct(_fingerprint(slots))
+    return filled.agg(repeats.alias("repeated_slots"))
+
+
+def _fingerprint(cells: Sequence[str]) -> Column:
+    """A hash of cells in their places. A plain hash would skip the empty ones."""
+    return F.xxhash64(*(F.coalesce(cell, F.lit("")) for cell in cells))

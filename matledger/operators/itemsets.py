@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
 from matledger.sources.scratch import materialize
 
@@ -21,25 +22,36 @@ def frequent_sets(baskets: DataFrame, column: str, one_in: int, min_baskets: int
     ``column`` is an array of distinct items. Returns the sorted ``items``, their ``num_baskets``
     and their ``support``.
     """
-    growing = materialize(baskets.select(F.sort_array(column).alias("basket")), "baskets")
-    total = growing.count()
+    numbered = baskets.select(F.monotonically_increasing_id(), column).toDF("number", "basket")
+    baskets = materialize(numbered, "baskets")
+    total = baskets.count()
     needed = max(min_baskets, -(-total // one_in))
 
-    growing = growing.select("basket", F.posexplode("basket").alias("last", "item1"))
-    levels = []
+    growing = materialize(_without_rare_items(baskets, needed), "pruned-baskets")
+    growing = growing.select("*", F.posexplode("basket").alias("last", "item1"))
+    can_grow, levels = F.col("last") < F.size("basket") - 1, []
     for size in count(2):
         items = [f"item{number}" for number in range(1, size + 1)]
         later_places = F.sequence(F.col("last") + 1, F.size("basket") - 1)
         candidates = (
-            growing.where(F.col("last") < F.size("basket") - 1)
+            growing.where(can_grow)
             .withColumn("last", F.explode(later_places))
             .withColumn(items[-1], F.col("basket")[F.col("last")])
         )
-        counted = candidates.groupBy(*items).agg(F.count("*").alias("num_baskets"))
+        counted = candidates.groupBy(*items).agg(F.sum("copies").alias("num_baskets"))
         frequent = materialize(counted.where(F.col("num_baskets") >= needed), "frequent-sets")
         levels.append(frequent.select(F.array(*items).alias("items"), "num_baskets"))
         # A set with one more item would need all of its subsets to be frequent.
         if frequent.count() <= size:
             break
-        growing = candidates.join(frequent, items, "semi")
+        growing = materialize(candidates.where(can_grow).join(frequent, items, "semi"), "survivors")
     return stack(levels).withColumn("support", F.col("num_baskets") / total)
+
+
+def _without_rare_items(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each distinct ``basket``, sorted and cut down to its frequent items, with its ``copies``."""
+    items = baskets.select("number", F.explode("basket").alias("item"))
+    frequent = summarize_for_join(items, ["item"]).where(F.col("num_rows") >= needed)
+    kept = items.join(frequent, "item", "semi").groupBy("number")
+    pruned = kept.agg(F.sort_array(F.collect_list("item")).alias("basket"))
+    return pruned.groupBy("basket").agg(F.count("*").alias("copies"))

@@ -101,17 +101,17 @@ def refused_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
 
 
 def repeated_visits(log: DataFrame, classes: DataFrame) -> DataFrame:
-    """The attendance keys that several log rows hold, with those rows' numbers."""
-    keyed_row = F.when(F.col("date").isNotNull(), F.col("row_no"))
-    repeats = (
-        clean_cells(log)
-        .groupBy("sheet_id", "date", "class")
-        .agg(F.count("date").alias("num_rows"), F.collect_list(keyed_row).alias("row_nos"))
-        .where(F.col("num_rows") > 1)
-    )
-    return resolve_ids(repeats, classes, "class", "inner").select(
-        *VISIT, "num_rows", F.sort_array("row_nos").alias("row_nos")
-    )
+    """The attendance keys that several log rows hold, with those rows' numbers.
+
+    Keys are counted first, so numbers are gathered only for the few that repeat.
+    """
+    key = ["sheet_id", "date", "class"]
+    rows = clean_cells(log)
+    counts = rows.groupBy(*key).agg(F.count("date").alias("num_rows"))
+    repeated = materialize(counts.where(F.col("num_rows") > 1), "repeated-visits")
+    listed = rows.join(repeated, key).groupBy(*key, "num_rows")
+    repeats = listed.agg(F.sort_array(F.collect_list("row_no")).alias("row_nos"))
+    return resolve_ids(repeats, classes, "class", "inner").select(*VISIT, "num_rows", "row_nos")
 
 
 def repeated_catalog_names(catalogs: Tables) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from matledger.learning.dropout import predict_dropout
 from matledger.learning.embeddings import embed_skills
 from matledger.learning.forecast import forecast_attendance
 from matledger.learning.recommendations import recommend_moves
-from matledger.learning.topics import monthly_topics
+from matledger.learning.topics import _word_pairs, monthly_topics
 from matledger.operators.neighbors import nearest_neighbors
 from matledger.plans.index import sql_for
 from matledger.plans.predictions import queries
@@ -74,14 +75,23 @@ def test_recommendations_beat_the_most_popular_moves(spark, large_dir):
     hits = sum(len(offered[sheet] & later[sheet]) for sheet in judged)
     unseen = {sheet: [move for move in popular if move not in seen[sheet]] for sheet in judged}
     baseline = sum(len(set(unseen[sheet][:5]) & later[sheet]) for sheet in judged)
-    assert hits > 1.1 * baseline
+    assert hits > 1.25 * baseline
 
 
-def test_moves_beyond_the_model_are_still_recommended(spark):
-    rows = [(sheet, move) for sheet, moves in enumerate(["abcde", "abc", "a"]) for move in moves]
+def test_all_candidates_are_offered_where_they_are_few(spark):
+    histories = enumerate(["abcde", "abc", "a", "z"])
+    rows = [(sheet, move) for sheet, moves in histories for move in moves]
     history = spark.createDataFrame(rows, "sheet_id bigint, move string")
-    offered = rows_of(recommend_moves(history, count=3, max_modelled=2), "sheet_id", "rank", "move")
-    assert offered == [(1, 1, "d"), (1, 2, "e"), (2, 1, "b"), (2, 2, "c"), (2, 3, "d")]
+    offered = recommend_moves(history, count=3).toPandas().sort_values("rank").groupby("sheet_id")
+    assert offered.move.sum().to_dict() == {0: "z", 1: "dez", 2: "bcd", 3: "abc"}
+
+
+def test_a_rare_pair_is_found_among_thousands_of_commoner_moves(spark):
+    common = [(sheet, f"move {sheet % 300}/{n}") for sheet in range(1500) for n in range(10)]
+    rare = [(-1, "x"), (-2, "x"), (-2, "y"), (-3, "x"), (-3, "y")]
+    history = spark.createDataFrame(common + rare, "sheet_id bigint, move string")
+    offered = rows_of(recommend_moves(history).where("sheet_id = -1"), "rank", "move", "score")
+    assert len(offered) == 5 and offered[0][1] == "y" and offered[0][2] > 100 * offered[1][2] > 0
 
 
 @pytest.mark.parametrize("data", ["usual_dir", "large_dir"])
@@ -174,6 +184,48 @@ def test_rare_words_count_towards_the_topic_around_them(spark):
     assert sizes == [(None, 1), ("coffee", 27), ("knee", 29)]
 
 
+def test_a_rare_theme_is_found_among_thousands_of_commoner_words(spark):
+    # Made-up notes of invented words.
+    common = ["".join(letters) for letters in product("bcdfghjkl", "aeiou", "qxz", "aeiou", "klmn")]
+    texts = [" ".join(common[first : first + 3]) for first in range(0, len(common), 3)] * 5
+    texts += ["The wrist is in a splint"] * 2
+    notes = [{"date": date(2023, 1, 1), "notes": text} for text in texts]
+    topics = monthly_topics(frame(spark, "class_attendance", notes))
+    assert len(common) > 2048 and topics.count() == len(common) // 3 + 1
+    assert (["splint", "wrist"], 4) in rows_of(topics, "top_terms", "num_words")
+
+
+def test_all_words_of_a_long_sentence_are_paired(spark):
+    remark = spark.createDataFrame([([f"w{n}" for n in range(30)], 29)], ["terms", "count"])
+    assert rows_of(_word_pairs(remark).groupBy("weight").count()) == [(1.0, 30 * 29)]
+
+
+def test_no_topic_is_a_lone_word_or_named_by_fillers(spark, large_dir):
+    names = queries.notes_topics(spark, large_dir).select("top_terms").dropna().distinct()
+    names = [set(terms) for terms, in rows_of(names)]
+    assert all(len(terms) > 1 and not terms & {"also", "plus"} for terms in names)
+    assert 10 <= len(names) <= 35 and any({"sore", "ribs"} <= terms for terms in names)
+
+
+def test_rare_skills_get_vectors_among_thousands_of_commoner_ones(spark, catalogs):
+    moves = [{"id": n, "name": f"m{n}", "type": "Any"} for n in range(-3, 2200)]
+    days = [range(first, first + 10) for first in range(0, 2200, 10)] * 4
+    days += [(-1, -2, 0), (-1, -2, 10), (-1, -2, 20), (-3,)]
+    rows = [
+        {"sheet_id": sheet, "date": date(2023, 1, 1), "move_id": move}
+        for sheet, practiced in enumerate(days)
+        for move in practiced
+    ]
+    tables = catalogs | {
+        "move_catalog": frame(spark, "move_catalog", moves),
+        "moves_practiced": frame(spark, "moves_practiced", rows),
+        "positions_practiced": frame(spark, "positions_practiced", []),
+    }
+    embedded = embed_skills(tables).toPandas().set_index("skill")
+    assert len(embedded) == 2203 and all(map(np.any, embedded.vector))
+    assert embedded.related["m-1"][0] == "move:m-2" and not len(embedded.related["m-3"])
+
+
 def test_skills_practiced_together_are_related(spark, catalogs):
     moves = [{"id": n, "name": f"{'ab'[n % 2]}{n}", "type": "Any"} for n in range(12)]
     rng = np.random.default_rng(0)
@@ -217,3 +269,13 @@ def test_planted_oddities_score_highest(spark, catalogs):
         (52, "repeated_slots"),
         (53, "entered_early"),
     ]
+
+
+def test_one_move_in_different_slots_is_neither_a_copy_nor_a_repeat(spark, catalogs):
+    rows = [
+        small.log_row(1, "2023-01-01", "Morning", "note", moves=["Sweep"]),
+        small.log_row(2, "2023-01-02", "Morning", "note", moves=["", "", "Sweep"]),
+        small.log_row(3, "2023-01-01", "Morning", "note", moves=["", "Sweep"], sheet_id=2),
+    ]
+    scores = score_sheets(small.log(spark, rows), catalogs)
+    assert rows_of(scores, "copied_rows", "repeated_slots") == [(0, 0), (0, 0)]
