@@ -6,7 +6,8 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 from matledger import commands
 from matledger.jobs.marts import DASHBOARD_TABLES
@@ -46,9 +47,15 @@ def _parser() -> ArgumentParser:
     seed = add("seed", commands.seed, data, root, tier, stamp)
     seed.add_argument("--unique-names", action="store_true", help="refuse a name listed twice")
 
+    extend = add("extend", commands.extend, root, tier, stamp)
+    extend.add_argument("--additions", type=Path, required=True, help="JSON file of new entries")
+
     weekly = add("weekly", commands.weekly, data, root, tier, stamp)
     weekly.add_argument("--operation", choices=OPERATIONS, default="all")
 
+    catch_up = add("catch-up", commands.catch_up, data, root, tier)
+    catch_up.add_argument("--first-day", type=date.fromisoformat, required=True, help="a Sunday")
+
     ingest = add("ingest", commands.ingest, root, tier, stamp)
     ingest.add_argument("--exports", required=True, help="folder of exported worksheets")
     ingest.add_argument("--worksheet", default=LOG_WORKSHEET)
@@ -71,13 +78,16 @@ def _parser() -> ArgumentParser:
     repair = add("repair", commands.repair, root, tier)
     repair.add_argument("--skill-type", choices=SKILL_TYPES, default="move")
 
+    add("set-aside", commands.set_aside, root, tier)
+
     sample = add("sample", commands.sample, root)
     sample.add_argument("--one-in", type=int, default=10)
     sample.add_argument("--seed", type=int, default=0)
 
-    dashboard = add("dashboard", commands.dashboard, root, tier)
-    dashboard.add_argument("--sheet", type=int, required=True)
-    dashboard.add_argument("--view", default="Overall", help="Overall or a year")
+    sheet = _shared("--sheet", type=int, required=True)
+    view = _shared("--view", default="Overall", help="Overall or a year")
+    add("dashboard", commands.dashboard, root, tier, sheet, view)
+    add("page", commands.page, root, tier, sheet, view)
 
     publish = add("publish", commands.publish, root, tier)
     publish.add_argument("--url", required=True, help="JDBC URL of the database")

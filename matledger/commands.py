@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import json
 import os
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from matledger.jobs import edits, exports, loads, marts, setup, upkeep
+from matledger.jobs import backfill, catalogs, edits, exports, loads, marts, setup, upkeep
 from matledger.jobs.weekly import run_weekly, tier_warehouse
 from matledger.operators.constraints import audit
 from matledger.plans.index import all_queries
@@ -38,6 +39,18 @@ def seed(options: Namespace) -> None:
     )
 
 
+def extend(options: Namespace) -> None:
+    """Add classes, positions or moves to the catalogs, so that sheets that name them can load.
+
+    The additions are JSON such as {"move": [{"name": "Knee Tap", "type": "Throw"}]}. Names that
+    are listed already are skipped.
+    """
+    additions = json.loads(options.additions.read_text(encoding="utf-8"))
+    added = catalogs.extend_catalogs(_warehouse(options), additions, options.load_time)
+    for kind, count in added.items():
+        print(f"Added {count} to the {kind} catalog")
+
+
 def weekly(options: Namespace) -> None:
     """Create missing tables, load the handed-in sheets, and rebuild the marts.
 
@@ -47,6 +60,17 @@ def weekly(options: Namespace) -> None:
     run_weekly(_session(), source, root, options.operation, options.tier, options.load_time)
 
 
+def catch_up(options: Namespace) -> None:
+    """Make up for missed weekly loads from the log and its edits, and rebuild the marts.
+
+    The table backfill_runs says what each run made of each sheet.
+    """
+    warehouse, source = _warehouse(options), _data(options)
+    log, changes = source["attendance_log"], source["log_edits"]
+    backfill.backfill_loads(warehouse, log, changes, options.first_day)
+    marts.rebuild_marts(warehouse)
+
+
 def ingest(options: Namespace) -> None:
     """Load each sheet's newest faultless CSV export, and rebuild the marts.
 
@@ -115,6 +139,13 @@ def repair(options: Namespace) -> None:
     marts.rebuild_marts(warehouse)
 
 
+def set_aside(options: Namespace) -> None:
+    """Move fact rows with dangling references to <fact>_set_aside, and rebuild the marts."""
+    warehouse = _warehouse(options)
+    upkeep.repair_dangling(warehouse, warehouse.snapshot())
+    marts.rebuild_marts(warehouse)
+
+
 def sample(options: Namespace) -> None:
     """Replace the dev tier's tables with a random share of the prod tier's athletes."""
     prod = tier_warehouse(_session(), options.warehouse, "prod").snapshot()
@@ -129,6 +160,13 @@ def dashboard(options: Namespace) -> None:
     pages.show(truncate=False, vertical=True)
 
 
+def page(options: Namespace) -> None:
+    """Print every tile, month, bar and headline of one athlete's page, as lines of JSON."""
+    elements = marts.read_page(_warehouse(options).snapshot(), options.sheet, options.view)
+    for element in elements.orderBy("section", "sort_order", "label").toLocalIterator():
+        print(json.dumps(element.asDict(), ensure_ascii=False))
+
+
 def publish(options: Namespace) -> None:
     """Copy tables to the database that a dashboard reads, replacing all of them or none.
 

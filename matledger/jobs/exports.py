@@ -12,8 +12,8 @@ from matledger.operators.stacking import stack
 from matledger.operators.validation import load_faults, passing_rows
 from matledger.operators.worksheets import (
     EXPORT,
+    file_faults,
     files_of,
-    header_faults,
     newest_exports,
     parse_worksheets,
     records_of,
@@ -26,6 +26,7 @@ from matledger.sources.warehouse import Warehouse
 
 EXPORT_FAULTS = "export_faults"
 PUBLISHED_EXPORTS = "published_exports"
+RECORD_ORDER = ("export_id", "record_no")
 
 
 class ParsedExports(NamedTuple):
@@ -36,15 +37,16 @@ class ParsedExports(NamedTuple):
 
 def scan_worksheets(exports: DataFrame) -> DataFrame:
     """Open and parse each file once, into a scratch table that all later steps read."""
+    keep = [column for column in exports.columns if column == "file"]
     with session_defaults(exports.sparkSession, SMALL_FILE_SETTINGS):
-        return materialize(parse_worksheets(exports), "worksheets")
+        return materialize(parse_worksheets(exports, keep), "worksheets")
 
 
 def parse_exports(exports: DataFrame, catalogs: Tables) -> ParsedExports:
     """The files, their records, and the faults of their headers and cells."""
     parsed = scan_worksheets(exports)
     files, records = files_of(parsed), records_of(parsed)
-    faults = stack([header_faults(files), load_faults(records, catalogs, unit="export_id")])
+    faults = stack([file_faults(parsed), load_faults(records, catalogs, unit="export_id")])
     return ParsedExports(files.select(*EXPORT), records, faults)
 
 
@@ -54,9 +56,8 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, load_time: datetime
     ``published_exports`` remembers the file that each sheet shows, so that one already loaded, or
     an older one, changes nothing. Why files failed is published as ``export_faults``.
     """
-    stored = warehouse.snapshot()
     with warehouse.publishing() as draft:
-        files, records, faults = parse_exports(exports, stored)
+        files, records, faults = parse_exports(exports, draft)
         passing = passing_rows(files, report_faults(draft, EXPORT_FAULTS, faults), "export_id")
         draft.create(PUBLISHED_EXPORTS, files.schema)
         shown = draft[PUBLISHED_EXPORTS]
@@ -64,4 +65,4 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, load_time: datetime
         newer = draft[PUBLISHED_EXPORTS].join(shown, "export_id", "anti")
         if not newer.isEmpty():
             rows = records.join(newer, "export_id", "semi")
-            replace_sheets(draft, stored, newer, rows, ["export_id", "record_no"], load_time)
+            replace_sheets(draft, newer, rows, RECORD_ORDER, load_time)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import operator
 from collections import ChainMap
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.constraints import EXAMPLES_SHOWN, enforce_fact_constraints
@@ -26,7 +25,7 @@ from matledger.operators.facts import (
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
 from matledger.operators.validation import load_faults, passing_rows, refused_rows
-from matledger.schemas import CELLS, FACTS, SCHEMAS, SKILLS, Tables
+from matledger.schemas import AUDIT_COLUMNS, CELLS, FACTS, SCHEMAS, SKILLS, Tables
 from matledger.session import map_concurrently
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Warehouse
@@ -46,20 +45,15 @@ class RowCounts(NamedTuple):
     inserted: int
 
 
-def refresh_sheets(
-    warehouse: Warehouse, log: DataFrame, load_time: datetime, stored: Tables | None = None
-) -> None:
+def refresh_sheets(warehouse: Warehouse, log: DataFrame, load_time: datetime) -> None:
     """Replace the facts of each sheet of the log that has no fault; other sheets keep theirs.
 
-    Why sheets failed is published with the facts, as ``load_faults``. The load starts from the
-    base tables in ``stored``, by default the warehouse's own.
+    Why sheets failed is published with the facts, as ``load_faults``.
     """
-    if stored is None:
-        stored = warehouse.snapshot()
     with warehouse.publishing() as draft:
-        faults = report_faults(draft, LOAD_FAULTS, load_faults(log, stored))
+        faults = report_faults(draft, LOAD_FAULTS, load_faults(log, draft))
         sheets = passing_rows(log.select("sheet_id").distinct(), faults)
-        replace_sheets(draft, stored, sheets, passing_rows(log, faults), LOG_ORDER, load_time)
+        replace_sheets(draft, sheets, passing_rows(log, faults), LOG_ORDER, load_time)
 
 
 def preview_refresh(log: DataFrame, stored: Tables) -> DataFrame:
@@ -72,37 +66,31 @@ def preview_refresh(log: DataFrame, stored: Tables) -> DataFrame:
 
 def replace_sheets(
     draft: Draft,
-    stored: Tables,
     sheets: DataFrame,
     rows: DataFrame,
     row_order: Sequence[str],
-    load_time: datetime,
+    load_time: datetime | Column,
 ) -> None:
-    """Write the stored facts with those of ``sheets`` replaced by the validated log ``rows``.
+    """Replace the facts of ``sheets`` with those of the validated log ``rows``.
 
-    The new rows are written and checked on their own first, since rows stored earlier may dangle.
-    New ids follow the greatest one kept, so a repeated load gives the same ids.
+    The old rows are retracted and the new ones appended, so other sheets' rows are not written
+    again. Only the new rows are checked, since rows stored earlier may dangle. New ids follow the
+    greatest one stored, and a repeated load gives the same ids.
     """
     # Both are read by all three facts, so their own joins are done once.
-    inputs = [sheets, normalize_log(rows, stored["class_catalog"], keep=[*row_order, "sheet_id"])]
+    normalized = normalize_log(rows, draft["class_catalog"], keep=[*row_order, "sheet_id"])
+    inputs = [sheets.select("sheet_id"), stamp(normalized, load_time)]
     sheets, normalized = map_concurrently(draft.spark, partial(materialize, label="load"), inputs)
-    staged = stage_facts(normalized, stored, keep=row_order)
-
-    def kept(fact: DataFrame) -> DataFrame:
-        return fact.join(sheets, "sheet_id", "anti")
+    staged = stage_facts(normalized, draft, keep=[*row_order, *AUDIT_COLUMNS])
 
-    def write_new_rows(table: str) -> None:
-        last_id = 0
-        if table in _SKILL_OF_FACT:
-            per_sheet = stored[table].groupBy("sheet_id").agg(F.max("id").alias("id"))
-            last_id = kept(per_sheet).agg(F.max("id")).first()[0] or 0
-        _overwrite_fact(draft, table, staged[table], row_order, load_time, last_id + 1)
+    def write_new_rows(table: str) -> DataFrame:
+        draft.retract(table, sheets)
+        num_old = len(draft.folders(table))
+        _append_fact(draft, table, staged[table], row_order)
+        return draft.read(table, draft.folders(table)[num_old:])
 
-    map_concurrently(draft.spark, write_new_rows, FACTS)
-    new = ChainMap({table: draft[table] for table in FACTS}, stored)
-    old = {table: kept(stored[table]) for table in FACTS}
-    last_steps = [partial(enforce_fact_constraints, new), partial(draft.append_all, old)]
-    map_concurrently(draft.spark, operator.call, last_steps)
+    new = dict(zip(FACTS, map_concurrently(draft.spark, write_new_rows, FACTS)))
+    enforce_fact_constraints(ChainMap(new, draft))
 
 
 def reload_fact(
@@ -114,7 +102,9 @@ def reload_fact(
     with warehouse.publishing() as draft:
         faults = report_faults(draft, LOAD_FAULTS, load_faults(log, catalogs))
         staged = _stage(passing_rows(log, faults), catalogs)
-        return _overwrite_fact(draft, table, staged[table], LOG_ORDER, load_time, first_id=1)
+        draft.create(table, SCHEMAS[table])
+        stamped = stamp(staged[table], load_time)
+        return RowCounts(draft.truncate(table), _append_fact(draft, table, stamped, LOG_ORDER))
 
 
 def quarantine_rows(warehouse: Warehouse, log: DataFrame, catalogs: Tables) -> None:
@@ -164,16 +154,8 @@ def _stage(log: DataFrame, catalogs: Tables) -> Tables:
     return stage_facts(normalize_log(log, catalogs["class_catalog"]), catalogs, keep=LOG_ORDER)
 
 
-def _overwrite_fact(
-    draft: Draft,
-    table: str,
-    rows: DataFrame,
-    row_order: Sequence[str],
-    load_time: datetime,
-    first_id: int,
-) -> RowCounts:
+def _append_fact(draft: Draft, table: str, rows: DataFrame, row_order: Sequence[str]) -> int:
     if table in _SKILL_OF_FACT:
-        rows = number_skill_rows(rows, _SKILL_OF_FACT[table], row_order, first_id)
-    stamped = stamp(rows, load_time).select(SCHEMAS[table].names)
-    draft.create(table, SCHEMAS[table])
-    return RowCounts(draft.truncate(table), draft.append(table, stamped))
+        first_id = draft.greatest_id(table) + 1
+        rows = number_skill_rows(rows, _SKILL_OF_FACT[table], row_order, first_id, AUDIT_COLUMNS)
+    return draft.append(table, rows.select(SCHEMAS[table].names))

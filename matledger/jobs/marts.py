@@ -45,6 +45,11 @@ def read_dashboard(
     return reports.dashboard_pages(tables, tables[LOAD_TIMES], view)
 
 
+def read_page(stored: Tables, sheet_id: int | None = None, view: str | None = None) -> DataFrame:
+    """Every tile, month, bar and headline of one page or of all, from the stored marts alone."""
+    return reports.page_elements({name: _of_sheet(stored[name], sheet_id) for name in MARTS}, view)
+
+
 def read_metric(stored: Tables, sheet_id: int, metric_name: str, view: str) -> int:
     """One attendance metric of one sheet. A missing or null metric is a ``LookupError``."""
     return reports.metric_value(_of_sheet(stored[ATTENDANCE_MART], sheet_id), metric_name, view)

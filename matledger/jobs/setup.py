@@ -12,7 +12,7 @@ from matledger.operators.validation import repeated_catalog_names
 from matledger.schemas import BASE_TABLES, CATALOGS, SCHEMAS, Tables
 from matledger.session import map_concurrently
 from matledger.sources.namespace import drop_namespace
-from matledger.sources.warehouse import Warehouse
+from matledger.sources.warehouse import Draft, Warehouse
 
 
 def create_tables(
@@ -20,11 +20,15 @@ def create_tables(
 ) -> None:
     """Create the typed base tables that are missing, filled from ``source`` where it has them."""
     with warehouse.publishing() as draft:
-        missing = [table for table in names if table not in draft]
-        for table in missing:
-            draft.create(table, SCHEMAS[table])
-        if source is not None:
-            draft.append_all({table: source[table] for table in missing if table in source})
+        add_missing_tables(draft, {} if source is None else source, names)
+
+
+def add_missing_tables(draft: Draft, source: Tables, names: Iterable[str] = BASE_TABLES) -> None:
+    """As :func:`create_tables`, within a version that is being written."""
+    missing = [table for table in names if table not in draft]
+    for table in missing:
+        draft.create(table, SCHEMAS[table])
+    draft.append_all({table: source[table] for table in missing if table in source})
 
 
 def seed_catalogs(

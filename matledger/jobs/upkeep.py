@@ -1,16 +1,27 @@
-"""Occasional jobs: repairing double counts and making a small copy for development."""
+"""Occasional jobs: repairing stored facts and making a small copy for development."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from matledger.operators.models import first_entries
-from matledger.operators.repairs import without_double_counts
+from matledger.operators.repairs import (
+    DANGLING_REASONS,
+    with_dangling_reason,
+    without_double_counts,
+)
 from matledger.operators.sampling import sample_sheets
+from matledger.operators.stacking import stack
 from matledger.schemas import FACTS, SCHEMAS, Skill, Tables
+from matledger.session import map_concurrently
+from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Warehouse
 
 SAMPLED_SHEETS = "sampled_sheets"
+SET_ASIDE = {fact: f"{fact}_set_aside" for fact in FACTS}
 
 
 def repair_double_counts(warehouse: Warehouse, tables: Tables, skill: Skill) -> None:
@@ -24,6 +35,32 @@ def repair_double_counts(warehouse: Warehouse, tables: Tables, skill: Skill) ->
         )
 
 
+def repair_dangling(warehouse: Warehouse, tables: Tables) -> None:
+    """Publish the three facts without the rows whose references dangle.
+
+    In the same version those rows are added to ``<fact>_set_aside`` with their ``reason``, so no
+    row is ever lost. Repairing the result again sets nothing more aside.
+    """
+    with warehouse.publishing() as draft:
+
+        def repair(fact: str) -> None:
+            judged = materialize(with_dangling_reason(tables, fact), "judged-facts")
+            dangling, aside = judged.where(F.col("reason").isNotNull()), SET_ASIDE[fact]
+            draft.append(aside, dangling.exceptAll(draft[aside]) if aside in draft else dangling)
+            draft.replace(fact, judged.where(F.col("reason").isNull()).drop("reason"))
+
+        map_concurrently(warehouse.spark, repair, FACTS)
+
+
+def dangling_summary(stored: Tables) -> DataFrame:
+    """Per fact and sheet, the rows that :func:`repair_dangling` kept, and set aside by reason."""
+    parts = [stored[fact].select(F.lit(fact), "sheet_id", F.lit("kept")) for fact in FACTS]
+    parts += [stored[SET_ASIDE[fact]].select(F.lit(fact), "sheet_id", "reason") for fact in FACTS]
+    fates = stack(part.toDF("table_name", "sheet_id", "fate") for part in parts)
+    counts = (F.count_if(F.col("fate") == f).alias(f"num_{f}") for f in ("kept", *DANGLING_REASONS))
+    return fates.groupBy("table_name", "sheet_id").agg(*counts)
+
+
 def copy_sample(
     warehouse: Warehouse, tables: Tables, one_in: int = 10, seed: int = 0, whole: Iterable[str] = ()
 ) -> None:

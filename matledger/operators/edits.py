@@ -6,6 +6,8 @@ and then ``edit_id``; both are null for the original, which therefore comes firs
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def original_versions(log: DataFrame) -> DataFrame:
     )
 
 
-def edited_versions(edits: DataFrame) -> DataFrame:
+def edited_versions(edits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Edits as versions. Any operation but ``delete`` sets the whole row."""
     is_delete = (F.col("op") == "delete").alias("is_delete")
-    return edits.select("row_no", "sheet_id", *CELLS, *VERSION_ORDER, is_delete)
+    return edits.select("row_no", "sheet_id", *CELLS, *VERSION_ORDER, is_delete, *keep)
 
 
 def superseding_versions(versions: DataFrame, current: DataFrame) -> DataFrame:

@@ -13,7 +13,17 @@ from matledger.operators.models import class_details, first_entries
 from matledger.operators.ordering import number_rows
 from matledger.operators.ranking import first_rows, leading_rows
 from matledger.operators.stacking import stack
-from matledger.schemas import CELLS, MOVE, POSITION, SKILL_TYPES, SKILLS, VISIT, Skill, Tables
+from matledger.schemas import (
+    AUDIT_COLUMNS,
+    CELLS,
+    MOVE,
+    POSITION,
+    SKILL_TYPES,
+    SKILLS,
+    VISIT,
+    Skill,
+    Tables,
+)
 from matledger.sources.scratch import materialize
 
 ROW_COUNTS = {
@@ -23,11 +33,11 @@ ROW_COUNTS = {
 }
 
 
-def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
+def stamp(rows: DataFrame, load_time: datetime | Column) -> DataFrame:
     """Set both audit columns. All tables of a load share one time, which must have a zone."""
-    if load_time.tzinfo is None:
+    if isinstance(load_time, datetime) and load_time.tzinfo is None:
         raise ValueError("The load time needs a time zone")
-    return rows.withColumns(dict.fromkeys(("created_at", "updated_at"), F.lit(load_time)))
+    return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.lit(load_time)))
 
 
 def attendance_rows(normalized: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,11 +80,15 @@ def facts_in_one_table(normalized: DataFrame, catalogs: Tables) -> DataFrame:
 
 
 def number_skill_rows(
-    rows: DataFrame, skill: Skill, row_order: Sequence[str] = ("row_no",), start: int = 1
+    rows: DataFrame,
+    skill: Skill,
+    row_order: Sequence[str] = ("row_no",),
+    start: int = 1,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give staged skill rows gap-free ids: all first slots in sheet order, then all second ones."""
     numbered = number_rows(rows, ["slot", *row_order, "class_id", skill.id_column], start=start)
-    return numbered.select("id", *VISIT, skill.id_column)
+    return numbered.select("id", *VISIT, skill.id_column, *keep)
 
 
 def unseen_attendance(log: DataFrame, classes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -83,14 +97,14 @@ def unseen_attendance(log: DataFrame, classes: DataFrame, stored: DataFrame) ->
     return attendance_rows(first_rows(keyed, VISIT, "row_no")).join(stored, list(VISIT), "anti")
 
 
-def rows_per_sheet(facts: Tables) -> DataFrame:
+def rows_per_sheet(facts: Tables, by: Sequence[str] = ("sheet_id",)) -> DataFrame:
     """How many rows each sheet has in each of the three facts."""
     tagged = [
-        facts[table].select("sheet_id", F.lit(1).alias(column))
+        facts[table].select(*by, F.lit(1).alias(column))
         for table, column in ROW_COUNTS.items()
     ]
     counts = [F.count(column).alias(column) for column in ROW_COUNTS.values()]
-    return stack(tagged, fill_missing=True).groupBy("sheet_id").agg(*counts)
+    return stack(tagged, fill_missing=True).groupBy(*by).agg(*counts)
 
 
 def compare_facts(new: Tables, old: Tables) -> DataFrame:

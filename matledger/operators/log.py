@@ -6,7 +6,6 @@ enough, and otherwise shuffles and splits the hot names.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,20 +16,6 @@ from matledger.operators.stacking import stack
 from matledger.schemas import CATALOGS, CELLS, SKILLS, Skill, Tables
 
 
-def normalize_headers(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Give a sheet that was read with its own headers the columns of the log, as text.
-
-    ``Move #1`` becomes ``move1``. Columns other than the cells and ``keep`` are dropped. Missing
-    and colliding headers are a ``ValueError``.
-    """
-    names = [re.sub(r"\W", "", header.lower()) for header in sheet.columns]
-    missing = [name for name in (*keep, *CELLS) if name not in names]
-    repeated = sorted({name for name in names if names.count(name) > 1})
-    if missing or repeated:
-        raise ValueError(f"Headers missing: {missing}; headers repeated: {repeated}")
-    return sheet.toDF(*names).select(*keep, *(F.col(cell).cast("string") for cell in CELLS))
-
-
 def blank_cells_to_null(log: DataFrame) -> DataFrame:
     """Turn every cell that is exactly ``""`` into null."""
     return log.withColumns({cell: blank_to_null(F.col(cell)) for cell in CELLS})

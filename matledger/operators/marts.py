@@ -13,7 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matledger.functions.periods import month_index, month_start, periods_of, periods_of_year
+from matledger.functions.periods import (
+    month_index,
+    month_label,
+    month_start,
+    periods_of,
+    periods_of_year,
+)
 from matledger.operators.constraints import null_counts
 from matledger.operators.models import attendance_model, class_details, skill_model, skill_names
 from matledger.operators.stacking import stack
@@ -49,6 +55,13 @@ def attendance_mart(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
     return roll_up_months(class_totals(tables, [*by, "month_index"]), by)
 
 
+def monthly_class_metric(attendance: DataFrame) -> DataFrame:
+    """The rows of each athlete's attendance mart that count a month's classes. Needs no catalog."""
+    months = attendance.groupBy("sheet_id", F.trunc("date", "month").alias("month")).count()
+    labels = [F.lit(CLASSES), F.lit("month"), month_label("month")]
+    return months.select("sheet_id", *labels, "count").toDF("sheet_id", *METRIC_COLUMNS)
+
+
 def roll_up_months(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     """The attendance mart from one row of :func:`class_totals` per group and month."""
     periods = periods_of(month_start(F.col("month_index")))

@@ -1,4 +1,4 @@
-"""Undoing the double counting that a name listed twice in a skill catalog causes."""
+"""Mending stored facts: rows that are counted twice, and rows whose references dangle."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from matledger.operators.marts import yearly_skill_counts
 from matledger.operators.ranking import first_rows
+from matledger.operators.skew import summarize_for_join
 from matledger.operators.stacking import stack
-from matledger.schemas import VISIT, Skill, Tables
+from matledger.schemas import SKILLS, VISIT, Skill, Tables
+
+# In the order in which they apply.
+DANGLING_REASONS = ("unknown_class", "unknown_skill", "no_attendance")
 
 
 def without_double_counts(tables: Tables, skill: Skill) -> DataFrame:
@@ -39,3 +43,18 @@ def repair_effect(stored: Tables, repaired: Tables, skill: Skill) -> DataFrame:
     ]
     years = stack(counts, fill_missing=True).withColumn("year", F.col("year").cast("string"))
     return years.groupBy(skill.name, "year").agg(*(F.sum(side).alias(side) for side in sides))
+
+
+def with_dangling_reason(tables: Tables, fact: str) -> DataFrame:
+    """A fact's rows with the first ``reason`` why a reference dangles, or a null one."""
+    parents = [tables["class_catalog"].select("id").toDF("class_id")]
+    for skill in SKILLS:
+        if skill.fact == fact:
+            parents.append(tables[skill.catalog].select("id").toDF(skill.id_column))
+            parents.append(tables["class_attendance"].select(*VISIT))
+    rows, reasons = tables[fact], []
+    for reason, keys in zip(DANGLING_REASONS, parents):
+        known = summarize_for_join(keys, keys.columns).withColumnRenamed("num_rows", reason)
+        rows = rows.join(known, keys.columns, "left")
+        reasons.append(F.when(F.col(reason).isNull(), reason))
+    return rows.select(*tables[fact].columns, F.coalesce(*reasons).alias("reason"))

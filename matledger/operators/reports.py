@@ -197,6 +197,38 @@ def dashboard_pages(marts: Tables, loaded: DataFrame, view: str | None = None) -
     )
 
 
+def page_elements(marts: Tables, view: str | None = None) -> DataFrame:
+    """One row per sheet, view with attendance, and tile, month, bar or headline of that page."""
+    page = ["sheet_id", VIEW]
+
+    def elements(
+        rows: DataFrame, section: Column | str, label: Column, **shown: Column
+    ) -> DataFrame:
+        named = (column.alias(name) for name, column in shown.items())
+        return rows.select(*page, F.lit(section).alias("section"), label.alias("label"), *named)
+
+    tiled = kpis(marts[ATTENDANCE_MART], view)
+    numbers = tiled.unpivot(page, ["classes_attended", "class_hours"], "label", "value")
+    months = classes_per_month(marts[ATTENDANCE_MART], view)
+    counts = skill_counts(marts, view=view).join(tiled, page, "semi")
+    charts = (
+        F.when(F.col("skill_type") == POSITION.name, F.lit(["positions"]))
+        .when(F.col("rank") < TOP_TEN, F.lit(["all_moves", "top_moves"]))
+        .otherwise(F.lit(["all_moves"]))
+    )
+    bar = {"value": F.col(TIMES_PRACTICED), "sort_order": F.col("sort_order")}
+    parts = [
+        elements(tiled, "tiles", F.lit("time_spent_training"), text=F.col("time_spent_training")),
+        elements(numbers, "tiles", F.col("label"), value=F.col("value")),
+        elements(months, "months", F.concat_ws("-", "year", "month"), value=F.col("num_classes")),
+        elements(full_charts(counts), F.explode(charts), F.col("skill"), **bar),
+        elements(headlines(counts), "headlines", F.col("skill_type"), text=F.col("headline")),
+    ]
+    return stack(parts, fill_missing=True).select(
+        *page, "section", "label", "value", "text", "sort_order"
+    )
+
+
 def _is_period(period: Column) -> Column:
     category, value = (F.col(part) == period[part] for part in PERIOD)
     return category & value

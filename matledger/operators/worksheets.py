@@ -64,6 +64,15 @@ def header_faults(inspected: DataFrame) -> DataFrame:
     )
 
 
+def file_faults(parsed: DataFrame) -> DataFrame:
+    """The faults of the files' headers and, where they came from a folder, of their names."""
+    faults = header_faults(files_of(parsed))
+    if "file" not in parsed.columns:
+        return faults
+    misnamed = parsed.where(F.col("export_id").isNull())
+    return faults.union(misnamed.select("export_id", F.lit("misnamed_file"), "file", F.lit(1)))
+
+
 def parse_worksheets(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every file as rows numbered by ``record_no``, in one pass over its text.
 
@@ -95,8 +104,8 @@ def parse_worksheets(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def files_of(parsed: DataFrame) -> DataFrame:
-    """The one row per file of :func:`parse_worksheets`."""
-    return parsed.where(F.col("record_no") == 0)
+    """The one row per well-named file of :func:`parse_worksheets`."""
+    return parsed.where((F.col("record_no") == 0) & F.col("export_id").isNotNull())
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matledger.jobs import edits, marts
+from matledger.jobs.backfill import BACKFILL_RUNS, backfill_loads
 from matledger.jobs.loads import preview_refresh
-from matledger.jobs.upkeep import repair_double_counts
+from matledger.jobs.setup import create_tables
+from matledger.jobs.upkeep import dangling_summary, repair_dangling, repair_double_counts
 from matledger.operators.repairs import repair_effect
 from matledger.schemas import MOVE
 from matledger.sources.tables import open_tables, scratch_warehouse
@@ -39,6 +41,21 @@ def merge_log_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return edits.read_log(warehouse.snapshot())
 
 
+def backfill_weekly_loads(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 12)
+) -> DataFrame:
+    """Catch up on missed weekly runs, and say what each made of every sheet that it handled.
+
+    Runs are at noon in New York, weekly from ``first_day``, and see the log with the edits received
+    by then. The first handles the log's sheets, and each those with new edits. A sheet is
+    ``loaded``, or has ``failed`` and keeps its facts; the counts are its rows after that run.
+    """
+    tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "backfill")
+    create_tables(warehouse, tables)
+    backfill_loads(warehouse, tables["attendance_log"], tables["log_edits"], first_day)
+    return warehouse.snapshot()[BACKFILL_RUNS]
+
+
 def log_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each edited row and when it was valid, to explain past reports.
 
@@ -76,3 +93,14 @@ def repair_double_counted_moves(spark: SparkSession, data_dir: str) -> DataFrame
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "repair")
     repair_double_counts(warehouse, tables, MOVE)
     return repair_effect(tables, warehouse.snapshot(), MOVE)
+
+
+def repair_dangling_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the fact rows whose class, skill or attendance does not exist, and keep the rest.
+
+    One row per fact and sheet, counting the rows kept and those set aside under the first reason
+    that applies. Afterwards the stored facts keep all their declared references.
+    """
+    warehouse = scratch_warehouse(spark, "repair")
+    repair_dangling(warehouse, open_tables(spark, data_dir))
+    return dangling_summary(warehouse.snapshot())

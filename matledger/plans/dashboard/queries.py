@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matledger.functions import periods, views
-from matledger.jobs.marts import read_dashboard, rebuild_marts
+from matledger.jobs.marts import read_dashboard, read_page, rebuild_marts
 from matledger.operators import marts, reports
 from matledger.operators.ranking import TOP_TEN
 from matledger.operators.reports import VIEW
 from matledger.schemas import SHEET
+from matledger.sources.namespace import folder_namespace, open_namespace
 from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 
 # Two spellings of the overall view, two years with classes, one without, and a month.
@@ -33,6 +35,25 @@ def dashboard_report(
     return read_dashboard(warehouse.snapshot(), sheet_id, view)
 
 
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    sheet_id: int | None = None,
+    view: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Store the marts of a namespace, and serve from them every element of each athlete's page.
+
+    One row per sheet, view and tile, month, headline or bar of the three charts; ``section`` and
+    ``label`` say which. ``namespace`` names where the six base tables are registered; without one,
+    those of ``data_dir`` are registered for the length of the call.
+    """
+    warehouse = scratch_warehouse(spark, "page")
+    with nullcontext(namespace) if namespace else folder_namespace(spark, data_dir) as name:
+        rebuild_marts(warehouse, open_namespace(spark, name))
+    return read_page(warehouse.snapshot(), sheet_id, view)
+
+
 def metric_lookup(
     spark: SparkSession, data_dir: str, requested: Sequence[str] = EXAMPLE_VIEWS
 ) -> DataFrame:
@@ -73,12 +94,12 @@ def classes_per_month(spark: SparkSession, data_dir: str, view: str | None = Non
     Each active month appears under ``Overall`` and under its own year. Idle months have no row, and
     ``year`` and the two-digit ``month`` are text.
     """
-    return reports.classes_per_month(_attendance_mart(spark, data_dir), view)
+    return reports.classes_per_month(_monthly_classes(spark, data_dir), view)
 
 
 def split_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's active months, with the series and the axis position that each is drawn at."""
-    months = marts.select_metric(_attendance_mart(spark, data_dir), marts.CLASSES, "month")
+    months = _monthly_classes(spark, data_dir)
     year, month = periods.split_month_label(F.col("aggregation_value"))
     return months.select("sheet_id", "aggregation_value", year.alias("year"), month.alias("month"))
 
@@ -151,5 +172,9 @@ def _attendance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.attendance_mart(open_tables(spark, data_dir), by=SHEET)
 
 
+def _monthly_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.monthly_class_metric(read_table(spark, data_dir, "class_attendance"))
+
+
 def _tile(spark: SparkSession, data_dir: str, tile: str, view: str | None) -> DataFrame:
     return reports.kpis(_attendance_mart(spark, data_dir), view).select("sheet_id", VIEW, tile)

@@ -35,7 +35,7 @@ def worksheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = scan_worksheets(_export_files(spark, data_dir))
     with scratch_warehouse(spark, "scan").publishing() as draft:
-        report_faults(draft, EXPORT_FAULTS, worksheets.header_faults(worksheets.files_of(parsed)))
+        report_faults(draft, EXPORT_FAULTS, worksheets.file_faults(parsed))
     return worksheets.records_of(parsed)
 
 

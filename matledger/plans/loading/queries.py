@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matledger.functions import cells
-from matledger.jobs import loads
+from matledger.jobs import catalogs, loads
 from matledger.jobs.setup import create_tables
 from matledger.jobs.weekly import run_weekly
 from matledger.operators import facts, log
@@ -17,6 +17,15 @@ from matledger.plans import DEFAULT_LOAD_TIME
 from matledger.schemas import CELLS, MOVE, POSITION, Skill, skill_named
 from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 
+EXAMPLE_ADDITIONS = {
+    "move": [
+        {"name": name, "type": "Throw"}
+        for name in ("Lantern Spin", "Twin Bellows", "Tinker's Latch", "Millstone Drop")
+    ],
+    "position": [{"name": "Bellows Seat"}],
+    "class": [{"name": "free rounds", "type": "Solo", "duration": 60, "location": "Online"}],
+}
+
 
 def weekly_refresh(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
@@ -42,10 +51,30 @@ def full_refresh(
     sheet has ``deleted_rows``. The other counts come from the published facts.
     """
     tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "refresh")
-    loads.refresh_sheets(warehouse, tables["attendance_log"], load_time, stored=tables)
+    create_tables(warehouse, tables)
+    loads.refresh_sheets(warehouse, tables["attendance_log"], load_time)
     return loads.refresh_summary(tables["attendance_log"], tables, warehouse.snapshot())
 
 
+def extend_catalogs(
+    spark: SparkSession,
+    data_dir: str,
+    additions: catalogs.Additions = EXAMPLE_ADDITIONS,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+) -> DataFrame:
+    """Add names to the catalogs and load the log, so that sheets that failed on them now pass.
+
+    One row per ``catalog`` and entry. New entries are ``added`` with ids after the greatest in use,
+    and names that are listed already are skipped. ``num_fact_rows`` counts the entry's attendance,
+    move or position rows after the load.
+    """
+    tables, warehouse = open_tables(spark, data_dir), scratch_warehouse(spark, "extended")
+    create_tables(warehouse, tables)
+    catalogs.extend_catalogs(warehouse, additions, load_time)
+    loads.refresh_sheets(warehouse, tables["attendance_log"], load_time)
+    return catalogs.catalog_usage(tables, warehouse.snapshot())
+
+
 def load_class_attendance(
     spark: SparkSession, data_dir: str, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,9 @@ from matledger.operators.facts import rows_per_sheet
 from matledger.operators.log import catalog_entries
 from matledger.operators.stacking import stack
 from matledger.plans import DEFAULT_LOAD_TIME
-from matledger.schemas import BASE_TABLES, CATALOGS, FACTS, VISIT, Tables
+from matledger.schemas import CATALOGS, FACTS, VISIT, Tables
 from matledger.sources.database import Database
-from matledger.sources.namespace import register_tables
+from matledger.sources.namespace import folder_namespace, open_namespace
 from matledger.sources.tables import open_tables, read_catalog, read_table, scratch_warehouse
 from matledger.sources.warehouse import Warehouse
 
@@ -127,9 +126,8 @@ def _with_attendance(spark: SparkSession, data_dir: str, database: Database | No
 
 
 def _in_new_namespace(warehouse: Warehouse) -> Tables:
-    namespace = f"matledger_{uuid.uuid4().hex}"
-    register_tables(warehouse.snapshot(), namespace)
-    return {table: warehouse.spark.table(f"{namespace}.{table}") for table in BASE_TABLES}
+    with folder_namespace(warehouse.spark, warehouse.root) as namespace:
+        return open_namespace(warehouse.spark, namespace)
 
 
 def _inventory(tables: Tables) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matledger.operators.worksheets import log_exports
 from matledger.schemas import MOVE
 from matledger.sources.tables import open_tables, read_table, scratch_warehouse
 from matledger.streaming import edits, ingest, matching, metrics
-from matledger.streaming.arrivals import replay_table
+from matledger.streaming.arrivals import replay_exports, replay_table
 from matledger.streaming.publishing import StreamJob
 
 
@@ -28,8 +27,8 @@ def stream_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A sheet shows its newest faultless file, in whatever order files arrive. One row per sheet;
     ``export_id`` is null while none of its files has passed.
     """
-    exports = log_exports(replay_table(spark, data_dir, "sheet_exports"))
-    return _result(ingest.export_refresh(exports, open_tables(spark, data_dir)))
+    inbox = replay_exports(spark, data_dir)
+    return _result(ingest.export_refresh(inbox, open_tables(spark, data_dir)))
 
 
 def stream_attendance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

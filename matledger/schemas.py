@@ -54,6 +54,7 @@ CELLS = ("date", "class", "notes", *POSITION.slots, *MOVE.slots)
 SHEET = ("sheet_id",)
 VISIT = ("sheet_id", "date", "class_id")
 PERIOD = ("aggregation_category", "aggregation_value")
+AUDIT_COLUMNS = ("created_at", "updated_at")
 METRIC_COLUMNS = ("metric_name", *PERIOD, "metric_value")
 
 CATALOGS = {"class": "class_catalog", "position": POSITION.catalog, "move": MOVE.catalog}
@@ -89,7 +90,7 @@ def _columns(**types: T.DataType) -> T.StructType:
 _ID, _TEXT, _DAY, _INSTANT = T.LongType(), T.StringType(), T.DateType(), T.TimestampType()
 _CELLS = dict.fromkeys(CELLS, _TEXT)
 _VISIT = {"sheet_id": _ID, "date": _DAY, "class_id": _ID}
-_AUDIT = {"created_at": _INSTANT, "updated_at": _INSTANT}
+_AUDIT = dict.fromkeys(AUDIT_COLUMNS, _INSTANT)
 
 SCHEMAS: dict[str, T.StructType] = {
     "attendance_log": _columns(row_no=_ID, sheet_id=_ID, **_CELLS, entered_at=_INSTANT),

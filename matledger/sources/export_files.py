@@ -4,7 +4,7 @@ A file's place says what it is, since CSV has no room for that::
 
     <folder>/worksheet-<name>/<sheet id>_<export id>_<export time in microseconds>.csv
 
-Spark does not see files of zero bytes, so an export without text is written as one empty line.
+A file that is named otherwise has null ids, and is reported instead of loaded.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ LOG_WORKSHEET = "Attendance"
 # Spark's own estimate of 4 MB for opening a file would give a task only a few dozen sheets.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
 
-_FILE_NAME = r"/(-?\d+)_(-?\d+)_(-?\d+)\.csv\z"
+_FILE_NAME = r"\A(-?\d+)_(-?\d+)_(-?\d+)\.csv\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -36,15 +36,32 @@ def worksheet_folder(folder: str, worksheet: str = LOG_WORKSHEET) -> str:
 def read_export_files(
     spark: SparkSession, folder: str, worksheet: str = LOG_WORKSHEET
 ) -> DataFrame:
-    """One row per file: ``export_id``, ``sheet_id``, ``exported_at`` and its ``content``."""
+    """One row per ``file``: ``export_id``, ``sheet_id``, ``exported_at`` and its ``content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    return _as_exports(files.load(worksheet_folder(folder, worksheet)))
+    filled = _as_exports(files.load(worksheet_folder(folder, worksheet)))
+    return filled.union(empty_export_files(spark, folder, worksheet))
+
+
+def empty_export_files(
+    spark: SparkSession, folder: str, worksheet: str = LOG_WORKSHEET
+) -> DataFrame:
+    """The files of zero bytes, which Spark's readers pass over without a word."""
+    uri = _arrow_uri(Folder(spark, worksheet_folder(folder, worksheet)))
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(uri)
+        files = file_system.get_file_info(FileSelector(path))
+        names = [file.base_name for file in files if file.size == 0 and file.extension == "csv"]
+        yield pa.record_batch({"path": pa.array(names, pa.string())})
+
+    files = spark.range(1, numPartitions=1).mapInArrow(list_files, "path string")
+    return _as_exports(files.withColumn("content", F.lit("")))
 
 
 def stream_export_files(
     spark: SparkSession, folder: str, files_per_batch: int, worksheet: str = LOG_WORKSHEET
 ) -> DataFrame:
-    """The rows of :func:`read_export_files` as a stream that picks up new files."""
+    """The rows of :func:`read_export_files` as a stream of new files, but for the empty ones."""
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = files.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
     return _as_exports(files.load(worksheet_folder(folder, worksheet)))
@@ -58,7 +75,7 @@ def unpack_exports(exports: DataFrame, folder: str, worksheet: str = LOG_WORKSHE
     """
     target = Folder(exports.sparkSession, worksheet_folder(folder, worksheet))
     target.create()
-    uri = quote(target.uri, safe="/:@").replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(target)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(uri)
@@ -66,7 +83,7 @@ def unpack_exports(exports: DataFrame, folder: str, worksheet: str = LOG_WORKSHE
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 draft = f"{path}/.{uuid.uuid4().hex}.draft"
                 with file_system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer() or b"\n")
+                    file.write(content.as_buffer())
                 file_system.move(draft, f"{path}/{name}")
             yield batch.select(["name"])
 
@@ -87,13 +104,19 @@ def write_sheets(rows: DataFrame, folder: str) -> None:
     )
 
 
+def _arrow_uri(folder: Folder) -> str:
+    return quote(folder.uri, safe="/:@").replace("s3a://", "s3://", 1)
+
+
 def _as_exports(files: DataFrame) -> DataFrame:
-    sheet_id, export_id, exported_at = (
-        F.regexp_extract("path", _FILE_NAME, group).cast("bigint") for group in (1, 2, 3)
-    )
+    name = F.substring_index("path", "/", -1)
+    parts = [F.regexp_extract(name, _FILE_NAME, group).try_cast("bigint") for group in (1, 2, 3)]
+    is_named = F.forall(F.array(*parts), F.isnotnull)
+    sheet_id, export_id, exported_at = (F.when(is_named, part) for part in parts)
     return files.select(
         export_id.alias("export_id"),
         sheet_id.alias("sheet_id"),
         F.timestamp_micros(exported_at).alias("exported_at"),
-        F.col("content").cast("string"),
+        F.when(is_named, F.col("content").cast("string")).otherwise("").alias("content"),
+        name.alias("file"),
     )

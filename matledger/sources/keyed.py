@@ -6,37 +6,48 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from matledger.operators.ranking import first_rows
 from matledger.sources.warehouse import Draft, Snapshot
 
+_MARKS = StructType().add("_deleted", "boolean").add("_write", "long").add("_range", "long")
+# A range spans 2**3 values of the first key column, so it repeats and Parquet keeps a dictionary.
+_RANGE_BITS = 3
+_MAX_LISTED_RANGES = 100_000
+# Rows that fill fewer groups than this are simply scanned.
+_MANY_GROUPS = 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table stored as its numbered writes, in which the newest row of each ``key`` counts.
 
-    After ``max_writes`` upserts the changes are folded into one folder, which bounds both the
-    number of folders and the number of stored rows per key.
+    Rows lie sorted by the first key column, a number, in small Parquet row groups. A lookup tells
+    the scan which ranges of that column it needs, and the scan skips all other groups.
+
+    After ``max_writes`` upserts the recent folders are folded into one, which bounds both the
+    number of folders and the stored rows per key. An older folder is written again only once the
+    later ones have outgrown it.
     """
 
     name: str
     key: tuple[str, ...]
     max_writes: int = 32
+    rows_per_group: int = 50_000
 
     def read(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a DataFrame of some of the key's columns."""
-        return self._current(tables, matching).drop("_deleted", "_write")
+        return self._current(tables, matching).drop(*_MARKS.names)
 
     def read_flagged(self, tables: Snapshot, flag: str) -> DataFrame:
         """The current rows, with a ``flag`` on those that the latest upsert wrote."""
         is_latest = F.col("_write") == tables.properties[self._counter]
-        return self._current(tables).withColumn(flag, is_latest).drop("_deleted", "_write")
+        return self._current(tables).withColumn(flag, is_latest).drop(*_MARKS.names)
 
     def create(self, draft: Draft, schema: StructType) -> None:
         """Add the table without rows, unless it exists."""
-        marks = [StructField("_deleted", BooleanType()), StructField("_write", LongType())]
-        draft.create(self.name, StructType([*schema, *marks]))
+        draft.create(self.name, StructType([*schema, *_MARKS]))
 
     def upsert(self, draft: Draft, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Insert or replace rows by key, and remove the keys of rows where ``deleted`` holds."""
@@ -57,6 +68,8 @@ class KeyedTable:
             return self._patched(tables).where(~F.col("_deleted"))
         rows = tables[self.name]
         if matching is not None:
+            if sum(sizes) > _MANY_GROUPS * self.rows_per_group:
+                rows = rows.where(self._in_ranges_of(matching))
             rows = rows.join(matching, matching.columns, "semi").select(rows.columns)
         return (self._newest(rows) if len(sizes) > 1 else rows).where(~F.col("_deleted"))
 
@@ -70,8 +83,35 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self.key, F.desc("_write"), "_deleted")
 
+    def _range(self) -> Column:
+        return F.shiftright(F.col(self.key[0]).cast("bigint"), _RANGE_BITS)
+
+    def _in_ranges_of(self, keys: DataFrame) -> Column:
+        """A filter for the scan. Keys in very many ranges need most row groups anyway."""
+        ranges = keys.select(self._range()).dropna().distinct().take(_MAX_LISTED_RANGES + 1)
+        if not 0 < len(ranges) <= _MAX_LISTED_RANGES:
+            return F.lit(bool(ranges))
+        return F.expr(f"_range IN ({', '.join(f'{row[0]}L' for row in ranges)})")
+
     def _write(self, draft: Draft, changes: DataFrame) -> None:
         number = draft.properties[self._counter] = draft.properties.get(self._counter, 0) + 1
-        draft.append(self.name, changes.withColumn("_write", F.lit(number).cast("bigint")))
-        if len(draft.folders(self.name)) > self.max_writes:
-            draft.replace(self.name, self._current(draft))
+        marks = {"_write": F.lit(number).cast("bigint"), "_range": self._range()}
+        written = self._append(draft, changes.withColumns(marks))
+        sizes = draft.folder_sizes(self.name)
+        if len(sizes) > self.max_writes:
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            self._fold(draft, first=next(outgrown, len(sizes) - 2))
+        elif written > _MANY_GROUPS * self.rows_per_group:
+            # Each task sorted its own rows; only sorting them all makes the groups narrow.
+            self._fold(draft, first=len(sizes) - 1)
+
+    def _fold(self, draft: Draft, first: int) -> None:
+        """Make one sorted folder of all from the ``first`` on."""
+        rows = self._newest(draft.read(self.name, draft.folders(self.name)[first:]))
+        draft.keep_folders(self.name, first)
+        kept = rows if first else rows.where(~F.col("_deleted"))
+        self._append(draft, kept.repartitionByRange(*self.key))
+
+    def _append(self, draft: Draft, rows: DataFrame) -> int:
+        options = {"parquet.block.row.count.limit": self.rows_per_group}
+        return draft.append(self.name, rows.sortWithinPartitions(self.key[0]), options)

@@ -1,29 +1,66 @@
-"""Showing a warehouse's tables in the Spark catalog, for people who query them with SQL."""
+"""Tables in a namespace of the Spark catalog: showing a warehouse there, and reading from one."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from matledger.schemas import BASE_TABLES, SCHEMAS, Tables
 from matledger.sources.files import Folder
 from matledger.sources.scratch import scratch_folder
-from matledger.sources.warehouse import Snapshot
+from matledger.sources.tables import open_tables
+from matledger.sources.warehouse import LAYER, RETRACTED, Snapshot
+
+
+def open_namespace(
+    spark: SparkSession, namespace: str, names: Sequence[str] = BASE_TABLES
+) -> Tables:
+    """Registered tables by name. A namespace that lacks any of them is refused."""
+    qualified = {table: _identifier(namespace, table) for table in names}
+    missing = [table for table, name in qualified.items() if not spark.catalog.tableExists(name)]
+    if missing:
+        raise LookupError(f"The namespace {namespace} has no table {', '.join(missing)}")
+    return {table: spark.table(name) for table, name in qualified.items()}
 
 
 def register_tables(snapshot: Snapshot, namespace: str) -> None:
-    """Create the namespace and point a typed external table at each table of the snapshot."""
+    """Create the namespace and show each table of the snapshot in it.
+
+    It becomes a typed external table, or a view if some of its stored rows have been retracted.
+    """
     spark = snapshot.spark
-    home = _quoted(f"{snapshot.root}/_namespace")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {home}")
+    _create_namespace(spark, namespace, f"{snapshot.root}/_namespace")
     for table in snapshot:
-        name, location = _identifier(namespace, table), _quoted(_location(snapshot, table))
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        name, layers = _identifier(namespace, table), snapshot.layers(table)
+        kind = "VIEW" if len(layers) > 1 else "TABLE"
+        if (registered := _registered_as(spark, name)) not in (None, kind):
+            spark.sql(f"DROP {registered} {name}")
+        if kind == "VIEW":
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_visible_rows(snapshot, table)}")
+        else:
+            _point_table(spark, name, snapshot.schema(table), _location(snapshot, table, layers[0]))
+
+
+@contextmanager
+def folder_namespace(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The name of a namespace that shows a folder's or warehouse's tables during a block."""
+    namespace, tables = f"matledger_{uuid.uuid4().hex}", open_tables(spark, data_dir)
+    try:
+        if isinstance(tables, Snapshot):
+            register_tables(tables, namespace)
         else:
-            columns = snapshot.schema(table).toNullable().toDDL()
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+            _create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
+            for table in tables:
+                files = f"{Folder(spark, data_dir).uri}/{table}.parquet"
+                _point_table(spark, _identifier(namespace, table), SCHEMAS[table], files)
+        yield namespace
+    finally:
+        drop_namespace(spark, namespace, tables)
 
 
 def drop_namespace(spark: SparkSession, namespace: str, tables: Iterable[str]) -> None:
@@ -32,7 +69,8 @@ def drop_namespace(spark: SparkSession, namespace: str, tables: Iterable[str]) -
     if not spark.catalog.databaseExists(name):
         return
     for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {_identifier(namespace, table)}")
+        if kind := _registered_as(spark, _identifier(namespace, table)):
+            spark.sql(f"DROP {kind} {_identifier(namespace, table)}")
     others = spark.sql(f"SHOW TABLES IN {name}").where("NOT isTemporary")
     if not others.isEmpty():
         raise ValueError(f"The namespace {namespace} holds tables of another owner")
@@ -41,9 +79,50 @@ def drop_namespace(spark: SparkSession, namespace: str, tables: Iterable[str]) -
     spark.sql(f"DROP SCHEMA {name}")
 
 
-def _location(snapshot: Snapshot, table: str) -> str:
-    """One path, or one glob pattern, that covers exactly the table's folders."""
-    folders = snapshot.folders(table)
+def _create_namespace(spark: SparkSession, namespace: str, home: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} LOCATION {_quoted(home)}")
+
+
+def _registered_as(spark: SparkSession, name: str) -> str | None:
+    """``TABLE``, ``VIEW`` or None. A managed table is refused: dropping it would delete files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a table of another owner")
+    return "VIEW" if kind == "VIEW" else "TABLE"
+
+
+def _point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+    else:
+        columns = schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}")
+
+
+def _visible_rows(snapshot: Snapshot, table: str) -> str:
+    """What ``snapshot[table]`` reads, as SQL."""
+
+    def files(name: str, folders: Sequence[str]) -> str:
+        if not folders:
+            types = {field.name: field.dataType.simpleString() for field in snapshot.schema(name)}
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
+            return f"(SELECT {', '.join(nulls)} LIMIT 0)"
+        return f"parquet.`{_location(snapshot, name, folders).replace('`', '``')}`"
+
+    layers = enumerate(snapshot.layers(table))
+    rows = " UNION ALL ".join(f"SELECT *, {n} AS {LAYER} FROM {files(table, f)}" for n, f in layers)
+    keys = table + RETRACTED
+    hides = (f"r.{c} {'<' if c == LAYER else '='} k.{c}" for c in snapshot.schema(keys).names)
+    return (
+        f"SELECT * EXCEPT ({LAYER}) FROM ({rows}) r"
+        f" ANTI JOIN {files(keys, snapshot.folders(keys))} k ON {' AND '.join(hides)}"
+    )
+
+
+def _location(snapshot: Snapshot, table: str, folders: Sequence[str]) -> str:
+    """One path, or one glob pattern, that covers exactly some of a table's folders."""
     if not folders:
         empty = Folder(snapshot.spark, f"{snapshot.root}/{table}/empty")
         empty.create()

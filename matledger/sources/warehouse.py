@@ -6,6 +6,9 @@ tables readable, and nothing is ever overwritten or deleted. One job writes at a
 
     <root>/<table>/<write id>/part-*.parquet
     <root>/_manifests/<version>.json
+
+Rows are retracted without rewriting the rest: the small table ``<table>.retracted`` lists keys, and
+reading is an anti-join that hides what was written for those keys before.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from matledger.operators.stacking import stack
 from matledger.schemas import Tables
 from matledger.session import PARQUET_SETTINGS, map_concurrently, session_defaults
 from matledger.sources.files import Folder
@@ -31,6 +36,10 @@ from matledger.sources.scratch import scratch_scope
 logger = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
+RETRACTED = ".retracted"
+LAYER = "_layer"
+# A table with this many layers is written anew, without its hidden rows, before it gets another.
+MAX_LAYERS = 26
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -51,16 +60,23 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables: dict[str, dict[str, Any]] = manifest["tables"]
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.read(table, self.folders(table))
+        layers = [self.read(table, folders) for folders in self.layers(table)]
+        if len(layers) == 1:
+            return layers[0]
+        rows = stack(layer.withColumn(LAYER, F.lit(n)) for n, layer in enumerate(layers[:-1]))
+        keys = self[table + RETRACTED]
+        same_key = [rows[column] == keys[column] for column in keys.columns if column != LAYER]
+        shown = rows.join(keys, [*same_key, rows[LAYER] < keys[LAYER]], "anti")
+        return stack([shown.drop(LAYER), layers[-1]])
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return (table for table in self._tables if not table.endswith(RETRACTED))
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return sum(1 for _ in self)
 
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
@@ -69,6 +85,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """One folder for each write that the table consists of, oldest first."""
         return [f"{self.root}/{table}/{write}" for write in self._entry(table)["writes"]]
 
+    def layers(self, table: str) -> list[list[str]]:
+        """The table's folders, cut apart at each retraction that had rows to hide."""
+        folders, cuts = self.folders(table), self._entry(table).get("retractions", [])
+        return [folders[first:end] for first, end in pairwise([0, *filter(None, cuts), None])]
+
     def folder_sizes(self, table: str) -> list[int]:
         """The number of rows in each folder, as counted while it was written."""
         return list(self._entry(table)["writes"].values())
@@ -80,7 +101,16 @@ class Snapshot(Mapping[str, DataFrame]):
         return empty_table(self.spark, self.schema(table))
 
     def num_rows(self, table: str) -> int:
-        return sum(self.folder_sizes(table))
+        has_hidden_rows = len(self.layers(table)) > 1
+        return self[table].count() if has_hidden_rows else sum(self.folder_sizes(table))
+
+    def greatest_id(self, table: str) -> int:
+        """The greatest ``id`` in the table's folders, as noted while they were written, or 0."""
+        entry = self._entry(table)
+        noted = entry.get("greatest_ids", {})
+        if not noted.keys() >= entry["writes"].keys():
+            return self.read(table, self.folders(table)).agg(F.max("id")).first()[0] or 0
+        return max((noted[write] or 0 for write in entry["writes"]), default=0)
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self._tables:
@@ -97,26 +127,52 @@ class Draft(Snapshot):
 
     def drop(self, table: str) -> None:
         self._tables.pop(table, None)
+        self._tables.pop(table + RETRACTED, None)
 
     def truncate(self, table: str) -> int:
         """Empty a table, keeping its schema. Return the number of rows deleted."""
-        deleted = self.num_rows(table)
-        self._entry(table)["writes"] = {}
+        deleted, schema = self.num_rows(table), self.schema(table)
+        self.drop(table)
+        self.create(table, schema)
         logger.info("Deleted %d rows from %s", deleted, table)
         return deleted
 
-    def append(self, table: str, rows: DataFrame) -> int:
+    def keep_folders(self, table: str, count: int) -> None:
+        """Leave only the ``count`` oldest folders in a table."""
+        entry = self._entry(table)
+        entry["writes"] = dict(list(entry["writes"].items())[:count])
+
+    def retract(self, table: str, keys: DataFrame) -> None:
+        """Hide the rows so far that match ``keys``. Those appended afterwards stay visible.
+
+        If that hides all of the newest layer, as when a load is repeated, that layer is reused.
+        """
+        layers, cuts = self.layers(table), self._entry(table).get("retractions")
+        if cuts and self.read(table, layers[-1]).join(keys, keys.columns, "anti").isEmpty():
+            self.keep_folders(table, cuts.pop())
+        elif len(layers) >= MAX_LAYERS:
+            self.replace(table, self[table].join(keys, keys.columns, "anti").to(self.schema(table)))
+        self._entry(table).setdefault("retractions", []).append(len(self.folders(table)))
+        if newest := len(self.layers(table)) - 1:
+            self.append(table + RETRACTED, keys.withColumn(LAYER, F.lit(newest)))
+
+    def append(self, table: str, rows: DataFrame, options: Mapping[str, Any] | None = None) -> int:
         """Add rows by column name, creating the table if need be. Return how many they were."""
         self.create(table, rows.schema)
         schema = self.schema(table)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
         write, written = uuid.uuid4().hex, Observation()
-        counted = rows.to(schema.toNullable()).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.root}/{table}/{write}")
+        measures = [F.count("*").alias("rows")]
+        if "id" in schema.names and isinstance(schema["id"].dataType, LongType):
+            measures.append(F.max("id").alias("id"))
+        counted = rows.to(schema.toNullable()).observe(written, *measures)
+        counted.write.options(**options or {}).parquet(f"{self.root}/{table}/{write}")
         inserted = written.get["rows"]
         if inserted:
             self._entry(table)["writes"][write] = inserted
+            if "id" in written.get:
+                self._entry(table).setdefault("greatest_ids", {})[write] = written.get["id"]
         logger.info("Inserted %d rows into %s", inserted, table)
         return inserted
 
@@ -178,7 +234,7 @@ class Warehouse:
 
         def folders_of(versions: range) -> set[str]:
             snapshots = map(self.snapshot, versions)
-            return {folder for s in snapshots for table in s for folder in s.folders(table)}
+            return {f for s in snapshots for name in s.manifest["tables"] for f in s.folders(name)}
 
         versions = range(1, self._newest_version() + 1)
         return sorted(folders_of(versions[:-versions_kept]) - folders_of(versions[-versions_kept:]))

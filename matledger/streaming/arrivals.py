@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matledger.schemas import SCHEMAS
-from matledger.sources.export_files import stream_export_files
+from matledger.sources.export_files import stream_export_files, unpack_exports
 from matledger.sources.files import Folder
 from matledger.sources.scratch import scratch_folder
-from matledger.sources.tables import read_table
+from matledger.sources.tables import read_table, spread
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,18 @@ def replay_table(
         rows_per_group = _share(rows_per_file, spark.sparkContext.defaultParallelism)
         writer = rows.write.option("parquet.block.row.count.limit", rows_per_group)
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_table(spark, folder, table, _share(_num_files(spark, folder), num_batches))
+    return watch_table(spark, folder, table, _batch_size(_num_files(spark, folder), num_batches))
+
+
+def replay_exports(spark: SparkSession, data_dir: str, num_batches: int = REPLAY_BATCHES) -> Inbox:
+    """An inbox in which the archived exports of the log wait as CSV files."""
+    folder = scratch_folder(spark, "exports")
+    num_files = unpack_exports(spread(read_table(spark, data_dir, "sheet_exports")), folder)
+    return Inbox(spark, folder, _batch_size(num_files, num_batches))
+
+
+def _batch_size(num_files: int, num_batches: int) -> int:
+    return min(_share(num_files, num_batches), MAX_FILES_PER_BATCH)
 
 
 def _share(total: int, num_parts: int) -> int:

@@ -11,7 +11,7 @@ from matledger.streaming.publishing import StreamJob
 
 STREAM_JOBS: dict[str, Callable[[Inbox, Tables], StreamJob]] = {
     "log_ingest": lambda inbox, tables: ingest.log_ingest(inbox.table("attendance_log"), tables),
-    "export_refresh": lambda inbox, tables: ingest.export_refresh(inbox.exports(), tables),
+    "export_refresh": lambda inbox, tables: ingest.export_refresh(inbox, tables),
     "attendance_metrics": lambda inbox, tables: metrics.attendance_metrics(
         inbox.table("attendance_log"), tables["class_catalog"]
     ),

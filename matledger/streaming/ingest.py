@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matledger.jobs.exports import EXPORT_FAULTS, parse_exports
-from matledger.jobs.loads import QUARANTINE
-from matledger.operators.facts import facts_in_one_table, stage_facts
+from matledger.jobs.exports import EXPORT_FAULTS, RECORD_ORDER, parse_exports
+from matledger.jobs.loads import QUARANTINE, replace_sheets
+from matledger.jobs.setup import add_missing_tables
+from matledger.operators.facts import facts_in_one_table
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
 from matledger.operators.validation import faulty_rows
 from matledger.operators.worksheets import SNAPSHOT_ORDER
-from matledger.schemas import FACTS, Tables
+from matledger.schemas import CATALOGS, Tables
+from matledger.sources.export_files import empty_export_files
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Draft, Snapshot
+from matledger.streaming.arrivals import Inbox
 from matledger.streaming.publishing import StreamJob
 
 LOG_FACTS = "log_facts"
+EMPTY_EXPORTS = "empty_exports"
 EXPORT_STATUS = KeyedTable("export_status", ("sheet_id",))
 
 
@@ -36,42 +41,45 @@ def log_ingest(log: DataFrame, catalogs: Tables) -> StreamJob:
     return StreamJob("log_ingest", log, apply, itemgetter(LOG_FACTS))
 
 
-def export_refresh(exports: DataFrame, catalogs: Tables) -> StreamJob:
-    """Show each sheet's newest faultless file, whatever the order in which its files arrive.
+def export_refresh(inbox: Inbox, catalogs: Tables) -> StreamJob:
+    """Show each sheet's newest faultless CSV file, whatever the order in which its files arrive.
 
-    Facts are appended under their ``export_id`` and ``export_status`` says which file counts. One
-    status row thus switches all three facts of a sheet, and no batch rewrites earlier ones.
+    The result is the six base tables, as a load leaves them: ``catalogs`` are copied in at the
+    start, and each batch replaces the three facts of its sheets together. ``export_status`` says
+    which file each sheet shows, and ``export_faults`` why any failed.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        files, records, faults = parse_exports(batch, catalogs)
+        add_missing_tables(draft, {table: catalogs[table] for table in CATALOGS.values()})
+        files, records, faults = parse_exports(batch.union(_newly_empty(draft, inbox)), draft)
         faults = materialize(faults, "export-faults")
         status = materialize(_advance_status(draft, files, faults), "export-status")
         EXPORT_STATUS.upsert(draft, status)
-        source = ["export_id", "record_no"]
-        shown = records.join(status, "export_id", "semi")
-        normalized = normalize_log(shown, catalogs["class_catalog"], keep=[*source, "sheet_id"])
-        facts = stage_facts(normalized, catalogs, keep=source)
-        exported = {f"exported_{table}": rows for table, rows in facts.items()}
-        draft.append_all({**exported, EXPORT_FAULTS: faults})
+        draft.append(EXPORT_FAULTS, faults)
+        newer = status.join(files, "export_id", "semi")
+        rows = records.join(status, "export_id", "semi")
+        replace_sheets(draft, newer, rows, RECORD_ORDER, datetime.now(UTC))
 
-    return StreamJob("export_refresh", exports, apply, export_summary)
-
-
-def exported_facts(stored: Snapshot) -> Tables:
-    """The three facts that :func:`export_refresh` currently shows."""
-    status = EXPORT_STATUS.read(stored)
-    return {table: stored[f"exported_{table}"].join(status, "export_id", "semi") for table in FACTS}
+    return StreamJob("export_refresh", inbox.exports(), apply, export_summary)
 
 
 def export_summary(stored: Snapshot) -> DataFrame:
     """Per sheet, its files so far, the one shown, and the attendance rows that it gave."""
-    attendance = exported_facts(stored)["class_attendance"]
+    attendance = stored["class_attendance"]
     sizes = attendance.groupBy("sheet_id").agg(F.count("*").alias("attendance_rows"))
     status = EXPORT_STATUS.read(stored).drop("exported_at")
     return status.join(sizes, "sheet_id", "left").fillna(0, ["attendance_rows"])
 
 
+def _newly_empty(draft: Draft, inbox: Inbox) -> DataFrame:
+    """The files of zero bytes that no batch has had yet. They start a batch, but give it no row."""
+    empty = materialize(empty_export_files(inbox.spark, inbox.folder), "empty-files")
+    draft.create(EMPTY_EXPORTS, empty.schema)
+    new = empty.join(draft[EMPTY_EXPORTS], "file", "anti").select(empty.columns)
+    draft.append(EMPTY_EXPORTS, new)
+    return new
+
+
 def _advance_status(draft: Draft, files: DataFrame, faults: DataFrame) -> DataFrame:
     failed = faults.select("export_id", F.lit(1).alias("num_failed")).distinct()
     passed = F.col("num_failed").isNull()

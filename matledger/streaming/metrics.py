@@ -13,6 +13,7 @@ from matledger.operators.marts import TIMES_PRACTICED, roll_up_months
 from matledger.operators.models import class_details, skill_names
 from matledger.operators.ranking import TOP_TEN, top_ranked
 from matledger.operators.skew import summarize_for_join
+from matledger.operators.stacking import stack
 from matledger.schemas import MOVE, PERIOD, SHEET
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
@@ -22,9 +23,12 @@ from matledger.streaming.publishing import StreamJob
 CLASS_YEARS = KeyedTable("class_years", ("sheet_id", "class", "year"))
 LIVE_MART = KeyedTable("live_attendance_metrics", ("sheet_id", "metric_name", *PERIOD))
 TOP_MOVES = "top_moves"
-LAYOFFS = KeyedTable("layoffs", SHEET)
+LAST_CLASSES = KeyedTable("last_classes", SHEET)
+ALERTS = KeyedTable("layoff_alerts", ("sheet_id", "last_class_date"))
 LAYOFF_DAYS = 21
 
+_NEWEST_DAY = "layoff_alerts.newest_day"
+
 
 def attendance_metrics(log: DataFrame, classes: DataFrame) -> StreamJob:
     """Keep each athlete's attendance mart current. A visit counts once, however often it comes.
@@ -62,26 +66,40 @@ def top_moves(moves: DataFrame, catalog: DataFrame, top_n: int = TOP_TEN) -> Str
 
 
 def layoff_alerts(attendance: DataFrame) -> StreamJob:
-    """Keep each sheet's last class and its ended layoffs. State is the set of days it attended.
+    """Store an alert as soon as an absence passes three weeks. State is each sheet's set of days.
 
-    A sheet's layoffs are worked out afresh when it gets a row, so a late one can split or withdraw
-    an alert.
+    A sheet's alerts are worked out afresh when it gets a row, so a late one can split or withdraw
+    them. Other sheets are looked at only when a batch brings a new newest day.
     """
 
+    def apply(draft: Draft, changed: DataFrame) -> None:
+        changed = materialize(changed, "changed-sheets")
+        before = draft.properties.get(_NEWEST_DAY)
+        newest = F.greatest(F.max(F.unix_date("last_class_date")), F.lit(before))
+        today = draft.properties[_NEWEST_DAY] = changed.agg(newest).first()[0]
+        last_classes = changed.select("sheet_id", "last_class_date")
+        LAST_CLASSES.upsert(draft, last_classes)
+        if before not in (None, today):
+            were_active = LAST_CLASSES.read(draft).where(~_is_overdue(before))
+            last_classes = stack([last_classes, were_active.join(changed, "sheet_id", "anti")])
+        ended = changed.select("sheet_id", F.inline("ended"))
+        ALERTS.create(draft, ended.schema)
+        alerts = stack([ended, last_classes.where(_is_overdue(today))], fill_missing=True)
+        ALERTS.exchange(draft, ALERTS.read(draft, matching=changed.select("sheet_id")), alerts)
+
     def gap(day: Column, place: Column) -> Column:
         return F.struct(day.alias("last_class_date"), F.get("days", place + 1).alias("returned_on"))
 
-    def is_long_or_open(gap: Column) -> Column:
-        length = F.date_diff(gap["returned_on"], gap["last_class_date"])
-        return length.isNull() | (length > LAYOFF_DAYS)
+    def is_long(gap: Column) -> Column:
+        return F.date_diff(gap["returned_on"], gap["last_class_date"]) > LAYOFF_DAYS
 
     sheets = attendance.groupBy("sheet_id").agg(F.sort_array(F.collect_set("date")).alias("days"))
     changed = sheets.select(
         "sheet_id",
-        F.array_max("days").alias("last_day"),
-        F.filter(F.transform("days", gap), is_long_or_open).alias("gaps"),
+        F.array_max("days").alias("last_class_date"),
+        F.filter(F.transform("days", gap), is_long).alias("ended"),
     )
-    return StreamJob("layoff_alerts", changed, LAYOFFS.upsert, _read_alerts, output_mode="update")
+    return StreamJob("layoff_alerts", changed, apply, _read_alerts, output_mode="update")
 
 
 def _monthly_totals(class_years: DataFrame, classes: DataFrame) -> DataFrame:
@@ -97,13 +115,11 @@ def _monthly_totals(class_years: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _read_alerts(stored: Snapshot) -> DataFrame:
-    """The alerts as of the newest day seen.
+def _is_overdue(unix_day: int | None) -> Column:
+    return F.lit(unix_day) - F.unix_date("last_class_date") > LAYOFF_DAYS
 
-    Open alerts are measured here rather than when they are stored. Otherwise each new day would
-    rewrite the row of every athlete who ever stopped.
-    """
-    today = stored[LAYOFFS.name].agg(F.max("last_day")).scalar()
-    gaps = LAYOFFS.read(stored).select("sheet_id", F.inline("gaps"))
-    days_away = F.date_diff(F.coalesce("returned_on", today), "last_class_date")
-    return gaps.withColumn("days_away", days_away).where(F.col("days_away") > LAYOFF_DAYS)
+
+def _read_alerts(stored: Snapshot) -> DataFrame:
+    """The stored alerts with their ``days_away``, which for an open one grow with every new day."""
+    until = F.coalesce(F.unix_date("returned_on"), F.lit(stored.properties[_NEWEST_DAY]))
+    return ALERTS.read(stored).withColumn("days_away", until - F.unix_date("last_class_date"))

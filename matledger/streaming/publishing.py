@@ -6,6 +6,7 @@ therefore never expires, and is kept in RocksDB rather than on the heap.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matledger.session import session_defaults
 from matledger.sources.export_files import SMALL_FILE_SETTINGS
+from matledger.sources.files import Folder
 from matledger.sources.warehouse import Draft, Snapshot, Warehouse, empty_table
 
 _STATE_SETTINGS = {
@@ -36,10 +38,20 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start, or resume, with a batch ``every`` interval or until all waiting input is read."""
+        """Start, or resume, with a batch ``every`` interval or until all waiting input is read.
+
+        A warehouse that was filled under another checkpoint is refused, since its batch numbers
+        would be mistaken for this one's.
+        """
+        published_by = warehouse.snapshot().properties.get(self._id_property)
+        if published_by not in (None, self._stream_id(warehouse)):
+            raise RuntimeError(
+                f"{self._checkpoint(warehouse).uri} is not the checkpoint that {self.name}"
+                " published from; restore that one, or start again in a new warehouse"
+            )
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
+        writer = writer.option("checkpointLocation", self._checkpoint(warehouse).uri)
         writer = writer.foreachBatch(lambda rows, batch: self._publish(warehouse, rows, batch))
         with session_defaults(warehouse.spark, _stream_settings(warehouse.spark)):
             return writer.start()
@@ -53,12 +65,26 @@ class StreamJob:
             self._publish(warehouse, empty_table(warehouse.spark, self.stream.schema), batch=-1)
         return warehouse.snapshot()
 
+    @property
+    def _id_property(self) -> str:
+        return f"{self.name}.stream_id"
+
+    def _checkpoint(self, warehouse: Warehouse) -> Folder:
+        return Folder(warehouse.spark, f"{warehouse.root}/_streams/{self.name}")
+
+    def _stream_id(self, warehouse: Warehouse) -> str | None:
+        checkpoint = self._checkpoint(warehouse)
+        if not checkpoint.has("metadata"):
+            return None
+        return json.loads(checkpoint.read_text("metadata"))["id"]
+
     def _publish(self, warehouse: Warehouse, rows: DataFrame, batch: int) -> None:
         # Publishing the batch number with the tables tells a replayed batch from a new one.
         with warehouse.publishing() as draft:
             if self.name not in draft.properties or batch > draft.properties[self.name]:
                 self.apply(draft, rows)
                 draft.properties[self.name] = batch
+                draft.properties[self._id_property] = self._stream_id(warehouse)
             else:
                 # Spark's own state still has to move past a batch that is replayed.
                 rows.write.format("noop").mode("append").save()
