@@ -6,10 +6,12 @@ It has ties, gaps between slots, a repeated move, a class without skills and a y
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matledger.schemas import MOVE, POSITION
+from matledger.schemas import CELLS, MOVE, POSITION
+from matledger.sources.export_files import unpack_exports, worksheet_folder
 from tests.building import frame
 
 LOAD_TIME = datetime(2024, 1, 7, 12, tzinfo=UTC)
@@ -64,6 +66,22 @@ def export(export_id, lines, day=1, sheet_id=1, header=HEADER, worksheet="Attend
     }
 
 
+_STRAY_NAMES = ("1_1_1 (1).csv", "1_99999999999999999999_1.csv", "blank.csv")
+STRAY_FAULTS = [
+    *((None, "misnamed_file", name) for name in _STRAY_NAMES),
+    *((2, "missing_header", cell) for cell in sorted(CELLS)),
+]
+
+
+def inbox_with_strays(spark: SparkSession, folder: Path) -> str:
+    """A sound export, a later one of zero bytes, and three misnamed files, the last one empty."""
+    exports = [export(1, ["2023-01-01,Morning"]), export(2, [], day=2, header="")]
+    unpack_exports(frame(spark, "sheet_exports", exports), str(folder))
+    for name, text in zip(_STRAY_NAMES, [exports[0]["content"], HEADER, ""]):
+        Path(worksheet_folder(str(folder)), name).write_text(text)
+    return str(folder)
+
+
 def catalogs(spark: SparkSession) -> dict[str, DataFrame]:
     return {table: frame(spark, table, rows) for table, rows in CATALOGS.items()}
 

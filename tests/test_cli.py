@@ -73,6 +73,19 @@ def test_a_broken_reference_fails_the_check(run):
     run("weekly", "--operation", "setup", **small.CATALOGS, class_attendance=[orphan])
     with pytest.raises(SystemExit, match="^class_attendance refers to class_catalog: 1 rows fail$"):
         run("check")
+    assert run("set-aside").num_rows("class_attendance_set_aside") == 1
+    run("check")
+
+
+def test_a_new_move_is_added_caught_up_on_and_shown(run, tmp_path, capsys):
+    additions = tmp_path / "additions.json"
+    additions.write_text('{"move": [{"name": "Knee Tap", "type": "Throw"}]}')
+    run("seed", **small.CATALOGS)
+    run("extend", "--additions", str(additions))
+    log = [small.log_row(1, "2023-01-01", "Morning", moves=["Knee Tap"])]
+    run("catch-up", "--first-day", "2024-01-07", attendance_log=log, log_edits=[])
+    run("page", "--sheet", "1", "--view", "2023")
+    assert "['Knee Tap'] was the most practiced move in 2023" in capsys.readouterr().out
 
 
 def test_rows_are_appended_quarantined_and_edited(spark, run, tmp_path):

@@ -10,6 +10,7 @@ from matledger.operators.worksheets import parse_worksheets, records_of
 from matledger.plans.exports.queries import rebuild_wide_log
 from matledger.schemas import CELLS, FACTS
 from matledger.sources.export_files import read_export_files, unpack_exports
+from tests import small
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.small import HEADER, LOAD_TIME, export
@@ -20,7 +21,7 @@ def test_files_come_back_as_they_were_archived(spark, tmp_path):
     rows = [export(-1, ['"a\r\nb",🥋'], sheet_id=2**62, worksheet=worksheet), export(2, ["other"])]
     archive = frame(spark, "sheet_exports", rows)
     assert [unpack_exports(archive, folder, worksheet) for _ in range(2)] == [1, 1]
-    files = read_export_files(spark, folder, worksheet)
+    files = read_export_files(spark, folder, worksheet).drop("file")
     assert rows_of(files) == rows_of(archive.where("export_id = -1"), *files.columns)
 
 
@@ -57,6 +58,17 @@ def test_only_a_newer_faultless_file_replaces_a_sheet(spark, warehouse, catalogs
     assert ingest(export(5, [], day=5)) == (5, [0, 0, 0])
 
 
+def test_empty_and_misnamed_files_are_reported_while_the_others_load(
+    spark, warehouse, catalogs, tmp_path
+):
+    folder = small.inbox_with_strays(spark, tmp_path / "inbox")
+    create_tables(warehouse, catalogs)
+    ingest_exports(warehouse, read_export_files(spark, folder), LOAD_TIME)
+    stored = warehouse.snapshot()
+    assert stored.num_rows("class_attendance") == 1
+    assert rows_of(stored[EXPORT_FAULTS], "export_id", "reason", "value") == small.STRAY_FAULTS
+
+
 def test_rebuilt_sheets_survive_csv(spark, awkward_dir, tmp_path):
     sheets = rebuild_wide_log(spark, awkward_dir, str(tmp_path / "csv"))
     texts = [file.read_bytes().decode() for file in Path(tmp_path / "csv").glob("*.csv")]

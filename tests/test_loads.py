@@ -1,4 +1,6 @@
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from matledger.jobs.setup import create_tables
 from matledger.jobs.upkeep import repair_double_counts
 from matledger.operators.constraints import ConstraintError, enforce_fact_constraints
 from matledger.operators.facts import stamp
-from matledger.operators.log import normalize_headers
-from matledger.schemas import BASE_TABLES, CELLS, FACTS, MARTS, MOVE
-from matledger.sources.warehouse import Draft
+from matledger.schemas import BASE_TABLES, FACTS, MARTS, MOVE
+from matledger.sources import warehouse as storage
+from matledger.sources.namespace import folder_namespace, open_namespace, register_tables
 from tests import small
 from tests.building import frame
 from tests.comparing import rows_of
@@ -71,13 +73,50 @@ def test_a_stopped_load_leaves_the_previous_one(spark, loaded, monkeypatch):
 
     before, shorter = contents(loaded, FACTS), small.log(spark, LOG[:1])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Draft, "append_all", stop)
+        patch.setattr(loads, "enforce_fact_constraints", stop)
         loads.refresh_sheets(loaded, shorter, LOAD_TIME)
     assert contents(loaded, FACTS) == before
     loads.refresh_sheets(loaded, shorter, LOAD_TIME)
     assert [loaded.snapshot().num_rows(table) for table in FACTS] == [1, 1, 2]
 
 
+def test_a_load_writes_no_row_of_a_sheet_that_it_keeps(spark, loaded):
+    def stored_files():
+        return {file: file.stat().st_mtime_ns for file in root.glob("*_practiced/*/*.parquet")}
+
+    root = Path(urlparse(loaded.root).path)
+    before, kept = stored_files(), contents(loaded, FACTS)
+    for move in ("Sweep", "Choke"):
+        row = log_row(1, "2024-01-01", "Morning", moves=[move], sheet_id=2)
+        loads.refresh_sheets(loaded, small.log(spark, [row]), LOAD_TIME)
+    new_files = [str(file) for file, _ in stored_files().items() - before.items()]
+    assert rows_of(spark.read.parquet(*new_files), "sheet_id", "move_id") == [(2, 2), (2, 3)]
+
+    stored = loaded.snapshot()
+    assert {table: rows_of(stored[table].where("sheet_id = 1")) for table in FACTS} == kept
+    assert rows_of(stored[MOVE.fact].where("sheet_id = 2"), "id", "move_id") == [(11, 3)]
+
+
+def test_retracted_rows_stay_hidden_in_sql_and_through_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LAYERS", 4)
+    schema, expected = "key bigint, value bigint", {}
+    with warehouse.publishing() as draft:
+        draft.create("t", spark.createDataFrame([], schema).schema)
+    with folder_namespace(spark, warehouse.root) as namespace:
+        for changes in ({1: 1, 2: 1, 3: 1}, {1: 2}, {2: 3}, {3: 4}, {1: 0}, {2: 6}, {1: 7}):
+            filled = [item for item in changes.items() if item[1]]
+            with warehouse.publishing() as draft:
+                draft.retract("t", spark.createDataFrame(zip(changes), "key bigint"))
+                draft.append("t", spark.createDataFrame(filled, schema))
+            expected = {key: value for key, value in (expected | changes).items() if value}
+            stored = warehouse.snapshot()
+            register_tables(stored, namespace)
+            in_sql = open_namespace(spark, namespace, ["t"])["t"]
+            assert rows_of(stored["t"]) == rows_of(in_sql) == sorted(expected.items())
+            assert list(stored) == ["t"] and len(stored.layers("t")) <= 4
+    assert not spark.catalog.databaseExists(namespace)
+
+
 def test_each_kind_of_broken_constraint_is_refused(loaded):
     tables = dict(loaded.snapshot())
     attendance, moves = tables["class_attendance"], tables["moves_practiced"]
@@ -173,16 +212,3 @@ def test_unknown_operations_and_tiers_are_refused(spark, tmp_path, choice):
 def test_a_load_time_needs_a_zone(spark):
     with pytest.raises(ValueError, match="time zone"):
         stamp(spark.range(1), datetime(2024, 1, 1))
-
-
-def test_headers_of_a_single_sheet_are_cleaned_and_checked(spark):
-    def sheet(headers):
-        return spark.range(1).select(*(F.lit(n).alias(name) for n, name in enumerate(headers)))
-
-    headers = small.HEADER.split(",")
-    cleaned = normalize_headers(sheet([*headers, "Move #5", "a.b"]))
-    assert cleaned.first().asDict() == {cell: str(n) for n, cell in enumerate(CELLS)}
-    with pytest.raises(ValueError, match=r"missing: \['date'\]"):
-        normalize_headers(sheet(headers[1:]))
-    with pytest.raises(ValueError, match=r"repeated: \['move1'\]"):
-        normalize_headers(sheet([*headers, "move 1"]))

@@ -1,6 +1,7 @@
 """Every ready-made query, on usual, awkward and empty tables, against its SQL where it has any."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matledger.plans.index import all_queries, has_sql, sql_for
 from tests.comparing import assert_matches_sql
@@ -8,16 +9,30 @@ from tests.comparing import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are stored during a test."""
+    frames, store = [], DataFrameWriter.parquet
+
+    def note_and_store(writer, *arguments, **options):
+        frames.append(writer._df)
+        store(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_store)
+    return frames
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["usual_dir", "awkward_dir", "empty_dir"])
-def test_query(spark, request, data, name):
+def test_query(spark, request, written, data, name):
     data_dir = request.getfixturevalue(data)
     result = QUERIES[name](spark, data_dir)
     rows = result.toArrow()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    for frame in [result, *written] if data == "usual_dir" else [result]:
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert unwanted not in plan
     if data == "usual_dir":
         assert rows.num_rows > 0
     if has_sql(name):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matledger.jobs.setup import create_tables, seed_catalogs, tear_down
 from matledger.operators.constraints import ConstraintError
 from matledger.schemas import BASE_TABLES, SCHEMAS
-from matledger.session import map_concurrently
+from matledger.session import map_concurrently, session_defaults
 from matledger.sources.database import Database
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.namespace import register_tables
@@ -108,6 +108,24 @@ def test_a_few_changes_are_laid_over_a_large_keyed_table(spark, warehouse):
     assert rows_of(table.read(warehouse.snapshot())) == expected
 
 
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_keyed_table(spark, warehouse):
+    table = KeyedTable("t", ("key",), max_writes=3, rows_per_group=1000)
+    bulk = spark.range(200_000).select(F.col("id").alias("key"), F.lit(0).alias("value"))
+    batch = spark.range(5, 200_000, 13_000).toDF("key")
+    with warehouse.publishing() as draft:
+        table.upsert(draft, bulk.repartition(4))
+        (bulk_folder,) = draft.folders("t")
+        for value in range(1, 6):
+            table.upsert(draft, batch.withColumn("value", F.lit(value)), deleted=F.col("key") == 5)
+        assert draft.folders("t")[0] == bulk_folder and len(draft.folders("t")) <= 3
+
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(warehouse.snapshot(), matching=batch)
+        assert rows_of(found) == [(key, 5) for key in range(13_005, 200_000, 13_000)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_upserts_within_one_version_apply_in_order(spark, warehouse):
     table = KeyedTable("t", ("id",))
     with warehouse.publishing() as draft:

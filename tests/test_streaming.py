@@ -1,15 +1,21 @@
 """Every streaming job is stopped twice, once on each side of publishing, and must end up right."""
 
+from datetime import date
+from shutil import copytree, ignore_patterns
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matledger.jobs.marts import rebuild_marts
+from matledger.operators.constraints import audit
 from matledger.plans.index import all_queries, sql_for
 from matledger.plans.streams import queries
-from matledger.schemas import FACTS
-from matledger.sources.export_files import stream_export_files, unpack_exports
+from matledger.schemas import CATALOGS, FACTS, SCHEMAS
+from matledger.sources.export_files import unpack_exports
 from matledger.sources.files import Folder
-from matledger.streaming import ingest
-from matledger.streaming.arrivals import watch_table
+from matledger.sources.warehouse import Warehouse
+from matledger.streaming import ingest, metrics
+from matledger.streaming.arrivals import Inbox, watch_table
 from matledger.streaming.publishing import StreamJob
 from tests import small
 from tests.building import frame
@@ -61,15 +67,55 @@ def test_a_running_stream_quarantines_faulty_rows(spark, warehouse, catalogs, tm
 
 
 def test_only_a_newer_sound_file_switches_the_facts(spark, warehouse, catalogs, tmp_path):
-    inbox = str(tmp_path / "inbox")
+    inbox = Inbox(spark, str(tmp_path / "inbox"), files_per_batch=10)
 
     def arrive(*exports):
-        unpack_exports(frame(spark, "sheet_exports", list(exports)), inbox)
-        job = ingest.export_refresh(stream_export_files(spark, inbox, 10), catalogs)
-        facts = ingest.exported_facts(job.catch_up(warehouse))
-        return [[row.export_id for row in facts[table].collect()] for table in FACTS]
+        unpack_exports(frame(spark, "sheet_exports", list(exports)), inbox.folder)
+        stored = ingest.export_refresh(inbox, catalogs).catch_up(warehouse)
+        facts = zip(CATALOGS, (stored[table].collect() for table in FACTS))
+        return [[row[f"{kind}_id"] for row in rows] for kind, rows in facts]
 
-    assert arrive(export(1, ["2023-01-01,Morning,,Guard,,,Sweep"], day=2)) == [[1], [1], [1]]
+    assert arrive(export(1, ["2023-01-01,Morning,,Guard,,,Sweep"], day=2)) == [[1], [1], [2]]
     older, faulty = export(2, ["2023-01-01,Evening"], day=1), export(3, ["never,Evening"], day=3)
-    assert arrive(older, faulty) == [[1], [1], [1]]
-    assert arrive(export(4, ["2023-01-01,Evening,,,,,Choke,Choke"], day=3)) == [[4], [], [4, 4]]
+    assert arrive(older, faulty) == [[1], [1], [2]]
+    assert arrive(export(4, ["2023-01-01,Evening,,,,,Choke,Choke"], day=3)) == [[2], [], [3, 3]]
+
+    rebuild_marts(warehouse)
+    stored = warehouse.snapshot()
+    assert all(stored.schema(table) == SCHEMAS[table] for table in FACTS)
+    assert audit(stored).where("NOT passed").isEmpty()
+    assert rows_of(stored["move_metrics"], "move", "metric_value") == [("Choke", 2)] * 2
+
+
+def test_empty_and_misnamed_files_are_reported_once(spark, warehouse, catalogs, tmp_path):
+    inbox = Inbox(spark, small.inbox_with_strays(spark, tmp_path / "inbox"), files_per_batch=10)
+    job = ingest.export_refresh(inbox, catalogs)
+    stored = job.catch_up(warehouse)
+    assert rows_of(stored[ingest.EXPORT_FAULTS].drop("occurrences")) == small.STRAY_FAULTS
+    assert rows_of(job.read(stored)) == [(1, 2, 1, 1, 1)]
+    unpack_exports(frame(spark, "sheet_exports", [export(3, [], header="")]), inbox.folder)
+    assert rows_of(job.read(job.catch_up(warehouse))) == [(1, 3, 2, 1, 1)]
+
+
+def test_a_warehouse_without_its_checkpoint_is_refused(spark, warehouse, catalogs, tmp_path):
+    small.log(spark).write.parquet(inbox := str(tmp_path / "inbox"))
+    job = ingest.log_ingest(watch_table(spark, inbox, "attendance_log", 10), catalogs)
+    job.catch_up(warehouse)
+    copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(RuntimeError, match="not the checkpoint"):
+        job.catch_up(Warehouse(spark, str(tmp_path / "copy")))
+
+
+def test_an_alert_is_stored_by_the_batch_in_which_it_falls_due(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+
+    def arrive(*visits):
+        rows = [{"sheet_id": sheet, "date": date(2023, 1, day)} for sheet, day in visits]
+        frame(spark, "class_attendance", rows).write.mode("append").parquet(inbox)
+        job = metrics.layoff_alerts(watch_table(spark, inbox, "class_attendance", 10))
+        return rows_of(metrics.ALERTS.read(job.catch_up(warehouse)))
+
+    assert arrive((1, 1), (2, 22)) == []
+    assert arrive((2, 23)) == [(1, date(2023, 1, 1), None)]
+    assert arrive((1, 30)) == [(1, date(2023, 1, 1), date(2023, 1, 30))]
+    assert arrive((1, 15)) == []
