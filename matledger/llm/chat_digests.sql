@@ -7,8 +7,9 @@ formatted AS (
     SELECT *,
         role || chr(10) || text || chr(10) AS plain,
         if(role = 'assistant', text, '') AS loss_text,
+        length('<|im_start|>' || role || '<|im_sep|>' || text || '<|im_end|>')
         -- Each escape is one more character.
-        length('<|im_start|>' || role || '<|im_sep|>' || text || '<|im_end|>') + len(regexp_extract_all(
+        + len(regexp_extract_all(
             plain, '[<\[]\\*(\|(im_start|im_sep|im_end|endoftext)\|>|/?s>|/?INST\])'
         )) AS formatted_chars
     FROM turns

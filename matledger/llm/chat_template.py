@@ -26,7 +26,7 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         openers, rests = self._controls()
         if len(set(self.markers)) < 3 or not all(rests) or set("".join(rests)) & {*openers, "\\"}:
-            raise ValueError("Control strings must differ, and not hold each other's first character")
+            raise ValueError("Control strings must differ, and none may hold the start of one")
 
     @property
     def markers(self) -> tuple[str, str, str]:

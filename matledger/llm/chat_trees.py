@@ -244,4 +244,4 @@ def _spellings(tokenizer: Tokenizer, template: ChatTemplate) -> pa.Array:
     to_bytes = dict(enumerate(hidden, 0x100))
     tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     spelled = [token.translate(to_bytes).encode("latin-1", "replace") for token in tokens]
-    return pa.array([*spelled, *(marker.encode() for marker in template.markers)], pa.large_binary())
+    return pa.array([*spelled, *map(str.encode, template.markers)], pa.large_binary())

@@ -61,7 +61,9 @@ class MultiIndex:
     def _distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         return list(map(_distances, _halves(vectors), self._codebooks))
 
-    def _detours(self, sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    def _detours(
+        self, sample: np.ndarray, cosine: float, random: np.random.Generator
+    ) -> np.ndarray:
         """How much farther than their own cell some vectors are from a trial neighbor's cell."""
         vectors, towards = sample[random.integers(len(sample), size=(2, _BLOCK_ROWS))]
         aside = towards + 1e-3 * random.standard_normal(towards.shape)

@@ -35,7 +35,7 @@ def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row)) for row in rows]
     frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
-    return frame.withColumns({name: F.lit("clash") for name in CLASHING if name not in schema.names})
+    return frame.withColumns({name: F.lit("x") for name in CLASHING if name not in schema.names})
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -30,7 +30,8 @@ def test_the_escape_hides_every_control_string_and_is_reversible(spark):
     parts = [*controls, *(control[1:] for control in controls), "<", "[", "\\", "\\", "$1", " "]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(3000)]
     escaped = template.escape(F.col("text"))
-    rows = table(spark, "text string", zip(texts)).select("text", escaped, template.unescape(escaped))
+    given = table(spark, "text string", zip(texts))
+    rows = given.select("text", escaped, template.unescape(escaped))
     for text, hidden, restored in rows.collect():
         assert restored == text and not any(control in hidden for control in controls)
     with pytest.raises(ValueError, match="Control strings"):
@@ -50,11 +51,13 @@ def test_each_path_of_a_tree_is_its_conversation_and_shared_turns_come_once(spar
     assert sorted(nodes.conv_id.dropna()) == list(range(80))
 
     for _, tree in nodes.sort_values("start").groupby("tree_id"):
-        streams = [np.concatenate(list(tree[c])) for c in ("token_ids", "position_ids", "loss_mask")]
+        columns = (tree.token_ids, tree.position_ids, tree.loss_mask)
+        streams = [np.concatenate(list(column)) for column in columns]
         for leaf in tree.dropna(subset="conv_id").itertuples():
             ids, mask = [], []
             for role, text in chats[int(leaf.conv_id)]:
-                head, body = [BEGIN, *tokenizer.encode(role).ids, SEPARATOR], tokenizer.encode(text).ids
+                head = [BEGIN, *tokenizer.encode(role).ids, SEPARATOR]
+                body = tokenizer.encode(text).ids
                 ids += [*head, *body, END]
                 mask += [False] * len(head) + [role == "assistant"] * len(body) + [False]
             seen = [at for span in leaf.attends for at in range(span["start"], span["end"])]
@@ -70,8 +73,8 @@ def test_a_common_opening_fills_several_trees_and_a_long_chat_stays_whole(spark,
     nodes = materialize(nodes, "nodes")
     sizes = nodes.groupBy("tree_id").agg(F.count("conv_id").alias("leaves"))
     assert rows_of(sizes, "leaves") == [(1,), (5,), *[(10,)] * 9]
-    turns = rows_of(read_conversations(nodes, byte_vocabulary), "conv_id", "position", "role", "text")
-    assert [turn[2:] for turn in turns] == [said for chat in chats for said in chat]
+    turns = rows_of(read_conversations(nodes, byte_vocabulary))
+    assert [turn[2:4] for turn in turns] == [said for chat in chats for said in chat]
 
 
 def test_odd_rows_come_back_as_defined(spark, byte_vocabulary):

@@ -19,7 +19,7 @@ from tests.llm.rows import table
 
 PAGES = "page_id long, url string, html string"
 LABELLED = "html string, main_text string"
-FRAGMENTS = "< > </ <! <!-- --> <p> </p> <a <a> </a> <li> </div> <svg> <script> =\" ' x &# &amp".split()
+FRAGMENTS = "< > </ <! <!-- --> <p> </p> <a <a> </a> <li> </div> <svg> <script> =\" ' x &# &amp"
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_pages_are_cut_into_their_leaf_blocks(html, blocks):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(parts=st.lists(st.sampled_from(FRAGMENTS), max_size=20))
+@given(parts=st.lists(st.sampled_from(FRAGMENTS.split()), max_size=20))
 def test_any_markup_gives_trimmed_blocks_with_features(parts):
     page = Page("".join(parts))
     assert len(list(page.features())) == len(page.blocks)

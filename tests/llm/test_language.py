@@ -66,7 +66,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spa
 
 
 def test_the_posterior_is_the_one_worked_out_by_hand(spark, model):
-    found = identify(spark, model, [("", FRENCH, "de", "a.org")] * 10 + [("x", EITHER, "fr", "a.org")])
+    rows = [("", FRENCH, "de", "a.org")] * 10 + [("x", EITHER, "fr", "a.org")]
+    found = identify(spark, model, rows)
     prior = 0.5
     for _ in ("corpus", "suffix", "domain", "host"):
         prior = (10 + 10 * prior) / 20
@@ -90,7 +91,8 @@ def test_odd_rows_get_defined_results(spark, model):
 
 def test_without_labels_nothing_is_identified(spark):
     unlabelled = documents(spark, [(1, GERMAN, None), (2, GERMAN, "")])
-    found = identify_languages(document_evidence(unlabelled), train_language_model(unlabelled), ["doc_id"])
+    untrained = train_language_model(unlabelled)
+    found = identify_languages(document_evidence(unlabelled), untrained, ["doc_id"])
     assert rows_of(found, "language", "confidence") == [("und", 0.0)] * 2
 
 

@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from matledger.llm.frames import read_corpus
-from matledger.llm.quality import fit_log_ratios, gumbel_top_k, importance_weights, select_by_quality
+from matledger.llm.quality import (
+    fit_log_ratios,
+    gumbel_top_k,
+    importance_weights,
+    select_by_quality,
+)
 from tests.comparing import rows_of
 from tests.llm.rows import documents, table
 
@@ -18,7 +23,8 @@ def test_held_out_junk_goes_and_held_out_good_documents_stay(spark, large_dir):
     labels = read_corpus(spark, large_dir, "labels")
     is_shown = F.col("doc_id") % 2 == 0
     found = select_by_quality(read_corpus(spark, large_dir, "documents"), labels.where(is_shown))
-    kept = found.join(labels.where(~is_shown), "doc_id").toPandas().groupby("quality").selected.mean()
+    held_out = found.join(labels.where(~is_shown), "doc_id").toPandas()
+    kept = held_out.groupby("quality").selected.mean()
     assert kept[1] >= 0.995 and kept[0] <= 0.03
     assert rows_of(found, "rank") == list(zip(range(1, 10_001)))
 
@@ -41,7 +47,7 @@ def test_documents_are_drawn_in_proportion_to_their_weights_and_reproducibly(spa
 
     first = drawn(weights, 0)
     assert len(first) == 2700
-    assert (first % 3).value_counts().sort_index().tolist() == pytest.approx([300, 900, 1500], abs=75)
+    assert list(first.groupby(first % 3).size()) == pytest.approx([300, 900, 1500], abs=75)
     assert drawn(weights.repartition(7), 0).equals(first) and not drawn(weights, 1).equals(first)
 
 
@@ -49,7 +55,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights_and_reproducibly(spa
 def test_odd_rows_get_defined_results(spark):
     texts = [GOOD, JUNK, None, "", " \n", GOOD * 3000, JUNK * 3000, GOOD]
     rows = documents(spark, [*enumerate(texts), (0, GOOD), (7, None), (None, GOOD)])
-    labels = table(spark, LABELS, [(0, 1), (0, 1), (1, 0), (1, 1), (2, 1), (5, 1), (7, None), (99, 1)])
+    labelled = [(0, 1), (0, 1), (1, 0), (1, 1), (2, 1), (5, 1), (7, None), (99, 1)]
+    labels = table(spark, LABELS, labelled)
     found = select_by_quality(rows, labels).toPandas().set_index("doc_id").sort_index()
     assert list(found.index) == list(range(8)) and list(found.index[found.selected]) == [0, 5, 7]
     assert found["rank"][found.log_weight.isna()].to_dict() == {2: 6, 3: 7, 4: 8}

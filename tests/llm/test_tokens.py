@@ -141,7 +141,8 @@ def test_sequences_are_the_stream_cut_into_windows(spark, byte_vocabulary, monke
 
 def test_a_last_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, byte_vocabulary):
     sequences = pack_sequences(documents(spark, zip(range(10))), byte_vocabulary, 7, window=6)
-    assert [unpacked(ids) for _, ids in rows_of(sequences, "sequence_id", "ids")] == [[7] * 6, [7] * 4]
+    windows = [unpacked(ids) for _, ids in rows_of(sequences, "sequence_id", "ids")]
+    assert windows == [[7] * 6, [7] * 4]
 
 
 def test_packed_pieces_of_a_whole_table(spark, usual_dir, usual_documents, byte_vocabulary):
