@@ -19,27 +19,33 @@ _UNSHOWN = frozenset("audio button canvas iframe noscript object select svg temp
 _SELF_CLOSING = frozenset("a dd dt li option p td th tr".split())
 
 LANDMARKS = frozenset({"in:article", "in:main"})
-FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "menu", "nav")
+_FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "menu", "nav")
 _TELLING_TAGS = frozenset(
-    (*FURNITURE_TAGS, "article", "blockquote", "figure", "header", "li", "main", "table")
+    (*_FURNITURE_TAGS, "article", "blockquote", "figure", "header", "li", "main", "table")
 )
 # Words of class names, ids and ARIA roles, by what they say about an element.
-FURNITURE_WORDS = {
+_FURNITURE_WORDS = {
     "advert": "ad ads advert advertisement advertising banner promo sponsor sponsored",
     "comment": "comment comments discussion disqus replies reply respond responses",
     "footer": "colophon contentinfo copyright foot footer legal",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar",
     "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
-    "sidebar": "aside complementary recommended related share side sidebar social widget",
+    "sidebar": "aside complementary side sidebar",
+    "teaser": "popular recommended related share sharing social teaser trending widget",
 }
 _OTHER_WORDS = {
     "content": "article body content entry main post story text",
     "header": "head header masthead top",
 }
+FURNITURE = frozenset(
+    [*(f"in:{tag}" for tag in _FURNITURE_TAGS), *(f"named:{hint}" for hint in _FURNITURE_WORDS)]
+)
 _CONTENT = "named:content"
+# What may wrap a whole page, and so means less around its article than inside it or beside it.
+_WRAPPERS = {"in:form": LANDMARKS | {_CONTENT}, "named:sidebar": LANDMARKS}
 _HINTS = {
     word: f"named:{hint}"
-    for hint, words in (FURNITURE_WORDS | _OTHER_WORDS).items()
+    for hint, words in (_FURNITURE_WORDS | _OTHER_WORDS).items()
     for word in words.split()
 }
 
@@ -67,6 +73,15 @@ class Block(NamedTuple):
     container: int
     link_share: float
 
+    @property
+    def plain_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def in_landmark(self) -> bool:
+        """Whether the markup calls this part of the article, and nothing else."""
+        return bool(self.context & LANDMARKS) and not self.context & FURNITURE
+
 
 class _Element(NamedTuple):
     tag: str
@@ -101,12 +116,14 @@ class Page:
         self._end_block()
 
     def features(self) -> Iterator[list[str]]:
-        """For each block, names from a closed set that describe its ancestors and its text."""
-        prose: Counter[int] = Counter()
+        """For each block, names that describe its ancestors, its text and its place in the page."""
+        prose, linked = Counter[int](), Counter[int]()
         for block in self.blocks:
-            prose[block.container] += len(block.text) * (1 - block.link_share)
-        fullest = max(prose, key=prose.get, default=None)
-        has_landmark = any(block.context & LANDMARKS for block in self.blocks)
+            prose[block.container] += 0 if block.context & FURNITURE else block.plain_chars
+            linked[block.container] += len(block.text) - 2 * block.plain_chars
+        fullest = max(+prose, key=prose.get, default=None)
+        body = [place for place, block in enumerate(self.blocks) if block.container == fullest]
+        has_landmark = any(block.in_landmark for block in self.blocks)
         only_named = not has_landmark and any(_CONTENT in block.context for block in self.blocks)
         for place, (text, tag, context, container, link_share) in enumerate(self.blocks):
             found = [
@@ -115,13 +132,15 @@ class Page:
                 f"words:{min(text.count(' ').bit_length(), 7)}",
                 f"links:{round(link_share * 3)}",
                 f"sentence:{text[-1] in '.!?。'}",
-                f"from_start:{min(place, 2)}",
-                f"from_end:{min(len(self.blocks) - 1 - place, 2)}",
             ]
             flags = {
+                "in_furniture": context & FURNITURE,
                 "outside_landmark": has_landmark and not context & LANDMARKS,
                 "outside_content": only_named and _CONTENT not in context,
                 "in_fullest_container": container == fullest,
+                "before_fullest_container": body and place < body[0],
+                "after_fullest_container": body and place > body[-1],
+                "among_links": linked[container] > 0,
                 "repeats_title": 2 * len(text) >= len(self.title) and text in self.title,
                 "copyright": "©" in text,
             }
@@ -157,7 +176,8 @@ class Page:
             self._close("p")
         parent = self._open[-1]
         if begins_block:
-            context = parent.context.union(hints, [f"in:{tag}"] if tag in _TELLING_TAGS else ())
+            own = {*hints, f"in:{tag}"} if tag in _TELLING_TAGS else set(hints)
+            context = _nested(own, parent.context) if own else parent.context
             self._open.append(_Element(tag, tag, context, position, parent.start, True))
         else:
             self._open.append(parent._replace(tag=tag, shown=shown))
@@ -179,6 +199,14 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
 
+def _nested(own: set[str], outer: frozenset[str]) -> frozenset[str]:
+    """An element's context, with names of their own for the nestings that change its meaning."""
+    if outer & LANDMARKS or _CONTENT in outer:
+        own = {"article_header" if name.endswith(":header") else name for name in own}
+    around = {name for name in outer if not own.isdisjoint(_WRAPPERS.get(name, ()))}
+    return (outer - around).union(own, ["wrapped"] if around else ())
+
+
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits.
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

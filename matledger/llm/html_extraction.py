@@ -17,11 +17,7 @@ from pyspark.sql import functions as F
 from matledger.llm.arrays import MEGABYTE, small_batches
 from matledger.llm.crf import ChainModel, fit_chain_model
 from matledger.llm.frames import bounded_sample, extended_schema
-from matledger.llm.html_blocks import FURNITURE_TAGS, FURNITURE_WORDS, LANDMARKS, Block, Page
-
-_FURNITURE = frozenset(
-    [*(f"in:{tag}" for tag in FURNITURE_TAGS), *(f"named:{hint}" for hint in FURNITURE_WORDS)]
-)
+from matledger.llm.html_blocks import Block, Page
 
 
 def label_by_landmarks(pages: DataFrame, sample_size: int = 100) -> DataFrame:
@@ -31,8 +27,7 @@ def label_by_landmarks(pages: DataFrame, sample_size: int = 100) -> DataFrame:
     """
 
     def is_main(block: Block) -> bool:
-        in_article = block.context & LANDMARKS and not block.context & _FURNITURE
-        return bool(in_article) and block.link_share < 0.5
+        return block.in_landmark and block.link_share < 0.5
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
