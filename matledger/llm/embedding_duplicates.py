@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matledger.llm.arrays import as_lists, as_matrix, borders_of
 from matledger.llm.frames import bounded_sample, extended_schema, one_row_per_id
 from matledger.llm.multi_index import MultiIndex
-from matledger.llm.tiles import LOOSE, TILE, assign_tiles
+from matledger.llm.tiles import LOOSE, TILE, assign_tiles, in_different_crowds
 from matledger.llm.vectors import unit_rows, usable_vectors
 from matledger.operators.graphs import connected_components, contract_edges
 from matledger.sources.scratch import materialize, releasing_shuffles
@@ -156,7 +156,7 @@ def _link(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     # Renaming the columns to themselves keeps Spark from confusing the sides of the self-cogroup.
     visitors, residents = (
         side.toDF(*side.columns).groupBy(*TILE)
-        for side in assign_tiles(visitors, residents, block_rows)
+        for side in assign_tiles(visitors, residents, in_different_crowds, block_rows)
     )
     compared = visitors.cogroup(residents).applyInArrow(compare, "id long, links long, root long")
     found = materialize(compared.unionByName(_links_without_comparing(placed)), "vector-links")

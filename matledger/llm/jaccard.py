@@ -1,8 +1,9 @@
 """Grouping near duplicates by an exact Jaccard join with adaptive prefixes (Wang et al., 2012).
 
-With shingles ordered from rare to common, two similar sets must share one of their first few. If
-both prefixes are m - 1 shingles longer, they must share m. Each document picks its own m by
-estimated cost, and a pair is verified only if it has as many matches as the lesser of the two asks.
+With shingles ordered from rare to common, two similar sets must share one of their first few, and
+that is where they meet. If both prefixes are m - 1 shingles longer, they must share m. Each
+document picks its own m by estimated cost, and a pair is verified only if its lengthened prefixes
+have as many matches as the lesser of the two asks.
 
 Pairs that are already connected cannot change the groups, so the join runs in two sweeps. First
 each document meets only the *leaders* of its prefix shingles, their most central holders, which
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matledger.llm.frames import one_row_per_id
 from matledger.llm.shingle_profiles import build_profiles, summarize_sets
-from matledger.llm.tiles import LOOSE, TILE, assign_tiles
+from matledger.llm.tiles import LOOSE, TILE, assign_tiles, in_different_crowds
 from matledger.operators.graphs import connected_components
 from matledger.operators.skew import lookup_table, summarize_for_join
 from matledger.sources.scratch import materialize, releasing_shuffles
@@ -67,32 +68,35 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 
 def _components(profiles: DataFrame, ratio: Fraction, block_rows: int) -> DataFrame:
     postings = _with_leaders(_postings(profiles, ratio))
-    led = postings.select("posting", "leader").toDF("x", "y").where(F.col("x.id") != F.col("y.id"))
-    stars = connected_components(_links(led, profiles, ratio), "low", "high")
+    led = postings.where(_in_reach(F.col("posting"), F.col("leader"), ratio))
+    meetings = led.select("posting.id", "leader.id")
+    stars = connected_components(_links(meetings, profiles, ratio), "low", "high")
 
     placed = _with_components(postings, stars)
-    strays = materialize(placed.where("is_stray").drop("is_stray"), "strays")
-    if strays.isEmpty():
+    contested = lookup_table(placed.where("is_stray").select("key").distinct(), "contested")
+    if contested.isEmpty():
         return stars
-    contested = lookup_table(strays.select("key").distinct(), "contested-shingles")
+
+    def must_meet(x: Column, y: Column) -> Column:
+        return in_different_crowds(x["crowd"], y["crowd"]) & _in_reach(x, y, ratio)
+
     rivals = materialize(placed.join(contested, "key", "left_semi"), "rivals")
-    left, right = assign_tiles(strays, rivals, block_rows)
-    left = left.select(*TILE, F.col("posting").alias("x"), F.col("component").alias("of_x"))
-    right = right.select(*TILE, F.col("posting").alias("y"), "component", "is_stray")
-    just_once = ~F.col("is_stray") | (F.col("x.id") < F.col("y.id"))
-    apart = left.join(right, TILE).where((F.col("of_x") != F.col("component")) & just_once)
-    return connected_components(_links(apart, profiles, ratio).union(stars), "low", "high")
+    strays, others = assign_tiles(rivals.where("is_stray"), rivals, must_meet, block_rows)
+    others = others.select(*TILE, "id", "component").toDF(*TILE, "other", "other_component")
+    apart = strays.join(others, TILE).where(F.col("component") != F.col("other_component"))
+    links = _links(apart.select("id", "other"), profiles, ratio)
+    return connected_components(links.union(stars), "low", "high")
 
 
 def _postings(profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row for each shared shingle, the ``key``, in each document's prefix."""
-    n_shared = F.size("shared")
-    scaled_size = F.col("size") * ratio.numerator + ratio.denominator - 1
-    needed = F.call_function("div", scaled_size, F.lit(ratio.denominator))
-    prefix = F.slice("shared", 1, n_shared - needed + F.col("matches"))
-    sized = profiles.withColumns({"n_shared": n_shared, "shared": prefix})
-    entries = sized.select("*", F.posexplode("shared").alias("place", "key"))
-    posting = F.struct("id", "size", "n_shared", "matches", "place")
+    """One row for each shared shingle, the ``key``, at which a first match can occur.
+
+    A ``posting`` has the document's ``id`` and ``size``, and its shingles ``remaining`` from there.
+    """
+    needed = _rounded_up(F.col("size"), ratio)
+    shortest_prefix = F.slice("prefix", 1, F.col("n_shared") - needed + 1)
+    entries = profiles.select("*", F.posexplode(shortest_prefix).alias("place", "key"))
+    posting = F.struct("id", "size", (F.col("n_shared") - F.col("place")).alias("remaining"))
     return entries.select("key", posting.alias("posting"), "centrality")
 
 
@@ -109,43 +113,51 @@ def _with_components(postings: DataFrame, stars: DataFrame) -> DataFrame:
     crowds = summarize_for_join(stars, ["root"]).where(F.col("num_rows") >= _CROWD)
     crowd = F.when(F.col("num_rows").isNotNull(), F.col("root")).alias("crowd")
     labels = lookup_table(stars.join(crowds, "root", "left").select("node", "root", crowd), "stars")
-    ids = postings.withColumns({"id": F.col("posting.id"), "leader": F.col("leader.id")})
+    ids = postings.select("key", "posting.*", F.col("leader.id").alias("leader"))
     labelled = ids.join(labels.toDF("id", "root", "crowd"), "id", "left").join(
         labels.drop("crowd").toDF("leader", "leader_root"), "leader", "left"
     )
     component = F.coalesce("root", "id")
+    group = F.struct(F.coalesce("crowd", F.lit(LOOSE)).alias("crowd"), "size", "remaining")
     return labelled.select(
         "id",
         "key",
-        "posting",
+        group.alias("group"),
         component.alias("component"),
-        F.coalesce("crowd", F.lit(LOOSE)).alias("group"),
         (component != F.coalesce("leader_root", "leader")).alias("is_stray"),
     )
 
 
 def _links(meetings: DataFrame, profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """The similar pairs, ``low`` and ``high``, among postings ``x`` and ``y`` of equal shingles."""
+    """The similar pairs, ``low`` and ``high``, among rows of two ids."""
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        pairs = lookup_table(pairs.select("low", "high"), "candidates")
+        for end, side in (("low", "x"), ("high", "y")):
+            parts = profiles.select("id", F.struct("size", *columns)).toDF(end, side)
+            pairs = parts.join(pairs, end)
+        return pairs
+
+    ends = [F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")]
+    met = meetings.toDF("one", "other").where("one != other").select(*ends).distinct()
     x, y = F.col("x"), F.col("y")
-    matches = F.least(x["matches"], y["matches"])
-    # Were this among the pair's first matches, their overlap could be no larger than this.
-    best_overlap = F.least(
-        *(side["n_shared"] - F.greatest(side["place"] + 1 - matches, F.lit(0)) for side in (x, y))
-    )
-    early = meetings.where(_suffices(best_overlap, x["size"] + y["size"], ratio))
-    pair = [F.least(x["id"], y["id"]).alias("low"), F.greatest(x["id"], y["id"]).alias("high")]
-    counted = early.groupBy(*pair, matches.alias("matches")).count()
-    candidates = counted.where(F.col("count") >= F.col("matches")).select("low", "high")
-
-    pairs = lookup_table(candidates, "candidates")
-    for end in ("low", "high"):
-        sets = profiles.select("id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared")
-        pairs = sets.join(pairs, end)
-    overlap = F.size(F.array_intersect("low_shared", "high_shared")).cast("long")
-    similar = _suffices(overlap, F.col("low_size") + F.col("high_size"), ratio)
-    return pairs.where(similar).select("low", "high")
-
-
-def _suffices(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:
-    """Whether the overlap is ``ratio`` of the union or more, in whole numbers."""
-    return overlap * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
+    needed, matches = _overlap_needed(x, y, ratio), F.least(x["matches"], y["matches"])
+    lengthened = (F.slice(own["prefix"], 1, own["n_shared"] - needed + matches) for own in (x, y))
+    often_enough = F.size(F.array_intersect(*lengthened)) >= matches
+    candidates = with_both(met, "n_shared", "matches", "prefix").where(often_enough)
+    similar = F.size(F.array_intersect(x["shared"], y["shared"])) >= needed
+    return with_both(candidates, "shared").where(similar).select("low", "high")
+
+
+def _in_reach(x: Column, y: Column, ratio: Fraction) -> Column:
+    """Whether two documents can be similar if these postings are their first match."""
+    return F.least(x["remaining"], y["remaining"]) >= _overlap_needed(x, y, ratio)
+
+
+def _overlap_needed(x: Column, y: Column, ratio: Fraction) -> Column:
+    return _rounded_up(x["size"] + y["size"], ratio / (1 + ratio))
+
+
+def _rounded_up(count: Column, share: Fraction) -> Column:
+    scaled = count * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))

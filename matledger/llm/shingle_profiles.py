@@ -24,6 +24,7 @@ from matledger.llm.arrays import (
     as_lists,
     borders_of,
     mix,
+    positions_in,
     raw_bytes,
     run_sums,
     small_batches,
@@ -37,8 +38,6 @@ _SHINGLES_PER_TASK = 1_500_000
 # A shingle that this many documents of one batch share may be too common for one task to count.
 _COMMON_IN_BATCH = 4
 _MAX_COMMON = 500_000
-# Verifying a pair costs as much as scanning this many postings, plus some for every shingle.
-_PAIR_COST, _SHINGLE_COST = 4, 0.05
 _FIELDS = {"shingle": np.int64, "id": np.int64, "size": np.int32, "frequency": np.float32}
 
 
@@ -73,8 +72,9 @@ def build_profiles(texts: DataFrame, sets: DataFrame, n: int, threshold: Fractio
     """The documents that share enough shingles with others to reach ``threshold`` with one.
 
     ``sets`` is the result of :func:`summarize_sets`. A profile has the document's ``id``, the
-    ``size`` of its set, its ``shared`` shingles from rare to common, the number of prefix
-    ``matches`` that it asks of a partner, and its ``centrality``, the mean log frequency.
+    ``size`` of its set, its ``n_shared`` ``shared`` shingles from rare to common, the number of
+    ``matches`` that it asks of a partner, the shared part of the ``prefix`` that this takes, and
+    its ``centrality``, the mean log frequency.
 
     The most common shingles are dealt out by document rather than by their own hash, so that none
     floods a task, and are ordered last. Which ones those are changes only the work done.
@@ -112,25 +112,27 @@ def build_profiles(texts: DataFrame, sets: DataFrame, n: int, threshold: Fractio
     block = "task int, shingle binary, id binary, size binary"
     sent = texts.mapInArrow(send, block).repartitionById(tasks, "task")
     counted = sent.mapInArrow(count, f"{block}, frequency binary").repartitionById(tasks, "task")
-    profile = "id long, size long, shared array<long>, matches long, centrality double"
-    return counted.mapInArrow(assemble, profile)
+    return counted.mapInArrow(
+        assemble,
+        "id long, size long, n_shared long, shared array<long>,"
+        " matches long, prefix array<long>, centrality double",
+    )
 
 
-def choose_matches(
-    frequencies: np.ndarray, borders: np.ndarray, sizes: np.ndarray, needed: np.ndarray
-) -> np.ndarray:
-    """For each document, the number of prefix matches at which its estimated cost is least.
+def choose_matches(frequencies: np.ndarray, borders: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """For each document, the number of prefix matches at which its candidates should cost least.
 
-    Each further match makes the prefix one shingle longer, and that shingle's other holders must
-    be scanned. In return, at most one in ``matches`` of all scanned postings can be a candidate.
-    ``needed`` is the overlap that any similar document has, which no demand may exceed.
+    Each further match makes the prefix, which every candidate is compared with, one shingle longer.
+    In return fewer are verified in full: at most the prefix shingles' other holders, divided by
+    the matches. ``needed`` is the overlap that any similar document has, and so the most to ask.
     """
     matches = np.arange(1, MAX_MATCHES + 1)
-    scanned_before = np.concatenate([[0], np.cumsum(frequencies - 1, dtype=np.float64)])
-    prefix_ends = borders[1:, None] - np.maximum(needed[:, None] - matches, 0)
-    scanned = scanned_before[prefix_ends] - scanned_before[borders[:-1, None]]
-    candidates = np.minimum.accumulate(scanned / matches, axis=1)
-    cost = scanned + candidates * (_PAIR_COST + _SHINGLE_COST * sizes[:, None])
+    firsts, n_shared = borders[:-1, None], np.diff(borders)[:, None]
+    lengths = n_shared - np.maximum(needed[:, None] - matches, 0)
+    holders_before = np.concatenate([[0], np.cumsum(frequencies - 1, dtype=np.float64)])
+    holders = holders_before[firsts + lengths] - holders_before[firsts]
+    verified = np.minimum.accumulate(holders / matches, axis=1)
+    cost = holders[:, :1] * lengths + verified * n_shared
     return matches[np.where(matches <= needed[:, None], cost, np.inf).argmin(axis=1)]
 
 
@@ -144,12 +146,17 @@ def _profiles(entries: dict[str, np.ndarray], threshold: Fraction) -> pa.RecordB
     ids, counts = np.unique(entries["id"], return_counts=True)
     borders = borders_of(counts)
     sizes = entries["size"][borders[:-1]].astype(np.int64)
+    matches = choose_matches(entries["frequency"], borders, needed(sizes))
+    lengths = counts - needed(sizes) + matches
+    prefixes = entries["shingle"][positions_in(borders[:-1], lengths)]
     return pa.record_batch(
         {
             "id": ids,
             "size": sizes,
+            "n_shared": counts,
             "shared": as_lists(entries["shingle"], borders),
-            "matches": choose_matches(entries["frequency"], borders, sizes, needed(sizes)),
+            "matches": matches,
+            "prefix": as_lists(prefixes, borders_of(lengths)),
             "centrality": run_sums(np.log(entries["frequency"]), borders) / sizes,
         }
     )

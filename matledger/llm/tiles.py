@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matledger.operators.skew import lookup_table
 
-TILE = ["key", "left_group", "right_group", "left_block", "right_block"]
-# The group of rows that are not known to belong with any others.
+TILE = ["pairing", "left_block", "right_block"]
+# The crowd of rows that are not known to belong with any others.
 LOOSE = -(1 << 63)
 
 
-def assign_tiles(left: DataFrame, right: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def in_different_crowds(one: Column, other: Column) -> Column:
+    return (one != other) | (one == LOOSE)
+
+
+def assign_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    must_meet: Callable[[Column, Column], Column],
+    block_rows: int,
+) -> tuple[DataFrame, DataFrame]:
     """Copy the rows of two sides into tiles, which the columns in ``TILE`` identify.
 
     Both sides have ``id``, ``key`` and ``group``. A left and a right row with the same key meet in
-    exactly one tile, unless they are in the same group: those need no comparing and never meet. A
-    tile has about ``block_rows`` rows a side at most, however hot its key is.
+    exactly one tile if their groups ``must_meet``, and otherwise in none. A tile has about
+    ``block_rows`` rows a side at most, however hot its key is.
     """
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
         groups = rows.groupBy("key", F.col("group").alias(f"{side}_group"))
         return groups.agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
 
-    must_meet = (F.col("left_group") != F.col("right_group")) | (F.col("left_group") == LOOSE)
-    plan = blocks(left, "left").join(blocks(right, "right"), "key").where(must_meet)
-    plan = lookup_table(plan, "tiles")
+    pairings = blocks(left, "left").join(blocks(right, "right"), "key")
+    pairings = pairings.where(must_meet(F.col("left_group"), F.col("right_group")))
+    numbered = pairings.withColumn("pairing", F.monotonically_increasing_id())
+    pairings = lookup_table(numbered, "pairings")
 
     def copies(rows: DataFrame, side: str, other: str) -> DataFrame:
         group = f"{side}_group"
-        planned = rows.withColumnRenamed("group", group).join(plan, ["key", group])
+        paired = rows.withColumnRenamed("group", group).join(pairings, ["key", group])
         every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return (
-            planned.withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), f"{side}_blocks"))
-            .withColumn(f"{other}_block", every_other)
-            .drop("left_blocks", "right_blocks")
+        return paired.select(
+            *rows.drop("key", "group").columns,
+            "pairing",
+            F.pmod(F.xxhash64("id"), f"{side}_blocks").alias(f"{side}_block"),
+            every_other.alias(f"{other}_block"),
         )
 
     return copies(left, "left", "right"), copies(right, "right", "left")

@@ -11,7 +11,7 @@ from matledger.llm import embedding_duplicates, queries
 from matledger.llm.embedding_duplicates import embedding_groups
 from matledger.llm.multi_index import MultiIndex
 from matledger.llm.prefix_forest import PrefixForest, nearest_neighbors
-from matledger.llm.tiles import LOOSE, TILE, assign_tiles
+from matledger.llm.tiles import LOOSE, TILE, assign_tiles, in_different_crowds
 from matledger.llm.vectors import unit_rows
 from tests.comparing import rows_of
 from tests.faults import failing_once
@@ -60,7 +60,7 @@ def test_cells_are_visited_from_the_nearest_outward():
 def test_every_pair_of_different_groups_meets_in_one_small_tile(spark):
     group = F.when(F.col("id") < 40, 1).when(F.col("id") < 50, 2).otherwise(LOOSE)
     rows = spark.range(70).withColumns({"key": F.lit(0), "group": group})
-    left, right = assign_tiles(rows, rows, block_rows=8)
+    left, right = assign_tiles(rows, rows, in_different_crowds, block_rows=8)
     met = left.join(right.withColumnRenamed("id", "other"), TILE).toPandas()
     same = [{*range(40)}, {*range(40, 50)}]
     pairs = [(a, b) for a in range(70) for b in range(70) if not any({a, b} <= g for g in same)]
@@ -85,7 +85,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     for _ in range(25):
         roots = np.minimum(roots, np.where(links, roots, len(roots)).min(axis=1))
     expected = zip(links.sum(axis=1), roots)
-    assert rows_of(found) == [(n, count, root, n == root) for n, (count, root) in enumerate(expected)]
+    assert rows_of(found) == [(n, size, root, n == root) for n, (size, root) in enumerate(expected)]
 
 
 def test_pairs_just_above_the_threshold_are_found_at_the_target_recall(spark):
@@ -149,7 +149,8 @@ def test_recall_over_several_shards_when_lengths_vary(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.standard_normal((5000, 24)) + 1) * rng.lognormal(0, 0.7, (5000, 1))
     vectors, is_query = vectors.astype(np.float32), F.col("vec_id") % 50 == 0
-    found = nearest_neighbors(as_table(spark, vectors), is_query, 10, shard_rows=2000, block_rows=60)
+    table = as_table(spark, vectors)
+    found = nearest_neighbors(table, is_query, 10, shard_rows=2000, block_rows=60)
     assert recall_of(found.toPandas(), vectors.astype(np.float64), 10) >= 0.93
 
 

@@ -17,6 +17,8 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import failing_once
 from tests.llm.rows import ODD_TEXTS, documents
 
+TRICKY = st.text("aAÉé\x00 \n\xa0") | st.sampled_from(ODD_TEXTS)
+
 
 def shingles(text, n=5):
     words = (text or "").encode().lower().split()
@@ -56,7 +58,7 @@ def drifting_copies(seed):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text("aAÉé\x00 \n\xa0") | st.sampled_from(ODD_TEXTS), min_size=2, max_size=4))
+@given(texts=st.lists(TRICKY, min_size=2, max_size=4))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts):
     hashes, borders = shingle_sets(pa.array(texts, pa.string()), 3)
     hashed = list(map(set, np.split(hashes, borders[1:-1])))
@@ -75,7 +77,7 @@ def test_long_words_are_hashed_to_their_end():
 def test_a_prefix_grows_only_while_that_is_estimated_to_pay():
     even, then_common = [10] * 100, [10] * 23 + [10**6] * 77
     frequencies, borders = np.array([*even, *then_common, 10, 10]), np.array([0, 100, 200, 202])
-    chosen = choose_matches(frequencies, borders, np.array([100, 100, 2]), np.array([80, 80, 2]))
+    chosen = choose_matches(frequencies, borders, np.array([80, 80, 2]))
     assert chosen.tolist() == [MAX_MATCHES, 3, 1]
 
 
