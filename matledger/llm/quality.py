@@ -109,7 +109,10 @@ def _separating_level(labelled: DataFrame) -> float:
     if not good.any():
         return -inf
     first_kept = int(np.argmin(np.cumsum([0, *(good - bad)[:-1]])))
-    return float(level[first_kept - 1] + 1 + level[first_kept]) / 2 if first_kept else -inf
+    if not first_kept:
+        return -inf
+    # Nearer the bad side, since the target model favors the good documents that it was counted on.
+    return float(0.75 * (level[first_kept - 1] + 1) + 0.25 * level[first_kept])
 
 
 def _count_ngrams(texts: DataFrame, bucket_bits: int) -> np.ndarray:
