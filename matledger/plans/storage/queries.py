@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from matledger.plans import DEFAULT_LOAD_TIME
 from matledger.schemas import CATALOGS, FACTS, VISIT, Tables
 from matledger.sources.database import Database
 from matledger.sources.namespace import folder_namespace, open_namespace
+from matledger.sources.scratch import materialize
 from matledger.sources.tables import open_tables, read_catalog, read_table, scratch_warehouse
 from matledger.sources.warehouse import Warehouse
 
@@ -87,15 +90,18 @@ def database_round_trip(
     Shows that a relational store can serve the dashboard without changing any id, date or note. The
     table's earlier rows are replaced. On a cluster, pass a ``database`` that executors reach.
     """
-    return _with_attendance(spark, data_dir, database).read("class_attendance", split_by="date")
+    with _with_attendance(spark, data_dir, database) as filled:
+        return materialize(filled.read("class_attendance", split_by="date"), "database-rows")
 
 
 def jdbc_query(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish attendance to a database, and have it count each sheet's classes itself."""
-    return _with_attendance(spark, data_dir, database).query(
+    select = (
         'SELECT "sheet_id", CAST(COUNT(*) AS BIGINT) AS "num_classes",'
         ' MAX("date") AS "last_class_date" FROM class_attendance GROUP BY "sheet_id"'
     )
+    with _with_attendance(spark, data_dir, database) as filled:
+        return materialize(filled.query(select), "database-rows")
 
 
 def sample_sheets_for_dev(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -118,11 +124,14 @@ def _seeded(spark: SparkSession, data_dir: str, load_time: datetime) -> Warehous
     return warehouse
 
 
-def _with_attendance(spark: SparkSession, data_dir: str, database: Database | None) -> Database:
-    database = database or Database.embedded(spark)
+@contextmanager
+def _with_attendance(
+    spark: SparkSession, data_dir: str, given: Database | None
+) -> Iterator[Database]:
     attendance = read_table(spark, data_dir, "class_attendance")
-    database.replace("class_attendance", attendance.select(*VISIT, "notes"))
-    return database
+    with nullcontext(given) if given else Database.temporary(spark) as database:
+        database.replace("class_attendance", attendance.select(*VISIT, "notes"))
+        yield database
 
 
 def _in_new_namespace(warehouse: Warehouse) -> Tables:

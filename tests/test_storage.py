@@ -197,6 +197,13 @@ def test_a_database_gives_back_exactly_what_was_published(spark):
         database.scalar('SELECT MAX("id") AS newest FROM visits')
 
 
+def test_a_temporary_database_ends_with_its_block(spark):
+    with Database.temporary(spark) as database:
+        assert database.replace("numbers", spark.range(3)) == 3
+    with pytest.raises(Exception, match="does not exist"):
+        database.num_rows("numbers")
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     append, copies = Database.append, iter([2, 1])
 
