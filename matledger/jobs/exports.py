@@ -15,6 +15,7 @@ from matledger.operators.worksheets import (
     file_faults,
     files_of,
     newest_exports,
+    not_superseded,
     parse_worksheets,
     records_of,
 )
@@ -54,15 +55,17 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, load_time: datetime
     """Replace the facts of each sheet with its newest file that has no fault.
 
     ``published_exports`` remembers the file that each sheet shows, so that one already loaded, or
-    an older one, changes nothing. Why files failed is published as ``export_faults``.
+    an older one, is not even parsed again. Why other files failed is published as
+    ``export_faults``.
     """
     with warehouse.publishing() as draft:
-        files, records, faults = parse_exports(exports, draft)
-        passing = passing_rows(files, report_faults(draft, EXPORT_FAULTS, faults), "export_id")
-        draft.create(PUBLISHED_EXPORTS, files.schema)
+        draft.create(PUBLISHED_EXPORTS, exports.select(*EXPORT).schema)
         shown = draft[PUBLISHED_EXPORTS]
-        draft.replace(PUBLISHED_EXPORTS, newest_exports(stack([shown, passing])))
-        newer = draft[PUBLISHED_EXPORTS].join(shown, "export_id", "anti")
+        files, records, faults = parse_exports(not_superseded(exports, shown), draft)
+        passing = passing_rows(files, report_faults(draft, EXPORT_FAULTS, faults), "export_id")
+        newer = materialize(newest_exports(passing), "newer-exports")
         if not newer.isEmpty():
+            draft.retract(PUBLISHED_EXPORTS, newer.select("sheet_id"))
+            draft.append(PUBLISHED_EXPORTS, newer)
             rows = records.join(newer, "export_id", "semi")
             replace_sheets(draft, newer, rows, RECORD_ORDER, load_time)

@@ -118,6 +118,13 @@ def newest_exports(exports: DataFrame) -> DataFrame:
     return first_rows(exports, ["sheet_id"], *map(F.desc, SNAPSHOT_ORDER))
 
 
+def not_superseded(exports: DataFrame, shown: DataFrame) -> DataFrame:
+    """The exports but for those that are no newer than their sheet's snapshot in ``shown``."""
+    order = F.struct(*SNAPSHOT_ORDER)
+    paired = exports.join(shown.select("sheet_id", order.alias("shown")), "sheet_id", "left")
+    return paired.where(F.col("shown").isNull() | (order > F.col("shown"))).select(exports.columns)
+
+
 def snapshot_changes(exports: DataFrame) -> DataFrame:
     """How many records each accepted file kept, added and removed since the sheet's one before.
 
