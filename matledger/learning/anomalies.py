@@ -104,4 +104,4 @@ def _repeated_slots(rows: DataFrame) -> DataFrame:
 
 def _fingerprint(cells: Sequence[str]) -> Column:
     """A hash of cells in their places. A plain hash would skip the empty ones."""
-    return F.xxhash64(*(F.coalesce(cell, F.lit("")) for cell in cells))
+    return F.xxhash64(*(F.coalesce(F.col(cell).cast("string"), F.lit("")) for cell in cells))
