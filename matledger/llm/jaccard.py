@@ -49,8 +49,7 @@ def near_duplicate_groups(
     with releasing_shuffles(documents.sparkSession):
         sets = materialize(summarize_sets(texts, shingle_words), "shingle-sets")
         copies = lookup_table(_equal_sets(sets), "equal-sets")
-        profiles = build_profiles(texts, sets, shingle_words, ratio)
-        profiles = profiles.join(copies.select(F.col("doc_id").alias("id")), "id", "left_anti")
+        profiles = build_profiles(texts, sets, copies, shingle_words, ratio)
         roots = _components(materialize(profiles, "profiles"), ratio, block_rows)
     node = F.coalesce("original", "doc_id").alias("node")
     members = sets.join(copies, "doc_id", "left").select("doc_id", "n_shingles", node)

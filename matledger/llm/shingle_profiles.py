@@ -7,7 +7,7 @@ trip. Most documents have too many such shingles to be similar to anything, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -30,6 +30,7 @@ from matledger.llm.arrays import (
     small_batches,
 )
 from matledger.llm.words import shingle_sets
+from matledger.operators.stacking import stack
 
 MAX_MATCHES = 8
 
@@ -38,7 +39,9 @@ _SHINGLES_PER_TASK = 1_500_000
 # A shingle that this many documents of one batch share may be too common for one task to count.
 _COMMON_IN_BATCH = 4
 _MAX_COMMON = 500_000
-_FIELDS = {"shingle": np.int64, "id": np.int64, "size": np.int32, "frequency": np.float32}
+_FIELDS = {"shingle": np.int64, "id": np.int64, "size": np.int64, "frequency": np.float32}
+
+_Entries = dict[str, np.ndarray]
 
 
 def summarize_sets(texts: DataFrame, n: int) -> DataFrame:
@@ -68,51 +71,60 @@ def summarize_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(summarize, f"doc_id long, n_shingles long, digest binary, {common}")
 
 
-def build_profiles(texts: DataFrame, sets: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+def build_profiles(
+    texts: DataFrame, sets: DataFrame, skipped: DataFrame, n: int, threshold: Fraction
+) -> DataFrame:
     """The documents that share enough shingles with others to reach ``threshold`` with one.
 
-    ``sets`` is the result of :func:`summarize_sets`. A profile has the document's ``id``, the
-    ``size`` of its set, its ``n_shared`` ``shared`` shingles from rare to common, the number of
-    ``matches`` that it asks of a partner, the shared part of the ``prefix`` that this takes, and
-    its ``centrality``, the mean log frequency.
+    ``sets`` is the result of :func:`summarize_sets`; the ``doc_id`` values in ``skipped`` are
+    counted but get no profile. A profile has the document's ``id``, the ``size`` of its set, its
+    ``n_shared`` ``shared`` shingles from rare to common, the number of ``matches`` that it asks of
+    a partner, the shared part of the ``prefix`` that this takes, and its ``centrality``, the mean
+    log frequency.
 
     The most common shingles are dealt out by document rather than by their own hash, so that none
     floods a task, and are ordered last. Which ones those are changes only the work done.
     """
-    n_documents, n_shingles = sets.agg(F.count("*"), F.sum("n_shingles")).first()
+    sightings = F.aggregate("common.holders", F.lit(0).cast("long"), lambda total, n: total + n)
+    totals = sets.agg(F.count("*"), F.sum("n_shingles"), F.sum(sightings)).first()
+    n_documents, n_shingles, n_sightings = (total or 0 for total in totals)
     context = texts.sparkSession.sparkContext
-    tasks = max((n_shingles or 0) // _SHINGLES_PER_TASK + 1, context.defaultParallelism)
-    sightings = sets.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("n"))
-    most_seen = sightings.orderBy(F.desc("n"), "shingle").limit(_MAX_COMMON).toArrow()
-    common = context.broadcast(
-        pd.Series(most_seen["n"].to_numpy() + n_documents, most_seen["shingle"].to_numpy())
-    )
+    tasks = max(n_shingles // _SHINGLES_PER_TASK + 1, context.defaultParallelism)
+    common = context.broadcast(_most_common(sets, n_sightings) + n_documents)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             shingles, borders = shingle_sets(batch["text"], n)
-            sizes = np.diff(borders)
-            ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+            ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(borders))
             is_common = common.value.index.get_indexer(shingles) >= 0
-            entries = {"shingle": shingles, "id": ids, "size": np.repeat(sizes, sizes)}
-            yield _deal(entries, np.where(is_common, ids, shingles), tasks)
+            yield _deal({"id": ids, "shingle": shingles}, np.where(is_common, ids, shingles), tasks)
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if entries := _gather(blocks):
-            codes, distinct = pd.factorize(entries["shingle"])
-            frequencies = np.fmax(np.bincount(codes), common.value.reindex(distinct).to_numpy())
-            entries["frequency"] = frequencies[codes]
-            shared = _take(entries, np.flatnonzero(entries["frequency"] > 1))
-            yield _deal(shared, shared["id"], tasks)
+        entries = _gather(list(blocks), "id", "shingle")
+        codes, distinct = pd.factorize(entries["shingle"])
+        frequencies = np.fmax(np.bincount(codes), common.value.reindex(distinct).to_numpy())
+        entries["frequency"] = frequencies[codes]
+        shared = _take(entries, np.flatnonzero(entries["frequency"] > 1))
+        yield _deal(shared, shared["id"], tasks)
+
+    def send_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = (column.to_numpy() for column in batch.columns)
+            yield _deal({"id": ids, "size": sizes}, ids, tasks)
 
     def assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if entries := _gather(blocks):
-            yield _profiles(entries, threshold)
-
-    block = "task int, shingle binary, id binary, size binary"
-    sent = texts.mapInArrow(send, block).repartitionById(tasks, "task")
-    counted = sent.mapInArrow(count, f"{block}, frequency binary").repartitionById(tasks, "task")
-    return counted.mapInArrow(
+        blocks = list(blocks)
+        entries = _gather(blocks, "id", "shingle", "frequency")
+        yield _profiles(entries, _gather(blocks, "id", "size"), threshold)
+
+    def dealt(rows: DataFrame, step: Callable, *fields: str) -> DataFrame:
+        return rows.mapInArrow(step, ", ".join(["task int", *(f"{f} binary" for f in fields)]))
+
+    sent = dealt(texts, send, "id", "shingle").repartitionById(tasks, "task")
+    wanted = sets.select("doc_id", "n_shingles").join(skipped, "doc_id", "left_anti")
+    returned = dealt(sent, count, "id", "shingle", "frequency")
+    returned = stack([returned, dealt(wanted, send_sizes, "id", "size")], fill_missing=True)
+    return returned.repartitionById(tasks, "task").mapInArrow(
         assemble,
         "id long, size long, n_shared long, shared array<long>,"
         " matches long, prefix array<long>, centrality double",
@@ -136,18 +148,27 @@ def choose_matches(frequencies: np.ndarray, borders: np.ndarray, needed: np.ndar
     return matches[np.where(matches <= needed[:, None], cost, np.inf).argmin(axis=1)]
 
 
-def _profiles(entries: dict[str, np.ndarray], threshold: Fraction) -> pa.RecordBatch:
-    def needed(sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes.astype(np.int64) * threshold.numerator // threshold.denominator)
+def _most_common(sets: DataFrame, n_sightings: int) -> pd.Series:
+    """The shingles with one in ``_MAX_COMMON`` of all sightings, so that many at most."""
+    seen = sets.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("n"))
+    often = seen.where(F.col("n") >= n_sightings / _MAX_COMMON).toArrow()
+    return pd.Series(often["n"].to_numpy(), often["shingle"].to_numpy())
+
+
+def _profiles(entries: _Entries, documents: _Entries, threshold: Fraction) -> pa.RecordBatch:
+    ids, sizes = documents.values()
+    needed = -(-sizes * threshold.numerator // threshold.denominator)
+    owners = pd.Index(ids).get_indexer(entries["id"])
+    counts = np.bincount(owners[owners >= 0], minlength=len(ids))
+    promising = np.flatnonzero(counts >= np.maximum(needed, 1))
+    ids, sizes, needed, counts = (values[promising] for values in (ids, sizes, needed, counts))
+    kept = np.isin(owners, promising)
+    entries = _take(entries, kept)
+    entries = _take(entries, np.lexsort([entries["shingle"], entries["frequency"], owners[kept]]))
 
-    owners, _ = pd.factorize(entries["id"])
-    entries = _take(entries, np.bincount(owners)[owners] >= needed(entries["size"]))
-    entries = _take(entries, np.lexsort([entries[name] for name in ("shingle", "frequency", "id")]))
-    ids, counts = np.unique(entries["id"], return_counts=True)
     borders = borders_of(counts)
-    sizes = entries["size"][borders[:-1]].astype(np.int64)
-    matches = choose_matches(entries["frequency"], borders, needed(sizes))
-    lengths = counts - needed(sizes) + matches
+    matches = choose_matches(entries["frequency"], borders, needed)
+    lengths = counts - needed + matches
     prefixes = entries["shingle"][positions_in(borders[:-1], lengths)]
     return pa.record_batch(
         {
@@ -162,7 +183,7 @@ def _profiles(entries: dict[str, np.ndarray], threshold: Fraction) -> pa.RecordB
     )
 
 
-def _deal(entries: dict[str, np.ndarray], keys: np.ndarray, tasks: int) -> pa.RecordBatch:
+def _deal(entries: _Entries, keys: np.ndarray, tasks: int) -> pa.RecordBatch:
     """One row per receiving task, with that task's entries packed field by field."""
     receivers = (mix(keys.view(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
     order, counts = np.argsort(receivers, kind="stable"), np.bincount(receivers)
@@ -174,14 +195,14 @@ def _deal(entries: dict[str, np.ndarray], keys: np.ndarray, tasks: int) -> pa.Re
     return pa.record_batch({"task": np.flatnonzero(counts).astype(np.int32), **fields})
 
 
-def _gather(blocks: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    """All entries that were dealt to this task."""
-    blocks = list(blocks)
+def _gather(blocks: list[pa.RecordBatch], *fields: str) -> _Entries:
+    """The entries of all blocks that have these ``fields``."""
+    filled = [block.select(fields).drop_null() for block in blocks]
     return {
-        name: np.concatenate([raw_bytes(block[name])[0] for block in blocks]).view(_FIELDS[name])
-        for name in (blocks[0].column_names[1:] if blocks else ())
+        name: np.frombuffer(b"".join(raw_bytes(block[name])[0] for block in filled), _FIELDS[name])
+        for name in fields
     }
 
 
-def _take(entries: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
+def _take(entries: _Entries, rows: np.ndarray) -> _Entries:
     return {name: values[rows] for name, values in entries.items()}
