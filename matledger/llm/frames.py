@@ -23,15 +23,20 @@ def extended_schema(rows: DataFrame, more: str) -> StructType:
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
-    """The columns ``key`` and ``content``, once per key that is not null.
+    """Only the columns ``key``, as a long, and ``content`` of :func:`without_repeated_ids`."""
+    return without_repeated_ids(rows.select(F.col(key).cast("long"), content), key, content)
 
-    Where rows share a key, the smallest content that is not null counts. The contents are shuffled
-    only if a look at the keys shows that some repeat.
+
+def without_repeated_ids(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """One row per ``key`` that is not null: that with the smallest ``content`` that is not null.
+
+    The rows are shuffled only if a look at the keys shows that some repeat.
     """
-    rows = rows.select(F.col(key).cast("long"), content).where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    rows = rows.where(F.col(key).isNotNull())
+    if rows.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    return first_rows(rows, [key], F.asc_nulls_last(content))
+    whole = rows.select(F.struct("*").alias("row"))
+    return first_rows(whole, [f"row.{key}"], F.asc_nulls_last(f"row.{content}")).select("row.*")
 
 
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, usual_dir, usual_doc
     labels = pd.read_parquet(f"{usual_dir}/labels.parquet").set_index("doc_id").quality
     good = usual_documents.text[labels.index[labels == 1]]
     long = good[good.map(len).idxmax()]
-    # Made-up rows: no words, no letters, no id, a repeated row, and a near copy without a language.
+    # Made-up rows: no words, no letters, no id, and a copy and a near copy that come twice.
     numbers = "1 " + " ".join(str(10**length + n) for n in range(3) for length in (1, 2, 3))
     odd = [(-1, None), (-2, ""), (-3, numbers), (None, long), (5000, long), (5000, long)]
-    odd.append((-4, f"{long} the"))
+    odd += [(-4, f"{long} the")] * 2
     docs = read_corpus(spark, usual_dir, "documents")
     docs = docs.unionByName(documents(spark, odd), allowMissingColumns=True)
 
@@ -33,6 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, usual_dir, usual_doc
     connection.from_df(kept["language"].drop_duplicates("doc_id")).create_view("documents")
     groups = connection.sql(sql_for("text_duplicates")).df()
     assert ids["near_duplicates"] == set(groups.component_id) and -4 in ids["near_duplicates"]
+    assert kept["near_duplicates"].doc_id.is_unique
 
     pieces = corpus_pipeline.pack(spark, docs, usual_dir)
     whole = pieces.groupBy("doc_id").agg(F.sum("length") == F.max("doc_tokens"))
