@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matledger.llm import language
-from matledger.llm.frames import keep_documents, read_corpus
+from matledger.llm.frames import keep_documents, read_corpus, without_repeated_ids
 from matledger.llm.jaccard import near_duplicate_groups
 from matledger.llm.quality import select_by_quality
 from matledger.llm.queries import describe_packing
@@ -21,7 +21,8 @@ from matledger.sources.tables import spread
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that resampling towards the good ones in ``labels`` selects.
 
-    Texts that are null or have no words go, as do rows without an id.
+    Texts that are null or have no words go, as do rows without an id. Rows that share an id stay
+    or go together, and a text of any length is judged by all its words.
     """
     verdicts = select_by_quality(spread(docs), read_corpus(spark, sf_dir, "labels"))
     return keep_documents(docs, verdicts.where("selected"))
@@ -31,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The documents that are identified as one of the languages in the column ``lang``.
 
     A document with a null ``lang`` or ``source`` is judged like any other. Texts without letters
-    or in an unseen script go, as do rows without an id.
+    or in an unseen script go, as do rows without an id and those whose likeliest language has less
+    than an even chance. Rows that share an id all stay if one of them is identified.
     """
     evidence = language.document_evidence(spread(docs))
     found = language.identify_languages(evidence, language.train_language_model(docs), ["doc_id"])
@@ -41,10 +43,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id.
 
-    A text that is null or has no words is a group of its own. Rows without an id go.
+    A text that is null or has no words is a group of its own. Rows without an id go, and of rows
+    that share one only that with the smallest text can stay.
     """
-    groups = near_duplicate_groups(spread(docs))
-    return keep_documents(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    firsts = near_duplicate_groups(spread(docs)).where(F.col("doc_id") == F.col("component_id"))
+    return keep_documents(without_repeated_ids(docs, "doc_id", "text"), firsts)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
