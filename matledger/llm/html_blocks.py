@@ -17,6 +17,8 @@ _VOID = frozenset("area base col embed hr input link meta param source track".sp
 _UNSHOWN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # Elements that a new one of the same kind closes.
 _SELF_CLOSING = frozenset("a dd dt li option p td th tr".split())
+# Elements whose blocks count as standing directly in the element around them.
+_GROUPING = frozenset("blockquote dd dl li ol ul".split())
 
 LANDMARKS = frozenset({"in:article", "in:main"})
 _FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "menu", "nav")
@@ -87,9 +89,9 @@ class _Element(NamedTuple):
     tag: str
     block_tag: str
     context: frozenset[str]
-    # Where the innermost block element and its parent begin, which identifies them.
+    # Where the innermost block element and its container begin, which identifies them.
     start: int
-    parent_start: int
+    container: int
     shown: bool
 
 
@@ -178,7 +180,8 @@ class Page:
         if begins_block:
             own = {*hints, f"in:{tag}"} if tag in _TELLING_TAGS else set(hints)
             context = _nested(own, parent.context) if own else parent.context
-            self._open.append(_Element(tag, tag, context, position, parent.start, True))
+            container = parent.container if parent.block_tag in _GROUPING else parent.start
+            self._open.append(_Element(tag, tag, context, position, container, True))
         else:
             self._open.append(parent._replace(tag=tag, shown=shown))
         self._open_tags[tag] += 1
