@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MEGABYTE = 1 << 20
+MAX_BATCH_BYTES = 4 * MEGABYTE
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,7 +78,13 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``max_bytes`` of ``column`` at most."""
+    """The same rows in batches that hold about ``max_bytes`` of ``column`` at most.
+
+    What the work on them frees is given back to the system. A worker outlives its task, and would
+    otherwise hold on to the most memory that any step ever took.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slices_by_weight(sizes, max_bytes))
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matledger.llm.arrays import MAX_BATCH_BYTES
 from matledger.operators.ranking import first_rows
 from matledger.operators.skew import lookup_table
+from matledger.session import session_defaults
+
+Step = TypeVar("Step", bound=Callable)
 
 _UNIFORM_BITS = 52
 
 
+def in_small_batches(step: Step) -> Step:
+    """Have the jobs that ``step`` runs hand text to Python a few megabytes at a time.
+
+    Spark's usual batch of 10,000 documents takes buffers outside the heap that are several times
+    its size, and an executor keeps them.
+    """
+
+    @wraps(step)
+    def run(*arguments, **options):
+        given = (*arguments, *options.values())
+        rows = next(argument for argument in given if isinstance(argument, DataFrame))
+        limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(MAX_BATCH_BYTES)}
+        with session_defaults(rows.sparkSession, limit):
+            return step(*arguments, **options)
+
+    return run
+
+
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``<data_dir>/<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

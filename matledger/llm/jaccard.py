@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matledger.llm.frames import one_row_per_id
+from matledger.llm.frames import in_small_batches, one_row_per_id
 from matledger.llm.shingle_profiles import build_profiles, summarize_sets
 from matledger.llm.tiles import LOOSE, TILE, assign_tiles, in_different_crowds
 from matledger.operators.graphs import connected_components
@@ -29,6 +29,7 @@ from matledger.sources.scratch import materialize, releasing_shuffles
 _CROWD = 32
 
 
+@in_small_batches
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 2048
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from matledger.llm.arrays import (
     small_batches,
     surrounded,
 )
-from matledger.llm.frames import bounded_sample, extended_schema, keep_documents
+from matledger.llm.frames import bounded_sample, extended_schema, in_small_batches, keep_documents
 from matledger.operators.skew import lookup_table
 from matledger.sources.scratch import materialize
 
@@ -80,6 +80,7 @@ class LanguageModel(NamedTuple):
     seen: np.ndarray
 
 
+@in_small_batches
 def train_language_model(
     documents: DataFrame, sample_size: int = 20_000, max_languages: int = 200
 ) -> LanguageModel:
@@ -132,6 +133,7 @@ def document_evidence(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", declared, F.col("source").alias("host"))
 
 
+@in_small_batches
 def identify_languages(
     evidence: DataFrame,
     model: LanguageModel,

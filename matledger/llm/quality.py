@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matledger.llm.arrays import MEGABYTE, mix, run_sums, small_batches
-from matledger.llm.frames import keep_documents, one_row_per_id, uniform
+from matledger.llm.frames import in_small_batches, keep_documents, one_row_per_id, uniform
 from matledger.llm.words import Words, find_words, hash_words
 from matledger.operators.ordering import number_rows
 from matledger.sources.scratch import materialize
@@ -31,6 +31,7 @@ _BATCH_BYTES = MEGABYTE // 2
 _PRIOR_COUNT = 8.0
 
 
+@in_small_batches
 def select_by_quality(
     documents: DataFrame, labels: DataFrame, size: int | None = None, seed: int = 0
 ) -> DataFrame:

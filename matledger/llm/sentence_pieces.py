@@ -21,8 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from matledger.llm.arrays import as_lists, borders_of, slices_by_weight, small_batches, surrounded
-from matledger.llm.tokenizing import BATCH_BYTES, SharedEncoder, WordEncoder, spell_out
+from matledger.llm.arrays import (
+    MAX_BATCH_BYTES,
+    as_lists,
+    borders_of,
+    slices_by_weight,
+    small_batches,
+    surrounded,
+)
+from matledger.llm.tokenizing import SharedEncoder, WordEncoder, spell_out
 
 _SPACE_MARK = "\u2581"
 _UNKNOWN_TEXT = " \u2047 "
@@ -80,7 +87,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
     spellings = _spellings(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
+        for batch in small_batches(batches, "text", MAX_BATCH_BYTES):
             texts = batch["text"].fill_null("")
             spaced = pc.if_else(pc.equal(texts, ""), "", surrounded(texts, " ", ""))
             ids, borders = encoder.encode(spaced)

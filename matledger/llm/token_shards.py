@@ -22,9 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matledger.llm.arrays import as_binaries, borders_of, slices_by_weight, small_batches
-from matledger.llm.frames import extended_schema, one_row_per_id
-from matledger.llm.tokenizing import BATCH_BYTES, load_encoder
+from matledger.llm.arrays import (
+    MAX_BATCH_BYTES,
+    as_binaries,
+    borders_of,
+    slices_by_weight,
+    small_batches,
+)
+from matledger.llm.frames import extended_schema, in_small_batches, one_row_per_id
+from matledger.llm.tokenizing import load_encoder
 from matledger.sources.scratch import materialize
 
 # In DataFrames, ids are packed into binary values of this type whatever the shards hold.
@@ -86,6 +92,7 @@ class TokenShards:
         return as_binaries(np.concatenate(runs), borders_of(lengths))
 
 
+@in_small_batches
 def write_shards(
     documents: DataFrame, tokenizer_path: str, end_id: int, folder: str
 ) -> tuple[TokenShards, DataFrame]:
@@ -101,7 +108,7 @@ def write_shards(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
         with create_file(folder, _shard_name(shard)) as file:
-            for batch in small_batches(batches, "text", BATCH_BYTES):
+            for batch in small_batches(batches, "text", MAX_BATCH_BYTES):
                 ids, borders = encoder.encode(batch["text"])
                 file.write(np.insert(ids, borders[1:], end_id).astype(id_type).tobytes())
                 offsets = written + borders_of(np.diff(borders) + 1)

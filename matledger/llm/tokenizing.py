@@ -21,8 +21,6 @@ from tokenizers import Tokenizer
 
 from matledger.llm.arrays import MEGABYTE, as_lists, borders_of, raw_bytes
 
-BATCH_BYTES = 6 * MEGABYTE
-
 EncodeStrings = Callable[[list[str]], list[list[int]]]
 
 _CACHE_BYTES = 64 * MEGABYTE
