@@ -1,69 +1,21 @@
-"""Cutting a page into its leaf blocks of text, and describing each for a sequence model."""
+"""Describing each leaf block of a page for a sequence model."""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
-from html import unescape
 from typing import NamedTuple
 
-# Elements that run inside a block, that have no content, and whose content is never page text.
-_INLINE = frozenset(
-    "abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
-)
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
-_UNSHOWN = frozenset("audio button canvas iframe noscript object select svg template video".split())
-# Elements that a new one of the same kind closes.
-_SELF_CLOSING = frozenset("a dd dt li option p td th tr".split())
+from matledger.llm.html_hints import CONTENT, FURNITURE, LANDMARKS, read_caption
+from matledger.llm.html_tree import ROOT, Element, Leaf, Tree
+
 # Elements whose blocks count as standing directly in the element around them.
 _GROUPING = frozenset("blockquote dd dl li ol ul".split())
-
-LANDMARKS = frozenset({"in:article", "in:main"})
-_FURNITURE_TAGS = ("aside", "dialog", "footer", "form", "menu", "nav")
-_TELLING_TAGS = frozenset(
-    (*_FURNITURE_TAGS, "article", "blockquote", "figure", "header", "li", "main", "table")
-)
-# Words of class names, ids and ARIA roles, by what they say about an element.
-_FURNITURE_WORDS = {
-    "advert": "ad ads advert advertisement advertising banner promo sponsor sponsored",
-    "comment": "comment comments discussion disqus replies reply respond responses",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar",
-    "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
-    "sidebar": "aside complementary side sidebar",
-    "teaser": "popular recommended related share sharing social teaser trending widget",
-}
-_OTHER_WORDS = {
-    "content": "article body content entry main post story text",
-    "header": "head header masthead top",
-}
-FURNITURE = frozenset(
-    [*(f"in:{tag}" for tag in _FURNITURE_TAGS), *(f"named:{hint}" for hint in _FURNITURE_WORDS)]
-)
-_CONTENT = "named:content"
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_MARKED = LANDMARKS | {CONTENT}
+_SITE_HEADER = frozenset({"in:header", "named:header"})
 # What may wrap a whole page, and so means less around its article than inside it or beside it.
-_WRAPPERS = {"in:form": LANDMARKS | {_CONTENT}, "named:sidebar": LANDMARKS}
-_HINTS = {
-    word: f"named:{hint}"
-    for hint, words in (_FURNITURE_WORDS | _OTHER_WORDS).items()
-    for word in words.split()
-}
-
-# Every branch also accepts the end of the page, so that broken markup is scanned only once.
-_MARKUP = re.compile(
-    r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    r"|(?P<raw>script|style|textarea|title)(?![\w-])[^>]*+>?(?P<inner>.*?)(?:</(?P=raw)[^>]*+>?|\Z)"
-    r"|(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)"
-    r"""(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
-    r"|[!?/][^>]*+>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+_WRAPPERS = {"in:form": _MARKED, "named:sidebar": LANDMARKS}
 
 
 class Block(NamedTuple):
@@ -75,58 +27,33 @@ class Block(NamedTuple):
     container: int
     link_share: float
 
-    @property
-    def plain_chars(self) -> float:
-        return len(self.text) * (1 - self.link_share)
-
     @property
     def in_landmark(self) -> bool:
         """Whether the markup calls this part of the article, and nothing else."""
         return bool(self.context & LANDMARKS) and not self.context & FURNITURE
 
 
-class _Element(NamedTuple):
-    tag: str
-    block_tag: str
-    context: frozenset[str]
-    # Where the innermost block element and its container begin, which identifies them.
-    start: int
-    container: int
-    shown: bool
-
-
 class Page:
-    """The ``title`` and ``blocks`` of any string, however broken its markup is."""
+    """The ``blocks`` of any string, and its ``story``: the places of those around its headline."""
 
     def __init__(self, html: str):
-        self.title = ""
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "body", frozenset(), -1, -1, True)]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        position = 0
-        for markup in _MARKUP.finditer(html):
-            self._add_text(html[position : markup.start()])
-            position = markup.end()
-            raw, inner, closing, tag, attributes = markup.groups()
-            if tag:
-                self._add_tag(tag.lower(), bool(closing), attributes, position)
-            elif raw and raw.lower() == "title" and not self.title:
-                self.title = " ".join(_decode(inner).split())
-        self._add_text(html[position:])
-        self._end_block()
+        self._tree = tree = Tree(html)
+        _discount_wrappers(tree)
+        self.blocks = list(_blocks(tree))
+        prose, self._links_over_prose = Counter[int](), Counter[int]()
+        for block, leaf in zip(self.blocks, tree.leaves):
+            prose[block.container] += 0 if block.context & FURNITURE else leaf.plain_chars
+            self._links_over_prose[block.container] += len(leaf.text) - 2 * leaf.plain_chars
+        self._fullest = max(+prose, key=prose.get, default=None)
+        story = self._find_story()
+        self.story = range(story.first, story.end)
 
     def features(self) -> Iterator[list[str]]:
         """For each block, names that describe its ancestors, its text and its place in the page."""
-        prose, linked = Counter[int](), Counter[int]()
-        for block in self.blocks:
-            prose[block.container] += 0 if block.context & FURNITURE else block.plain_chars
-            linked[block.container] += len(block.text) - 2 * block.plain_chars
-        fullest = max(+prose, key=prose.get, default=None)
-        body = [place for place, block in enumerate(self.blocks) if block.container == fullest]
+        body = [n for n, block in enumerate(self.blocks) if block.container == self._fullest]
         has_landmark = any(block.in_landmark for block in self.blocks)
-        only_named = not has_landmark and any(_CONTENT in block.context for block in self.blocks)
+        only_named = not has_landmark and any(CONTENT in block.context for block in self.blocks)
+        headline = self._headline()
         for place, (text, tag, context, container, link_share) in enumerate(self.blocks):
             found = [
                 *context,
@@ -136,88 +63,110 @@ class Page:
                 f"sentence:{text[-1] in '.!?。'}",
             ]
             flags = {
+                "headline": place == headline,
                 "in_furniture": context & FURNITURE,
+                "outside_story": place not in self.story,
+                "outside_headed_story": headline is not None and place not in self.story,
+                "in_headed_story": headline is not None and place in self.story,
                 "outside_landmark": has_landmark and not context & LANDMARKS,
-                "outside_content": only_named and _CONTENT not in context,
-                "in_fullest_container": container == fullest,
+                "outside_content": only_named and CONTENT not in context,
+                "before_headline": headline is not None and place < headline,
+                "in_fullest_container": container == self._fullest,
                 "before_fullest_container": body and place < body[0],
                 "after_fullest_container": body and place > body[-1],
-                "among_links": linked[container] > 0,
-                "repeats_title": 2 * len(text) >= len(self.title) and text in self.title,
+                "among_links": self._links_over_prose[container] > 0,
+                "repeats_title": _repeats_title(self._tree, text),
                 "copyright": "©" in text,
             }
             yield found + [flag for flag, holds in flags.items() if holds]
 
-    def _add_text(self, text: str) -> None:
-        if text and self._open[-1].shown:
-            self._pieces.append(_decode(text))
-            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
-
-    def _add_tag(self, tag: str, closing: bool, attributes: str, position: int) -> None:
-        if tag == "br":
-            self._add_text(" ")
-        elif tag == "hr":
-            self._end_block()
-        elif tag in _INLINE or tag in _VOID:
-            return
-        elif closing:
-            self._close(tag)
-        elif not (tag in _UNSHOWN and attributes.endswith("/")):
-            self._enter(tag, attributes, position)
-
-    def _enter(self, tag: str, attributes: str, position: int) -> None:
-        # The names of a link or of the whole page say nothing about a block.
-        named = attributes and tag not in ("a", "body", "html")
-        hints, hidden = _read_attributes(attributes) if named else ([], False)
-        if tag in _SELF_CLOSING and self._open[-1].tag == tag:
-            self._close(tag)
-        shown = self._open[-1].shown and not hidden and tag not in _UNSHOWN
-        begins_block = shown and tag != "a"
-        if begins_block:
-            self._end_block()
-            self._close("p")
-        parent = self._open[-1]
-        if begins_block:
-            own = {*hints, f"in:{tag}"} if tag in _TELLING_TAGS else set(hints)
-            context = _nested(own, parent.context) if own else parent.context
-            container = parent.container if parent.block_tag in _GROUPING else parent.start
-            self._open.append(_Element(tag, tag, context, position, container, True))
-        else:
-            self._open.append(parent._replace(tag=tag, shown=shown))
-        self._open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost ``tag`` that is open, and everything that was left open in it."""
-        remaining = max(self._open_tags[tag] - 1, 0)
-        while self._open_tags[tag] > remaining:
-            if self._open[-1].start != self._open[-2].start:
-                self._end_block()
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            _, tag, context, _, container, _ = self._open[-1]
-            link_share = min(self._link_chars / len(text), 1)
-            self.blocks.append(Block(text, tag, context, container, link_share))
-        self._pieces, self._link_chars = [], 0
+    def _headline(self) -> int | None:
+        """The place of the heading that is most likely the article's own."""
+        claims = {
+            place: (claim, block.in_landmark)
+            for place, (block, leaf) in enumerate(zip(self.blocks, self._tree.leaves))
+            if (claim := _headline_claim(self._tree, leaf)) > bool(block.context & _SITE_HEADER)
+            and not block.context & FURNITURE
+        }
+        return max(claims, key=claims.get, default=None)
+
+    def _find_story(self) -> Element:
+        """The headline's article, or else what holds the headline and the fullest container."""
+        tree, headline = self._tree, self._headline()
+        around = list(tree.outward(self._fullest or ROOT))
+        if headline is not None:
+            for element in tree.outward(tree.leaves[headline].element):
+                if "in:article" in element.hints and element.end > headline + 1:
+                    return element
+            around = [element for element in around if element.first <= headline < element.end]
+        marked = [element for element in around if element.hints & LANDMARKS]
+        marked += [element for element in around if CONTENT in element.hints]
+        return next(element for element in marked + around if element.tag != "section")
+
+
+def _blocks(tree: Tree) -> Iterator[Block]:
+    contexts, containers = [frozenset[str]()], [ROOT]
+    for element in tree.elements[1:]:
+        parent = element.parent
+        contexts.append(_nested(element.hints, contexts[parent]))
+        containers.append(containers[parent] if tree.elements[parent].tag in _GROUPING else parent)
+    captioned_until = Counter[str]()
+    for place, (text, number, link_share) in enumerate(tree.leaves):
+        tag, context = tree.elements[number].tag, contexts[number]
+        if tag not in ("h1", "li", "td", "th") and (hint := read_caption(text)):
+            captioned_until[hint] = max(captioned_until[hint], _caption_end(tree, place, hint))
+        if captioned := [hint for hint, end in captioned_until.items() if place < end]:
+            context = context.union(captioned)
+        yield Block(text, tag, context, containers[number], link_share)
+
+
+def _caption_end(tree: Tree, place: int, hint: str) -> int:
+    """A caption covers the box that it opens; a heading over comments covers all after it there."""
+    leaf = tree.leaves[place]
+    box = next((e for e in tree.outward(leaf.element) if e.end > place + 1), tree.elements[ROOT])
+    next_claim = any(_headline_claim(tree, later) for later in tree.leaves[place + 1 : place + 2])
+    opens_box = box.first == place and not box.hints & _MARKED and box.tag not in ("body", "html")
+    heads_comments = hint == "named:comment" and tree.elements[leaf.element].tag in _SUBHEADINGS
+    covers = (opens_box or heads_comments) and not next_claim and not leaf.link_share
+    return box.end if covers else place + 1
+
+
+def _discount_wrappers(tree: Tree) -> None:
+    """Take back the furniture hints around the article, as in ``<div class="page nav-open">``.
+
+    Each piece of furniture is a region, and so is the rest of the page. The article is in furniture
+    if that has a headline as good as any in the rest, and more prose.
+    """
+    regions = [ROOT]
+    for number, element in enumerate(tree.elements[1:], 1):
+        regions.append(number if element.hints & FURNITURE else regions[element.parent])
+    claims, prose = Counter[int](), Counter[int]()
+    for leaf in tree.leaves:
+        region = regions[leaf.element]
+        claims[region] = max(claims[region], _headline_claim(tree, leaf))
+        prose[region] += leaf.plain_chars
+    rivals = [n for n in +claims if claims[n] >= claims[ROOT] and prose[n] > prose[ROOT]]
+    for element in tree.outward(max(rivals, key=lambda n: (claims[n], prose[n]), default=ROOT)):
+        if element.hints & FURNITURE:
+            element.hints = element.hints - FURNITURE | {"wrapped"}
+
+
+def _headline_claim(tree: Tree, leaf: Leaf) -> int:
+    """2 for a heading that repeats the page's title, plus 1 for being of the first level."""
+    tag = tree.elements[leaf.element].tag
+    is_heading = tag == "h1" or tag in _SUBHEADINGS
+    return 2 * (is_heading and _repeats_title(tree, leaf.text)) + (tag == "h1")
+
+
+def _repeats_title(tree: Tree, text: str) -> bool:
+    return 2 * len(text) >= len(tree.title) and text in tree.title
 
 
 def _nested(own: set[str], outer: frozenset[str]) -> frozenset[str]:
     """An element's context, with names of their own for the nestings that change its meaning."""
-    if outer & LANDMARKS or _CONTENT in outer:
-        own = {"article_header" if name.endswith(":header") else name for name in own}
+    if not own:
+        return outer
+    if outer & _MARKED:
+        own = {"article_header" if name in _SITE_HEADER else name for name in own}
     around = {name for name in outer if not own.isdisjoint(_WRAPPERS.get(name, ()))}
     return (outer - around).union(own, ["wrapped"] if around else ())
-
-
-def _decode(text: str) -> str:
-    # Python refuses to read a number of thousands of digits.
-    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """What an element's names say about it, and whether it is hidden."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hints = [_HINTS[word] for word in map(str.lower, _NAME_WORD.findall(names)) if word in _HINTS]
-    return hints, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))

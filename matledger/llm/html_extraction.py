@@ -26,15 +26,17 @@ def label_by_landmarks(pages: DataFrame, sample_size: int = 100) -> DataFrame:
     Their main text is what lies in the article, in no furniture, and not mostly in links.
     """
 
-    def is_main(block: Block) -> bool:
-        return block.in_landmark and block.link_share < 0.5
+    def main_blocks(html: str) -> Iterator[Block]:
+        page = Page(html)
+        story = (page.blocks[place] for place in page.story)
+        return (block for block in story if block.in_landmark and block.link_share < 0.5)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = (filter(is_main, Page(html).blocks) for html in batch["html"].to_pylist())
+            blocks = map(main_blocks, batch["html"].to_pylist())
             yield batch.append_column("main_text", pa.array(map(_joined, blocks), pa.string()))
 
-    marked = pages.select("html").where(F.col("html").contains("<article"))
+    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
     sample = bounded_sample(marked, "html", sample_size)
     return sample.mapInArrow(label, "html string, main_text string")
 

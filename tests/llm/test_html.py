@@ -14,12 +14,16 @@ from matledger.llm.crf import ChainModel, _later_items, _marginals, fit_chain_mo
 from matledger.llm.frames import read_corpus
 from matledger.llm.html_blocks import Page
 from matledger.llm.html_extraction import extract_main_text, label_by_landmarks, train_extractor
+from matledger.llm.html_hints import FURNITURE
 from tests.comparing import rows_of
 from tests.llm.rows import table
 
 PAGES = "page_id long, url string, html string"
 LABELLED = "html string, main_text string"
-FRAGMENTS = "< > </ <! <!-- --> <p> </p> <a <a> </a> <li> </div> <svg> <script> =\" ' x &# &amp"
+FRAGMENTS = (
+    "< > </ <! <!-- --> <p> </p> <a <a> </a> <li> </div> <svg> <script> =\" ' x &# &amp <div> <td>"
+    " <tr> <h1> <h2> <nav> <article> <section> </section> <span> </span> Comments Advertisement"
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,8 +43,11 @@ def model(spark, usual_dir):
         ("</p></div>stray<![if x]> text &lt;p&gt; &amp;lt;<p", ["stray text <p> &lt;"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
+        ("<p>a <span hidden>no <span>no</span> no</span><span class=ad>b</span> c", ["a b c"]),
+        ("<div> <span class=ad>Buy</span> text <span>goes</span> on", ["Buy", "text goes on"]),
+        ("<div><h2>Comments</h2>" * 20_000, ["Comments"] * 20_000),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_pages_are_cut_into_their_leaf_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
@@ -59,6 +66,33 @@ def test_blocks_inherit_what_their_ancestors_say():
     assert Page(html).blocks[0].context == {"in:main", "named:comment"}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='page nav-open'><div class=widget><h1>yes</h1><p>yes<div class=ad>no</div>",
+        "<article class='tag-social category-ads'><p>yes</article><ol class=commentlist><li>no",
+        "<nav><article><h1>yes</h1><p>yes</article><footer>no",
+        "<title>yes</title><h1>yes</h1><aside><h1>no</h1><p>no<p>no</aside>",
+        "<div class=banner><h1>no</h1></div><p>yes",
+        "<article><p>yes<div><p>Advertisement<p>no</div><p>Sponsored<p>yes</article>",
+        "<div><h1>yes</h1><p>2 comments<p>yes<h3>Kommentare (2)</h3><p>no</div><p>yes",
+        "<div><p>Sponsored<h1>yes</h1><p>yes</div>",
+        "<table><tr><td class=menu><p>no<td>yes<tr><td class=footer>no<tr><td>yes",
+    ],
+    ids=range(9),
+)
+def test_furniture_is_told_from_what_only_wraps_or_interrupts_the_article(html):
+    for block in Page(html).blocks:
+        assert bool(block.context & FURNITURE) == (block.text != "yes")
+
+
+def test_the_story_is_what_holds_the_headline_and_its_prose():
+    sections = "<section><h1>Title</h1><p>The longest part.</section><section><p>More</section>"
+    assert Page(f"<p>Before</p><div>{sections}</div><p>After").story == range(1, 4)
+    other = "<article><p>The teaser of another article, which is longer than this one.</article>"
+    assert Page(f"<main>{other}<article><h1>Head</h1><p>Text</article>{other}").story == range(1, 3)
+
+
 def test_viterbi_and_forward_backward_agree_with_trying_every_labelling():
     rng, lengths = np.random.default_rng(0), [4, 0, 1, 5]
     scores, transitions = rng.normal(size=(10, 3)), 2 * rng.normal(size=(3, 3))
