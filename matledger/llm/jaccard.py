@@ -8,12 +8,15 @@ have as many matches as the lesser of the two asks.
 Pairs that are already connected cannot change the groups, so the join runs in two sweeps. First
 each document meets only the *leaders* of its prefix shingles, their most central holders, which
 connects a crowd of near copies in linear time. Then all pairs that are still apart meet. No link
-between two groups is missed, and no crowd is gone through pair by pair.
+between two groups is missed, and no crowd is gone through pair by pair. Where the links themselves
+are wanted, :func:`similar_pairs` runs the same join in one sweep.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,13 @@ from matledger.sources.scratch import materialize, releasing_shuffles
 _CROWD = 32
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` between classes of documents with equal sets, and the classes' ``members``."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 @in_small_batches
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 2048
@@ -43,19 +53,52 @@ def near_duplicate_groups(
     none, and links with nothing. Rows without an id are left out, and of rows that share one the
     smallest text counts. Other columns are ignored, and no rows give no rows.
     """
+    ratio = _checked_ratio(threshold, shingle_words)
+    with releasing_shuffles(documents.sparkSession):
+        members, profiles = _members_and_profiles(documents, ratio, shingle_words)
+        roots = _components(profiles, ratio, block_rows).withColumnRenamed("node", "class_id")
+    component = F.coalesce("root", "class_id").alias("component_id")
+    return members.join(roots, "class_id", "left").select("doc_id", "n_shingles", component)
+
+
+@in_small_batches
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_rows: int = 2048
+) -> SimilarPairs:
+    """Every link behind :func:`near_duplicate_groups`, which also says what odd rows give.
+
+    ``members`` has each ``doc_id`` with ``n_shingles`` and ``class_id``, the least id with the same
+    set; an empty set is a class of its own. ``links`` has each similar pair of classes once, as
+    ``low``, ``high`` and their Jaccard ``similarity``. Copies add no links, but n different texts
+    that are all alike have n * (n - 1) / 2, which tiles share out among the tasks.
+    """
+    ratio = _checked_ratio(threshold, shingle_words)
+    with releasing_shuffles(documents.sparkSession):
+        members, profiles = _members_and_profiles(documents, ratio, shingle_words)
+        group = F.col("posting").dropFields("id").alias("group")
+        postings = _postings(profiles, ratio).select("posting.id", "key", group)
+        left, right = assign_tiles(postings, postings, partial(_in_reach, ratio=ratio), block_rows)
+        met = left.join(right.withColumnRenamed("id", "other"), TILE).where("id < other")
+        links = materialize(_links(met.select("id", "other"), profiles, ratio), "links")
+    return SimilarPairs(links, members)
+
+
+def _checked_ratio(threshold: float, shingle_words: int) -> Fraction:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("Need a threshold above 0 and up to 1, and shingles of one word or more")
-    ratio = Fraction(threshold).limit_denominator(10**6)
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _members_and_profiles(
+    documents: DataFrame, ratio: Fraction, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's class of equal sets, and a profile of each class that may have links."""
     texts = one_row_per_id(documents, "doc_id", "text")
-    with releasing_shuffles(documents.sparkSession):
-        sets = materialize(summarize_sets(texts, shingle_words), "shingle-sets")
-        copies = lookup_table(_equal_sets(sets), "equal-sets")
-        profiles = build_profiles(texts, sets, copies, shingle_words, ratio)
-        roots = _components(materialize(profiles, "profiles"), ratio, block_rows)
-    node = F.coalesce("original", "doc_id").alias("node")
-    members = sets.join(copies, "doc_id", "left").select("doc_id", "n_shingles", node)
-    component = F.coalesce("root", "node").alias("component_id")
-    return members.join(roots, "node", "left").select("doc_id", "n_shingles", component)
+    sets = materialize(summarize_sets(texts, shingle_words), "shingle-sets")
+    copies = lookup_table(_equal_sets(sets), "equal-sets")
+    profiles = materialize(build_profiles(texts, sets, copies, shingle_words, ratio), "profiles")
+    class_id = F.coalesce("original", "doc_id").alias("class_id")
+    return sets.join(copies, "doc_id", "left").select("doc_id", "n_shingles", class_id), profiles
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -84,7 +127,7 @@ def _components(profiles: DataFrame, ratio: Fraction, block_rows: int) -> DataFr
     strays, others = assign_tiles(rivals.where("is_stray"), rivals, must_meet, block_rows)
     others = others.select(*TILE, "id", "component").toDF(*TILE, "other", "other_component")
     apart = strays.join(others, TILE).where(F.col("component") != F.col("other_component"))
-    links = _links(apart.select("id", "other"), profiles, ratio)
+    links = _links(apart.select("id", "other"), profiles, ratio).drop("similarity")
     return connected_components(links.union(stars), "low", "high")
 
 
@@ -129,7 +172,7 @@ def _with_components(postings: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _links(meetings: DataFrame, profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """The similar pairs, ``low`` and ``high``, among rows of two ids."""
+    """The similar pairs among rows of two ids, as ``low``, ``high`` and ``similarity``."""
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         pairs = lookup_table(pairs.select("low", "high"), "candidates")
@@ -145,8 +188,10 @@ def _links(meetings: DataFrame, profiles: DataFrame, ratio: Fraction) -> DataFra
     lengthened = (F.slice(own["prefix"], 1, own["n_shared"] - needed + matches) for own in (x, y))
     often_enough = F.size(F.array_intersect(*lengthened)) >= matches
     candidates = with_both(met, "n_shared", "matches", "prefix").where(often_enough)
-    similar = F.size(F.array_intersect(x["shared"], y["shared"])) >= needed
-    return with_both(candidates, "shared").where(similar).select("low", "high")
+    overlap = F.size(F.array_intersect(x["shared"], y["shared"]))
+    similarity = (overlap / (x["size"] + y["size"] - overlap)).alias("similarity")
+    verified = with_both(candidates, "shared").where(overlap >= needed)
+    return verified.select("low", "high", similarity)
 
 
 def _in_reach(x: Column, y: Column, ratio: Fraction) -> Column:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matledger.llm import jaccard, queries
-from matledger.llm.jaccard import near_duplicate_groups
+from matledger.llm.jaccard import near_duplicate_groups, similar_pairs
 from matledger.llm.shingle_profiles import MAX_MATCHES, choose_matches
 from matledger.llm.words import shingle_sets
 from matledger.operators import skew
@@ -88,6 +88,17 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, threshold, n):
     assert rows_of(found) == brute_force(texts, threshold, n)
 
 
+def test_links_and_classes_equal_those_of_comparing_all_pairs(spark):
+    texts = [*drifting_copies(seed=2), *ODD_TEXTS * 2]
+    links, members = similar_pairs(documents(spark, enumerate(texts)), block_rows=16)
+    sets = list(map(shingles, texts))
+    classes = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    assert rows_of(members) == [(n, len(sets[n]), first) for n, first in enumerate(classes)]
+    pairs = combinations(sorted({first for first in classes if sets[first]}), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert rows_of(links) == [pair for pair in scored if pair[2] >= 0.8] != []
+
+
 @pytest.mark.usefixtures("small_arrow_batches")
 def test_groups_are_the_same_without_broadcasts_and_with_failing_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
@@ -120,6 +131,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
+    assert list(map(rows_of, similar_pairs(documents(spark, [])))) == [[], []]
 
 
 def test_a_crowd_of_near_copies_is_not_gone_through_pair_by_pair(spark, monkeypatch):
