@@ -26,6 +26,7 @@ from matledger.operators.ranking import leading_rows
 
 _HASH_BITS = 48
 _TRIAL_QUERIES = 64
+_QUERIES_IN_STEP = 2048
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -43,11 +44,12 @@ class PrefixForest:
 
     def candidates(self, queries: np.ndarray, budget: int) -> Iterator[np.ndarray]:
         """For each query, the distinct rows among the first ``budget`` or more that trees offer."""
-        hashes = self._hash(np.pad(unit_rows(queries), [(0, 0), (0, 1)]))
-        for starts, ends in zip(*self._ascend(hashes, budget)):
-            offered = np.zeros(len(self._vectors), bool)
-            offered[self._rows[positions_in(starts, ends - starts)]] = True
-            yield np.flatnonzero(offered)
+        for some in np.array_split(queries, len(queries) // _QUERIES_IN_STEP + 1):
+            hashes = self._hash(np.pad(unit_rows(some), [(0, 0), (0, 1)]))
+            for starts, ends in zip(*self._ascend(hashes, budget)):
+                offered = np.zeros(len(self._vectors), bool)
+                offered[self._rows[positions_in(starts, ends - starts)]] = True
+                yield np.flatnonzero(offered)
 
     def budget_for(self, k: int, recall: float) -> int:
         """The candidates that it takes to find a ``recall`` share of the ``k`` nearest rows."""
@@ -93,7 +95,7 @@ def nearest_neighbors(
     recall: float = 0.96,
     trees: int = 64,
     shard_rows: int = 32_768,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """For each row whose ``vec_id`` meets ``is_query``, the ``k`` others of largest inner product.
@@ -101,7 +103,8 @@ def nearest_neighbors(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision. Ties go to the smaller id, and with fewer than ``k``
     other rows all are returned. About a ``recall`` share of the true neighbors or more is found.
-    A task holds one shard of about ``shard_rows`` rows and about ``block_rows`` queries.
+    A task holds one shard of about ``shard_rows`` rows and about ``block_rows`` queries; for
+    a given task size, the shuffle is smallest when the two are equal.
 
     A vector that is null, zero, not of the usual length, or has a null or non-finite component
     takes no part. Rows without an id are left out, and of rows that share one the smallest vector

@@ -154,6 +154,13 @@ def test_recall_over_several_shards_when_lengths_vary(spark):
     assert recall_of(found.toPandas(), vectors.astype(np.float64), 10) >= 0.93
 
 
+def test_a_query_is_offered_the_same_rows_however_many_come_with_it():
+    vectors = np.random.default_rng(6).standard_normal((5000, 8))
+    forest = PrefixForest(vectors, trees=4, seed=0)
+    together = [rows.tolist() for rows in forest.candidates(vectors, 40)]
+    assert together[::50] == [rows.tolist() for rows in forest.candidates(vectors[::50], 40)]
+
+
 def test_a_forest_offers_few_rows_where_there_are_clusters():
     rng = np.random.default_rng(5)
     vectors = at_cosine(unit_rows(rng.standard_normal((400, 64))).repeat(25, axis=0), 0.93, rng)
