@@ -23,6 +23,7 @@ EXPORT = ("export_id", "sheet_id", "exported_at")
 SNAPSHOT_ORDER = ("exported_at", "export_id")
 
 _RECORDS_PER_RUN = 2_000
+_SMALL_FILE_BYTES = 1 << 19
 
 
 def log_exports(exports: DataFrame, worksheet: str = LOG_WORKSHEET) -> DataFrame:
@@ -80,16 +81,16 @@ def parse_worksheets(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     are none, its records follow in order with their ten cells, empty ones as null.
 
     Only finding where records end needs a file in one piece. They are then shared out in runs, so
-    that one huge file holds up neither the work on cells nor any later step.
+    that one huge file holds up neither the work on cells nor any later step. Files whose
+    ``length`` is given and small are parsed where they are read, without a shuffle.
     """
-    places = F.transform(F.lit(list(CELLS)), lambda cell: F.array_position("cleaned", cell) - 1)
-    records = F.when(F.col("accepted"), csv_records(F.col("content"))).otherwise(F.lit([""]))
+    is_small = F.col("length") <= _SMALL_FILE_BYTES if "length" in exports.columns else F.lit(False)
+    run = F.floor(F.col("record_no") / _RECORDS_PER_RUN)
     is_record = F.col("record_no") > 0
     rows = (
-        inspect_headers(exports)
-        .withColumn("places", places.cast("array<int>"))
-        .select("*", F.posexplode(records).alias("record_no", "record"))
-        .repartition("export_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+        _raw_records(exports.where(~is_small))
+        .repartition("export_id", run)
+        .union(_raw_records(exports.where(is_small)))
         .withColumn("cells", F.when(is_record, csv_cells(F.col("record"))))
         .withColumns({cell: F.get("cells", F.col("places")[n]) for n, cell in enumerate(CELLS)})
         .withColumns({cell: unquote(F.col(cell)) for cell in CELLS})
@@ -153,3 +154,11 @@ def snapshot_changes(exports: DataFrame) -> DataFrame:
         F.sum(F.col("new") - kept).alias("num_added"),
         F.sum(F.col("old") - kept).alias("num_removed"),
     )
+
+
+def _raw_records(exports: DataFrame) -> DataFrame:
+    """Each ``record`` of each file as text, with the ``places`` of the ten cells in it."""
+    places = F.transform(F.lit(list(CELLS)), lambda cell: F.array_position("cleaned", cell) - 1)
+    records = F.when(F.col("accepted"), csv_records(F.col("content"))).otherwise(F.lit([""]))
+    inspected = inspect_headers(exports).withColumn("places", places.cast("array<int>"))
+    return inspected.select("*", F.posexplode(records).alias("record_no", "record"))

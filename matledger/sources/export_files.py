@@ -36,10 +36,13 @@ def worksheet_folder(folder: str, worksheet: str = LOG_WORKSHEET) -> str:
 def read_export_files(
     spark: SparkSession, folder: str, worksheet: str = LOG_WORKSHEET
 ) -> DataFrame:
-    """One row per ``file``: ``export_id``, ``sheet_id``, ``exported_at`` and its ``content``."""
+    """One row per ``file``: ``export_id``, ``sheet_id``, ``exported_at`` and its ``content``.
+
+    A filter on its ``length`` in bytes is answered from the listing, without opening the file.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    filled = _as_exports(files.load(worksheet_folder(folder, worksheet)))
-    return filled.union(empty_export_files(spark, folder, worksheet))
+    filled = _as_exports(files.load(worksheet_folder(folder, worksheet)), "length")
+    return filled.union(empty_export_files(spark, folder, worksheet).withColumn("length", F.lit(0)))
 
 
 def empty_export_files(
@@ -61,7 +64,7 @@ def empty_export_files(
 def stream_export_files(
     spark: SparkSession, folder: str, files_per_batch: int, worksheet: str = LOG_WORKSHEET
 ) -> DataFrame:
-    """The rows of :func:`read_export_files` as a stream of new files, but for the empty ones."""
+    """The rows of :func:`read_export_files` as a stream: no empty files, and no ``length``."""
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = files.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
     return _as_exports(files.load(worksheet_folder(folder, worksheet)))
@@ -108,7 +111,7 @@ def _arrow_uri(folder: Folder) -> str:
     return quote(folder.uri, safe="/:@").replace("s3a://", "s3://", 1)
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
+def _as_exports(files: DataFrame, *keep: str) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     parts = [F.regexp_extract(name, _FILE_NAME, group).try_cast("bigint") for group in (1, 2, 3)]
     is_named = F.forall(F.array(*parts), F.isnotnull)
@@ -119,4 +122,5 @@ def _as_exports(files: DataFrame) -> DataFrame:
         F.timestamp_micros(exported_at).alias("exported_at"),
         F.when(is_named, F.col("content").cast("string")).otherwise("").alias("content"),
         name.alias("file"),
+        *keep,
     )

@@ -21,7 +21,7 @@ def test_files_come_back_as_they_were_archived(spark, tmp_path):
     rows = [export(-1, ['"a\r\nb",🥋'], sheet_id=2**62, worksheet=worksheet), export(2, ["other"])]
     archive = frame(spark, "sheet_exports", rows)
     assert [unpack_exports(archive, folder, worksheet) for _ in range(2)] == [1, 1]
-    files = read_export_files(spark, folder, worksheet).drop("file")
+    files = read_export_files(spark, folder, worksheet).drop("file", "length")
     assert rows_of(files) == rows_of(archive.where("export_id = -1"), *files.columns)
 
 
@@ -34,6 +34,17 @@ def test_one_long_file_is_shared_among_tasks_and_keeps_its_order(spark):
     assert len({task for *_, task in rows}) > 1
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_of_a_folder_only_the_long_files_are_shared_out(spark, tmp_path):
+    files = [export(size, ["2023-01-01,Morning"] * size) for size in (20_000, 40_000)]
+    unpack_exports(frame(spark, "sheet_exports", files), str(tmp_path))
+    records = records_of(parse_worksheets(read_export_files(spark, str(tmp_path))))
+    placed = records.select("export_id", "record_no", F.spark_partition_id().alias("task"))
+    short, long = placed.toPandas().groupby("export_id").nunique().itertuples()
+    assert (short.record_no, long.record_no) == (20_000, 40_000)
+    assert short.task == 1 < long.task
+
+
 def test_only_a_newer_faultless_file_replaces_a_sheet(spark, warehouse, catalogs):
     def ingest(*exports):
         ingest_exports(warehouse, frame(spark, "sheet_exports", list(exports)), LOAD_TIME)
