@@ -45,6 +45,7 @@ class Page:
             prose[block.container] += 0 if block.context & FURNITURE else leaf.plain_chars
             self._links_over_prose[block.container] += len(leaf.text) - 2 * leaf.plain_chars
         self._fullest = max(+prose, key=prose.get, default=None)
+        self._headline = self._find_headline()
         story = self._find_story()
         self.story = range(story.first, story.end)
 
@@ -53,7 +54,7 @@ class Page:
         body = [n for n, block in enumerate(self.blocks) if block.container == self._fullest]
         has_landmark = any(block.in_landmark for block in self.blocks)
         only_named = not has_landmark and any(CONTENT in block.context for block in self.blocks)
-        headline = self._headline()
+        headline = self._headline
         for place, (text, tag, context, container, link_share) in enumerate(self.blocks):
             found = [
                 *context,
@@ -80,7 +81,7 @@ class Page:
             }
             yield found + [flag for flag, holds in flags.items() if holds]
 
-    def _headline(self) -> int | None:
+    def _find_headline(self) -> int | None:
         """The place of the heading that is most likely the article's own."""
         claims = {
             place: (claim, block.in_landmark)
@@ -92,7 +93,7 @@ class Page:
 
     def _find_story(self) -> Element:
         """The headline's article, or else what holds the headline and the fullest container."""
-        tree, headline = self._tree, self._headline()
+        tree, headline = self._tree, self._headline
         around = list(tree.outward(self._fullest or ROOT))
         if headline is not None:
             for element in tree.outward(tree.leaves[headline].element):
