@@ -22,6 +22,7 @@ from matledger.functions.periods import (
 )
 from matledger.operators.constraints import null_counts
 from matledger.operators.models import attendance_model, class_details, skill_model, skill_names
+from matledger.operators.sizing import in_tasks, task_count
 from matledger.operators.stacking import stack
 from matledger.schemas import ATTENDANCE_MART, METRIC_COLUMNS, PERIOD, SHEET, SKILLS, Skill, Tables
 
@@ -180,5 +181,5 @@ def _per_period(totals: DataFrame, by: Sequence[str], periods: Column, *also: st
     The calendar and the catalog bound a group's totals, so they can be brought together before
     they multiply. Rankings on top of the mart then need no shuffle of their own.
     """
-    together = totals.repartition(*by) if by else totals
+    together = in_tasks(totals, by, task_count(totals)) if by else totals
     return together.select("*", F.inline(periods)).groupBy(*by, *also, *PERIOD)
