@@ -88,18 +88,25 @@ def yearly_skill_counts(tables: Tables, skill: Skill, by: Sequence[str] = ()) ->
     return counts.join(skill_names(tables[skill.catalog], skill), skill.id_column, "left")
 
 
-def skill_mart(tables: Tables, skill: Skill, by: Sequence[str] = ()) -> DataFrame:
+def skill_mart(
+    tables: Tables, skill: Skill, by: Sequence[str] = (), num_tasks: int | None = None
+) -> DataFrame:
     """Times each skill name was practiced, by year and overall. Unknown ids share a null name."""
     yearly = yearly_skill_counts(tables, skill, by)
-    totals = _per_period(yearly, by, periods_of_year(F.col("year")), skill.name).agg(
+    periods = periods_of_year(F.col("year"))
+    totals = _per_period(yearly, by, periods, skill.name, num_tasks=num_tasks).agg(
         F.lit(TIMES_PRACTICED).alias("metric_name"), F.sum("count").alias("metric_value")
     )
     return totals.select(*by, skill.name, *METRIC_COLUMNS)
 
 
 def skill_marts(tables: Tables, by: Sequence[str] = SHEET) -> dict[str, DataFrame]:
-    """The move mart and the position mart by name."""
-    return {skill.mart: skill_mart(tables, skill, by) for skill in SKILLS}
+    """The move mart and the position mart by name.
+
+    Both are partitioned alike, so that rankings of the two together stay in the same small tasks.
+    """
+    num_tasks = task_count(*(tables[skill.fact] for skill in SKILLS))
+    return {skill.mart: skill_mart(tables, skill, by, num_tasks) for skill in SKILLS}
 
 
 def build_marts(tables: Tables, by: Sequence[str] = SHEET) -> dict[str, DataFrame]:
@@ -175,11 +182,13 @@ def not_null_tests(tables: Tables) -> DataFrame:
     )
 
 
-def _per_period(totals: DataFrame, by: Sequence[str], periods: Column, *also: str) -> GroupedData:
+def _per_period(
+    totals: DataFrame, by: Sequence[str], periods: Column, *also: str, num_tasks: int | None = None
+) -> GroupedData:
     """Group totals by each of the ``periods`` that they count towards.
 
     The calendar and the catalog bound a group's totals, so they can be brought together before
     they multiply. Rankings on top of the mart then need no shuffle of their own.
     """
-    together = in_tasks(totals, by, task_count(totals)) if by else totals
+    together = in_tasks(totals, by, num_tasks or task_count(totals)) if by else totals
     return together.select("*", F.inline(periods)).groupBy(*by, *also, *PERIOD)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matledger.operators import marts, sizing
+from matledger.operators import marts, reports, sizing
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
 from tests.comparing import assert_matches_sql
@@ -42,6 +42,8 @@ def tasks_by(rows, *keys):
     "name",
     [
         "weekly_refresh",
+        "skill_counts",
+        "skill_rank",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -60,3 +62,11 @@ def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
 def test_a_mart_is_rolled_up_in_tasks_of_bounded_size(spark, catalogs, mart, num_rows):
     built = marts.build_marts(generated_tables(spark, catalogs, num_rows))
     assert num_rows / tasks_by(built[mart], "sheet_id") < MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_both_kinds_of_skill_are_ranked_in_the_tasks_that_count_them(spark, catalogs, num_rows):
+    counts = reports.skill_counts(marts.skill_marts(generated_tables(spark, catalogs, num_rows)))
+    keys, num_tasks = shuffles(reports.full_charts(counts))[0]
+    assert keys == ["sheet_id"]
+    assert 2 * num_rows / num_tasks < MAX_ROWS_PER_TASK
