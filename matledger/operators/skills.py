@@ -15,8 +15,9 @@ from matledger.operators.marts import TIMES_PRACTICED, skill_marts
 from matledger.operators.models import coded_skills, skill_codes
 from matledger.operators.ranking import rank_within
 from matledger.operators.reports import VIEW, skill_counts
+from matledger.operators.sizing import in_tasks, task_count
 from matledger.operators.stacking import stack
-from matledger.schemas import MOVE, POSITION, VISIT, Skill, Tables
+from matledger.schemas import MOVE, POSITION, SHEET, VISIT, Skill, Tables
 
 
 def rank_changes(tables: Tables) -> DataFrame:
@@ -137,6 +138,7 @@ def transitions(tables: Tables) -> DataFrame:
     """How often each move of a training day is followed by each move of the sheet's next one."""
     days = coded_skills(tables, [MOVE]).groupBy("sheet_id", "date")
     days = days.agg(F.collect_set("code").alias("moves"))
+    days = in_tasks(days, SHEET, task_count(days))
     following = F.lead("moves").over(Window.partitionBy("sheet_id").orderBy("date"))
     pairs = (
         days.withColumn("next_moves", following)

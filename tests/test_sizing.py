@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matledger.operators import marts, reports, sizing
+from matledger.operators import marts, reports, sizing, skills
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
 from tests.comparing import assert_matches_sql
@@ -44,6 +44,7 @@ def tasks_by(rows, *keys):
         "weekly_refresh",
         "skill_counts",
         "skill_rank",
+        "move_transitions",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -70,3 +71,9 @@ def test_both_kinds_of_skill_are_ranked_in_the_tasks_that_count_them(spark, cata
     keys, num_tasks = shuffles(reports.full_charts(counts))[0]
     assert keys == ["sheet_id"]
     assert 2 * num_rows / num_tasks < MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_moves_are_paired_in_tasks_of_bounded_size(spark, catalogs, num_rows):
+    paired = skills.transitions(generated_tables(spark, catalogs, num_rows))
+    assert num_rows / tasks_by(paired, "sheet_id") < MAX_ROWS_PER_TASK
