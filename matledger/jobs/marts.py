@@ -12,6 +12,7 @@ from matledger.operators.marts import (
     class_totals,
     roll_up_months,
 )
+from matledger.operators.sizing import task_count
 from matledger.schemas import ATTENDANCE_MART, MARTS, PERIOD, SHEET, Tables
 from matledger.sources.keyed import KeyedTable
 from matledger.sources.scratch import materialize
@@ -47,7 +48,8 @@ def read_dashboard(
 
 def read_page(stored: Tables, sheet_id: int | None = None, view: str | None = None) -> DataFrame:
     """Every tile, month, bar and headline of one page or of all, from the stored marts alone."""
-    return reports.page_elements({name: _of_sheet(stored[name], sheet_id) for name in MARTS}, view)
+    tables = {name: _of_sheet(stored[name], sheet_id) for name in MARTS}
+    return reports.page_elements(tables, view, _tasks_for(tables, sheet_id))
 
 
 def read_metric(stored: Tables, sheet_id: int, metric_name: str, view: str) -> int:
@@ -90,3 +92,7 @@ def _add_to_running_mart(draft: Draft, attendance: DataFrame, classes: DataFrame
 
 def _of_sheet(rows: DataFrame, sheet_id: int | None) -> DataFrame:
     return rows if sheet_id is None else rows.where(F.col("sheet_id") == sheet_id)
+
+
+def _tasks_for(tables: Tables, sheet_id: int | None) -> int | None:
+    return task_count(*tables.values()) if sheet_id is None else None

@@ -22,6 +22,7 @@ from matledger.functions.views import (
 )
 from matledger.operators.marts import CLASSES, MINUTES, MONTHS, TIMES_PRACTICED, select_metric
 from matledger.operators.ranking import FULL_CHART, TOP_TEN, top_ranked
+from matledger.operators.sizing import in_tasks
 from matledger.operators.stacking import stack
 from matledger.schemas import (
     ATTENDANCE_MART,
@@ -197,7 +198,9 @@ def dashboard_pages(marts: Tables, loaded: DataFrame, view: str | None = None) -
     )
 
 
-def page_elements(marts: Tables, view: str | None = None) -> DataFrame:
+def page_elements(
+    marts: Tables, view: str | None = None, num_tasks: int | None = None
+) -> DataFrame:
     """One row per sheet, view with attendance, and tile, month, bar or headline of that page."""
     page = ["sheet_id", VIEW]
 
@@ -210,7 +213,10 @@ def page_elements(marts: Tables, view: str | None = None) -> DataFrame:
     tiled = kpis(marts[ATTENDANCE_MART], view)
     numbers = tiled.unpivot(page, ["classes_attended", "class_hours"], "label", "value")
     months = classes_per_month(marts[ATTENDANCE_MART], view)
-    counts = skill_counts(marts, view=view).join(tiled, page, "semi")
+    # A page is listed once, so an inner join only filters. Spark would move a semi join ahead of
+    # the partitioning.
+    attended = in_tasks(tiled.select(*page), page, num_tasks)
+    counts = in_tasks(skill_counts(marts, view=view), page, num_tasks).join(attended, page)
     charts = (
         F.when(F.col("skill_type") == POSITION.name, F.lit(["positions"]))
         .when(F.col("rank") < TOP_TEN, F.lit(["all_moves", "top_moves"]))

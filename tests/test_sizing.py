@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matledger.jobs.marts import read_page
 from matledger.operators import marts, reports, sizing, skills
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
@@ -45,6 +46,7 @@ def tasks_by(rows, *keys):
         "skill_counts",
         "skill_rank",
         "move_transitions",
+        "dashboard_page",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -77,3 +79,10 @@ def test_both_kinds_of_skill_are_ranked_in_the_tasks_that_count_them(spark, cata
 def test_moves_are_paired_in_tasks_of_bounded_size(spark, catalogs, num_rows):
     paired = skills.transitions(generated_tables(spark, catalogs, num_rows))
     assert num_rows / tasks_by(paired, "sheet_id") < MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_the_bars_of_all_pages_are_sorted_in_tasks_of_bounded_size(spark, catalogs, num_rows):
+    built = marts.build_marts(generated_tables(spark, catalogs, num_rows))
+    assert num_rows / tasks_by(read_page(built), "sheet_id", reports.VIEW) < MAX_ROWS_PER_TASK
+    assert tasks_by(read_page(built, sheet_id=1), "sheet_id", reports.VIEW) == 1
