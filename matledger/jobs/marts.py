@@ -43,7 +43,7 @@ def read_dashboard(
 ) -> DataFrame:
     """The dashboard's pages from the stored marts, for one sheet and view or for all."""
     tables = {name: _of_sheet(stored[name], sheet_id) for name in DASHBOARD_TABLES}
-    return reports.dashboard_pages(tables, tables[LOAD_TIMES], view)
+    return reports.dashboard_pages(tables, tables[LOAD_TIMES], view, _tasks_for(tables, sheet_id))
 
 
 def read_page(stored: Tables, sheet_id: int | None = None, view: str | None = None) -> DataFrame:

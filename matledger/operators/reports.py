@@ -166,7 +166,9 @@ def freshness(attendance: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_pages(marts: Tables, loaded: DataFrame, view: str | None = None) -> DataFrame:
+def dashboard_pages(
+    marts: Tables, loaded: DataFrame, view: str | None = None, num_tasks: int | None = None
+) -> DataFrame:
     """One row per sheet and view with all that its page shows. ``loaded`` is from `load_times`."""
     page = ["sheet_id", VIEW]
     attendance = marts[ATTENDANCE_MART]
@@ -185,7 +187,7 @@ def dashboard_pages(marts: Tables, loaded: DataFrame, view: str | None = None) -
         "top_moves": listed(is_move & is_first),
         "move_chart": listed(is_move),
     }
-    charts = top_skills(skill_counts(marts, view=view)).groupBy(*page)
+    charts = top_skills(in_tasks(skill_counts(marts, view=view), page, num_tasks)).groupBy(*page)
     charts = charts.agg(*(column.alias(name) for name, column in lists.items()))
 
     tiled = kpis(attendance, view)

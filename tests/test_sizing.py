@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matledger.jobs.marts import read_page
+from matledger.jobs.marts import LOAD_TIMES, read_dashboard, read_page
 from matledger.operators import marts, reports, sizing, skills
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
@@ -47,6 +47,7 @@ def tasks_by(rows, *keys):
         "skill_rank",
         "move_transitions",
         "dashboard_page",
+        "dashboard_report",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -86,3 +87,11 @@ def test_the_bars_of_all_pages_are_sorted_in_tasks_of_bounded_size(spark, catalo
     built = marts.build_marts(generated_tables(spark, catalogs, num_rows))
     assert num_rows / tasks_by(read_page(built), "sheet_id", reports.VIEW) < MAX_ROWS_PER_TASK
     assert tasks_by(read_page(built, sheet_id=1), "sheet_id", reports.VIEW) == 1
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_the_top_tens_of_all_pages_are_ranked_in_tasks_of_bounded_size(spark, catalogs, num_rows):
+    tables = generated_tables(spark, catalogs, num_rows)
+    built = marts.build_marts(tables) | {LOAD_TIMES: reports.load_times(tables["class_attendance"])}
+    assert num_rows / tasks_by(read_dashboard(built), "sheet_id", reports.VIEW) < MAX_ROWS_PER_TASK
+    assert tasks_by(read_dashboard(built, sheet_id=1), "sheet_id", reports.VIEW) == 1
