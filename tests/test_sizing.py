@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matledger.jobs.marts import LOAD_TIMES, read_dashboard, read_page
+from matledger.jobs.marts import LOAD_TIMES, read_dashboard, read_page, rebuild_marts
 from matledger.operators import marts, reports, sizing, skills
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
@@ -16,7 +16,7 @@ MAX_ROWS_PER_TASK = 500_000
 
 
 def generated_tables(spark, catalogs, num_rows):
-    """Made-up facts of any size, which are only ever planned."""
+    """Made-up facts of any size, a hundred rows to a sheet."""
     number = F.col("id")
     columns = {name: number % 3 + 1 for name in ("class_id", "move_id", "position_id")}
     columns["sheet_id"] = F.floor(number / 100)
@@ -48,6 +48,7 @@ def tasks_by(rows, *keys):
         "move_transitions",
         "dashboard_page",
         "dashboard_report",
+        "materialize_marts",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -95,3 +96,15 @@ def test_the_top_tens_of_all_pages_are_ranked_in_tasks_of_bounded_size(spark, ca
     built = marts.build_marts(tables) | {LOAD_TIMES: reports.load_times(tables["class_attendance"])}
     assert num_rows / tasks_by(read_dashboard(built), "sheet_id", reports.VIEW) < MAX_ROWS_PER_TASK
     assert tasks_by(read_dashboard(built, sheet_id=1), "sheet_id", reports.VIEW) == 1
+
+
+def test_stored_marts_come_from_many_tasks_with_each_sheet_in_one_file(
+    spark, catalogs, warehouse, monkeypatch
+):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 8_000)
+    cores = spark.sparkContext.defaultParallelism
+    rebuild_marts(warehouse, generated_tables(spark, catalogs, 1000 * (cores + 8)))
+    for mart in MARTS:
+        stored = warehouse.snapshot()[mart]
+        assert len(stored.inputFiles()) > cores + 4
+        assert stored.select("sheet_id", F.input_file_name()).distinct().count() == 10 * (cores + 8)
