@@ -45,7 +45,11 @@ def scan_worksheets(exports: DataFrame) -> DataFrame:
 
 def parse_exports(exports: DataFrame, catalogs: Tables) -> ParsedExports:
     """The files, their records, and the faults of their headers and cells."""
-    parsed = scan_worksheets(exports)
+    return judge_worksheets(scan_worksheets(exports), catalogs)
+
+
+def judge_worksheets(parsed: DataFrame, catalogs: Tables) -> ParsedExports:
+    """As :func:`parse_exports`, for the result of :func:`scan_worksheets`."""
     files, records = files_of(parsed), records_of(parsed)
     faults = stack([file_faults(parsed), load_faults(records, catalogs, unit="export_id")])
     return ParsedExports(files.select(*EXPORT), records, faults)

@@ -64,24 +64,39 @@ def preview_refresh(log: DataFrame, stored: Tables) -> DataFrame:
     return compare_facts(_stage(log.join(sheets, "sheet_id", "semi"), stored), old)
 
 
+def catalogs_for(rows: DataFrame, catalogs: Tables) -> Tables:
+    """The catalogs with only those classes that the log ``rows`` name, to be joined by a shuffle.
+
+    The class catalog grows with the gyms. A job that loads many batches would otherwise broadcast
+    all of it for each join of each batch.
+    """
+    names = materialize(rows.select(F.col("class").alias("name")).distinct(), "class-names")
+    named = materialize(catalogs["class_catalog"].join(names, "name", "semi"), "named-classes")
+    return ChainMap({"class_catalog": named.hint("shuffle_hash")}, catalogs)
+
+
 def replace_sheets(
     draft: Draft,
     sheets: DataFrame,
     rows: DataFrame,
     row_order: Sequence[str],
     load_time: datetime | Column,
+    catalogs: Tables | None = None,
 ) -> None:
     """Replace the facts of ``sheets`` with those of the validated log ``rows``.
 
     The old rows are retracted and the new ones appended, so other sheets' rows are not written
     again. Only the new rows are checked, since rows stored earlier may dangle. New ids follow the
-    greatest one stored, and a repeated load gives the same ids.
+    greatest one stored, and a repeated load gives the same ids. Names are looked up in
+    ``catalogs``, by default the draft's own.
     """
+    if catalogs is None:
+        catalogs = draft
     # Both are read by all three facts, so their own joins are done once.
-    normalized = normalize_log(rows, draft["class_catalog"], keep=[*row_order, "sheet_id"])
+    normalized = normalize_log(rows, catalogs["class_catalog"], keep=[*row_order, "sheet_id"])
     inputs = [sheets.select("sheet_id"), stamp(normalized, load_time)]
     sheets, normalized = map_concurrently(draft.spark, partial(materialize, label="load"), inputs)
-    staged = stage_facts(normalized, draft, keep=[*row_order, *AUDIT_COLUMNS])
+    staged = stage_facts(normalized, catalogs, keep=[*row_order, *AUDIT_COLUMNS])
 
     def write_new_rows(table: str) -> DataFrame:
         draft.retract(table, sheets)
@@ -90,7 +105,7 @@ def replace_sheets(
         return draft.read(table, draft.folders(table)[num_old:])
 
     new = dict(zip(FACTS, map_concurrently(draft.spark, write_new_rows, FACTS)))
-    enforce_fact_constraints(ChainMap(new, draft))
+    enforce_fact_constraints(ChainMap(new, catalogs))
 
 
 def reload_fact(

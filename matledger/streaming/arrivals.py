@@ -31,6 +31,16 @@ class Inbox:
     def exports(self) -> DataFrame:
         return stream_export_files(self.spark, self.folder, self.files_per_batch)
 
+    def listing_settings(self) -> dict[str, str]:
+        """Spare a mounted folder the job that collects the status of each file of a batch.
+
+        It is cheaper to look them up directly. A remote store answers slowly, and keeps the job.
+        """
+        if not Folder(self.spark, self.folder).uri.startswith("file:"):
+            return {}
+        threshold = str(MAX_FILES_PER_BATCH)
+        return {"spark.sql.sources.parallelPartitionDiscovery.threshold": threshold}
+
 
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of the files in or below ``folder``, now and later, with the table's schema."""

@@ -8,14 +8,14 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matledger.jobs.exports import EXPORT_FAULTS, RECORD_ORDER, parse_exports
-from matledger.jobs.loads import QUARANTINE, replace_sheets
+from matledger.jobs.exports import EXPORT_FAULTS, RECORD_ORDER, judge_worksheets, scan_worksheets
+from matledger.jobs.loads import QUARANTINE, catalogs_for, replace_sheets
 from matledger.jobs.setup import add_missing_tables
 from matledger.operators.facts import facts_in_one_table
 from matledger.operators.log import normalize_log
 from matledger.operators.stacking import stack
 from matledger.operators.validation import faulty_rows
-from matledger.operators.worksheets import SNAPSHOT_ORDER
+from matledger.operators.worksheets import SNAPSHOT_ORDER, records_of
 from matledger.schemas import CATALOGS, Tables
 from matledger.sources.export_files import empty_export_files
 from matledger.sources.keyed import KeyedTable
@@ -51,16 +51,19 @@ def export_refresh(inbox: Inbox, catalogs: Tables) -> StreamJob:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         add_missing_tables(draft, {table: catalogs[table] for table in CATALOGS.values()})
-        files, records, faults = parse_exports(batch.union(_newly_empty(draft, inbox)), draft)
+        parsed = scan_worksheets(batch.union(_newly_empty(draft, inbox)))
+        needed = catalogs_for(records_of(parsed), draft)
+        files, records, faults = judge_worksheets(parsed, needed)
         faults = materialize(faults, "export-faults")
         status = materialize(_advance_status(draft, files, faults), "export-status")
         EXPORT_STATUS.upsert(draft, status)
         draft.append(EXPORT_FAULTS, faults)
         newer = status.join(files, "export_id", "semi")
         rows = records.join(status, "export_id", "semi")
-        replace_sheets(draft, newer, rows, RECORD_ORDER, datetime.now(UTC))
+        replace_sheets(draft, newer, rows, RECORD_ORDER, datetime.now(UTC), needed)
 
-    return StreamJob("export_refresh", inbox.exports(), apply, export_summary)
+    settings = inbox.listing_settings()
+    return StreamJob("export_refresh", inbox.exports(), apply, export_summary, settings=settings)
 
 
 def export_summary(stored: Snapshot) -> DataFrame:

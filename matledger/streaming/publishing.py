@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +36,7 @@ class StreamJob:
     apply: Callable[[Draft, DataFrame], None]
     read: Callable[[Snapshot], DataFrame]
     output_mode: str = "append"
+    settings: dict[str, str] = field(default_factory=dict)
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start, or resume, with a batch ``every`` interval or until all waiting input is read.
@@ -53,12 +54,12 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self._checkpoint(warehouse).uri)
         writer = writer.foreachBatch(lambda rows, batch: self._publish(warehouse, rows, batch))
-        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark)):
+        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark) | self.settings):
             return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Snapshot:
         """Process all waiting input, and return the tables as they then are."""
-        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark)):
+        with session_defaults(warehouse.spark, _stream_settings(warehouse.spark) | self.settings):
             self.start(warehouse).awaitTermination()
         if self.name not in warehouse.snapshot().properties:
             # Nothing has arrived yet. A batch without rows at least creates the tables.
