@@ -45,6 +45,8 @@ def count_meetings(
 
     block = F.pmod(F.xxhash64("sheet_id"), F.lit(num_blocks))
     rosters = seats.groupBy(*SESSION, block).agg(F.collect_list(F.struct("sheet_id", "marked")))
+    # Pairing the rosters sorts and multiplies them, so it takes as many tasks as there are tiles.
+    rosters = rosters.repartition(num_blocks**2, *SESSION)
     members = rosters.toDF(*SESSION, "row", "members")
     # Spark cannot estimate the length of the rosters, so it must not choose to broadcast them.
     tiles = members.join(rosters.toDF(*SESSION, "column", "roster").hint("merge"), SESSION)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matledger.jobs.marts import LOAD_TIMES, read_dashboard, read_page, rebuild_marts
 from matledger.operators import marts, reports, sizing, skills
+from matledger.operators.meetings import SESSION, count_meetings
 from matledger.plans.index import all_queries, sql_for
 from matledger.schemas import FACTS, MARTS, SCHEMAS
 from tests.comparing import assert_matches_sql
@@ -108,3 +109,12 @@ def test_stored_marts_come_from_many_tasks_with_each_sheet_in_one_file(
         stored = warehouse.snapshot()[mart]
         assert len(stored.inputFiles()) > cores + 4
         assert stored.select("sheet_id", F.input_file_name()).distinct().count() == 10 * (cores + 8)
+
+
+@pytest.mark.parametrize("num_seats", [10_000, 100_000])
+def test_rosters_are_paired_in_tasks_no_larger_than_a_tile(spark, num_seats):
+    seats = spark.range(num_seats).selectExpr(
+        "id AS sheet_id", "id DIV 20 AS class_id", "int(id % 10) AS day", "false AS marked"
+    )
+    pairs = count_meetings(seats, lambda pairs: pairs, seats_per_tile=1_000)
+    assert num_seats / tasks_by(pairs, *SESSION) <= 1_000
