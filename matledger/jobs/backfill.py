@@ -1,7 +1,8 @@
 """Catching up on missed weekly loads from the log and the edits that have arrived since.
 
 All missed runs are worked out at once, so the cost follows the edited sheets and not the number of
-weeks. Only each sheet's last good load is written.
+weeks. A sound version of a row is checked and counted once, however many runs see it, and only each
+sheet's last good load is written.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from matledger.operators.facts import ROW_COUNTS, rows_per_sheet, stage_facts
 from matledger.operators.habits import LOAD_HOUR, LOAD_ZONE
 from matledger.operators.log import normalize_log
 from matledger.operators.ranking import first_rows
+from matledger.operators.sizing import in_tasks, task_count
 from matledger.operators.stacking import stack
-from matledger.operators.validation import load_faults
+from matledger.operators.validation import load_faults, suspect_rows
 from matledger.schemas import CELLS, Tables
 from matledger.sources.scratch import materialize
 from matledger.sources.warehouse import Warehouse
@@ -27,6 +29,7 @@ BACKFILL_RUNS = "backfill_runs"
 BACKFILL_FAULTS = "backfill_faults"
 
 _LOAD = ["sheet_id", "run_at"]
+_SPAN = ["since", "until"]
 _WEEK_MICROS = 7 * 24 * 3600 * 10**6
 
 
@@ -40,18 +43,20 @@ def backfill_loads(warehouse: Warehouse, log: DataFrame, edits: DataFrame, first
     stored = warehouse.snapshot()
     received = edits.withColumn("run_at", _next_run(F.col("received_at"), first_day))
     originals = original_versions(log).withColumn("run_at", _run_time(F.lit(first_day)))
-    versions = stack([originals, edited_versions(received, keep=["run_at"])])
+    edited = edited_versions(received, keep=["run_at"])
     with warehouse.publishing() as draft:
-        loads = materialize(versions.select(*_LOAD).distinct(), "loads")
-        rows = materialize(_rows_of_loads(versions, loads), "load-rows")
+        loads = materialize(stack([originals, edited]).select(*_LOAD).distinct(), "loads")
+        spans = materialize(_version_spans(originals, edited), "version-spans")
+        suspects = materialize(suspect_rows(spans.drop("notes"), stored), "suspect-rows")
+        rows = _seen_by(loads, suspects)
         faults = load_faults(rows.withColumn("load", F.struct(*_LOAD)), stored, unit="load")
         faults = report_faults(draft, BACKFILL_FAULTS, faults.select("load.*", "*").drop("load"))
         failed = faults.select(*_LOAD).distinct()
         good = materialize(loads.join(failed, _LOAD, "anti"), "good-loads")
-        draft.replace(BACKFILL_RUNS, _outcomes(loads, good, rows, stored))
+        draft.replace(BACKFILL_RUNS, _outcomes(loads, good, spans, stored))
 
         last_good = good.groupBy("sheet_id").agg(F.max("run_at").alias("run_at"))
-        final = rows.join(last_good, _LOAD, "semi")
+        final = _seen_by(last_good, spans)
         replace_sheets(draft, last_good, final, ["run_at", "row_no"], F.col("run_at"))
 
 
@@ -68,24 +73,34 @@ def _next_run(instant: Column, first_day: date) -> Column:
     return _run_time(F.when(instant <= _run_time(nearest), nearest).otherwise(nearest + 7))
 
 
-def _rows_of_loads(versions: DataFrame, loads: DataFrame) -> DataFrame:
-    """The rows that each load finds in its sheet."""
-    # One version per row and run is left, so the calendar bounds the windows below.
-    newest = first_rows(versions, ["row_no", "run_at"], *map(F.desc, VERSION_ORDER))
+def _version_spans(originals: DataFrame, edited: DataFrame) -> DataFrame:
+    """Each version that stands from the run ``since`` up to the run ``until``, or for good."""
+
+    def newest_per_run(versions: DataFrame) -> DataFrame:
+        return first_rows(versions, ["row_no", "run_at"], *map(F.desc, VERSION_ORDER))
+
+    # One edit per row and run is left, so the calendar bounds the windows below.
+    versions = stack([originals, newest_per_run(edited)])
+    newest = newest_per_run(in_tasks(versions, ["row_no"], task_count(versions)))
     by_run, version = Window.partitionBy("row_no").orderBy("run_at"), F.struct(*VERSION_ORDER)
     deciding = newest.withColumn("decides", version == F.max(version).over(by_run)).where("decides")
     spans = deciding.withColumn("until", F.lead("run_at").over(by_run)).where(~F.col("is_delete"))
-    paired = spans.withColumnRenamed("run_at", "since").join(loads, "sheet_id")
-    valid = paired.where("since <= run_at AND (until IS NULL OR run_at < until)")
-    return valid.select(*_LOAD, "row_no", *CELLS)
+    return spans.withColumnRenamed("run_at", "since").select("sheet_id", *_SPAN, "row_no", *CELLS)
+
+
+def _seen_by(loads: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of ``spans`` that each load finds in its sheet, with the load's ``run_at``."""
+    paired = spans.join(loads, "sheet_id")
+    return paired.where("since <= run_at AND (until IS NULL OR run_at < until)").drop(*_SPAN)
 
 
-def _outcomes(loads: DataFrame, good: DataFrame, rows: DataFrame, stored: Tables) -> DataFrame:
+def _outcomes(loads: DataFrame, good: DataFrame, spans: DataFrame, stored: Tables) -> DataFrame:
     """Each load's ``status``, and the rows that its sheet has in each fact afterwards."""
     names = list(ROW_COUNTS.values())
     counts = F.struct(*(F.zeroifnull(name).alias(name) for name in names))
-    normalized = normalize_log(rows.join(good, _LOAD, "semi"), stored["class_catalog"], keep=_LOAD)
-    sizes = rows_per_sheet(stage_facts(normalized, stored, keep=["run_at"]), by=_LOAD)
+    normalized = normalize_log(spans, stored["class_catalog"], keep=["sheet_id", *_SPAN])
+    per_span = rows_per_sheet(stage_facts(normalized, stored, keep=_SPAN), by=["sheet_id", *_SPAN])
+    sizes = _seen_by(good, per_span).groupBy(*_LOAD).agg(*(F.sum(n).alias(n) for n in names))
     loaded = good.join(sizes, _LOAD, "left").select(*_LOAD, counts.alias("loaded"))
     given = rows_per_sheet(stored).select("sheet_id", counts.alias("given"))
 

@@ -72,6 +72,20 @@ def load_faults(log: DataFrame, catalogs: Tables, unit: str = "sheet_id") -> Dat
     return stack([bad_visits, names.agg(F.count("*").alias("occurrences"))])
 
 
+def suspect_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
+    """The rows of the visits that have a faulty cell or more than one ``row_no``.
+
+    Whichever versions of these rows a load sees, :func:`load_faults` finds all its faults among
+    them. Visits go by a hash, so a collision only adds sound rows.
+    """
+    keyed = log.withColumn("_visit", F.xxhash64("sheet_id", parse_log_date(F.col("date")), "class"))
+    is_shared = (F.min("row_no") < F.max("row_no")) | F.bool_or(F.isnull("row_no"))
+    shared = keyed.groupBy("_visit").agg(is_shared.alias("is_shared")).where("is_shared")
+    visits = stack(v.select("_visit") for v in (shared, cell_faults(keyed, catalogs, ["_visit"])))
+    suspects = materialize(visits.distinct(), "suspect-visits")
+    return keyed.join(suspects, "_visit", "semi").drop("_visit")
+
+
 def passing_rows(log: DataFrame, faults: DataFrame, unit: str = "sheet_id") -> DataFrame:
     """The rows of the units that have no entry in ``faults``."""
     return log.join(summarize_for_join(faults, [unit]), unit, "anti")

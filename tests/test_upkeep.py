@@ -1,12 +1,13 @@
 """Extending catalogs, catching up on missed loads, repairing facts, and serving a page."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matledger.jobs import loads
-from matledger.jobs.backfill import BACKFILL_RUNS, backfill_loads
+from matledger.jobs.backfill import BACKFILL_FAULTS, BACKFILL_RUNS, backfill_loads
 from matledger.jobs.catalogs import extend_catalogs
 from matledger.jobs.marts import read_page, rebuild_marts
 from matledger.jobs.setup import create_tables
@@ -103,6 +104,38 @@ def test_missed_runs_keep_the_last_good_load_across_daylight_saving(spark, wareh
     assert all(rows_of(warehouse.snapshot()[fact]) == rows_of(stored[fact]) for fact in FACTS)
 
 
+def test_a_backfill_does_not_copy_a_sheet_for_each_run(spark, warehouse, catalogs, monkeypatch):
+    sizes, store = [], DataFrameWriter.parquet
+
+    def store_and_count(writer, path):
+        store(writer, path)
+        sizes.append(spark.read.schema(writer._df.schema).parquet(path).count())
+
+    rows = [log_row(n, str(DAY + timedelta(n)), "Morning") for n in range(100)]
+    # Row 0 is edited every week. In the fourth it repeats row 1, and in the sixth it has no day.
+    dates = {4: "1/2/2023", 6: "never"}
+    changes = [
+        log_row(0, dates.get(week, str(DAY)), "Morning")
+        | {"edit_id": week, "op": "update"}
+        | dict.fromkeys(["edited_at", "received_at"], utc(3, 3, 0) + timedelta(weeks=week))
+        for week in range(1, 11)
+    ]
+    create_tables(warehouse, catalogs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", store_and_count)
+    edits = frame(spark, "log_edits", changes)
+    backfill_loads(warehouse, small.log(spark, rows), edits, date(2024, 3, 3))
+
+    stored = warehouse.snapshot()
+    assert [run[2:4] for run in rows_of(stored[BACKFILL_RUNS])] == [
+        ("failed" if week in dates else "loaded", 100) for week in range(11)
+    ]
+    assert rows_of(stored[BACKFILL_FAULTS], "reason", "value", "occurrences") == [
+        ("bad_date", "never", 1),
+        ("repeated", "2023-01-02 Morning", 2),
+    ]
+    assert max(sizes) <= len(rows) + len(changes)
+
+
 def test_dangling_rows_are_set_aside_once_and_a_stop_loses_none(
     spark, warehouse, catalogs, monkeypatch
 ):
