@@ -77,10 +77,12 @@ def due_for_review(tables: Tables, min_days: int = 3, idle_days: int = 90) -> Da
     Skills and attended days go on one timeline per sheet, where a running sum gives the classes
     since each skill's last day without pairing skills with days.
     """
-    # Days are counted as bits, 64 to a row, so that far fewer rows are shuffled.
+    practiced, attendance = coded_skills(tables), tables["class_attendance"]
+    num_tasks = task_count(practiced, attendance)
+    # Days are counted as bits, 64 to a row, so that far fewer rows are held.
     day_bit = F.expr("shiftleft(1L, unix_date(date) & 63)")
     regular = (
-        coded_skills(tables)
+        in_tasks(practiced, ["sheet_id", "code"], num_tasks)
         .groupBy("sheet_id", "code", F.shiftright(F.unix_date("date"), 6))
         .agg(F.bit_or(day_bit).alias("days"), F.max("date").alias("date"))
         .groupBy("sheet_id", "code")
@@ -88,11 +90,11 @@ def due_for_review(tables: Tables, min_days: int = 3, idle_days: int = 90) -> Da
         .where(F.col("days_practiced") >= min_days)
         .join(skill_codes(tables), "code")
     )
-    attended = tables["class_attendance"].groupBy("sheet_id", "date").count()
+    attended = attendance.groupBy("sheet_id", "date").count()
     was_attended = F.col("count").isNotNull()
     later = Window.partitionBy("sheet_id").orderBy(F.desc("date"), F.asc_nulls_first("count"))
     last_class = F.max(F.when(was_attended, F.col("date"))).over(later)
-    timeline = stack([regular, attended], fill_missing=True).select(
+    timeline = in_tasks(stack([regular, attended], fill_missing=True), SHEET, num_tasks).select(
         "sheet_id",
         "skill_type",
         "skill",

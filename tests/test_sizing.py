@@ -50,6 +50,7 @@ def tasks_by(rows, *keys):
         "dashboard_page",
         "dashboard_report",
         "materialize_marts",
+        "skills_due_for_review",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -118,3 +119,10 @@ def test_rosters_are_paired_in_tasks_no_larger_than_a_tile(spark, num_seats):
     )
     pairs = count_meetings(seats, lambda pairs: pairs, seats_per_tile=1_000)
     assert num_seats / tasks_by(pairs, *SESSION) <= 1_000
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_neglected_skills_are_found_in_tasks_of_bounded_size(spark, catalogs, num_rows):
+    due = skills.due_for_review(generated_tables(spark, catalogs, num_rows))
+    assert 2 * num_rows / tasks_by(due, "sheet_id", "code") < MAX_ROWS_PER_TASK
+    assert 3 * num_rows / tasks_by(due, "sheet_id") < MAX_ROWS_PER_TASK
