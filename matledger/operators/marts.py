@@ -45,7 +45,7 @@ def class_totals(tables: Tables, by: Sequence[str]) -> DataFrame:
         grain = [column for column in by if column in rows.columns]
         rows = rows.groupBy("class_id", *grain).agg(F.count("*").alias("num_classes"))
     joined = rows.join(class_details(tables["class_catalog"]), "class_id", "left")
-    return joined.groupBy(*by).agg(
+    return _per_group(joined, by).agg(
         F.sum("num_classes").alias("num_classes"),
         F.sum(F.col("num_classes") * F.col("class_duration")).alias("minutes"),
     )
@@ -76,15 +76,17 @@ def roll_up_months(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.where(~is_month | (F.col("metric_name") != MONTHS)).select(*by, *METRIC_COLUMNS)
 
 
-def yearly_skill_counts(tables: Tables, skill: Skill, by: Sequence[str] = ()) -> DataFrame:
+def yearly_skill_counts(
+    tables: Tables, skill: Skill, by: Sequence[str] = (), num_tasks: int | None = None
+) -> DataFrame:
     """Rows of a skill fact per ``year`` and id, with the id's name or null.
 
     ``by`` may name columns of the fact, and ``location``.
     """
-    rows = tables[skill.fact]
+    rows = tables[skill.fact].withColumn("year", F.year("date"))
     if "location" in by:
         rows = rows.join(class_details(tables["class_catalog"]), "class_id")
-    counts = rows.groupBy(*by, skill.id_column, F.year("date").alias("year")).count()
+    counts = _per_group(rows, [*by, skill.id_column, "year"], num_tasks).count()
     return counts.join(skill_names(tables[skill.catalog], skill), skill.id_column, "left")
 
 
@@ -92,7 +94,7 @@ def skill_mart(
     tables: Tables, skill: Skill, by: Sequence[str] = (), num_tasks: int | None = None
 ) -> DataFrame:
     """Times each skill name was practiced, by year and overall. Unknown ids share a null name."""
-    yearly = yearly_skill_counts(tables, skill, by)
+    yearly = yearly_skill_counts(tables, skill, by, num_tasks)
     periods = periods_of_year(F.col("year"))
     totals = _per_period(yearly, by, periods, skill.name, num_tasks=num_tasks).agg(
         F.lit(TIMES_PRACTICED).alias("metric_name"), F.sum("count").alias("metric_value")
@@ -182,6 +184,17 @@ def not_null_tests(tables: Tables) -> DataFrame:
     )
 
 
+def _per_group(rows: DataFrame, by: Sequence[str], num_tasks: int | None = None) -> GroupedData:
+    """Group a fact's rows, in tasks of bounded size where every sheet has groups of its own.
+
+    Such groups grow with the fact, and Spark would add them up in a few large tasks. Groups across
+    sheets are left to Spark, which shrinks them before the shuffle.
+    """
+    if "sheet_id" in by and (num_tasks := num_tasks or task_count(rows)):
+        rows = in_tasks(rows, SHEET, num_tasks)
+    return rows.groupBy(*by)
+
+
 def _per_period(
     totals: DataFrame, by: Sequence[str], periods: Column, *also: str, num_tasks: int | None = None
 ) -> GroupedData:

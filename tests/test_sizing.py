@@ -51,6 +51,9 @@ def tasks_by(rows, *keys):
         "dashboard_report",
         "materialize_marts",
         "skills_due_for_review",
+        "kpi_summary",
+        "hour_milestones",
+        "incremental_mart_update",
     ],
 )
 def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypatch, name):
@@ -59,6 +62,12 @@ def test_results_do_not_depend_on_the_number_of_tasks(spark, usual_dir, monkeypa
     assert_matches_sql(result.toArrow(), sql_for(name), usual_dir)
 
 
+def test_awkward_facts_give_the_same_marts_in_many_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(marts, "task_count", lambda *inputs: 7)
+    result = all_queries()["materialize_marts"](spark, awkward_dir)
+    assert_matches_sql(result.toArrow(), sql_for("materialize_marts"), awkward_dir)
+
+
 def test_small_tables_and_those_of_unknown_size_are_left_to_spark(spark):
     unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
     assert sizing.task_count(spark.range(10), unknown) is None
@@ -71,6 +80,21 @@ def test_a_mart_is_rolled_up_in_tasks_of_bounded_size(spark, catalogs, mart, num
     assert num_rows / tasks_by(built[mart], "sheet_id") < MAX_ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("num_rows", SIZES)
+@pytest.mark.parametrize("mart", MARTS)
+def test_a_fact_is_counted_in_the_tasks_that_roll_its_mart_up(spark, catalogs, mart, num_rows):
+    built = marts.build_marts(generated_tables(spark, catalogs, num_rows))
+    assert [keys for keys, _ in shuffles(built[mart])] == [["sheet_id"]]
+    assert num_rows / tasks_by(built[mart], "sheet_id") < MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("num_rows", SIZES)
+def test_classes_are_totalled_per_sheet_in_tasks_of_bounded_size(spark, catalogs, num_rows):
+    tables = generated_tables(spark, catalogs, num_rows)
+    totals = marts.class_totals(tables, ["location", "sheet_id", "date"])
+    assert num_rows / min(num_tasks for _, num_tasks in shuffles(totals)) < MAX_ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("num_rows", SIZES)
 def test_both_kinds_of_skill_are_ranked_in_the_tasks_that_count_them(spark, catalogs, num_rows):
     counts = reports.skill_counts(marts.skill_marts(generated_tables(spark, catalogs, num_rows)))
