@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from matledger.schemas import (
     SKILLS,
     VISIT,
     ForeignKey,
+    Skill,
     Tables,
 )
 
 EXAMPLES_SHOWN = 5
 
+_FAULT = "_fault"
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a constraint."""
@@ -109,45 +113,64 @@ def enforce_fact_constraints(tables: Tables) -> None:
     """Raise unless the three facts have their required values, unique keys and parents.
 
     Every load waits for this, so the rules are folded together: that each visit has exactly one
-    attendance row is that table's primary key and both references to it.
+    attendance row is that table's primary key and both references to it. The classes and skills
+    in use are gathered by the same scans that check the keys.
     """
     rows = [tables[skill.fact].select(*VISIT, F.lit(0).alias("attendances")) for skill in SKILLS]
     rows.append(tables["class_attendance"].select(*VISIT, F.lit(1).alias("attendances")))
     visits = stack(rows).groupBy(*VISIT).agg(F.sum("attendances").alias("attendances"))
-    checks = {
-        "visit without its key or one attendance row": visits.where(
-            "attendances != 1 OR sheet_id IS NULL OR date IS NULL"
-        ),
-        "unknown class": _unknown_ids(stack(rows), "class_id", tables["class_catalog"]),
-    }
+    is_broken = F.expr("attendances != 1 OR sheet_id IS NULL OR date IS NULL")
+    message = _describe("visit without its key or one attendance row", *visits.columns)
+    classes = visits.select("class_id", F.when(is_broken, message).alias(_FAULT))
+    checks = {"unknown class": _unknown_ids(classes, "class_id", tables["class_catalog"])}
     for skill in SKILLS:
-        fact = tables[skill.fact]
-        checks[f"unknown {skill.name}"] = _unknown_ids(fact, skill.id_column, tables[skill.catalog])
-        checks[f"repeated or missing id in {skill.fact}"] = _clashing_ids(fact)
+        used = _clashing_ids(tables[skill.fact], skill)
+        checks[f"unknown {skill.name}"] = _unknown_ids(used, skill.id_column, tables[skill.catalog])
     refuse_violations(checks)
 
 
 def refuse_violations(checks: Mapping[str, DataFrame]) -> None:
-    """Run the named checks as one query, and raise with a few examples if any has rows."""
-    messages = stack(
-        rows.select(F.concat(F.lit(f"{name}: "), F.to_json(F.struct("*"))).alias("message"))
-        for name, rows in checks.items()
-    )
-    examples = messages.orderBy("message").take(EXAMPLES_SHOWN)
+    """Run the named checks as one query, and raise with a few examples if any has rows.
+
+    A row that has a ``_fault`` is reported in those words instead of under its check's name.
+    """
+
+    def messages(name: str, rows: DataFrame) -> DataFrame:
+        own = [_FAULT] if _FAULT in rows.columns else []
+        return rows.select(F.coalesce(*own, _describe(name, "*")).alias("message"))
+
+    examples = stack(starmap(messages, checks.items())).orderBy("message").take(EXAMPLES_SHOWN)
     if examples:
         raise ConstraintError("\n".join(example.message for example in examples))
 
 
+def _describe(rule: str, *columns: str) -> Column:
+    return F.concat(F.lit(f"{rule}: "), F.to_json(F.struct(*columns)))
+
+
 def _unknown_ids(rows: DataFrame, column: str, catalog: DataFrame) -> DataFrame:
-    return rows.select(column).distinct().join(catalog.select("id").toDF(column), column, "anti")
+    """The ids that the catalog lacks, and each ``_fault`` that ``rows`` were already found with."""
+    # A fault gets a row of its own, which passes the join because it has no id.
+    both = rows.select(column, F.explode(F.array(_FAULT, F.lit(None))).alias(_FAULT))
+    listed = both.withColumn(column, F.when(F.isnull(_FAULT), F.col(column))).distinct()
+    return listed.join(catalog.select("id").toDF(column), column, "anti")
 
 
-def _clashing_ids(rows: DataFrame) -> DataFrame:
-    """Ranges of ids with more rows than ids. A bitmap per range is shuffled instead of the rows."""
+def _clashing_ids(rows: DataFrame, skill: Skill) -> DataFrame:
+    """The skills used in each range of ids, with a ``_fault`` if it has more rows than ids.
+
+    A bitmap and a set of skills per range are shuffled instead of the rows.
+    """
     bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("id"))
     ranges = rows.groupBy(F.bitmap_bucket_number("id").alias("range")).agg(
         F.min("id").alias("first_id"),
         F.count("*").alias("num_rows"),
         F.bitmap_count(bitmap).alias("num_ids"),
+        F.collect_set(skill.id_column).alias("skills"),
+        F.bool_or(F.isnull(skill.id_column)).alias("lacks_skill"),
     )
-    return ranges.where("num_rows != num_ids OR first_id IS NULL")
+    skills = F.when(F.col("lacks_skill"), F.array_append("skills", None)).otherwise(F.col("skills"))
+    rule = f"repeated or missing id in {skill.fact}"
+    message = _describe(rule, "range", "first_id", "num_rows", "num_ids")
+    fault = F.when(F.expr("num_rows != num_ids OR first_id IS NULL"), message)
+    return ranges.select(F.explode(skills).alias(skill.id_column), fault.alias(_FAULT))

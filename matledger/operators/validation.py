@@ -78,12 +78,20 @@ def suspect_rows(log: DataFrame, catalogs: Tables) -> DataFrame:
     Whichever versions of these rows a load sees, :func:`load_faults` finds all its faults among
     them. Visits go by a hash, so a collision only adds sound rows.
     """
-    keyed = log.withColumn("_visit", F.xxhash64("sheet_id", parse_log_date(F.col("date")), "class"))
-    is_shared = (F.min("row_no") < F.max("row_no")) | F.bool_or(F.isnull("row_no"))
-    shared = keyed.groupBy("_visit").agg(is_shared.alias("is_shared")).where("is_shared")
-    visits = stack(v.select("_visit") for v in (shared, cell_faults(keyed, catalogs, ["_visit"])))
+
+    def with_visit(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_day", parse_log_date(F.col("date")))
+        return dated.withColumn("_visit", F.xxhash64("sheet_id", "_day", "class"))
+
+    keyed = with_visit(log)
+    is_odd = (F.min("row_no") < F.max("row_no")) | F.bool_or(F.isnull("row_no") | F.isnull("_day"))
+    odd = keyed.groupBy("_visit").agg(is_odd.alias("is_odd")).where("is_odd")
+    # Grouping the visits has shown the bad dates, so they need no scan of their own.
+    faults = cell_faults(log, catalogs, ["sheet_id", "date", "class"])
+    misnamed = with_visit(faults.where(F.col("reason") != BAD_DATE))
+    visits = stack(found.select("_visit") for found in (odd, misnamed))
     suspects = materialize(visits.distinct(), "suspect-visits")
-    return keyed.join(suspects, "_visit", "semi").drop("_visit")
+    return keyed.join(suspects, "_visit", "semi").drop("_day", "_visit")
 
 
 def passing_rows(log: DataFrame, faults: DataFrame, unit: str = "sheet_id") -> DataFrame:
