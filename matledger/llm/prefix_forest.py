nearest_vectors: let queries share their reads of a shard

Symptom: The neighbor search took 763 CPU seconds per GB, 650 of them in Python.
Evidence: Every query went through the shard's memory on its own. In a 13.6 s profile of one shard, copying and scoring each query's candidates took 8.2 s, and scattered binary searches in the trees took 2.8 s.
Fix: Up to 32 queries share one copy of the rows offered to them and one matrix product, and each tree border that moves is looked up once, in order. The forest offers the same candidates, and final scores are summed as before.
Effect: at 0.6 GB of input CPU 146 -> 164 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4883 -> 953 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 412 -> 70 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 109 -> 101 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -13,6 +13,7 @@ own rows against brute force.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from matledger.operators.ranking import leading_rows
 _HASH_BITS = 48
 _TRIAL_QUERIES = 64
 _QUERIES_IN_STEP = 2048
+_QUERIES_SCORED_TOGETHER = 32
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -74,7 +76,7 @@ class PrefixForest:
 
     def _ascend(self, hashes: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
         """The range of each tree that each query has reached when its budget is met."""
-        starts = np.searchsorted(self._hashes, hashes)
+        starts = self._places(hashes)
         ends = starts.copy()
         # The longest match is beside the place where the query's hash would be inserted.
         before, after = (self._hashes.take(starts + step, mode="clip") ^ hashes for step in (-1, 0))
@@ -82,11 +84,18 @@ class PrefixForest:
         for ignored in range(unmatched_bits.min(), _HASH_BITS + 1):
             wants_more = (ends - starts).sum(axis=1, keepdims=True) < budget
             rising = wants_more & (unmatched_bits <= ignored)
-            prefixes = hashes[rising] >> ignored
-            starts[rising] = np.searchsorted(self._hashes, prefixes << ignored)
-            ends[rising] = np.searchsorted(self._hashes, prefixes + 1 << ignored)
+            # A range grows on one side only: to the left if the bit that it gives up is a one.
+            left = rising & ((hashes & (2**ignored // 2)) > 0)
+            right = rising & ~left
+            starts[left] = self._places(hashes[left] >> ignored << ignored)
+            ends[right] = self._places((hashes[right] >> ignored) + 1 << ignored)
         return starts, ends
 
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where hashes would be inserted. Searching once for each, in order, spares the cache."""
+        distinct, own = np.unique(hashes, return_inverse=True)
+        return np.searchsorted(self._hashes, distinct)[own]
+
 
 def nearest_neighbors(
     embeddings: DataFrame,
@@ -119,9 +128,12 @@ def nearest_neighbors(
         query_ids, queries = block["vec_id"].to_numpy(), as_matrix(block["embedding"])
         forest = PrefixForest(vectors, trees, seed)
         offers, found = forest.candidates(queries, forest.budget_for(k, recall)), []
-        for query_id, query, rows in zip(query_ids, queries, offers):
-            rows, scores = _best(vectors, rows[ids[rows] != query_id], query, k)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
+        scored = _with_rough_scores(vectors, queries, offers)
+        for query_id, query, (rows, rough) in zip(query_ids, queries, scored):
+            # One more is taken, since the query's own row may be among the best.
+            rows, scores = _best(vectors, rows, rough, query, k + 1)
+            others = np.flatnonzero(ids[rows] != query_id)[:k]
+            found.append((np.full(len(others), query_id), ids[rows[others]], scores[others]))
         return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
 
     rows, n_rows = usable_vectors(one_row_per_id(embeddings, "vec_id", "embedding"))
@@ -152,12 +164,28 @@ def _onto_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
+def _with_rough_scores(
+    vectors: np.ndarray, queries: np.ndarray, offers: Iterator[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows offered to each query, and their scores up to rounding.
+
+    Fetching a vector costs far more than multiplying it. So a few queries at a time share one copy
+    of the rows offered to any of them, and one matrix product.
+    """
+    for some in np.array_split(queries, len(queries) // _QUERIES_SCORED_TOGETHER + 1):
+        offered, wanted = list(islice(offers, len(some))), np.zeros(len(vectors), bool)
+        for rows in offered:
+            wanted[rows] = True
+        columns = np.cumsum(wanted) - 1
+        for rows, products in zip(offered, some @ vectors[wanted].T):
+            yield rows, products[columns[rows]]
+
+
 def _best(
-    vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int
+    vectors: np.ndarray, rows: np.ndarray, rough: np.ndarray, query: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of some ascending ``rows``, with their scores."""
+    """The ``k`` best of some ascending ``rows`` with ``rough`` scores, and their exact scores."""
     if len(rows) > k:
-        rough = vectors.take(rows, axis=0) @ query
         rows = rows[~(rough < np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max())]
     # Summed from left to right, equal vectors get equal scores wherever they stand.
     scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]

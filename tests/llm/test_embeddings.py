@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matledger.llm import embedding_duplicates, queries
+from matledger.llm import embedding_duplicates, prefix_forest, queries
 from matledger.llm.embedding_duplicates import embedding_groups
 from matledger.llm.multi_index import MultiIndex
 from matledger.llm.prefix_forest import PrefixForest, nearest_neighbors
@@ -168,3 +168,46 @@ def test_a_forest_offers_few_rows_where_there_are_clusters():
     offers = list(forest.candidates(vectors[::25], forest.budget_for(20, 0.96)))
     assert np.mean([len(rows) for rows in offers]) < 0.15 * len(vectors)
     assert np.mean([np.sum(rows // 25 == own) for own, rows in enumerate(offers)]) > 24
+
+
+def test_queries_share_the_fetching_of_the_rows_offered_to_them():
+    fetched = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            fetched.append(np.asarray(self)[rows])
+            return fetched[-1]
+
+    rng = np.random.default_rng(7)
+    vectors, asked = rng.standard_normal((500, 8)), rng.standard_normal((100, 8))
+    offers = [np.flatnonzero(rng.random(300) < 0.5) for _ in asked]
+    scored = prefix_forest._with_rough_scores(vectors.view(Counted), asked, iter(offers))
+    for query, offered, (rows, rough) in zip(asked, offers, scored, strict=True):
+        assert rows.tolist() == offered.tolist()
+        np.testing.assert_allclose(rough, vectors[offered] @ query, atol=1e-12)
+    assert max(map(len, fetched)) <= 300
+    assert sum(map(len, fetched)) < sum(map(len, offers)) / 10
+
+
+@pytest.mark.parametrize("budget", [1, 40, 700, 10_000])
+def test_trees_offer_the_rows_under_the_longest_prefix_that_meets_the_budget(budget):
+    rng = np.random.default_rng(8)
+    forest = PrefixForest(rng.standard_normal((100, 6)).repeat(3, axis=0), trees=4, seed=0)
+    trees = forest._hashes.reshape(4, -1)
+    hashes = np.vstack([trees.T[[0, 150, -1]], forest._hash(rng.standard_normal((30, 7)))])
+    for own, starts, ends in zip(hashes, *forest._ascend(hashes, budget)):
+        for ignored in range(49):
+            under = np.flatnonzero(trees >> ignored == own[:, None] >> ignored)
+            if len(under) >= budget:
+                break
+        assert [n for span in map(range, starts, ends) for n in span] == under.tolist()
+
+
+def test_a_query_gets_k_others_whether_or_not_its_own_row_is_among_the_best(spark):
+    rows = [(n, [float(n), 0.0]) for n in range(1, 6)]
+    rows += [(5, [9.0, 9.0]), (6, None), (None, [9.0, 9.0])]
+    found = nearest_neighbors(embeddings(spark, rows), F.col("vec_id").isin(1, 3, 5, 6), k=2)
+    assert rows_of(found) == [
+        *[(1, 1, 5, 5.0), (1, 2, 4, 4.0), (3, 1, 5, 15.0), (3, 2, 4, 12.0)],
+        *[(5, 1, 4, 20.0), (5, 2, 3, 15.0)],
+    ]
