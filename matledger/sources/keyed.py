merge_log_edits: look at the keys before shuffling whole rows

Symptom: Merging edits into a log wrote 447 MB of shuffle and read 580 MB, for 42 MB of input.
Evidence: Storing the log shuffled all its cells twice, 133 MB to drop repeated keys and 133 MB to sort, even when keys were unique and in order. Reading it back shuffled the merged edits once more (23 MB) to drop repeats.
Fix: A keyed table first scans only the keys of a write. It drops repeats only if it cannot rule them out, and sorts unique rows only if close keys lie in different files. Nothing new is broadcast.
Effect: at 1 GB of input CPU 542 -> 445 s, shuffle 3.93 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.11 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2384 -> 1570 s, shuffle 32.52 -> 12.61 GB, spill 3.53 -> 0.39 GB, read 7.36 -> 6.74 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1611 -> 906 MB; with hot keys, at 1 GB of input CPU 541 -> 419 s, shuffle 3.90 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ _RANGE_BITS = 3
 _MAX_LISTED_RANGES = 100_000
 # Rows that fill fewer groups than this are simply scanned.
 _MANY_GROUPS = 20
+# If this share of the ranges lies in one file each, sorting would spare lookups little.
+_MOST_RANGES = 0.95
+
+
+class _Layout(NamedTuple):
+    """What is known of stored rows: that no key repeats, and that close keys lie together."""
+
+    is_unique: bool = False
+    is_clustered: bool = False
 
 
 @dataclass(frozen=True)
@@ -78,10 +89,27 @@ class KeyedTable:
         oldest, *later = tables.folders(self.name)
         bulk, changes = tables.read(self.name, [oldest]), tables.read(self.name, later)
         same_key = [bulk[column].eqNullSafe(changes[column]) for column in self.key]
-        return bulk.join(changes, same_key, "anti").unionByName(self._newest(changes))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, self.key, F.desc("_write"), "_deleted")
+        newest = self._newest(changes, self._layout(tables, later).is_unique)
+        return bulk.join(changes, same_key, "anti").unionByName(newest)
+
+    def _newest(self, rows: DataFrame, is_unique: bool = False) -> DataFrame:
+        return rows if is_unique else first_rows(rows, self.key, F.desc("_write"), "_deleted")
+
+    def _layout(self, tables: Snapshot, folders: Sequence[str]) -> _Layout:
+        """Look at the keys of some folders, which costs far less than shuffling their rows.
+
+        Several writes or key columns nearly always repeat the first column, so they get no look.
+        """
+        if len(folders) > 1 or len(self.key) > 1:
+            return _Layout()
+        file, num_rows = F.xxhash64("_metadata.file_name"), F.count("*")
+        is_unique = F.size(F.collect_set(self.key[0])) == num_rows
+        # A range of one row says nothing about the order.
+        is_whole = (num_rows > 1) & (F.min(file) == F.max(file))
+        ranges = tables.read(self.name, folders).groupBy("_range")
+        judged = ranges.agg(is_unique.alias("is_unique"), is_whole.alias("is_whole"))
+        is_clustered = F.count_if("is_whole") >= _MOST_RANGES * F.count("*")
+        return _Layout(*judged.agg(F.bool_and("is_unique"), is_clustered).first())
 
     def _range(self) -> Column:
         return F.shiftright(F.col(self.key[0]).cast("bigint"), _RANGE_BITS)
@@ -102,15 +130,21 @@ class KeyedTable:
             outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
             self._fold(draft, first=next(outgrown, len(sizes) - 2))
         elif written > _MANY_GROUPS * self.rows_per_group:
-            # Each task sorted its own rows; only sorting them all makes the groups narrow.
+            # Each task sorted only its own rows, so the groups may not be narrow yet.
             self._fold(draft, first=len(sizes) - 1)
 
     def _fold(self, draft: Draft, first: int) -> None:
-        """Make one sorted folder of all from the ``first`` on."""
-        rows = self._newest(draft.read(self.name, draft.folders(self.name)[first:]))
+        """Make one sorted folder of all from the ``first`` on, unless they are as good as one."""
+        folders = draft.folders(self.name)[first:]
+        layout = self._layout(draft, folders)
+        if layout.is_unique and layout.is_clustered:
+            return
+        rows = self._newest(draft.read(self.name, folders), layout.is_unique)
         draft.keep_folders(self.name, first)
         kept = rows if first else rows.where(~F.col("_deleted"))
-        self._append(draft, kept.repartitionByRange(*self.key))
+        # A range of unique keys has few rows, so no border between files needs to cut one.
+        order = ["_range"] if layout.is_unique else self.key
+        self._append(draft, kept.repartitionByRange(*order))
 
     def _append(self, draft: Draft, rows: DataFrame) -> int:
         options = {"parquet.block.row.count.limit": self.rows_per_group}

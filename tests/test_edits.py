@@ -1,10 +1,31 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from matledger.jobs.edits import merge_edits, read_log, store_log
 from matledger.plans.index import sql_for
+from matledger.session import session_defaults
+from matledger.sources.keyed import KeyedTable
 from matledger.sources.tables import open_tables
-from tests.comparing import assert_matches_sql
+from matledger.sources.warehouse import Draft
+from tests import small
+from tests.building import frame
+from tests.comparing import assert_matches_sql, rows_of
+from tests.small import LOAD_TIME, log_row
+
+# A write of over 2,000 rows is a large one for this table.
+TABLE = KeyedTable("t", ("id",), rows_per_group=100)
+
+
+def shuffles(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange (hash|range)partitioning", plan)
+
+
+def edit(edit_id, row_no, op="update"):
+    row = log_row(row_no, "2023-01-01", "Morning")
+    return row | {"edit_id": edit_id, "op": op, "edited_at": LOAD_TIME}
 
 
 def test_merges_may_come_in_any_order_twice_or_be_stopped(spark, awkward_dir, warehouse):
@@ -20,3 +41,64 @@ def test_merges_may_come_in_any_order_twice_or_be_stopped(spark, awkward_dir, wa
         merge_edits(warehouse, edits.where(batch))
     merged = read_log(warehouse.snapshot()).toArrow()
     assert_matches_sql(merged, sql_for("merge_log_edits"), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("key", "expected"),
+    [
+        pytest.param("id", [], id="in order"),
+        pytest.param("id DIV 500 * 3 % 8 * 500 + id % 500", [], id="in ordered pieces"),
+        pytest.param("id * 7 % 4000", ["range"], id="scattered"),
+        pytest.param("id * 7 % 4000 * 100", ["range"], id="scattered and sparse"),
+        pytest.param("greatest(id, 1)", ["range", "hash"], id="one repeat"),
+        pytest.param("if(id < 2, NULL, id)", ["range", "hash"], id="nulls"),
+        pytest.param("if(id % 5 = 0, 0, id)", ["range", "hash"], id="hot key"),
+    ],
+)
+def test_a_large_write_is_shuffled_only_as_needed(spark, warehouse, monkeypatch, key, expected):
+    planned, append = [], Draft.append
+
+    def note_and_append(draft, table, rows, options):
+        planned.extend(shuffles(rows))
+        return append(draft, table, rows, options)
+
+    monkeypatch.setattr(Draft, "append", note_and_append)
+    rows = spark.range(4000, numPartitions=4).select(F.expr(key).alias("id"))
+    with warehouse.publishing() as draft:
+        TABLE.upsert(draft, rows)
+    assert rows_of(TABLE.read(warehouse.snapshot())) == rows_of(rows.distinct())
+    assert planned == expected
+
+
+def test_lookups_read_little_of_a_large_write_that_came_in_ordered_pieces(spark, warehouse):
+    table = KeyedTable("t", ("id",), rows_per_group=1000)
+    key = F.expr("id DIV 12500 * 3 % 16 * 12500 + id % 12500").alias("id")
+    batch = spark.range(5, 200_000, 13_000)
+    with warehouse.publishing() as draft:
+        table.upsert(draft, spark.range(200_000, numPartitions=4).select(key), F.col("id") == 5)
+
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(warehouse.snapshot(), matching=batch)
+        assert rows_of(found) == rows_of(batch)[1:]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_the_edits_of_one_merge_are_read_back_without_a_shuffle(spark, warehouse):
+    store_log(warehouse, small.log(spark))
+    merge_edits(warehouse, frame(spark, "log_edits", [edit(1, 2), edit(2, 2), edit(3, 9)]))
+    merged = read_log(warehouse.snapshot())
+    assert rows_of(merged.where("last_edit_id > 0"), "row_no", "last_edit_id") == [(2, 2), (9, 3)]
+    assert shuffles(merged) == []
+
+
+@pytest.mark.parametrize("edited", [None, 1])
+def test_an_edit_replaces_all_rows_of_a_repeated_or_missing_number(spark, warehouse, edited):
+    numbers = [None, None, 1, 1, 2, 2]
+    store_log(warehouse, small.log(spark, [log_row(n, None, "") for n in [*numbers, 3]]))
+    changes = [edit(7, edited), edit(7, edited), edit(8, 3, "delete")]
+    merge_edits(warehouse, frame(spark, "log_edits", changes))
+    merged = read_log(warehouse.snapshot())
+    untouched = rows_of(merged.where("last_edit_id IS NULL"), "row_no", "date", "class")
+    assert untouched == [(n, None, "") for n in numbers if n != edited]
+    assert rows_of(merged.where("last_edit_id > 0"), "row_no", "last_edit_id") == [(edited, 7)]
